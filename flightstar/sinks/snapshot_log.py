@@ -1,0 +1,53 @@
+"""An append-only Parquet table that a stream fills: `<path>/batch=<id>/snapshot_date=<date>/part-*`."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flightstar.functions.times import snapshot_date, snapshot_label
+from flightstar.schemas import Columns
+from flightstar.storage import read_or_empty, write_once
+
+
+def labels_in(batch: DataFrame) -> list[str]:
+    """The labels of the snapshots that a micro-batch touches: one per collection run, however many rows it has."""
+    return [row[0] for row in batch.select("snapshot_ts").distinct().select(snapshot_label()).distinct().collect()]
+
+
+@dataclass(frozen=True)
+class SnapshotLog:
+    """Rows by micro-batch and date. A batch is added whole and only once, however often Spark repeats it.
+
+    Reading a few snapshots skips other dates by folder and other snapshots by row group, so it costs no more as the
+    history grows. `split_by` names further columns that get folders of their own.
+    """
+
+    spark: SparkSession
+    path: str
+    columns: Columns
+    split_by: Sequence[str] = ()
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a micro-batch, unless it is there already."""
+        indexed = rows.selectExpr(*self.columns).withColumns({"snapshot": snapshot_label(), "snapshot_date": snapshot_date()})
+        write_once(indexed, self.path, f"batch={batch_id}", ["snapshot_date", *self.split_by])
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._indexed().selectExpr(*self.columns)
+
+    def read_dates(self, dates: Sequence[str]) -> DataFrame:
+        """The rows of some dates."""
+        return self._indexed().where(F.col("snapshot_date").isin(*dates)).selectExpr(*self.columns)
+
+    def read_snapshots(self, labels: Sequence[str]) -> DataFrame:
+        """The rows of the snapshots with the given labels."""
+        wanted = F.col("snapshot_date").isin(*{label[:10] for label in labels}) & F.col("snapshot").isin(*labels)
+        return self._indexed().where(wanted).selectExpr(*self.columns)
+
+    def _indexed(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, {**self.columns, "snapshot": "string", "snapshot_date": "string"})
