@@ -19,10 +19,9 @@ from flightstar.storage import materialize
 
 ROUTE = ["origin_airport", "destination_airport"]
 
-LANE_KM = 15.0
-
-# Touching lanes are one corridor, unless one between them has less than this share of the peaks on both its sides.
-VALLEY_SHARE = 0.25
+# How far flights scatter within one corridor, as a share of the route's length; lanes are a third as wide.
+CORRIDOR_SCATTER = 0.012
+LANES_PER_SCATTER = 3
 
 # A route is cut into this many stages, so that a climb is compared with climbs.
 STAGES = 8
@@ -68,44 +67,27 @@ def route_positions(observations: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def assign_corridors(positions: DataFrame, lane_km: float = LANE_KM) -> DataFrame:
+def assign_corridors(positions: DataFrame, scatter: float = CORRIDOR_SCATTER) -> DataFrame:
     """One row per flight with its route's `corridor`, numbered from 1 by falling use.
 
     All paths of a route meet at its ends, so a path is summed up by its `bow_km`: the offset at mid-route of an arch
-    through its positions. Flights are counted in lanes of bow, and corridors are the separate humps of that histogram.
+    through its positions. Flights are counted in narrow lanes of bow, and the counts are smoothed with a Gaussian
+    kernel. Each hump of that density is a corridor, so their number needn't be known beforehand.
     """
-    bow = "offset_km / greatest(sin(pi() * progress), 0.2D)"
+    median_bow = "median(offset_km / greatest(sin(pi() * progress), 0.2D))"
     flights = materialize(
         positions.groupBy("flight_id", *ROUTE)
         .agg(
+            F.expr("max(route_km) AS route_km"),
             F.expr("count(*) AS positions"),
             # Near either end every corridor looks alike, so those positions count only if there are no others.
-            F.expr(f"coalesce(median({bow}) FILTER (WHERE progress BETWEEN 0.1 AND 0.9), median({bow})) AS bow_km"),
-        )
-        .withColumn("lane", F.floor(F.col("bow_km") / lane_km + 0.5))
-    )
-    route = f"PARTITION BY {', '.join(ROUTE)}"
-    across, hump = f"OVER ({route} ORDER BY lane)", f"OVER ({route}, hump)"
-    lower_peak = f"least(max(flights) {across}, max(flights) OVER ({route} ORDER BY lane DESC))"
-    lanes = (
-        flights.groupBy(*ROUTE, "lane")
-        .agg(F.expr("count(*) AS flights"), F.expr("sum(bow_km) AS bows"))
-        .withColumn("valley", F.expr(f"flights < {VALLEY_SHARE} * {lower_peak}"))
-        .withColumn("opens", F.expr(f"lane > lag(lane) {across} + 1 OR lag(valley) {across} AND NOT valley"))
-        .withColumn("hump", F.expr(f"count_if(opens) {across}"))
-        .selectExpr(
-            *ROUTE,
-            "lane",
-            "hump",
-            f"sum(bows) {hump} / sum(flights) {hump} AS corridor_bow_km",
-            f"sum(flights) {hump} AS corridor_flights",
-            f"sum(flights) {hump} / sum(flights) OVER ({route}) AS corridor_share",
+            F.expr(f"coalesce({median_bow} FILTER (WHERE progress BETWEEN 0.1 AND 0.9), {median_bow}) AS bow_km"),
         )
-        .withColumn("corridor", F.expr(f"dense_rank() OVER ({route} ORDER BY corridor_flights DESC, hump)"))
-    )
-    return attach(flights, lanes, [*ROUTE, "lane"]).select(
-        "flight_id", *ROUTE, "positions", "bow_km", "corridor", "corridor_bow_km", "corridor_flights", "corridor_share"
+        .withColumn("lane", F.floor(F.expr("bow_km / greatest(route_km, 1)") / (scatter / LANES_PER_SCATTER)))
     )
+    lanes = flights.groupBy(*ROUTE, "lane").agg(F.expr("count(*) AS flights"), F.expr("sum(bow_km) AS bows"))
+    corridors = _corridors_of(lanes)
+    return attach(flights, corridors, [*ROUTE, "lane"]).select(*dict.fromkeys(flights.columns + corridors.columns)).drop("lane")
 
 
 def score_tracks(positions: DataFrame) -> DataFrame:
@@ -140,11 +122,43 @@ def score_tracks(positions: DataFrame) -> DataFrame:
     return flights.withColumn("score", F.greatest(*scores)).withColumn("reason", F.expr(f"CASE score {reason} END"))
 
 
-def route_corridors(spark: SparkSession, data_dir: str, lane_km: float = LANE_KM) -> DataFrame:
+def route_corridors(spark: SparkSession, data_dir: str, scatter: float = CORRIDOR_SCATTER) -> DataFrame:
     """Learn the usual corridors between each pair of airports, and assign each flight seen in the air to one."""
-    return assign_corridors(route_positions(read_observations(spark, data_dir), read_known_airports(spark, data_dir)), lane_km)
+    positions = route_positions(read_observations(spark, data_dir), read_known_airports(spark, data_dir))
+    return assign_corridors(positions, scatter)
 
 
 def unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score flights by how far their path, altitude and speed depart from what is usual for their route and type."""
     return score_tracks(route_positions(read_observations(spark, data_dir), read_known_airports(spark, data_dir)))
+
+
+def _corridors_of(lanes: DataFrame) -> DataFrame:
+    """The corridor that each used lane lies in. A new one opens after a gap, or where the density turns upward."""
+    reach = 3 * LANES_PER_SCATTER
+    density = (
+        lanes.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS away")
+        .groupBy(*ROUTE, F.expr("lane + away AS lane"))
+        .agg(
+            F.expr(f"sum(flights * CAST(1e6 * exp(-pow(away / {LANES_PER_SCATTER}, 2) / 2) AS BIGINT)) AS density"),
+            F.expr("max(flights) FILTER (WHERE away = 0) AS flights"),
+            F.expr("max(bows) FILTER (WHERE away = 0) AS bows"),
+        )
+    )
+    route = f"PARTITION BY {', '.join(ROUTE)}"
+    across, hump = f"OVER ({route} ORDER BY lane)", f"OVER ({route}, hump)"
+    lowest = f"density <= lag(density) {across} AND density < lead(density) {across}"
+    return (
+        density.withColumn("opens", F.expr(f"lane > lag(lane) {across} + 1 OR {lowest}"))
+        .withColumn("hump", F.expr(f"count_if(opens) {across}"))
+        .where("flights IS NOT NULL")
+        .withColumn("corridor_flights", F.expr(f"sum(flights) {hump}"))
+        .selectExpr(
+            *ROUTE,
+            "lane",
+            f"dense_rank() OVER ({route} ORDER BY corridor_flights DESC, hump) AS corridor",
+            f"sum(bows) {hump} / corridor_flights AS corridor_bow_km",
+            "corridor_flights",
+            f"corridor_flights / sum(flights) OVER ({route}) AS corridor_share",
+        )
+    )

@@ -2,9 +2,10 @@
 
 from flightstar.plans.archive import archive_raw_and_json
 from flightstar.plans.backfill import backfill_late_files
+from flightstar.plans.importing import import_files
 from flightstar.plans.runs import feed_to_star, scheduled_run
-from flightstar.plans.tasks import extract_flights, publish_star_csv, transform_star
-from flightstar.plans.upserts import upsert_aircraft_dim, upsert_airport_lookup
+from flightstar.plans.tasks import extract_flights, publish_star_csv, restart_load, transform_star
+from flightstar.plans.upserts import upsert_aircraft_dim, upsert_airline_lookup, upsert_airport_lookup
 from flightstar.plans.variants import conform_to_schema, history_star, star_compat
 
 __all__ = [
@@ -14,10 +15,13 @@ __all__ = [
     "extract_flights",
     "feed_to_star",
     "history_star",
+    "import_files",
     "publish_star_csv",
+    "restart_load",
     "scheduled_run",
     "star_compat",
     "transform_star",
     "upsert_aircraft_dim",
+    "upsert_airline_lookup",
     "upsert_airport_lookup",
 ]

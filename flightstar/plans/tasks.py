@@ -10,12 +10,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightstar.concurrency import run_together
+from flightstar.operators.sets import union_all
 from flightstar.schemas import FACT_KEYS, FLIGHTS, ddl
 from flightstar.sinks.star_folder import StarFolder, label_owners
 from flightstar.sources.lookups import Lookups
@@ -128,7 +128,7 @@ def list_rows(star: Star) -> DataFrame:
                 f"CAST({joined_keys} AS STRING) AS parent_keys",
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def extract_flights(

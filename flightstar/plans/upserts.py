@@ -1,4 +1,4 @@
-"""Tables that outlive a run and are kept current by merging: the aircraft dimension and the airport lookup."""
+"""Tables that outlive a run and are kept current by merging: the aircraft dimension and the two lookups."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from flightstar.functions.times import snapshot_date, utc_literal
 from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach
 from flightstar.operators.ordered import dense_ids
-from flightstar.schemas import AIRPORT_LIST
+from flightstar.schemas import AIRLINE_LIST, AIRPORT_LIST, Columns
 from flightstar.sinks.versioned import VersionedTable
-from flightstar.sources.lookups import scan_airports_csv
+from flightstar.sources.lookups import scan_airlines_csv, scan_airports_csv
 from flightstar.sources.tables import read_table
 from flightstar.star.flights import detailed_observations
 from flightstar.storage import materialize, new_folder
@@ -29,8 +29,6 @@ LASTING_AIRCRAFT = {
     "observations": "bigint",
 }
 
-AIRPORT_ATTRIBUTES = [name for name in AIRPORT_LIST if name != "iata"]
-
 
 def merge_aircraft(stored: DataFrame, observations: DataFrame) -> DataFrame:
     """The aircraft dimension after one more load. Known aircraft keep their id, and new ones get the next ids.
@@ -75,30 +73,36 @@ def load_aircraft_day(table: VersionedTable, feed: DataFrame, details: DataFrame
     table.write(merge_aircraft(table.read(), detailed_observations(feed.where(that_day), details.where(that_day))))
 
 
-def one_row_per_airport(airport_lookup: DataFrame) -> DataFrame:
-    """Each code's first complete line or, failing that, its first line."""
-    gaps = [f"{name} IS NULL" for name in AIRPORT_ATTRIBUTES] + ["isnan(latitude)", "isnan(longitude)"]
-    best = keep_first(airport_lookup.where("iata IS NOT NULL"), ["iata"], f"{' OR '.join(gaps)}, lookup_seq")
-    return best.select(*AIRPORT_LIST)
-
+def merge_edition(stored: DataFrame, edition: DataFrame, columns: Columns) -> DataFrame:
+    """A lookup after merging a partial edition, with the `action` taken on each code, which is the first column.
 
-def merge_airports(stored: DataFrame, edition: DataFrame) -> DataFrame:
-    """The lookup after merging a partial edition, with the `action` taken on each code. Nulls overwrite nothing."""
-    new = keep_first(edition.where("iata IS NOT NULL"), ["iata"], "line_seq")
-    merged = {name: f"coalesce(new.{name}, old.{name})" for name in AIRPORT_ATTRIBUTES}
+    The edition's first line for a code counts. Its nulls overwrite nothing, and no code is deleted.
+    """
+    code, *attributes = columns
+    new = keep_first(edition.where(f"status = 'ok' AND {code} IS NOT NULL"), [code], "line_seq")
+    merged = {name: f"coalesce(new.{name}, old.{name})" for name in attributes}
     same = " AND ".join(f"{value} <=> old.{name}" for name, value in merged.items())
     return (
         stored.selectExpr("*", "true AS listed")
         .alias("old")
-        .join(new.alias("new"), "iata", "full")
+        .join(new.alias("new"), code, "full")
         .selectExpr(
-            "iata",
+            code,
             *(f"{value} AS {name}" for name, value in merged.items()),
             f"CASE WHEN listed IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END AS action",
         )
     )
 
 
+def upsert_lookup(path: str, original: DataFrame, edition: DataFrame, columns: Columns) -> DataFrame:
+    """Merge an edition into the lookup stored at a path, which starts as a copy of `original`, and return the result."""
+    table = VersionedTable(original.sparkSession, path, {**columns, "action": "string"})
+    if not table.version():
+        table.write(original.withColumn("action", F.lit("inserted")))
+    table.write(merge_edition(table.read(), edition, columns))
+    return table.read()
+
+
 def upsert_aircraft_dim(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date | str | None = None
 ) -> DataFrame:
@@ -118,12 +122,22 @@ def upsert_aircraft_dim(
 
 
 def upsert_airport_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the CSV edition of the airport list into a stored copy of the lookup, and return that copy."""
+    """Merge the CSV edition of the airport list into a stored copy of the lookup, and return that copy.
+
+    The copy starts with each code's first complete line or, failing that, its first line.
+    """
     output_dir = output_dir or new_folder(spark, "airports")
-    table = VersionedTable(spark, f"{output_dir}/merged_airports", {**AIRPORT_LIST, "action": "string"})
-    if not table.version():
-        original = one_row_per_airport(read_table(spark, data_dir, "airport_lookup"))
-        table.write(original.withColumn("action", F.lit("inserted")))
-    edition = scan_airports_csv(spark, data_dir, output_dir).where("status = 'ok'")
-    table.write(merge_airports(table.read(), edition))
-    return table.read()
+    gaps = [f"{name} IS NULL" for name in AIRPORT_LIST] + ["isnan(latitude)", "isnan(longitude)"]
+    lines = read_table(spark, data_dir, "airport_lookup").where("iata IS NOT NULL")
+    original = keep_first(lines, ["iata"], f"{' OR '.join(gaps)}, lookup_seq")
+    edition = scan_airports_csv(spark, data_dir, output_dir)
+    return upsert_lookup(f"{output_dir}/merged_airports", original, edition, AIRPORT_LIST)
+
+
+def upsert_airline_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the CSV edition of the airline list into a stored copy of the lookup, and return that copy."""
+    output_dir = output_dir or new_folder(spark, "airlines")
+    lines = read_table(spark, data_dir, "airline_lookup").where("iata_code IS NOT NULL")
+    original = keep_first(lines, ["iata_code"], "lookup_seq")
+    edition = scan_airlines_csv(spark, data_dir, output_dir)
+    return upsert_lookup(f"{output_dir}/merged_airlines", original, edition, AIRLINE_LIST)

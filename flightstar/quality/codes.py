@@ -1,16 +1,20 @@
-"""Codes that flights use but the lookups fail to describe."""
+"""Where the lookups fail the feed: codes that they don't describe, and airports that they put in the wrong place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightstar.functions.geo import POSITION, cartesian_km, distance_km, has_fix, point
 from flightstar.functions.text import tidy_code
 from flightstar.operators.joins import attach
-from flightstar.sources.lookups import airline_names, known_airports
+from flightstar.sources.lookups import airline_names, known_airports, read_known_airports, with_airport
 from flightstar.sources.tables import read_table
 from flightstar.star.flights import read_observations
 
+# No stand is this far from its airport's listed position.
+AIRPORT_RADIUS_KM = 25.0
+
 
 def listed_codes(airline_lookup: DataFrame, airport_lookup: DataFrame) -> DataFrame:
     """Every code that a lookup has a line for, and whether that is enough to describe it."""
@@ -46,6 +50,49 @@ def find_unresolved(observations: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def find_misplaced(
+    observations: DataFrame, airports: DataFrame, radius_km: float = AIRPORT_RADIUS_KM, min_departures: int = 3
+) -> DataFrame:
+    """Known airports that most departing flights stood far away from, with the mean position of those flights.
+
+    A flight counts as a departure if it was seen on the ground before it was first seen in the air.
+    """
+    stand = F.when(has_fix() & F.expr("onground = 1"), F.struct("snapshot_ts", "origin_airport", *POSITION))
+    departures = (
+        observations.where("flight_id IS NOT NULL")
+        .groupBy("flight_id")
+        .agg(F.min(stand).alias("stand"), F.expr("min(snapshot_ts) FILTER (WHERE onground = 0) AS first_airborne"))
+        .where("stand.snapshot_ts < first_airborne")
+        .select("stand.*")
+    )
+    return (
+        with_airport(departures, airports, "origin")
+        .withColumns({"far": distance_km(POSITION, point("origin")) > radius_km, **cartesian_km()})
+        .groupBy("origin_airport", "origin_name", *point("origin"))
+        .agg(
+            F.expr("count(*) AS departures"),
+            F.expr("count_if(far) AS far_departures"),
+            *(F.expr(f"sum({axis}) FILTER (WHERE far) AS {axis}") for axis in "xyz"),
+        )
+        .where(f"departures >= {min_departures:d} AND far_departures > departures / 2")
+        .selectExpr(
+            "origin_airport AS airport_iata",
+            "origin_name AS airport_name",
+            "departures",
+            "far_departures",
+            "origin_latitude AS listed_latitude",
+            "origin_longitude AS listed_longitude",
+            "degrees(atan2(z, hypot(x, y))) AS seen_latitude",
+            "degrees(atan2(y, x)) AS seen_longitude",
+        )
+    )
+
+
+def misplaced_airports(spark: SparkSession, data_dir: str, radius_km: float = AIRPORT_RADIUS_KM) -> DataFrame:
+    """Find airports whose listed position is wrong, which the star would publish unnoticed, and where they really are."""
+    return find_misplaced(read_observations(spark, data_dir), read_known_airports(spark, data_dir), radius_km)
+
+
 def unresolved_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the airline and airport codes that the lookups lack or describe incompletely, so that they can be mended."""
     listed = listed_codes(read_table(spark, data_dir, "airline_lookup"), read_table(spark, data_dir, "airport_lookup"))

@@ -8,7 +8,7 @@ replaces its own files and touches no others.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from flightstar.concurrency import for_each_table, run_together
 from flightstar.functions.times import snapshot_label
 from flightstar.operators.joins import attach
+from flightstar.operators.sets import union_all
 from flightstar.schemas import STAR, ddl
 from flightstar.sinks.partitioned import replacing_partitions
 from flightstar.star.model import Star
-from flightstar.storage import exists, make_folder, mark, partition_values, read_or_empty, write_table
+from flightstar.storage import empty_table, exists, mark, partition_values, read_or_empty, write_table
 
 # Plain CSV: a header, inner quotes doubled, nothing trimmed, and an empty field for both null and empty text.
 CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
@@ -64,8 +65,6 @@ class StarFolder:
     def begin(self, snapshots: DataFrame) -> Load:
         """Record the start of a load. From here on its snapshots count as unfinished."""
         record = self._record(max(self._load_numbers(), default=0) + 1)
-        for name in STAR:
-            make_folder(self.spark, self._table(name))
         return Load(record, write_table(label_owners(snapshots), record))
 
     def write(self, load: Load, star: Star, name: str) -> None:
@@ -92,7 +91,7 @@ class StarFolder:
     def inventory(self, labels: DataFrame) -> DataFrame:
         """Count the data rows and the empty fields in the files of each given label and table."""
         files = self.read()
-        counts = (
+        found = union_all(
             files[name]
             .groupBy("snapshot", F.lit(name).alias("table_name"))
             .agg(
@@ -101,25 +100,25 @@ class StarFolder:
             )
             for name, columns in STAR.items()
         )
-        found = reduce(DataFrame.unionByName, counts)
         return _with_tables(labels.select("snapshot")).join(found, ["snapshot", "table_name"], "left").fillna(0)
 
     def _write_empty_tables(self, load: Load, star: Star) -> None:
         """Spark writes no partition without rows. A file without data takes the place of whatever was there before."""
-        filled = (star[name].select("snapshot_ts", F.lit(name).alias("table_name")) for name in STAR)
-        empty = _with_tables(load.labels).join(
-            reduce(DataFrame.unionByName, filled).distinct(), ["snapshot_ts", "table_name"], "left_anti"
-        )
+        filled = union_all(star[name].selectExpr("snapshot_ts", f"'{name}' AS table_name") for name in STAR)
+        empty = _with_tables(load.labels).join(filled.distinct(), ["snapshot_ts", "table_name"], "left_anti")
         lines = empty.selectExpr("table_name AS table", "snapshot", "header" if self.file_format == "csv" else "''")
         replacing_partitions(lines, "table", "snapshot").text(self.root)
 
     def _read_table(self, name: str, label: str | None) -> DataFrame:
-        columns, path = STAR[name], self._table(name)
-        reader = self.spark.read.format(self.file_format).schema(ddl({**columns, "snapshot": "string"}))
+        columns = {**STAR[name], "snapshot": "string"}
+        path = f"{self._table(name)}/snapshot={label.replace(':', '%3A')}" if label else self._table(name)
+        if not exists(self.spark, path):
+            return empty_table(self.spark, columns)
+        reader = self.spark.read.format(self.file_format).schema(ddl(columns))
         if self.file_format == "csv":
             # Only text can hold line breaks; files without any stay splittable.
-            reader = reader.options(**CSV_DIALECT, multiLine="string" in columns.values())
-        return reader.load(f"{path}/snapshot={label.replace(':', '%3A')}" if label else path, basePath=path)
+            reader = reader.options(**CSV_DIALECT, multiLine="string" in STAR[name].values())
+        return reader.load(path, basePath=self._table(name))
 
     def _table(self, name: str) -> str:
         return f"{self.root}/table={name}"

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
+from flightstar.operators.sets import union_all
 from flightstar.sources.tables import read_table
 
 ZONE_LEVELS = 3
@@ -31,7 +30,7 @@ def flatten_tree(zone_tree: DataFrame) -> DataFrame:
         )
         levels.append(level.drop("children"))
         nodes = level.selectExpr("zone_path AS parent_path", "explode(children) AS zone")
-    return reduce(DataFrame.unionByName, levels)
+    return union_all(levels)
 
 
 def flatten_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,9 +97,13 @@ def write_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[s
 
 def read_or_empty(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a Parquet table that may not have been written yet."""
-    if exists(spark, path):
-        return spark.read.schema(ddl(columns)).parquet(path)
-    return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns.items())} WHERE false")
+    return spark.read.schema(ddl(columns)).parquet(path) if exists(spark, path) else empty_table(spark, columns)
+
+
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    """A table without rows, which the optimiser removes from any plan."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from flightstar.functions.times import parse_label, snapshot_label
 from flightstar.operators.joins import attach
+from flightstar.operators.sets import union_all
 from flightstar.schemas import PUBLISHED
 from flightstar.sources.tables import read_published
 from flightstar.warehouse.constraints import CONSTRAINTS
-from flightstar.warehouse.history import LINE, History, distinct_lines, union_all
+from flightstar.warehouse.history import LINE, History, distinct_lines
 
 # (table, column, other table, its column). An aircraft is also declared to need a fact, the reverse of the usual link.
 LINKS = (

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach, follow_key
+from flightstar.operators.sets import union_all
 from flightstar.schemas import MEASURES, PUBLISHED
 from flightstar.sources.tables import read_published
 from flightstar.star.tables import AIRPORT_ROLES
@@ -21,11 +21,6 @@ PER_FOLDER = ["folder"]
 LINE = ["folder", "line_no"]
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several tables with the same columns."""
-    return reduce(DataFrame.unionByName, parts)
-
-
 def distinct_lines(table: DataFrame) -> DataFrame:
     """Each line once. Rows with the same folder and line number are copies, so any one of them will do."""
     return table.dropDuplicates(LINE)

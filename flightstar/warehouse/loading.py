@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from flightstar.concurrency import for_each_table, run_together
 from flightstar.operators.joins import attach, follow_key
+from flightstar.operators.sets import union_all
 from flightstar.sources.tables import read_published
 from flightstar.storage import materialize, new_folder, write_table
 from flightstar.warehouse.constraints import CONSTRAINTS, Constraints
-from flightstar.warehouse.history import LINE, PER_FOLDER, History, distinct_lines, union_all
+from flightstar.warehouse.history import LINE, PER_FOLDER, History, distinct_lines
 
 ACCEPTED = "verdict = 'accepted'"
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from flightstar.concurrency import for_each_table
 from flightstar.operators.joins import attach, follow_key
+from flightstar.operators.sets import union_all
 from flightstar.sources.tables import read_published, read_table
 from flightstar.star.tables import AIRPORT_ROLES
 from flightstar.storage import materialize, new_folder, write_table
-from flightstar.warehouse.history import LINE, PER_FOLDER, History, distinct_lines, one_per_id, union_all
+from flightstar.warehouse.history import LINE, PER_FOLDER, History, distinct_lines, one_per_id
 
 
 def cascade_from_airports(history: History, airports: DataFrame) -> DataFrame:

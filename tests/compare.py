@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from pathlib import Path
+from functools import cache
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from flightstar.plain_sql import with_definitions
@@ -15,12 +16,7 @@ from flightstar.schemas import INPUT_TABLES
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement, with the definitions that it uses, over the tables of a data folder."""
-    with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return database.sql(with_definitions(statement)).to_arrow_table()
+    return _database(data_dir).cursor().sql(with_definitions(statement)).to_arrow_table()
 
 
 def expected_result(data_dir: str, name: str) -> pa.Table:
@@ -43,6 +39,15 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=_sort_key)
 
 
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    # Loaded through Arrow: over Parquet, DuckDB trusts file statistics, which leave NaN out, and misses it.
+    database = duckdb.connect()
+    for name in INPUT_TABLES:
+        database.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+    return database
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
