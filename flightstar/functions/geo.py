@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def distance_km(start: Point, end: Point) -> Column:
     """Great-circle distance, by the haversine formula."""
     lat1, lon1, lat2, lon2 = map(F.radians, (*start, *end))
     haversine = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
-    return F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine))) * (2 * EARTH_RADIUS_KM)
+    # At the antipode, floating-point error can push the haversine past 1, where its arc is NaN.
+    return F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
 def bearing(start: Point, end: Point) -> Column:
@@ -45,11 +48,6 @@ def bearing(start: Point, end: Point) -> Column:
     return F.degrees(F.atan2(east, north))
 
 
-def angle_between(first: Column, second: Column) -> Column:
-    """The smaller angle between two directions, from 0 to 180."""
-    return F.abs(F.pmod(first - second + 180, F.lit(360)) - 180)
-
-
 def cross_track_km(position: Point, start: Point, end: Point) -> Column:
     """How far a position lies to the right of the great circle from `start` to `end`; negative to the left."""
     reach = distance_km(start, position) / EARTH_RADIUS_KM

@@ -46,7 +46,8 @@ def json_value(member_sql: str, kind: str) -> Column:
         return F.expr(f"nullif(CAST({member_sql} AS STRING), '{MISSING}')")
     json_type, value = f"schema_of_variant({member_sql})", f"try_cast({member_sql} AS {kind})"
     if kind == "double":
-        return F.expr(f"CASE WHEN {json_type} RLIKE '^(BIGINT|DECIMAL|DOUBLE)' AND abs({value}) {_FINITE} THEN {value} END")
+        is_number = f"{json_type} RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+        return F.expr(f"CASE WHEN {is_number} AND abs({value}) {_FINITE} THEN {value} END")
     return F.expr(f"CASE WHEN {json_type} = 'BIGINT' THEN {value} END")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.geo import has_fix
+from flightstar.functions.geo import POSITION, has_fix
 from flightstar.operators.graph import connected_components
 from flightstar.operators.joins import attach
 from flightstar.star.flights import read_observations
@@ -14,13 +14,14 @@ from flightstar.storage import materialize
 # Cells are about 1.7 km high.
 CELLS_PER_DEGREE = 64
 
-# Cells are numbered row by row. A row has spare numbers at both ends, so that none touches another across longitude 180.
+# Cells are numbered row by row. A row has spare numbers at both ends, so that no cells touch across longitude 180.
 ROW_LENGTH = 362 * CELLS_PER_DEGREE
 
 
 def cluster_ground_positions(observations: DataFrame, min_observations: int = 3) -> DataFrame:
     """One row per patch of touching grid cells in which aircraft were seen on the ground."""
-    cell = F.expr(f"floor(latitude * {CELLS_PER_DEGREE}) * {ROW_LENGTH} + floor(longitude * {CELLS_PER_DEGREE}) AS node")
+    row, column = (F.floor(F.col(name) * CELLS_PER_DEGREE) for name in POSITION)
+    cell = (row * ROW_LENGTH + column).alias("node")
     stands = materialize(
         observations.where(has_fix() & F.expr("onground = 1"))
         .groupBy(cell, "aircraft_registration")

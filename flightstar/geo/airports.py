@@ -83,7 +83,9 @@ def with_nearest_airport(positions: DataFrame, airports: DataFrame) -> DataFrame
 
 
 def nearest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the closest airport to every reported position, and tell whether it is the flight's origin or destination."""
-    role = "CASE airport_iata WHEN origin_airport THEN 'origin' WHEN destination_airport THEN 'destination' ELSE 'other' END"
+    """Find the closest airport to every reported position, and tell if it is the flight's origin or destination."""
+    role = """CASE airport_iata WHEN origin_airport THEN 'origin'
+                                WHEN destination_airport THEN 'destination'
+                                ELSE 'other' END"""
     placed = with_nearest_airport(read_observations(spark, data_dir), read_known_airports(spark, data_dir))
     return placed.selectExpr("ingest_seq", "flight_id", "airport_iata", "distance_km", f"{role} AS role")

@@ -34,6 +34,7 @@ AXES = ("x", "y", "z")
 CUBE = ["snapshot_ts", *(f"cube_{axis}" for axis in AXES)]
 PLACE = ["snapshot_ts", *POSITION]
 SEEKER = [*PLACE, "aircraft_registration"]
+OTHER_AIRCRAFT = "aircraft_registration <> target.aircraft_registration"
 
 
 def closest_neighbours(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM, crowd: int = CROWD) -> DataFrame:
@@ -84,21 +85,18 @@ def _search(seekers: DataFrame, targets: DataFrame, radius_km: float, crowd: int
     # registration first, so that such a swarm is never paired with itself.
     lonely = busy_seekers.join(settled, SEEKER, "left_anti")
     group = [*CUBE, "aircraft_registration"]
-    rivals = attach(_packed(busy_targets), lonely.select(*group).distinct(), CUBE, "inner").where(_OTHER_AIRCRAFT)
+    rivals = attach(_packed(busy_targets), lonely.select(*group).distinct(), CUBE, "inner").where(OTHER_AIRCRAFT)
     pairs = calm_seekers.join(_packed(calm_targets), CUBE).unionByName(attach(rivals, lonely, group, "inner"))
     return settled.unionByName(_closest(pairs, radius_km))
 
 
-_OTHER_AIRCRAFT = "aircraft_registration <> target.aircraft_registration"
-
-
 def _packed(offered: DataFrame) -> DataFrame:
-    return offered.selectExpr(*CUBE, "struct(ingest_seq, aircraft_registration, latitude, longitude, altitude) AS target")
+    return offered.select(*CUBE, F.struct("ingest_seq", "aircraft_registration", *POSITION, "altitude").alias("target"))
 
 
 def _closest(pairs: DataFrame, radius_km: float) -> DataFrame:
     return (
-        pairs.where(_OTHER_AIRCRAFT)
+        pairs.where(OTHER_AIRCRAFT)
         .withColumn("distance_km", distance_km(POSITION, ("target.latitude", "target.longitude")))
         .where(F.col("distance_km") <= radius_km)
         .groupBy(*SEEKER)

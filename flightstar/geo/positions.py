@@ -49,8 +49,9 @@ def resample_tracks(observations: DataFrame, step_seconds: int = 600, max_gap_se
             "next.longitude - longitude AS turn",
         )
         .where(f"gap <= {max_gap_seconds} AND to_first_mark < gap")
+        .selectExpr("*", f"explode(sequence(to_first_mark, gap - 1, {step_seconds})) AS elapsed")
     )
-    marks = segments.selectExpr("*", f"explode(sequence(to_first_mark, gap - 1, {step_seconds})) AS elapsed").selectExpr(
+    marks = segments.selectExpr(
         "flight_id",
         "time + elapsed AS utc",
         "latitude + (next.latitude - latitude) * (elapsed / gap) AS latitude",

@@ -33,9 +33,8 @@ def with_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
 
 def tag_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every observation with the number of zones that contain it, the top-level ones and the deepest."""
-    return with_zones(read_observations(spark, data_dir), flatten_zones(spark, data_dir)).selectExpr(
-        "*", "filter(zones, zone -> zone.depth = 1).zone_path AS top"
-    ).selectExpr(
+    tagged = with_zones(read_observations(spark, data_dir), flatten_zones(spark, data_dir))
+    return tagged.withColumn("top", F.expr("filter(zones, zone -> zone.depth = 1).zone_path")).selectExpr(
         "snapshot_ts",
         "ingest_seq",
         "flight_id",

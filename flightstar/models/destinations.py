@@ -1,81 +1,62 @@
 """Guessing where an airborne flight is going, to fill the destinations that the feed leaves out.
 
-A destination is likely if flights like this one went there before, and if the aircraft is pointing at it. The first is
-learned as shares within ever wider contexts, and the second as the distribution of the angle between heading and
-bearing. The guess is the destination with the greatest product of the two.
+The guess is the commonest destination of the most similar earlier flights. The strongest clue is the *course*, the
+direction in which the aircraft has moved away from its origin. A prediction is a few keyed lookups and never weighs
+candidates one by one, so it costs the same at a hub with a thousand destinations as anywhere else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.geo import POSITION, angle_between, bearing, point, valid_position
+from flightstar.functions.geo import POSITION, bearing, has_fix, point
 from flightstar.models.holdout import on_latest_date
-from flightstar.operators.joins import attach
+from flightstar.operators.backoff import with_peer_statistics
 from flightstar.sources.lookups import read_known_airports, with_airport
 from flightstar.star.flights import read_observations
+from flightstar.star.tables import AIRPORT_ROLES
 from flightstar.storage import materialize
 
-# From the most telling context to the widest.
-CONTEXTS = (("aircraft_registration", "origin_airport"), ("aircraft_registration",), ("origin_airport",))
-
-FEATURES = ("aircraft_registration", "origin_airport", "heading", *POSITION)
-
-ANGLE_STEP = 2
-ANGLE_BINS = 180 // ANGLE_STEP + 1
-
-
-@dataclass(frozen=True)
-class DestinationModel:
-    """The destinations of each context, the probability of each angle, and the guess for a flight like no other."""
-
-    priors: Sequence[DataFrame]
-    angle_shares: Sequence[float]
-    commonest: str | None
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> DestinationModel:
-        """Learn from rows of `FEATURES` with the `actual` destination and its position."""
-        angles = dict(examples.groupBy(_angle_bin(*point("destination"))).count().dropna().collect())
-        total = sum(angles.values()) + ANGLE_BINS
-        commonest = examples.groupBy("actual").count().orderBy(F.desc("count"), "actual").first()
-        return cls(
-            priors=[_destinations_by(examples, context) for context in CONTEXTS],
-            angle_shares=[(angles.get(step, 0) + 1) / total for step in range(ANGLE_BINS)],
-            commonest=commonest.actual if commonest else None,
-        )
-
-    def predict(self, flights: DataFrame) -> DataFrame:
-        """Add `predicted` to rows of `FEATURES`. Candidates are weighed within the row, so no row is multiplied."""
-        shares = F.lit(list(self.angle_shares))
-
-        def weigh(option: Column) -> Column:
-            fit = F.coalesce(F.get(shares, _angle_bin(option.latitude, option.longitude)), F.lit(1 / ANGLE_BINS))
-            return F.struct((option.share * fit).alias("score"), option.actual.alias("code"))
-
-        favourite = F.array_max(F.transform("options", weigh))
-        rows = flights.selectExpr("*", "1D AS weight", "CAST(NULL AS STRUCT<score DOUBLE, code STRING>) AS best")
-        for context, prior in zip(CONTEXTS, self.priors):
-            challenger = "if(favourite IS NULL, NULL, struct(weight * favourite.score AS score, favourite.code))"
-            rows = (
-                attach(rows, prior, context)
-                .withColumn("favourite", favourite)
-                .selectExpr(*flights.columns, "weight * coalesce(unseen, 1) AS weight", f"greatest(best, {challenger}) AS best")
-            )
-        return rows.select(*flights.columns, F.coalesce("best.code", F.lit(self.commonest)).alias("predicted"))
+FEATURES = (
+    "origin_airport",
+    "airline_iata",
+    "callsign",
+    "floor(course / 15) AS sector",
+    "floor(course / 5) AS narrow_sector",
+    "floor(heading / 30) AS direction",
+    "floor(latitude / 4) AS cell_y",
+    "floor(longitude / 4) AS cell_x",
+)
+
+# What makes flights similar, from the most telling match to none at all.
+PEER_LEVELS = (
+    ("callsign", "origin_airport"),
+    ("airline_iata", "origin_airport", "sector"),
+    ("airline_iata", "cell_y", "cell_x", "direction"),
+    ("origin_airport", "narrow_sector"),
+    ("cell_y", "cell_x", "direction"),
+    ("origin_airport",),
+    (),
+)
+
+
+def destination_cases(observations: DataFrame, airports: DataFrame) -> DataFrame:
+    """Airborne observations with their features, and their destination as `actual` if it is a known airport."""
+    airborne = observations.where("onground = 0")
+    for role in AIRPORT_ROLES:
+        airborne = with_airport(airborne, airports, role, "left")
+    actual = "if(destination_name IS NULL, NULL, destination_airport) AS actual"
+    with_course = airborne.withColumn("course", F.when(has_fix(), bearing(point("origin"), POSITION)))
+    return with_course.selectExpr("snapshot_ts", "ingest_seq", "flight_id", actual, *FEATURES)
 
 
 def guess_destinations(observations: DataFrame, airports: DataFrame, held_out: Column) -> DataFrame:
-    """Fit the model to the other rows and predict the `held_out` ones, whose own destination it never sees."""
-    airborne = with_airport(observations.where("onground = 0"), airports, "destination", "left")
-    actual = "if(destination_name IS NULL, NULL, destination_airport) AS actual"
-    cases = materialize(airborne.selectExpr("snapshot_ts", "ingest_seq", "flight_id", *FEATURES, actual, *point("destination")))
-    model = DestinationModel.fit(cases.where(~held_out & F.isnotnull("actual")))
-    predicted = model.predict(cases.where(held_out).drop(*point("destination")))
+    """Predict the `held_out` cases from the destinations of all others."""
+    cases = materialize(destination_cases(observations, airports))
+    examples = cases.where(~held_out & F.isnotnull("actual"))
+    commonest = {"predicted": "mode(actual, true)"}
+    predicted = with_peer_statistics(cases.where(held_out), examples, PEER_LEVELS, commonest, min_peers=1)
     return predicted.select("ingest_seq", "flight_id", "origin_airport", "actual", "predicted")
 
 
@@ -83,22 +64,3 @@ def predict_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier dates where airborne flights go, and guess it for the latest date."""
     airports = read_known_airports(spark, data_dir)
     return guess_destinations(read_observations(spark, data_dir), airports, on_latest_date(spark, data_dir))
-
-
-def _angle_bin(latitude: Column | str, longitude: Column | str) -> Column:
-    """How far a row's heading is off the bearing to a point, in steps; null without a heading or valid positions."""
-    angle = angle_between(F.col("heading"), bearing(POSITION, (latitude, longitude)))
-    return F.when(valid_position(), (angle / ANGLE_STEP).try_cast("int"))
-
-
-def _destinations_by(examples: DataFrame, context: Sequence[str]) -> DataFrame:
-    """Each context's `options`, at most one per known airport, and the share left for `unseen` ones (Witten-Bell)."""
-    counted = examples.groupBy(*context, "actual", *point("destination")).agg(
-        F.expr("greatest(count(DISTINCT flight_id), 1) AS flights")
-    )
-    seen = counted.groupBy(*context).agg(
-        F.expr("collect_list(struct(actual, destination_latitude, destination_longitude, flights)) AS seen"),
-        F.expr("sum(flights) + count(*) AS mass"),
-    )
-    option = "struct(s.actual, s.destination_latitude AS latitude, s.destination_longitude AS longitude, s.flights / mass AS share)"
-    return seen.selectExpr(*context, f"transform(seen, s -> {option}) AS options", "size(seen) / mass AS unseen")

@@ -28,8 +28,8 @@ MEAN_WEIGHT = 0.25
 def forecast_airborne(observations: DataFrame, snapshots: DataFrame, held_out: Column) -> DataFrame:
     """The `forecast` and `actual` count of every airline seen in training, at each `held_out` snapshot of one day.
 
-    A snapshot in which an airline has no aircraft counts as 0. Such zeros add weight but no counts, so weights are summed
-    over the snapshots alone and the history is never spread into a full grid of airlines and snapshots.
+    A snapshot in which an airline has no aircraft counts as 0. Such zeros add weight but no counts, so weights are
+    summed over the snapshots alone and the history is never spread into a full grid of airlines and snapshots.
     """
     snapshots = materialize(snapshots)
     counts = materialize(

@@ -29,7 +29,7 @@ MIN_PEERS = 5
 
 
 def landing_cases(observations: DataFrame, airports: DataFrame) -> DataFrame:
-    """Airborne observations bound for a known airport, with their bands and `actual_minutes` if they were seen to land."""
+    """Airborne observations bound for a known airport, with their bands, and `actual_minutes` if seen to land."""
     later = "PARTITION BY flight_id ORDER BY snapshot_ts DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     airborne = (
         observations.where("flight_id IS NOT NULL")

@@ -33,7 +33,7 @@ PEER_LEVELS = {
 }
 MIN_PEERS = 8
 
-# Each aspect's column, and the least spread assumed for it, so that peers who agree exactly don't make a trifle look huge.
+# Each aspect's column, and the least spread assumed for it, lest peers who agree exactly make a trifle look huge.
 ASPECTS = {"path": ("offset_km", 10), "altitude": ("altitude", 1500), "speed": ("ground_speed", 20)}
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
@@ -50,11 +50,13 @@ def route_positions(observations: DataFrame, airports: DataFrame) -> DataFrame:
     for role in AIRPORT_ROLES:
         flights = with_airport(flights, airports, role, "left")
     last_known = (
-        f"max_by({role}_airport, if({role}_name IS NULL, NULL, snapshot_ts)) OVER (PARTITION BY flight_id) AS {role}_airport"
+        f"max_by({role}_airport, if({role}_name IS NULL, NULL, snapshot_ts)) OVER (PARTITION BY flight_id) "
+        f"AS {role}_airport"
         for role in AIRPORT_ROLES
     )
     readings = "flight_id", "aircraft_type", "altitude", "ground_speed"
-    airborne = flights.selectExpr(*readings, "onground", *POSITION, *last_known).where(has_fix() & F.expr("onground = 0"))
+    routed = flights.selectExpr(*readings, "onground", *POSITION, *last_known)
+    airborne = routed.where(has_fix() & F.expr("onground = 0"))
 
     origin, destination = map(point, AIRPORT_ROLES)
     flown, left = distance_km(origin, POSITION), distance_km(POSITION, destination)
@@ -87,7 +89,8 @@ def assign_corridors(positions: DataFrame, scatter: float = CORRIDOR_SCATTER) ->
     )
     lanes = flights.groupBy(*ROUTE, "lane").agg(F.expr("count(*) AS flights"), F.expr("sum(bow_km) AS bows"))
     corridors = _corridors_of(lanes)
-    return attach(flights, corridors, [*ROUTE, "lane"]).select(*dict.fromkeys(flights.columns + corridors.columns)).drop("lane")
+    assigned = attach(flights, corridors, [*ROUTE, "lane"])
+    return assigned.select(*dict.fromkeys(flights.columns + corridors.columns)).drop("lane")
 
 
 def score_tracks(positions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstar.star.flights import read_observations
-from flightstar.storage import materialize
+from flightstar.storage import checkpoint, materialize
 
 # Readings outside these ranges are sensor errors, and would each claim a cluster.
 PLAUSIBLE = {"altitude": (0, 50_000), "ground_speed": (0, 700), "vertical_speed": (-10_000, 10_000)}
@@ -35,8 +35,9 @@ def label_phases(observations: DataFrame, phases: int = PHASES, seed: int = 0) -
     features = array_to_vector(F.array(*scaled))
 
     # Sorted, so that the seeded start doesn't depend on the order in which rows are stored.
-    readings = rows.groupBy(*PLAUSIBLE).count().sortWithinPartitions(*PLAUSIBLE).withColumn("features", features)
-    model = KMeans(k=phases, weightCol="count", initSteps=phases, maxIter=100, tol=1e-3, seed=seed).fit(readings)
+    distinct = checkpoint(rows.groupBy(*PLAUSIBLE).count().sortWithinPartitions(*PLAUSIBLE))
+    readings, clusters = distinct.withColumn("features", features), min(phases, distinct.count())
+    model = KMeans(k=clusters, weightCol="count", initSteps=phases, maxIter=100, tol=1e-3, seed=seed).fit(readings)
     heights = model.transform(readings).groupBy("prediction").agg(F.expr("sum(altitude * count) / sum(count) AS feet"))
     rising = [cluster for _, cluster in sorted((row.feet, row.prediction) for row in heights.collect())]
     phase = (F.array_position(F.lit(rising), F.col("prediction")) - 1).cast("int")

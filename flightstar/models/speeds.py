@@ -19,8 +19,8 @@ NOISE = 1e-12
 def fit_speeds(observations: DataFrame) -> DataFrame:
     """Ordinary least squares of ground speed on altitude and the sine of the heading, for each aircraft type.
 
-    With two predictors the solution follows from the covariances, so all types are fitted in one aggregation. The fit is
-    null for a type with too few rows, or whose predictors are constant or collinear.
+    With two predictors the solution follows from the covariances, so all types are fitted in one aggregation. The fit
+    is null for a type with too few rows, or whose predictors are constant or collinear.
     """
     variables = {"a": "altitude / 1000", "e": "sin(radians(pmod(heading, 360)))", "s": "CAST(ground_speed AS DOUBLE)"}
     moments = (

@@ -24,7 +24,9 @@ def timetable(tracks: DataFrame) -> DataFrame:
     )
 
 
-def earliest_journeys(tracks: DataFrame, hub: str | None = None, connection_minutes: int = CONNECTION_MINUTES) -> DataFrame:
+def earliest_journeys(
+    tracks: DataFrame, hub: str | None = None, connection_minutes: int = CONNECTION_MINUTES
+) -> DataFrame:
     """How soon each airport can be reached from a hub, by default the busiest origin: at all, and on one flight."""
     legs = materialize(timetable(tracks))
     origin = F.lit(busiest_origin(legs) if hub is None else hub).cast("string")

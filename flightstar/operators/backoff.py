@@ -11,7 +11,11 @@ from flightstar.operators.joins import attach
 
 
 def with_peer_statistics(
-    rows: DataFrame, peers: DataFrame, levels: Sequence[Sequence[str]], statistics_sql: Mapping[str, str], min_peers: int
+    rows: DataFrame,
+    peers: DataFrame,
+    levels: Sequence[Sequence[str]],
+    statistics_sql: Mapping[str, str],
+    min_peers: int,
 ) -> DataFrame:
     """Add aggregates over the peers that match a row, and as `peer_level` the place in `levels` of the columns matched.
 

@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins. Edges are rows of `src` and `dst`, neither of them null.
 
-State is checkpointed to the shared folder as it goes, so plans stay short and a lost executor costs only the last steps.
+State is saved to the shared folder as it goes, so plans stay short and a lost executor costs only the last steps.
 """
 
 from __future__ import annotations
@@ -23,21 +23,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the same way with a new hash. Each pass is expected to remove a fixed share of the nodes, so even a long chain needs
     only logarithmically many (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    links = checkpoint(_undirected(edges))
+    # Stored as tables: a checkpoint keeps the size estimate of its joins, which would be cubed with every pass.
+    links = materialize(_undirected(edges))
     merges = []
     while not links.isEmpty():
-        leader = f"min(least(struct(xxhash64({len(merges)}, node), node), struct(xxhash64({len(merges)}, other), other AS node)))"
+        own, other = (f"struct(xxhash64({len(merges)}, {end}), {end} AS node)" for end in ("node", "other"))
         ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-        leaders = checkpoint(ends.groupBy("node").agg(F.expr(f"{leader}.node AS leader")))
+        leaders = checkpoint(ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})).node AS leader")))
         merges.append(leaders)
-        links = checkpoint(_undirected(_relabel(_relabel(links, "src", leaders), "dst", leaders)))
+        links = materialize(_undirected(_relabel(_relabel(links, "src", leaders), "dst", leaders)))
 
     if not merges:
         return links.selectExpr("src AS node", "dst AS component")
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "leader", labels)
-    labels = checkpoint(labels)
+    labels = materialize(labels)
     least = labels.groupBy("leader").agg(F.expr("min(node) AS component"))
     return attach(labels, least, ["leader"]).select("node", "component")
 
@@ -66,7 +67,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     scores = nodes.selectExpr("node", f"{even}D AS score").unionByName(pool)
     received = F.expr(f"sum(score * share) + if(dst IS NULL, {1 - damping}D, 0) AS score")
     for iteration in range(1, iterations + 1):
-        scores = flows.join(scores, F.expr("src <=> node")).groupBy("dst").agg(received).withColumnRenamed("dst", "node")
+        passed_on = flows.join(scores, F.expr("src <=> node"))
+        scores = passed_on.groupBy("dst").agg(received).withColumnRenamed("dst", "node")
         if iteration % STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     return nodes.join(scores, "node")
@@ -76,8 +78,8 @@ def least_costs(start: DataFrame, edges: DataFrame, extend_sql: Mapping[str, str
     """The least costs at which each `node` can be reached from the `start` nodes, by chains of any length.
 
     `start` has a `node` column and one per cost. `extend_sql` gives each cost at an edge's `dst`, from the cost at its
-    `src` and the edge's own columns, or null if the edge can't be used. Costs are minimised each on its own and must not
-    fall along an edge. Only nodes that have just improved pass their costs on, until none does.
+    `src` and the edge's own columns, or null if the edge can't be used. Costs are minimised each on its own and must
+    not fall along an edge. Only nodes that have just improved pass their costs on, until none does.
     """
     costs = list(extend_sql)
     state = checkpoint(start.selectExpr("node", *costs, "true AS improved"))
@@ -92,7 +94,8 @@ def least_costs(start: DataFrame, edges: DataFrame, extend_sql: Mapping[str, str
     while not state.where("improved").isEmpty():
         for _ in range(STEPS_PER_CHECKPOINT):
             offers = moves.join(state, F.expr("src = node AND (stays OR improved)"))
-            state = offers.groupBy("dst").agg(*best, *before).selectExpr("dst AS node", *costs, f"{improved} AS improved")
+            state = offers.groupBy("dst").agg(*best, *before)
+            state = state.selectExpr("dst AS node", *costs, f"{improved} AS improved")
         state = checkpoint(state)
     return state.dropna(how="all", subset=costs).drop("improved")
 

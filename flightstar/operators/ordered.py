@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstar.storage import materialize
@@ -31,14 +31,22 @@ class Running:
     value_sql: str
     side: Literal["before", "after"] = "before"
 
-    def over(self, partition: Sequence[str], order: Sequence[str]) -> str:
-        """The aggregate as a SQL window expression."""
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a window expression."""
         direction = "ASC" if self.side == "before" else "DESC"
         partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
         order_by = f"ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         window = f"{self.function}({self.value_sql}) OVER ({partition_by} {order_by} {frame})"
-        return f"coalesce({window}, 0)" if self.function == "sum" else window
+        return F.expr(f"coalesce({window}, 0)" if self.function == "sum" else window)
+
+    def total(self) -> Column:
+        """The aggregate over a whole group."""
+        return F.expr(f"{self.function}({self.value_sql})")
+
+    def combine(self, first: str, second: str) -> Column:
+        """The aggregate over two sets of rows, from the columns that hold it for each."""
+        return F.expr(_COMBINE[self.function].format(first, second))
 
 
 def with_running(
@@ -77,18 +85,17 @@ def _run_in_blocks(
     bits: Sequence[int],
 ) -> DataFrame:
     if not bits:
-        return rows.selectExpr("*", *(f"{a.over(scope, [*tiers, position])} AS {n}" for n, a in aggregates.items()))
+        return rows.withColumns({name: each.over(scope, [*tiers, position]) for name, each in aggregates.items()})
 
     block = f"_block{len(bits)}"
-    keys = [*scope, *tiers, block]
-    blocked = rows.selectExpr("*", f"shiftright({position}, {bits[0]}) AS {block}")
+    keys = [block, *scope, *tiers]
+    # A nullable block would give each branch a null filter of its own, and Spark could no longer share their shuffles.
+    blocked = rows.selectExpr("*", f"coalesce(shiftright({position}, {bits[0]}), 0) AS {block}")
     inside = _run_in_blocks(blocked, position, keys, (), aggregates, ())
 
-    totals = blocked.groupBy(*keys).agg(
-        *(F.expr(f"{a.function}({a.value_sql}) AS _total_{n}") for n, a in aggregates.items())
-    )
-    carries = {f"_carry_{n}": replace(a, value_sql=f"_total_{n}") for n, a in aggregates.items()}
+    totals = blocked.groupBy(*keys).agg(*(each.total().alias(f"_total_{name}") for name, each in aggregates.items()))
+    carries = {f"_carry_{name}": replace(each, value_sql=f"_total_{name}") for name, each in aggregates.items()}
     outside = _run_in_blocks(totals, block, scope, tiers, carries, bits[1:]).selectExpr(*keys, *carries)
 
-    combined = {n: F.expr(_COMBINE[a.function].format(n, f"_carry_{n}")) for n, a in aggregates.items()}
+    combined = {name: each.combine(name, f"_carry_{name}") for name, each in aggregates.items()}
     return inside.join(outside, keys).withColumns(combined).drop(block, *carries)

@@ -21,18 +21,23 @@ from flightstar.sources.tables import read_table
 from flightstar.star.flights import snapshots_of
 from flightstar.storage import materialize, new_folder, partition_values, read_or_empty, write_once
 
-# A landed line is known by its file and its place in it. `late_seq` orders all late records by arrival.
-LANDED_LINE = {"snapshot_ts": "timestamp_ntz", "aircraft_type": "string", "line_seq": "bigint"}
-LATE_FEED = {**LANDED_LINE, "late_seq": "bigint", **FEED_RECORD}
+LATE_RECORD = {"snapshot_ts": "timestamp_ntz", "aircraft_type": "string", **FEED_RECORD}
+
+# `late_seq` orders all late records by arrival.
+LATE_FEED = {"late_seq": "bigint", **LATE_RECORD}
 
 
 def merge_late_records(records: DataFrame, path: str) -> DataFrame:
-    """Append the records that the late feed doesn't hold yet, and return the whole late feed."""
+    """Append the records that the late feed doesn't hold yet, and return the whole late feed.
+
+    A record is known by its content, since a file that lands a second time gets other line numbers.
+    """
     spark = records.sparkSession
     stored = read_or_empty(spark, path, LATE_FEED)
-    new = records.join(stored, list(LANDED_LINE), "left_anti")
+    content = F.struct(*LATE_RECORD).alias("content")
+    new = attach(records.select("*", content), stored.select(content).distinct(), ["content"], "left_anti")
     if not new.isEmpty():
-        numbered = dense_ids(new, "line_seq", name="late_seq").withColumn("late_seq", F.col("late_seq") + stored.count())
+        numbered = dense_ids(new, "line_seq", name="place").withColumn("late_seq", F.col("place") + stored.count())
         write_once(numbered.selectExpr(*LATE_FEED), path, f"merge={len(partition_values(spark, path, 'merge'))}")
     return read_or_empty(spark, path, LATE_FEED)
 
@@ -56,7 +61,7 @@ def backfill_late_files(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge late feed files into the published history, rebuilding only the snapshots that they belong to.
 
     Collected snapshots that the output lacks are published first. Returns the facts of the whole history as read back,
-    with `rebuilt` true where late files had their snapshot published anew. Merging the same files again changes nothing.
+    with `rebuilt` true where late files had their snapshot published anew. Merging them again changes nothing.
     """
     output_dir = output_dir or new_folder(spark, "published")
     target, lookups = csv_target(spark, output_dir), Lookups.read(spark, data_dir)

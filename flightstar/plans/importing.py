@@ -19,15 +19,19 @@ from flightstar.sources.feed_files import parse_feed_lines
 from flightstar.sources.files import read_detail_files, read_lines, read_published_files, read_zone_file
 from flightstar.sources.lookups import parse_edition
 from flightstar.sources.records import quarantine_bad_lines
-from flightstar.storage import exists, write_table
+from flightstar.sources.tables import read_table
+from flightstar.storage import exists
 
 
 def import_files(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
-    """Turn a folder of JSON and CSV files into input tables, quarantining bad lines, and count the rows of each."""
+    """Turn a folder of JSON and CSV files into input tables, quarantining bad lines, and count their rows.
+
+    An input table that is there already is never replaced: that is an error.
+    """
     counts = []
     for name, rows in _tables_in(spark, source_dir, data_dir):
-        table = write_table(rows.select(*INPUT_TABLES[name]), f"{data_dir}/{name}.parquet")
-        counts.append(table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count"))
+        rows.select(*INPUT_TABLES[name]).write.parquet(f"{data_dir}/{name}.parquet", mode="errorifexists")
+        counts.append(read_table(spark, data_dir, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count"))
     if not counts:
         raise ValueError(f"There is nothing to import in {source_dir}")
     return union_all(counts)

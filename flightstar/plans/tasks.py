@@ -138,7 +138,9 @@ def extract_flights(
     return stage_flights(spark, data_dir, staging_dir, fleet).flights()
 
 
-def transform_star(spark: SparkSession, data_dir: str, staging_dir: str | None = None, compat: bool = False) -> DataFrame:
+def transform_star(
+    spark: SparkSession, data_dir: str, staging_dir: str | None = None, compat: bool = False
+) -> DataFrame:
     """The transformation task: stage a star for each staged snapshot, and list the rows of its tables.
 
     Without a `staging_dir` to start from, the extraction is run first.

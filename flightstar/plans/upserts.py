@@ -37,7 +37,8 @@ def merge_aircraft(stored: DataFrame, observations: DataFrame) -> DataFrame:
     count as loaded, which is what makes a repeated load harmless.
     """
     key = ["aircraft_registration"]
-    unseen = attach(observations, stored.select(*key, "last_seen"), key).where("last_seen IS NULL OR snapshot_ts > last_seen")
+    with_progress = attach(observations, stored.select(*key, "last_seen"), key)
+    unseen = with_progress.where("last_seen IS NULL OR snapshot_ts > last_seen")
     latest = (
         F.expr(f"max_by({name}, struct(snapshot_ts, ingest_seq)) FILTER (WHERE {name} IS NOT NULL) AS {name}")
         for name in AIRCRAFT_ATTRIBUTES
@@ -95,7 +96,7 @@ def merge_edition(stored: DataFrame, edition: DataFrame, columns: Columns) -> Da
 
 
 def upsert_lookup(path: str, original: DataFrame, edition: DataFrame, columns: Columns) -> DataFrame:
-    """Merge an edition into the lookup stored at a path, which starts as a copy of `original`, and return the result."""
+    """Merge an edition into the lookup stored at a path, which starts as a copy of `original`, and return it."""
     table = VersionedTable(original.sparkSession, path, {**columns, "action": "string"})
     if not table.version():
         table.write(original.withColumn("action", F.lit("inserted")))

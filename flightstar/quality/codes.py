@@ -21,8 +21,8 @@ def listed_codes(airline_lookup: DataFrame, airport_lookup: DataFrame) -> DataFr
     airlines = airline_names(airline_lookup).selectExpr(
         "'airline' AS kind", "airline_iata AS code", "airline_name IS NOT NULL AS resolves"
     )
-    airports = airport_lookup.selectExpr("'airport' AS kind", "iata AS code", "false AS resolves")
-    complete = known_airports(airport_lookup).selectExpr("'airport' AS kind", "airport_iata AS code", "true AS resolves")
+    airports = airport_lookup.selectExpr("'airport'", "iata", "false")
+    complete = known_airports(airport_lookup).selectExpr("'airport'", "airport_iata", "true")
     return airlines.union(airports).union(complete).groupBy("kind", "code").agg(F.expr("any(resolves) AS resolves"))
 
 
@@ -35,9 +35,14 @@ def find_unresolved(observations: DataFrame, listed: DataFrame) -> DataFrame:
     used = (
         mentions.where("code IS NOT NULL")
         .groupBy("kind", "code")
-        .agg(F.expr("count(*) AS uses"), F.expr("min(snapshot_ts) AS first_seen"), F.expr("max(snapshot_ts) AS last_seen"))
+        .agg(
+            F.expr("count(*) AS uses"),
+            F.expr("min(snapshot_ts) AS first_seen"),
+            F.expr("max(snapshot_ts) AS last_seen"),
+        )
+        .withColumn("tidy", tidy_code("code"))
     )
-    unresolved = attach(used, listed, ["kind", "code"]).where("resolves IS NOT TRUE").withColumn("tidy", tidy_code("code"))
+    unresolved = attach(used, listed, ["kind", "code"]).where("resolves IS NOT TRUE")
     suggestions = listed.where("resolves").selectExpr("kind", "code AS tidy", "code AS suggestion")
     return attach(unresolved, suggestions, ["kind", "tidy"]).selectExpr(
         "kind",
@@ -89,7 +94,7 @@ def find_misplaced(
 
 
 def misplaced_airports(spark: SparkSession, data_dir: str, radius_km: float = AIRPORT_RADIUS_KM) -> DataFrame:
-    """Find airports whose listed position is wrong, which the star would publish unnoticed, and where they really are."""
+    """Find airports that the lookup, and so the star, puts in the wrong place, and tell where they really are."""
     return find_misplaced(read_observations(spark, data_dir), read_known_airports(spark, data_dir), radius_km)
 
 

@@ -52,7 +52,8 @@ def collection_gaps(feed: DataFrame, interval_seconds: int = RUN_INTERVAL_SECOND
     """The stretches of slots without any record, with the sizes of the deliveries on either side."""
     runs = feed.groupBy("snapshot_ts").count().withColumn("micros", epoch_micros("snapshot_ts"))
     width = interval_seconds * 1_000_000
-    slots = runs.groupBy(F.expr(f"(micros - pmod(micros, {width})) DIV {width} AS slot")).agg(F.expr("sum(count) AS size"))
+    slot = F.expr(f"(micros - pmod(micros, {width})) DIV {width} AS slot")
+    slots = runs.groupBy(slot).agg(F.expr("sum(count) AS size"))
     gaps = with_running(slots, "slot", last=Running("max", "struct(slot, size)")).where("slot > last.slot + 1")
     return gaps.select(
         epoch_to_utc(f"(last.slot + 1) * {interval_seconds}").alias("gap_start"),
@@ -65,7 +66,7 @@ def collection_gaps(feed: DataFrame, interval_seconds: int = RUN_INTERVAL_SECOND
 
 def arrival_lags(feed: DataFrame) -> DataFrame:
     """Per snapshot, how far the feed had already moved on when its records arrived."""
-    arrivals = with_running(feed.select("ingest_seq", "snapshot_ts"), "ingest_seq", newest=Running("max", "snapshot_ts"))
+    arrivals = with_running(feed, "ingest_seq", newest=Running("max", "snapshot_ts"))
     lags = arrivals.withColumn("lag", seconds_between("snapshot_ts", "greatest(newest, snapshot_ts)"))
     return lags.groupBy("snapshot_ts").agg(
         F.expr("count(*) AS feed_rows"),

@@ -69,10 +69,10 @@ def fill_models(observations: DataFrame) -> DataFrame:
 
 def find_jumps(observations: DataFrame, max_speed_kmh: float = IMPOSSIBLE_SPEED_KMH) -> DataFrame:
     """Observations that lie too far from the flight's report just before them for the time in between."""
-    before = "lag(struct(ingest_seq, time, latitude, longitude)) OVER (PARTITION BY flight_id ORDER BY time, ingest_seq)"
+    in_time = "OVER (PARTITION BY flight_id ORDER BY time, ingest_seq)"
     return (
         observations.where(valid_position() & F.expr("flight_id IS NOT NULL AND time IS NOT NULL"))
-        .withColumn("previous", F.expr(before))
+        .withColumn("previous", F.expr(f"lag(struct(ingest_seq, time, latitude, longitude)) {in_time}"))
         .select(
             "flight_id",
             "ingest_seq",
@@ -86,7 +86,7 @@ def find_jumps(observations: DataFrame, max_speed_kmh: float = IMPOSSIBLE_SPEED_
 
 
 def registration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find registrations that several flights claim in one snapshot; the aircraft dimension describes only the first."""
+    """Find registrations that several flights claim in one snapshot; the aircraft dimension describes just one."""
     return find_conflicts(read_observations(spark, data_dir))
 
 

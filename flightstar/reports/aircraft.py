@@ -74,11 +74,12 @@ def daily_utilisation(observations: DataFrame) -> DataFrame:
     A snapshot that sees an aircraft airborne stands for one run interval. Hours take few distinct values, so ranks are
     read off their histogram and no type's aircraft are sorted in one task.
     """
+    airborne_snapshots = "count(DISTINCT if(onground = 0, snapshot_ts, NULL))"
     days = materialize(
         observations.groupBy("aircraft_registration", snapshot_date().alias("snapshot_date")).agg(
             F.expr("min_by(aircraft_type, ingest_seq) AS aircraft_type"),
             F.expr("count(DISTINCT flight_id) AS flights"),
-            F.expr(f"count(DISTINCT if(onground = 0, snapshot_ts, NULL)) * {RUN_INTERVAL_SECONDS} / 3600 AS airborne_hours"),
+            F.expr(f"{airborne_snapshots} * {RUN_INTERVAL_SECONDS} / 3600 AS airborne_hours"),
         )
     )
     level = ["snapshot_date", "aircraft_type", "airborne_hours"]

@@ -14,7 +14,7 @@ from flightstar.sources.tables import read_table
 from flightstar.star.flights import read_observations, snapshots_of
 from flightstar.storage import materialize
 
-TRACK_ATTRIBUTES = ("aircraft_registration", "airline_iata", "origin_airport", "destination_airport")
+LAST_KNOWN = ("aircraft_registration", "airline_iata", "origin_airport", "destination_airport")
 
 
 def stitch_tracks(observations: DataFrame) -> DataFrame:
@@ -22,12 +22,13 @@ def stitch_tracks(observations: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("flight_id").orderBy("snapshot_ts").rowsBetween(Window.unboundedPreceding, -1)
     steps = (
         observations.where("flight_id IS NOT NULL")
-        .withColumn("here", F.when(valid_position(), F.struct("latitude", "longitude")))
+        .withColumn("here", F.when(valid_position(), F.expr("struct(latitude AS y, longitude AS x)")))
         .withColumn("before", F.last("here", ignorenulls=True).over(earlier))
-        .withColumn("step_km", distance_km(("before.latitude", "before.longitude"), ("here.latitude", "here.longitude")))
+        .withColumn("step_km", distance_km(("before.y", "before.x"), ("here.y", "here.x")))
     )
+    last_known = (f"max_by({name}, snapshot_ts) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in LAST_KNOWN)
     return steps.groupBy("flight_id").agg(
-        *(F.expr(f"max_by({name}, snapshot_ts) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in TRACK_ATTRIBUTES),
+        *map(F.expr, last_known),
         F.expr("min(snapshot_ts) AS first_seen"),
         F.expr("max(snapshot_ts) AS last_seen"),
         F.expr("count(*) AS observations"),
@@ -89,4 +90,5 @@ def destination_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which flights appeared, vanished, took off or landed since the snapshot before."""
-    return compare_snapshots(read_observations(spark, data_dir), snapshots_of(read_table(spark, data_dir, "flight_feed")))
+    snapshots = snapshots_of(read_table(spark, data_dir, "flight_feed"))
+    return compare_snapshots(read_observations(spark, data_dir), snapshots)

@@ -41,8 +41,9 @@ def daily_summaries(observations: DataFrame) -> DataFrame:
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """Estimates per airline and day, per airline, per day and in all. Filter the summaries to get any other period."""
+    level = "CASE grouping_id() WHEN 0 THEN 'airline_day' WHEN 1 THEN 'airline' WHEN 2 THEN 'day' ELSE 'all' END"
     estimates = summaries.cube("airline_iata", "snapshot_date").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'airline_day' WHEN 1 THEN 'airline' WHEN 2 THEN 'day' ELSE 'all' END AS level"),
+        F.expr(f"{level} AS level"),
         F.expr("sum(observations) AS observations"),
         F.expr("hll_sketch_estimate(hll_union_agg(aircraft_sketch)) AS aircraft"),
         F.expr("hll_sketch_estimate(hll_union_agg(flight_sketch)) AS flights"),
@@ -71,9 +72,9 @@ def heavy_routes(feed: DataFrame, min_share: float = 0.002) -> DataFrame:
     routes = as_flights(feed).dropna(subset=ROUTE)
     # The length in front keeps the two codes apart, whatever characters they hold.
     route = "concat(char_length(origin_airport), ':', origin_airport, destination_airport)"
-    summary = routes.agg(F.expr(f"approx_top_k({route}, {most_routes}, {counters}) AS top"), F.expr("count(*) AS total"))
     return (
-        summary.selectExpr("inline(top)", "total")
+        routes.selectExpr(f"approx_top_k({route}, {most_routes}, {counters}) AS top", "count(*) AS total")
+        .selectExpr("inline(top)", "total")
         .where(F.col("count") >= F.col("total") * (0.75 * min_share))
         .selectExpr("split(item, ':', 2) AS parts", "count", "total")
         .selectExpr(

@@ -40,7 +40,10 @@ def busiest_routes(observations: DataFrame, airports: DataFrame, count: int = 5)
     routes = (
         observations.where("airline_iata IS NOT NULL")
         .groupBy("airline_iata", "origin_airport", "destination_airport")
-        .agg(F.expr("count(DISTINCT flight_id) AS flights"), F.expr("count(DISTINCT aircraft_registration) AS aircraft"))
+        .agg(
+            F.expr("count(DISTINCT flight_id) AS flights"),
+            F.expr("count(DISTINCT aircraft_registration) AS aircraft"),
+        )
     )
     order = "flights DESC, origin_airport, destination_airport"
     return top_per_key(on_known_route(routes, airports), ["airline_iata"], order, count).select(
@@ -68,7 +71,7 @@ def daily_airport_traffic(observations: DataFrame, airports: DataFrame) -> DataF
     facets = ["flight_id", "airline_iata", "snapshot_ts"]
     counted = (
         touches.where("airport_iata IS NOT NULL")
-        .selectExpr(*day, *facets, "airport_iata = origin_airport AS leaves", "airport_iata = destination_airport AS arrives")
+        .selectExpr("*", "airport_iata = origin_airport AS leaves", "airport_iata = destination_airport AS arrives")
         .groupingSets([[*day, facet] for facet in facets], *day, *facets)
         .agg(F.expr("any(leaves) AS leaves"), F.expr("any(arrives) AS arrives"), F.expr("count(*) AS touches"))
     )
@@ -86,11 +89,14 @@ def daily_airport_traffic(observations: DataFrame, airports: DataFrame) -> DataF
 def roll_up_calendar(observations: DataFrame) -> DataFrame:
     """Activity per hour, day, month and year of position time, and in all.
 
-    Observations are first merged per hour and flight, so that fewer rows are multiplied by the five levels.
+    A rollup with two distinct counts would shuffle fifteen copies of each row. Instead, a flight or aircraft is counted
+    in a period at its first hour there. Comparing with its hour before tells from which depth on it is new.
     """
-    flight_hours = (
+    member_hours = (
         observations.where(f"time BETWEEN {FIRST_SECOND} AND {LAST_SECOND}")
-        .groupBy(F.expr("time - pmod(time, 3600) AS hour_start"), "flight_id", "aircraft_registration")
+        .selectExpr("*", "stack(2, true, aircraft_registration, false, flight_id) AS (is_aircraft, member)")
+        .where("member IS NOT NULL")
+        .groupBy("member", "is_aircraft", F.expr("time - pmod(time, 3600) AS hour_start"))
         .agg(
             F.expr("count(*) AS observations"),
             F.expr("count_if(onground = 0) AS airborne"),
@@ -99,16 +105,27 @@ def roll_up_calendar(observations: DataFrame) -> DataFrame:
         )
         .withColumns(calendar_parts("hour_start"))
     )
-    finest = " ".join(f"WHEN grouping({level}) = 0 THEN '{level}'" for level in reversed(ROLLUP_LEVELS))
-    rolled = flight_hours.rollup(*ROLLUP_LEVELS).agg(
-        F.expr(f"CASE {finest} ELSE 'all' END AS level"),
-        F.expr("sum(observations) AS observations"),
-        F.expr("count(DISTINCT flight_id) AS flights"),
-        F.expr("count(DISTINCT aircraft_registration) AS aircraft"),
-        F.expr("sum(airborne) AS airborne"),
-        F.expr("try_divide(sum(feet), sum(altitudes)) AS mean_altitude"),
+    depths = dict(enumerate(ROLLUP_LEVELS, start=1))
+    before = "lag({}) OVER (PARTITION BY member, is_aircraft ORDER BY hour_start)".format
+    changes = " ".join(f"WHEN {level} <> {before(level)} THEN {depth}" for depth, level in depths.items())
+    hours = (
+        member_hours.withColumn("new_from", F.expr(f"CASE {changes} ELSE 0 END"))
+        .groupBy(*ROLLUP_LEVELS, "is_aircraft", "new_from")
+        .agg(
+            F.expr("count(*) AS members"),
+            *(F.sum(name).alias(name) for name in ("observations", "airborne", "feet", "altitudes")),
+        )
+    )
+    periods = hours.select("*", F.posexplode(F.lit(["all", *ROLLUP_LEVELS])).alias("depth", "level")).groupBy(
+        "level", *(F.expr(f"if(depth >= {depth}, {level}, NULL) AS {level}") for depth, level in depths.items())
+    )
+    return periods.agg(
+        F.expr("sum(if(is_aircraft, observations, 0)) AS observations"),
+        F.expr("sum(if(new_from <= depth AND NOT is_aircraft, members, 0)) AS flights"),
+        F.expr("sum(if(new_from <= depth AND is_aircraft, members, 0)) AS aircraft"),
+        F.expr("sum(if(is_aircraft, airborne, 0)) AS airborne"),
+        F.expr("try_divide(sum(if(is_aircraft, feet, 0)), sum(if(is_aircraft, altitudes, 0))) AS mean_altitude"),
     )
-    return rolled.select("level", *ROLLUP_LEVELS, "observations", "flights", "aircraft", "airborne", "mean_altitude")
 
 
 def speed_profile(observations: DataFrame) -> DataFrame:

@@ -12,10 +12,15 @@ from flightstar.schemas import Columns
 from flightstar.storage import exists, mark, partition_values, read_or_empty
 
 
-def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that replaces the partitions that get rows. Small ones get one file; large ones are split over tasks."""
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replacing_partitions(rows: DataFrame, *columns: str, order: str | None = None) -> DataFrameWriter:
+    """A writer that replaces the partitions that get rows. Small ones get one file; large ones are split over tasks.
+
+    `order` names a column that sorts each file and is not written itself.
+    """
+    balanced = rows.hint("rebalance", *columns)
+    if order:
+        balanced = balanced.sortWithinPartitions(*columns, order).drop(order)
+    return balanced.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 @dataclass(frozen=True)

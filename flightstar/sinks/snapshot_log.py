@@ -33,7 +33,8 @@ class SnapshotLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a micro-batch, unless it is there already."""
-        indexed = rows.selectExpr(*self.columns).withColumns({"snapshot": snapshot_label(), "snapshot_date": snapshot_date()})
+        index = {"snapshot": snapshot_label(), "snapshot_date": snapshot_date()}
+        indexed = rows.selectExpr(*self.columns).withColumns(index)
         write_once(indexed, self.path, f"batch={batch_id}", ["snapshot_date", *self.split_by])
 
     def read(self) -> DataFrame:

@@ -68,9 +68,11 @@ class StarFolder:
         return Load(record, write_table(label_owners(snapshots), record))
 
     def write(self, load: Load, star: Star, name: str) -> None:
-        """Write one table of a load. Small snapshots get one file each, and large ones are split over many tasks."""
-        rows = attach(star[name], load.labels, ["snapshot_ts"], "inner").selectExpr("snapshot", *STAR[name])
-        writer = replacing_partitions(rows, "snapshot")
+        """Write one table of a load. Within a file, dimension rows are in order of id and facts of arrival."""
+        order = "id" if "id" in STAR[name] else "ingest_seq"
+        labelled = attach(star[name], load.labels, ["snapshot_ts"], "inner")
+        rows = labelled.selectExpr("snapshot", *STAR[name], f"{order} AS place")
+        writer = replacing_partitions(rows, "snapshot", order="place")
         writer.format(self.file_format).options(**WRITE_OPTIONS[self.file_format]).save(self._table(name))
 
     def unfinished(self, snapshots: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def with_status(
     numeric column that didn't become a value.
     """
     lost = [f"{name} IS NULL AND {given_sql[name]} IS NOT NULL" for name, kind in columns.items() if kind != "string"]
-    status = f"CASE WHEN {malformed_sql} THEN 'malformed' WHEN {' OR '.join(lost) or 'false'} THEN '{unfit}' ELSE 'ok' END"
+    any_lost = " OR ".join(lost) or "false"
+    status = f"CASE WHEN {malformed_sql} THEN 'malformed' WHEN {any_lost} THEN '{unfit}' ELSE 'ok' END"
     blanked = {name: F.expr(f"CASE WHEN status = 'ok' THEN {name} END") for name in columns}
     return typed.withColumn("status", F.expr(status)).withColumns(blanked)
 

@@ -33,7 +33,7 @@ FLIGHT_COLUMN_NAMES = {
 }
 
 PER_SNAPSHOT = ("snapshot_ts",)
-FLIGHT_KEY = ["snapshot_ts", "flight_id"]
+FLIGHT_KEY = ["flight_id", "snapshot_ts"]
 
 
 def in_fleet(fleet: Sequence[str] = FLEET) -> Column:

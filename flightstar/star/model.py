@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstar.concurrency import run_together
+from flightstar.concurrency import for_each_table
 from flightstar.operators.joins import follow_key
 from flightstar.operators.ordered import dense_ids
 from flightstar.schemas import FACT_KEYS, FLIGHTS, STAR, ddl
@@ -26,7 +26,7 @@ from flightstar.storage import materialize, scratch_folder, write_table
 # Staged tables keep a few columns that are not published, so that rows can be traced back to the feed.
 STAGED = {
     **STAR,
-    "flights_fact": {"snapshot_ts": "timestamp_ntz", "ingest_seq": "bigint", "flight_id": "string", **STAR["flights_fact"]},
+    "flights_fact": {name: FLIGHTS[name] for name in ("snapshot_ts", "ingest_seq", "flight_id")} | STAR["flights_fact"],
     "aircrafts_dim": {**STAR["aircrafts_dim"], "aircraft_country_id": "string", "ingest_seq": "bigint"},
 }
 
@@ -69,7 +69,8 @@ class Star:
         for role in AIRPORT_ROLES:
             columns = f"airport_iata AS {role}_iata", f"airport_name AS {role}_name"
             rows = self.follow(rows, f"{role}_airport_id", "airports_dim", *columns)
-        rows = self.follow(rows, "aircraft_id", "aircrafts_dim", "aircraft_registration", "aircraft_model", "airline_id")
+        aircraft = "aircraft_registration", "aircraft_model", "airline_id"
+        rows = self.follow(rows, "aircraft_id", "aircrafts_dim", *aircraft)
         rows = self.follow(rows, "airline_id", "airlines_dim", "airline_iata", "airline_name")
         return rows.selectExpr(*leading, *FACT_KEYS, *DESCRIPTIONS)
 
@@ -89,24 +90,21 @@ def build_star(
     spark = observations.sparkSession
     folder = folder or scratch_folder(spark)
     observations = materialize(observations.selectExpr(*FLIGHTS))
-    tables: dict[str, DataFrame] = {}
-
-    def stage(name: str, rows: DataFrame) -> None:
-        tables[name] = write_table(rows.selectExpr(*dict.fromkeys([*scope, *STAGED[name]])), f"{folder}/{name}")
-
-    def stage_airlines_and_aircraft() -> None:
-        stage("airlines_dim", build_airlines(observations, lookups.airlines, scope))
-        stage("aircrafts_dim", build_aircraft(observations, tables["airlines_dim"], scope, compat))
-
-    run_together(
-        spark,
-        stage_airlines_and_aircraft,
-        lambda: stage("airports_dim", build_airports(observations, lookups.airports, scope, compat)),
-        lambda: stage("datetimes_dim", build_datetimes(observations, scope)),
-    )
-    dimensions = tables["airports_dim"], tables["aircrafts_dim"], tables["datetimes_dim"]
-    stage("flights_fact", build_facts(observations, *dimensions, scope, compat))
-    return Star(tables, scope)
+
+    def stage(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows.selectExpr(*dict.fromkeys([*scope, *STAGED[name]])), f"{folder}/{name}")
+
+    airlines = build_airlines(observations, lookups.airlines, scope)
+    dimensions = {
+        "aircrafts_dim": build_aircraft(observations, airlines, scope, compat),
+        "airports_dim": build_airports(observations, lookups.airports, scope, compat),
+        "datetimes_dim": build_datetimes(observations, scope),
+        "airlines_dim": airlines,
+    }
+    staged = for_each_table(spark, dimensions, lambda name: stage(name, dimensions[name]))
+    parents = staged["airports_dim"], staged["aircrafts_dim"], staged["datetimes_dim"]
+    facts = stage("flights_fact", build_facts(observations, *parents, scope, compat))
+    return Star({"flights_fact": facts, **staged}, scope)
 
 
 def read_staged_star(spark: SparkSession, folder: str, scope: Sequence[str] = PER_SNAPSHOT) -> Star:

@@ -37,7 +37,7 @@ def cap_requests(feed: DataFrame, cap: int = REQUEST_CAP) -> DataFrame:
     requests = (
         with_running(blocks, "block", REQUEST, earlier=Running("sum", "records"))
         .groupBy(*REQUEST)
-        .agg(F.expr("sum(records) AS offered"), F.max(F.when(F.col("earlier") < cap, F.col("block"))).alias("last_block"))
+        .agg(F.expr("sum(records) AS offered"), F.expr(f"max(block) FILTER (WHERE earlier < {cap:d}) AS last_block"))
     )
     return (
         attach(records, materialize(requests), REQUEST, "inner")

@@ -1,4 +1,4 @@
-"""Cleaning the feed as it lands. The stored observations are in turn the source of the streams that monitor the fleet."""
+"""Cleaning the feed as it lands. The stored observations in turn feed the streams that monitor the fleet."""
 
 from __future__ import annotations
 
@@ -30,8 +30,8 @@ def start_cleaning(
     log = _first_record_log(spark, output_dir)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        decided = log.read_snapshots(labels_in(batch)).selectExpr("snapshot_ts AS decided_ts", "flight_id AS decided_id")
-        new = first_records(batch).join(decided, F.expr("snapshot_ts = decided_ts AND flight_id <=> decided_id"), "left_anti")
+        decided = log.read_snapshots(labels_in(batch)).selectExpr("snapshot_ts AS seen_ts", "flight_id AS seen_id")
+        new = first_records(batch).join(decided, F.expr("flight_id <=> seen_id AND snapshot_ts = seen_ts"), "left_anti")
         log.append(batch_id, new.withColumn("registered", F.isnotnull("aircraft_registration")))
 
     flights = fleet_flights(read_landed(spark, landing_dir, "flight_feed"))

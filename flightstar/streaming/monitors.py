@@ -65,8 +65,10 @@ def latest_positions(spark: SparkSession, output_dir: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output_dir}/latest_positions", columns, bucket)
 
 
-def start_latest_positions(spark: SparkSession, output_dir: str, interval: str | None = TRIGGER_INTERVAL) -> StreamingQuery:
-    """Keep the observation with the greatest position time, so that a late or lingering report replaces no newer one."""
+def start_latest_positions(
+    spark: SparkSession, output_dir: str, interval: str | None = TRIGGER_INTERVAL
+) -> StreamingQuery:
+    """Keep the observation with the greatest position time, so a late or lingering report replaces no newer one."""
     # Of equal times the first to arrive wins; ~ reverses the order and, unlike minus, can't overflow.
     newest = F.expr(f"max_by(struct({', '.join(POSITION_FIELDS)}), struct(time, ~ingest_seq)) AS newest")
     positions = (
@@ -126,8 +128,8 @@ def crossings(tracks: DataFrame) -> DataFrame:
     changes = "'enter', array_except(here.zones, before.zones), 'exit', array_except(before.zones, here.zones)"
     return (
         steps.where("before IS NOT NULL")
-        .selectExpr("flight_id", "here.snapshot_ts", "before.snapshot_ts AS previous_ts", f"stack(2, {changes}) AS (event, zones)")
-        .selectExpr("flight_id", "snapshot_ts", "explode(zones) AS zone_name", "event", "previous_ts")
+        .selectExpr("*", "before.snapshot_ts AS previous_ts", f"stack(2, {changes}) AS (event, zones)")
+        .selectExpr("flight_id", "here.snapshot_ts", "explode(zones) AS zone_name", "event", "previous_ts")
     )
 
 

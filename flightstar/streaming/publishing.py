@@ -38,7 +38,8 @@ def start_publishing(
             details = read_table(spark, data_dir, "flight_details").where(snapshot_label().isin(labels))
             publish_feed(feed.read_snapshots(labels), details, Lookups.read(spark, data_dir), target, compat=compat)
 
-    return start_stream(read_landed(spark, landing_dir, "flight_feed"), publish_touched, output_dir, "publishing", interval)
+    landed = read_landed(spark, landing_dir, "flight_feed")
+    return start_stream(landed, publish_touched, output_dir, "publishing", interval)
 
 
 def stream_star_snapshots(

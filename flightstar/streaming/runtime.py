@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     return read_files(spark, f"{landing_dir}/{table}", INPUT_TABLES[table])
 
 
-def start_stream(rows: DataFrame, handle: BatchHandler, output_dir: str, name: str, interval: str | None) -> StreamingQuery:
+def start_stream(
+    rows: DataFrame, handle: BatchHandler, output_dir: str, name: str, interval: str | None
+) -> StreamingQuery:
     """Pass each micro-batch's new or changed rows to a handler, and save progress under the output location.
 
     With an `interval` the stream runs until it is stopped. Without one it works off what has landed and ends.
@@ -69,13 +72,15 @@ def replay(
     The tables are copied unchanged to the landing folder, in order of arrival and in several deliveries, which bounds
     the size of a micro-batch. After each, the streams start in turn from their saved progress and stop when caught up.
     """
-    stored = {table: read_table(spark, data_dir, table) for table in tables}
-    spans = {table: stored[table].agg(F.min(ARRIVAL_ORDER[table]), F.max(ARRIVAL_ORDER[table])).first() for table in tables}
+    sources = {}
+    for table in tables:
+        rows, order = read_table(spark, data_dir, table), F.col(ARRIVAL_ORDER[table])
+        first, last = rows.agg(F.min(order), F.max(order)).first()
+        if first is not None:
+            cuts = [first + (last + 1 - first) * cut // deliveries for cut in range(deliveries + 1)]
+            sources[table] = [rows.where(order.between(start, end - 1)) for start, end in pairwise(cuts)]
     for delivery in range(deliveries):
-        for table, (first, last) in spans.items():
-            if first is not None:
-                start, end = (first + (last + 1 - first) * cut // deliveries for cut in (delivery, delivery + 1))
-                rows = stored[table].where(F.col(ARRIVAL_ORDER[table]).between(start, end - 1))
-                write_once(rows, f"{landing_dir}/{table}", f"delivery-{delivery:05d}")
+        for table, pieces in sources.items():
+            write_once(pieces[delivery], f"{landing_dir}/{table}", f"delivery-{delivery:05d}")
         for stream in streams:
             stream().awaitTermination()

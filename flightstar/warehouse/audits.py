@@ -123,7 +123,7 @@ def folder_status(history: History) -> DataFrame:
         *tables,
         "missing",
         "CASE WHEN missing <> '' THEN next_folder END AS retry_folder",
-        "CASE WHEN missing = '' THEN 'complete' WHEN next_folder IS NULL THEN 'partial' ELSE 'superseded' END AS status",
+        "if(missing = '', 'complete', if(next_folder IS NULL, 'partial', 'superseded')) AS status",
     )
 
 

@@ -39,8 +39,8 @@ def shared_dimension(table: DataFrame, natural_key: str) -> DataFrame:
 
 def rekey(rows: DataFrame, key: str, local: DataFrame, shared: DataFrame, natural_key: str) -> DataFrame:
     """Replace a key into a folder's own dimension by the shared id of the same natural key."""
-    translation = resolve_key(one_per_id(local), shared, (), value=natural_key, natural_key=natural_key, key="shared_id")
-    return follow_key(rows, translation, PER_FOLDER, key, "shared_id").drop(key).withColumnRenamed("shared_id", key)
+    ids = resolve_key(one_per_id(local), shared, (), value=natural_key, natural_key=natural_key, key="shared_id")
+    return follow_key(rows, ids, PER_FOLDER, key, "shared_id").drop(key).withColumnRenamed("shared_id", key)
 
 
 def consolidate(history: History, output_dir: str) -> Star:
@@ -62,7 +62,8 @@ def consolidate(history: History, output_dir: str) -> Star:
         dimension = shared_dimension(rekeyed(local[name], name), NATURAL_KEYS[name])
         return write_table(dimension, f"{output_dir}/{PUBLISHED[name]}")
 
-    shared.update(for_each_table(spark, [name for name in NATURAL_KEYS if not CONSTRAINTS[name].links], store_dimension))
+    unlinked = [name for name in NATURAL_KEYS if not CONSTRAINTS[name].links]
+    shared.update(for_each_table(spark, unlinked, store_dimension))
     shared["published_aircrafts"] = store_dimension("published_aircrafts")
 
     aircraft = one_per_id(history["published_aircrafts"])

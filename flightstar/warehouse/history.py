@@ -46,8 +46,9 @@ def wide_flights(history: History) -> DataFrame:
 
     rows = distinct_lines(history["published_flights"])
     for role in AIRPORT_ROLES:
-        columns = f"airport_iata AS {role}_iata", f"airport_name AS {role}_name", f"airport_country_code AS {role}_country"
-        rows = follow(rows, f"{role}_airport_id", "published_airports", *columns)
+        names = f"airport_iata AS {role}_iata", f"airport_name AS {role}_name"
+        country = f"airport_country_code AS {role}_country"
+        rows = follow(rows, f"{role}_airport_id", "published_airports", *names, country)
     aircraft = "aircraft_registration", "aircraft_model", "aircraft_code", "airline_id"
     rows = follow(rows, "aircraft_id", "published_aircrafts", *aircraft)
     rows = follow(rows, "airline_id", "published_airlines", "airline_iata", "airline_name")

@@ -23,8 +23,8 @@ ACCEPTED = "verdict = 'accepted'"
 def with_verdict(table: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct line with its `verdict`: the first constraint that it breaks, or 'accepted'.
 
-    Of lines that share a key or a unique value, only the lowest keeps it. `parents` are the linked tables with their own
-    verdicts, and a foreign key must lead to an accepted row.
+    Of lines that share a key or a unique value, only the lowest keeps it. `parents` are the linked tables with their
+    own verdicts, and a foreign key must lead to an accepted row.
     """
     rows = distinct_lines(table)
     own_key = [] if rules.primary_key in LINE else [rules.primary_key]
@@ -50,7 +50,7 @@ def with_verdict(table: DataFrame, rules: Constraints, parents: Mapping[str, Dat
 
 
 def validate(history: History) -> dict[str, DataFrame]:
-    """All five tables with their verdicts. Parents go first, so a rejected airline rejects its aircraft and their facts."""
+    """All tables with their verdicts. Parents go first, so a rejected airline rejects its aircraft and their facts."""
     spark = history["published_flights"].sparkSession
     checked: dict[str, DataFrame] = {}
 

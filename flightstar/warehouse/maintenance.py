@@ -61,7 +61,7 @@ def wrong_aircraft_keys(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the airports that have left the lookup, with all that depends on them, and return the deleted lines.
 
-    The surviving airports, facts and aircraft are written to `<output_dir>/surviving`, which can serve as a data folder.
+    The surviving airports, facts and aircraft are written to `<output_dir>/surviving`, named as in a data folder.
     """
     output_dir = output_dir or new_folder(spark, "cascade")
     history = read_published(spark, data_dir)
@@ -78,7 +78,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def repair_aircraft_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Point facts at their true aircraft, write the whole fact table to `<output_dir>/repaired`, and list the repairs."""
+    """Point facts at their true aircraft, write all facts to `<output_dir>/repaired`, and list the repairs."""
     output_dir = output_dir or new_folder(spark, "repair")
     facts, aircraft = (read_table(spark, data_dir, name) for name in ("published_flights", "published_aircrafts"))
     repairs = materialize(wrong_aircraft_keys(facts, aircraft))

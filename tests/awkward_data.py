@@ -28,7 +28,7 @@ SNAPSHOTS = [
 ]
 HOT_SNAPSHOT = SNAPSHOTS[4]
 
-TEXTS = ["plain", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash", "#hash", "Ñandú 😀", "x" * 129]
+TEXTS = ["plain", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "a\\b", "#hash", "Ñandú 😀", "x" * 129]
 CODES = ["AAA", "BBB", "CCC", "DDD", "EEE", "WST", "EST", "POL", "TWN", "NA", "", "aaa", " BBB", "ZZZ", "N/A", None]
 AIRLINES = ["AA", "BB", "CC", "NA", "aa", " AA", "", "ZZ", "é", "n/a", "N/A", None]
 REGISTRATIONS = ["HOT"] * 8 + [f"R{number}" for number in range(12)] + ["", "r1", "R1 ", 'R,"2"', "N/A", None]
@@ -59,7 +59,7 @@ PAYLOADS = [
     '{"origin":{"iata":"N/A","name":"No"},"destination":{"iata":"AAA","latitude":"N/A","longitude":-1.25e1}}',
 ]
 
-FOLDERS = ["2023-12-31 23:59", "2024-01-01 00:00", "2024-03-10 01:59", "2024-03-10 02:00", "2024-02-30 10:00", "old run"]
+FOLDERS = ["2023-12-31 23:59", "2024-01-01 00:00", "2024-03-10 01:59", "2024-03-10 02:00", "2024-02-30 10:00", "old"]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -116,7 +116,8 @@ def _feed(chance: random.Random) -> list[dict]:
     for snapshot_ts in SNAPSHOTS:
         for _ in range(250 if snapshot_ts == HOT_SNAPSHOT else 60):
             ingest_seq += chance.choice([1, 1, 1, 100, 2**16, 2**30, 2**39])
-            rows.append(_record(chance, ingest_seq, chance.choice(SNAPSHOTS[:6]) if chance.random() < 0.1 else snapshot_ts))
+            out_of_turn = chance.random() < 0.1
+            rows.append(_record(chance, ingest_seq, chance.choice(SNAPSHOTS[:6]) if out_of_turn else snapshot_ts))
     return [
         *rows,
         record(ingest_seq + 1, "only", snapshot_ts=datetime(2024, 3, 10, 2, 0), aircraft_type="ZQ72"),
@@ -128,8 +129,8 @@ def _feed(chance: random.Random) -> list[dict]:
 def _details(chance: random.Random) -> list[dict]:
     pick = chance.choice
     rows = [
-        {"detail_seq": number * 3, "snapshot_ts": pick(SNAPSHOTS), "flight_id": pick(FLIGHTS), "payload": pick(PAYLOADS)}
-        for number in range(600)
+        {"detail_seq": number, "snapshot_ts": pick(SNAPSHOTS), "flight_id": pick(FLIGHTS), "payload": pick(PAYLOADS)}
+        for number in range(0, 1800, 3)
     ]
     return rows + rows[::9]
 
@@ -141,7 +142,7 @@ def _landed_lines(chance: random.Random) -> list[dict]:
 
     broken = ["", " ", "no json", '{"id":"cut', "[]", "{}", '{"id":17,"altitude":"N/A","registration":"LATE"}']
     mistyped = ['{"heading":"90"}', '{"heading":1.5}', '{"altitude":3000000000}', '{"latitude":true}', '{"time":[1]}']
-    facts = ["1,2,3,0,1.5,-2.5,7.0,7,0,0", ",,,,,,,,,", "1,2,3,0,1e-05,.5,-1.0,,0,0", "", "1,2,3", "1,2,3,0,1,2,3,4,5,6,7"]
+    facts = ["1,2,3,0,1.5,-2.5,7.0,7,0,0", ",,,,,,,,,", "1,2,3,0,1e-05,.5,-1.0,,0,0", "", "1,2,3", "1," * 10]
     unfit = ["1,2,3,0,1,2,7.5,7,0,0", "3000000000,2,3,0,1,2,7,7,0,0", "1,2,3,0,NaN,2,7,7,0,0", " 1,2,3,0,1,2d,7,7,0,0"]
     files = {
         "feed/2024-03-09 23:00/E190.jsonl": [sound() for _ in range(30)] + broken + mistyped,
@@ -159,7 +160,7 @@ def _landed_lines(chance: random.Random) -> list[dict]:
 
 
 def _lookup_lines() -> list[dict]:
-    airlines = ["name,iata_code,icao_code", '" A, ""B"" ",NA,N/A', '"",,""', "", "x,y", "a,b,c,d", "Ñ\\, AA ,", "x,NA,y"]
+    airlines = ["name,iata_code,icao_code", '" A, ""B"" ",NA,N/A', '"",,""', "", "x", "a,b,c,d", "Ñ\\, AA ,", "x,NA,y"]
     airports = [
         "longitude,extra,latitude,iata,icao,airport,country_code,region_name",
         "20,1,10,AAA,,,,",
@@ -182,7 +183,7 @@ def _lines(files: dict[str, list[str]], file_column: str) -> list[dict]:
 
 
 def _airline_lookup() -> list[dict]:
-    names = [("AA", TEXTS[5]), ("AA", "later"), ("BB", ""), ("BB", "later"), ("CC", None), ("NA", TEXTS[1]), (None, "x")]
+    names = [("AA", TEXTS[5]), ("AA", "2nd"), ("BB", ""), ("BB", "2nd"), ("CC", None), ("NA", TEXTS[1]), (None, "x")]
     return [{"lookup_seq": place, "iata_code": code, "name": name} for place, (code, name) in enumerate(names)]
 
 
