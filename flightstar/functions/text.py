@@ -13,11 +13,6 @@ from flightstar.functions import ColumnOrName
 MISSING = "N/A"
 
 
-def missing_to_null(text: ColumnOrName) -> Column:
-    """Null for exactly 'N/A'. Nothing is trimmed or case-folded."""
-    return F.nullif(text, F.lit(MISSING))
-
-
 def empty_to_null(text: ColumnOrName) -> Column:
     """Null for the empty text."""
     return F.nullif(text, F.lit(""))

@@ -35,6 +35,12 @@ def epoch_micros(timestamp_sql: str) -> Column:
     return F.expr(f"CAST(CAST({timestamp_sql} - {EPOCH} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)")
 
 
+def time_slot(timestamp_sql: str, seconds: int) -> Column:
+    """The number of the slot that a timestamp falls in, counting slots of the given length from the epoch."""
+    micros, width = epoch_micros(timestamp_sql), F.lit(seconds * 1_000_000)
+    return F.call_function("div", micros - F.pmod(micros, width), width)
+
+
 def seconds_between(start_sql: str, end_sql: str) -> Column:
     """Whole seconds from one timestamp to another, cut toward zero."""
     return F.expr(f"CAST({end_sql} - {start_sql} AS BIGINT)")

@@ -1,7 +1,7 @@
 """How many aircraft each airline will have in the air at each run of a day.
 
 Traffic follows the time of day, differently for airlines in different parts of the world. The forecast is a weighted
-mean of the airline's earlier counts at about the same time of day, drawn slightly toward its overall mean.
+mean of the airline's earlier counts at about the same time of day, drawn toward its overall mean.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from flightstar.storage import materialize
 SLOTS_PER_DAY = 86_400 // RUN_INTERVAL_SECONDS
 SLOT = f"(hour(snapshot_ts) * 3600 + minute(snapshot_ts) * 60) DIV {RUN_INTERVAL_SECONDS}"
 
-# A count weighs 1 in its own slot, and less with each slot up to this many away. The overall mean weighs a little too,
-# which also covers times of day that were never collected.
-NEARBY_SLOTS = 2
-MEAN_WEIGHT = 0.25
+# A count weighs 1 in its own slot, and less with each slot up to this many away.
+NEARBY_SLOTS = 3
+
+# The overall mean weighs more for a small airline, whose counts are mostly chance. It also covers the times of day
+# that were never collected.
+MEAN_WEIGHT = "1 / (mean + 0.25D)"
 
 
 def forecast_airborne(observations: DataFrame, snapshots: DataFrame, held_out: Column) -> DataFrame:
@@ -54,7 +56,7 @@ def forecast_airborne(observations: DataFrame, snapshots: DataFrame, held_out: C
         "airline_iata",
         "snapshot_ts",
         "coalesce(actual, 0) AS actual",
-        f"(coalesce(weighted, 0) + {MEAN_WEIGHT}D * mean) / (coalesce(weight, 0) + {MEAN_WEIGHT}D) AS forecast",
+        f"(coalesce(weighted, 0) + {MEAN_WEIGHT} * mean) / (coalesce(weight, 0) + {MEAN_WEIGHT}) AS forecast",
     )
 
 

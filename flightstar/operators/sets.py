@@ -9,5 +9,5 @@ from pyspark.sql import DataFrame
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more tables with the same columns, repeats included."""
-    return reduce(lambda united, part: united.unionByName(part), parts)
+    """The rows of one or more tables by column name, repeats included. A column that a table lacks is null."""
+    return reduce(lambda united, part: united.unionByName(part, allowMissingColumns=True), parts)

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from flightstar.operators.joins import attach
 from flightstar.operators.ordered import dense_ids
-from flightstar.plans.runs import publish_feed, published_facts
+from flightstar.plans.runs import publish_labels, published_facts
 from flightstar.plans.tasks import csv_target
 from flightstar.schemas import FEED_RECORD, FLIGHT_FEED
-from flightstar.sinks.star_folder import StarFolder, label_owners
+from flightstar.sinks.star_folder import label_owners
 from flightstar.sources.feed_files import scan_feed_json
-from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table
-from flightstar.star.flights import snapshots_of
-from flightstar.storage import materialize, new_folder, partition_values, read_or_empty, write_once
+from flightstar.star.flights import labels_of, snapshots_of
+from flightstar.storage import new_folder, partition_values, read_or_empty, write_once
 
 LATE_RECORD = {"snapshot_ts": "timestamp_ntz", "aircraft_type": "string", **FEED_RECORD}
 
@@ -49,34 +48,24 @@ def with_late_records(feed: DataFrame, late_feed: DataFrame) -> DataFrame:
     return feed.unionByName(appended.selectExpr(*FLIGHT_FEED))
 
 
-def republish(snapshots: DataFrame, feed: DataFrame, details: DataFrame, lookups: Lookups, target: StarFolder) -> None:
-    """Build and publish some snapshots of a feed, if there are any."""
-    wanted = materialize(snapshots.select("snapshot_ts"))
-    if not wanted.isEmpty():
-        feed, details = (attach(rows, wanted, ["snapshot_ts"], "left_semi") for rows in (feed, details))
-        publish_feed(feed, details, lookups, target)
-
-
-def backfill_late_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_late_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compat: bool = False
+) -> DataFrame:
     """Merge late feed files into the published history, rebuilding only the snapshots that they belong to.
 
-    Collected snapshots that the output lacks are published first. Returns the facts of the whole history as read back,
+    Stored snapshots that the output lacks are published first. Returns the facts of the whole history as read back,
     with `rebuilt` true where late files had their snapshot published anew. Merging them again changes nothing.
     """
     output_dir = output_dir or new_folder(spark, "published")
-    target, lookups = csv_target(spark, output_dir), Lookups.read(spark, data_dir)
-    feed, details = (read_table(spark, data_dir, name) for name in ("flight_feed", "flight_details"))
-    late_path = f"{output_dir}/late_feed"
+    target, late_path = csv_target(spark, output_dir), f"{output_dir}/late_feed"
+    collected = read_table(spark, data_dir, "flight_feed")
 
-    stored_feed = with_late_records(feed, read_or_empty(spark, late_path, LATE_FEED))
-    republish(target.unfinished(snapshots_of(stored_feed)), stored_feed, details, lookups, target)
+    feed = with_late_records(collected, read_or_empty(spark, late_path, LATE_FEED))
+    publish_labels(labels_of(target.unfinished(snapshots_of(feed))), feed, data_dir, target, compat)
 
     accepted = scan_feed_json(spark, data_dir, output_dir).where("status = 'ok'")
-    stored_feed = with_late_records(feed, merge_late_records(accepted, late_path))
-    owners = label_owners(snapshots_of(stored_feed))
-    affected = materialize(owners.join(snapshots_of(accepted), "snapshot_ts", "left_semi"))
-    republish(affected, stored_feed, details, lookups, target)
-
-    facts = published_facts(target)
-    rebuilt = affected.selectExpr("snapshot", "true AS rebuilt")
-    return attach(facts, rebuilt, ["snapshot"]).fillna(False, "rebuilt")
+    feed = with_late_records(collected, merge_late_records(accepted, late_path))
+    affected = labels_of(label_owners(snapshots_of(feed)).join(snapshots_of(accepted), "snapshot_ts", "left_semi"))
+    publish_labels(affected, feed, data_dir, target, compat)
+
+    return published_facts(target).withColumn("rebuilt", F.col("snapshot").isin(affected))

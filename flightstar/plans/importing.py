@@ -30,7 +30,9 @@ def import_files(spark: SparkSession, source_dir: str, data_dir: str) -> DataFra
     """
     counts = []
     for name, rows in _tables_in(spark, source_dir, data_dir):
-        rows.select(*INPUT_TABLES[name]).write.parquet(f"{data_dir}/{name}.parquet", mode="errorifexists")
+        # With a folder per snapshot, a run over one snapshot opens no other's files.
+        partition = "snapshot_ts" if "snapshot_ts" in INPUT_TABLES[name] else None
+        rows.select(*INPUT_TABLES[name]).write.parquet(f"{data_dir}/{name}.parquet", "errorifexists", partition)
         counts.append(read_table(spark, data_dir, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count"))
     if not counts:
         raise ValueError(f"There is nothing to import in {source_dir}")

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.times import utc_literal
+from flightstar.functions.times import snapshot_label, utc_literal
 from flightstar.plans.tasks import Staging, csv_target
 from flightstar.schemas import MEASURES
 from flightstar.sinks.star_folder import StarFolder
@@ -43,6 +43,16 @@ def publish_feed(
     return target.publish(star, snapshots_of(feed))
 
 
+def publish_labels(
+    labels: Sequence[str], feed: DataFrame, data_dir: str, target: StarFolder, compat: bool = False
+) -> None:
+    """Build and publish some snapshots of a feed, with the details and lookups as they are stored now."""
+    if labels:
+        wanted = snapshot_label().isin(*labels)
+        details = read_table(target.spark, data_dir, "flight_details").where(wanted)
+        publish_feed(feed.where(wanted), details, Lookups.read(target.spark, data_dir), target, compat=compat)
+
+
 def published_facts(target: StarFolder, label: str | None = None) -> DataFrame:
     """The published facts as their files hold them, with what their keys lead to."""
     return target.read(label).described_facts("snapshot", *MEASURES)

@@ -22,6 +22,7 @@ from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table
 from flightstar.star.flights import FLEET, clean, extract, snapshots_of
 from flightstar.star.model import Star, build_star, read_staged_star
+from flightstar.star.tables import with_ids
 from flightstar.storage import new_folder, write_table
 
 logger = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ class Staging:
 
     def transform(self, lookups: Lookups, compat: bool = False) -> Star:
         """Clean the staged flights and stage their star."""
-        return build_star(clean(self.flights()), lookups, f"{self.folder}/star", compat=compat)
+        return build_star(clean(self.flights()), lookups, compat=compat).write(f"{self.folder}/star")
 
     def load(self, target: StarFolder) -> DataFrame:
         """Publish the staged star, and return the labels written."""
@@ -114,7 +115,7 @@ def list_rows(star: Star) -> DataFrame:
         "airlines_dim": ("airline_iata", "airline_name", []),
         "datetimes_dim": ("utc", "NULL", []),
     }
-    tables = {**star.tables, "flights_fact": star.numbered_facts()}
+    tables = {**star.tables, "flights_fact": with_ids(star["flights_fact"], star.scope)}
     parts = []
     for name, (natural_key, description, keys) in listed.items():
         joined_keys = f"array_join(CAST(array({', '.join(keys)}) AS ARRAY<STRING>), ',', '')" if keys else "NULL"

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.times import snapshot_date, utc_literal
+from flightstar.functions.times import as_utc, snapshot_date
 from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach
 from flightstar.operators.ordered import dense_ids
@@ -16,7 +16,8 @@ from flightstar.sinks.versioned import VersionedTable
 from flightstar.sources.lookups import scan_airlines_csv, scan_airports_csv
 from flightstar.sources.tables import read_table
 from flightstar.star.flights import detailed_observations
-from flightstar.storage import materialize, new_folder
+from flightstar.star.tables import AIRCRAFT_FIELDS
+from flightstar.storage import materialize, new_folder, partition_values, scratch_folder
 
 AIRCRAFT_ATTRIBUTES = ("aircraft_model", "aircraft_code", "aircraft_country_id", "airline_iata")
 
@@ -67,11 +68,13 @@ def merge_aircraft(stored: DataFrame, observations: DataFrame) -> DataFrame:
     return merged.where("id IS NOT NULL").unionByName(inserted).selectExpr(*LASTING_AIRCRAFT)
 
 
-def load_aircraft_day(table: VersionedTable, feed: DataFrame, details: DataFrame, day: date) -> None:
-    """Merge one date's observations into the stored aircraft dimension."""
-    snapshot = F.col("snapshot_ts")
-    that_day = (snapshot >= utc_literal(day)) & (snapshot < utc_literal(day + timedelta(days=1)))
-    table.write(merge_aircraft(table.read(), detailed_observations(feed.where(that_day), details.where(that_day))))
+def split_by_date(observations: DataFrame) -> list[DataFrame]:
+    """Store observations by date in one pass, and return the dates' tables, oldest first."""
+    spark = observations.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    observations.withColumn("day", snapshot_date()).write.partitionBy("day").parquet(path)
+    days = partition_values(spark, path, "day")
+    return [spark.read.schema(observations.schema).parquet(f"{path}/day={day}") for day in days]
 
 
 def merge_edition(stored: DataFrame, edition: DataFrame, columns: Columns) -> DataFrame:
@@ -114,11 +117,10 @@ def upsert_aircraft_dim(
     table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'aircraft')}/lasting_aircraft", LASTING_AIRCRAFT)
     feed, details = (read_table(spark, data_dir, name) for name in ("flight_feed", "flight_details"))
     if day:
-        days = [date.fromisoformat(str(day))]
-    else:
-        days = sorted(row[0] for row in feed.select(snapshot_date()).distinct().collect())
-    for due in days:
-        load_aircraft_day(table, feed, details, due)
+        feed, details = (rows.where(snapshot_date() == as_utc(day).date()) for rows in (feed, details))
+    observations = detailed_observations(feed, details).select("snapshot_ts", "ingest_seq", *AIRCRAFT_FIELDS)
+    for one_day in split_by_date(observations):
+        table.write(merge_aircraft(table.read(), one_day))
     return table.read()
 
 

@@ -10,7 +10,8 @@ from flightstar.schemas import FACT_KEYS, MEASURES, STAR, Columns
 from flightstar.sources.lookups import Lookups
 from flightstar.star.flights import read_detailed_observations
 from flightstar.star.model import Star, build_star
-from flightstar.storage import new_folder, write_table
+from flightstar.star.tables import with_ids
+from flightstar.storage import materialize, new_folder
 
 # The warehouse's declared columns, in order. Ids and epoch seconds stay 64-bit, since they outgrow 32.
 WAREHOUSE = {
@@ -37,10 +38,10 @@ WAREHOUSE = {
 
 
 def conform(star: Star) -> Star:
-    """Give a staged star the warehouse's columns and types. No source has an airline's country, so it is null."""
+    """Give a star the warehouse's columns and types. No source has an airline's country, so it is null."""
     tables = {
         **star.tables,
-        "flights_fact": star.numbered_facts(),
+        "flights_fact": with_ids(materialize(star["flights_fact"]), star.scope),
         "airlines_dim": star["airlines_dim"].withColumn("airline_country", F.lit(None)),
     }
     conformed = {
@@ -67,20 +68,20 @@ def star_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one star whose dimensions all snapshots share, and return the described facts."""
     output_dir = output_dir or new_folder(spark, "history")
-    star = build_star(read_detailed_observations(spark, data_dir), Lookups.read(spark, data_dir), output_dir, scope=())
-    return star.described_facts("snapshot_ts", "ingest_seq")
+    star = build_star(read_detailed_observations(spark, data_dir), Lookups.read(spark, data_dir), scope=())
+    return star.write(output_dir).described_facts("snapshot_ts", "ingest_seq")
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the star as five tables in the warehouse's shape, and return the facts with the columns that it adds."""
     output_dir = output_dir or new_folder(spark, "warehouse")
-    star = conform(build_star(read_detailed_observations(spark, data_dir), Lookups.read(spark, data_dir)))
+    star = build_star(read_detailed_observations(spark, data_dir), Lookups.read(spark, data_dir))
+    conform(star).write(output_dir)
 
-    def store(name: str) -> DataFrame:
-        write_table(star[name], f"{output_dir}/{name}")
+    def read_back(name: str) -> DataFrame:
         return read_checked(spark, f"{output_dir}/{name}", {"snapshot_ts": "timestamp_ntz", **WAREHOUSE[name]})
 
-    stored = Star(for_each_table(spark, WAREHOUSE, store))
+    stored = Star(for_each_table(spark, WAREHOUSE, read_back))
     rows = stored.follow(stored["flights_fact"], "aircraft_id", "aircrafts_dim", "aircraft_country_id", "airline_id")
     rows = stored.follow(rows, "airline_id", "airlines_dim", "airline_iata", "airline_country")
     rows = stored.follow(rows, "origin_airport_id", "airports_dim", "airport_latitude AS origin_latitude")

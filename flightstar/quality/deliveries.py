@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.times import RUN_INTERVAL_SECONDS, epoch_micros, epoch_to_utc, seconds_between
-from flightstar.operators.joins import attach
+from flightstar.functions.times import RUN_INTERVAL_SECONDS, epoch_to_utc, seconds_between, time_slot
 from flightstar.operators.ordered import Running, with_running
 from flightstar.sources.lookups import read_known_airports, with_airport
 from flightstar.sources.tables import read_table
@@ -50,10 +49,8 @@ def reconcile(dropped: DataFrame, observations: DataFrame, airports: DataFrame)
 
 def collection_gaps(feed: DataFrame, interval_seconds: int = RUN_INTERVAL_SECONDS) -> DataFrame:
     """The stretches of slots without any record, with the sizes of the deliveries on either side."""
-    runs = feed.groupBy("snapshot_ts").count().withColumn("micros", epoch_micros("snapshot_ts"))
-    width = interval_seconds * 1_000_000
-    slot = F.expr(f"(micros - pmod(micros, {width})) DIV {width} AS slot")
-    slots = runs.groupBy(slot).agg(F.expr("sum(count) AS size"))
+    runs = feed.groupBy("snapshot_ts").count()
+    slots = runs.groupBy(time_slot("snapshot_ts", interval_seconds).alias("slot")).agg(F.expr("sum(count) AS size"))
     gaps = with_running(slots, "slot", last=Running("max", "struct(slot, size)")).where("slot > last.slot + 1")
     return gaps.select(
         epoch_to_utc(f"(last.slot + 1) * {interval_seconds}").alias("gap_start"),

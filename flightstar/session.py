@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan about four times as slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One star generates more classes than the default cache of 100 holds, so a stream would recompile them every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

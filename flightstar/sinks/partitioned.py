@@ -20,7 +20,7 @@ def replacing_partitions(rows: DataFrame, *columns: str, order: str | None = Non
     balanced = rows.hint("rebalance", *columns)
     if order:
         balanced = balanced.sortWithinPartitions(*columns, order).drop(order)
-    return balanced.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return _overwriting(balanced, *columns)
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class PartitionedTable:
             writer = replacing_partitions(content.selectExpr(*self.columns, self._part()), "part")
             writer.option("partitionOverwriteMode", "static").parquet(pending)
             mark(self.spark, ready)
-        replacing_partitions(self._read(pending), "part").parquet(self.path)
+        _overwriting(self._read(pending), "part").parquet(self.path)
         emptied = set(partitions).intersection(self.partitions()) - set(partition_values(self.spark, pending, "part"))
         for partition in emptied:
             self._read(pending).drop("part").where("false").write.parquet(f"{self.path}/part={partition}", "overwrite")
@@ -73,3 +73,7 @@ class PartitionedTable:
 
     def _part(self) -> str:
         return f"CAST({self.partition_sql} AS STRING) AS part"
+
+
+def _overwriting(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    return rows.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")

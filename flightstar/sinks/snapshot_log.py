@@ -13,17 +13,12 @@ from flightstar.schemas import Columns
 from flightstar.storage import read_or_empty, write_once
 
 
-def labels_in(batch: DataFrame) -> list[str]:
-    """The labels of the snapshots that a micro-batch touches: one per collection run, however many rows it has."""
-    return [row[0] for row in batch.select("snapshot_ts").distinct().select(snapshot_label()).distinct().collect()]
-
-
 @dataclass(frozen=True)
 class SnapshotLog:
     """Rows by micro-batch and date. A batch is added whole and only once, however often Spark repeats it.
 
-    Reading a few snapshots skips other dates by folder and other snapshots by row group, so it costs no more as the
-    history grows. `split_by` names further columns that get folders of their own.
+    Reading a few snapshots skips other dates by folder and other snapshots by row group. `split_by` names further
+    columns that get folders of their own.
     """
 
     spark: SparkSession

@@ -106,7 +106,9 @@ class StarFolder:
 
     def _write_empty_tables(self, load: Load, star: Star) -> None:
         """Spark writes no partition without rows. A file without data takes the place of whatever was there before."""
-        filled = union_all(star[name].selectExpr("snapshot_ts", f"'{name}' AS table_name") for name in STAR)
+        # A snapshot has facts exactly if it has aircraft, which spares computing the fact a second time.
+        tables = {**star.tables, "flights_fact": star["aircrafts_dim"]}
+        filled = union_all(tables[name].selectExpr("snapshot_ts", f"'{name}' AS table_name") for name in STAR)
         empty = _with_tables(load.labels).join(filled.distinct(), ["snapshot_ts", "table_name"], "left_anti")
         lines = empty.selectExpr("table_name AS table", "snapshot", "header" if self.file_format == "csv" else "''")
         replacing_partitions(lines, "table", "snapshot").text(self.root)

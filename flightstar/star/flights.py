@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstar.functions.text import MISSING
+from flightstar.functions.times import snapshot_label
 from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach
 from flightstar.operators.ordered import dense_ids
@@ -56,6 +57,11 @@ def snapshots_of(feed: DataFrame) -> DataFrame:
     return feed.select("snapshot_ts").distinct()
 
 
+def labels_of(rows: DataFrame) -> list[str]:
+    """The labels of the snapshots that rows belong to: one per collection run, however many rows there are."""
+    return sorted({label for (label,) in snapshots_of(rows).select(snapshot_label()).collect()})
+
+
 def first_answers(answers: DataFrame) -> DataFrame:
     """The parsed answer that counts for each flight of a snapshot: the first to arrive, readable or not."""
     return keep_first(answers.where("flight_id IS NOT NULL"), FLIGHT_KEY, "detail_seq")

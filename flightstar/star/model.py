@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightstar.concurrency import for_each_table
 from flightstar.operators.joins import follow_key
-from flightstar.operators.ordered import dense_ids
-from flightstar.schemas import FACT_KEYS, FLIGHTS, STAR, ddl
+from flightstar.schemas import FACT_KEYS, FLIGHTS, STAR, Columns, ddl
 from flightstar.sources.lookups import Lookups
 from flightstar.star.flights import PER_SNAPSHOT
 from flightstar.star.tables import (
     AIRPORT_ROLES,
-    build_aircraft,
-    build_airlines,
-    build_airports,
-    build_datetimes,
-    build_facts,
+    aircraft_rows,
+    airline_rows,
+    airport_rows,
+    datetime_rows,
+    store_with_ids,
+    with_airline_key,
+    with_fact_keys,
 )
-from flightstar.storage import materialize, scratch_folder, write_table
+from flightstar.storage import materialize, write_table
 
 # Staged tables keep a few columns that are not published, so that rows can be traced back to the feed.
 STAGED = {
@@ -55,14 +56,16 @@ class Star:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def write(self, folder: str) -> Star:
+        """Store the tables as Parquet below a folder, and return the stored star."""
+        spark = self["flights_fact"].sparkSession
+        stored = for_each_table(spark, self.tables, lambda name: write_table(self[name], f"{folder}/{name}"))
+        return Star(stored, self.scope)
+
     def follow(self, rows: DataFrame, key: str, dimension: str, *columns_sql: str) -> DataFrame:
         """Add columns of the dimension row that a key leads to."""
         return follow_key(rows, self[dimension], self.scope, key, *columns_sql)
 
-    def numbered_facts(self) -> DataFrame:
-        """The staged facts with an `id` of their own, in order of arrival."""
-        return dense_ids(self["flights_fact"], "ingest_seq", self.scope)
-
     def described_facts(self, *leading: str) -> DataFrame:
         """One row per fact: its `leading` columns, its keys and what they lead to."""
         rows = self.follow(self["flights_fact"], "datetimes_id", "datetimes_dim", "utc")
@@ -76,39 +79,31 @@ class Star:
 
 
 def build_star(
-    observations: DataFrame,
-    lookups: Lookups,
-    folder: str | None = None,
-    scope: Sequence[str] = PER_SNAPSHOT,
-    compat: bool = False,
+    observations: DataFrame, lookups: Lookups, scope: Sequence[str] = PER_SNAPSHOT, compat: bool = False
 ) -> Star:
-    """Build all five tables from the same observations and stage them as Parquet, in scratch if no folder is given.
+    """Build all five tables from the same observations. The dimensions are computed now, the fact when it is read.
 
     `compat` reproduces two habits of the single-machine job that published the earlier history: one aircraft row per
     flight, and no airport for a destination that only flights without an origin have.
     """
-    spark = observations.sparkSession
-    folder = folder or scratch_folder(spark)
     observations = materialize(observations.selectExpr(*FLIGHTS))
-
-    def stage(name: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows.selectExpr(*dict.fromkeys([*scope, *STAGED[name]])), f"{folder}/{name}")
-
-    airlines = build_airlines(observations, lookups.airlines, scope)
     dimensions = {
-        "aircrafts_dim": build_aircraft(observations, airlines, scope, compat),
-        "airports_dim": build_airports(observations, lookups.airports, scope, compat),
-        "datetimes_dim": build_datetimes(observations, scope),
-        "airlines_dim": airlines,
+        "airports_dim": airport_rows(observations, lookups.airports, scope, compat),
+        "datetimes_dim": datetime_rows(observations, scope),
+        "airlines_dim": airline_rows(observations, lookups.airlines, scope),
+        "aircrafts_dim": aircraft_rows(observations, scope, compat),
     }
-    staged = for_each_table(spark, dimensions, lambda name: stage(name, dimensions[name]))
-    parents = staged["airports_dim"], staged["aircrafts_dim"], staged["datetimes_dim"]
-    facts = stage("flights_fact", build_facts(observations, *parents, scope, compat))
-    return Star({"flights_fact": facts, **staged}, scope)
+    tables = store_with_ids(dimensions, scope)
+    tables["flights_fact"] = with_fact_keys(observations, tables, scope, compat)
+    tables["aircrafts_dim"] = with_airline_key(tables["aircrafts_dim"], tables["airlines_dim"], scope)
+    return Star({name: tables[name].selectExpr(*_staged_columns(name, scope)) for name in STAR}, scope)
 
 
 def read_staged_star(spark: SparkSession, folder: str, scope: Sequence[str] = PER_SNAPSHOT) -> Star:
-    """Read what `build_star` staged."""
-    scoped = {name: FLIGHTS[name] for name in scope}
-    tables = {name: spark.read.schema(ddl(scoped | STAGED[name])).parquet(f"{folder}/{name}") for name in STAR}
+    """Read a star from `build_star` that was written to a folder."""
+    tables = {name: spark.read.schema(ddl(_staged_columns(name, scope))).parquet(f"{folder}/{name}") for name in STAR}
     return Star(tables, scope)
+
+
+def _staged_columns(name: str, scope: Sequence[str]) -> Columns:
+    return {column: FLIGHTS[column] for column in scope} | STAGED[name]

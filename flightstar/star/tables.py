@@ -1,12 +1,13 @@
 """The four dimensions and the fact, built from observations.
 
-Ids run from 0 without gaps, in the order in which values were first seen. `scope` names the columns within which they
-do: `PER_SNAPSHOT` gives every snapshot a star of its own, and `()` gives one star for the whole history.
+A dimension is made in two steps. A `*_rows` function finds its rows, each with the `ingest_seq` at which it was first
+seen, and `with_ids` numbers them in that order, from 0 and without gaps. `scope` names the columns within which ids
+run: `PER_SNAPSHOT` gives every snapshot a star of its own, and `()` gives one star for the whole history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,73 +16,91 @@ from flightstar.functions.times import calendar_parts
 from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach, resolve_key
 from flightstar.operators.ordered import dense_ids
+from flightstar.operators.sets import union_all
 from flightstar.schemas import MEASURES, STAR
 from flightstar.sources.lookups import read_airline_names, read_known_airports
 from flightstar.star.flights import PER_SNAPSHOT, read_detailed_observations, read_observations
-from flightstar.storage import materialize
+from flightstar.storage import materialize, read_or_empty, scratch_folder
 
 AIRPORT_ROLES = ("origin", "destination")
 
+AIRCRAFT_FIELDS = ("aircraft_registration", "aircraft_model", "aircraft_code", "aircraft_country_id", "airline_iata")
 
-def number_values(observations: DataFrame, column: str, scope: Sequence[str]) -> DataFrame:
-    """One row per non-null value of a column, with its `id`."""
-    values = observations.where(f"{column} IS NOT NULL").groupBy(*scope, column)
-    return dense_ids(values.agg(F.expr("min(ingest_seq) AS first_seq")), "first_seq", scope).drop("first_seq")
 
+def first_seen(observations: DataFrame, column: str, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
+    """One row per non-null value of a column, with its lowest `ingest_seq`."""
+    values = observations.where(f"{column} IS NOT NULL").groupBy(column, *scope)
+    return values.agg(F.expr("min(ingest_seq) AS ingest_seq"))
 
-def build_airlines(observations: DataFrame, names: DataFrame, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
+
+def airline_rows(observations: DataFrame, names: DataFrame, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
     """One row per airline code seen. A code that the lookup doesn't know stays, without a name."""
-    numbered = number_values(observations, "airline_iata", scope)
-    return attach(numbered, names, ["airline_iata"]).selectExpr(*scope, *STAR["airlines_dim"])
+    return attach(first_seen(observations, "airline_iata", scope), names, ["airline_iata"])
 
 
-def build_aircraft(
-    observations: DataFrame, airlines: DataFrame, scope: Sequence[str] = PER_SNAPSHOT, compat: bool = False
-) -> DataFrame:
-    """The first observation of each registration, with its `id` and `airline_id`. `compat` keeps every observation."""
-    aircraft = observations if compat else keep_first(observations, [*scope, "aircraft_registration"], "ingest_seq")
-    numbered = dense_ids(aircraft, "ingest_seq", scope)
-    return resolve_key(numbered, airlines, scope, value="airline_iata", natural_key="airline_iata", key="airline_id")
+def aircraft_rows(observations: DataFrame, scope: Sequence[str] = PER_SNAPSHOT, compat: bool = False) -> DataFrame:
+    """One row per registration, with the values of its first observation. `compat` gives one per observation."""
+    aircraft = observations.select(*scope, "ingest_seq", *AIRCRAFT_FIELDS)
+    return aircraft if compat else keep_first(aircraft, ["aircraft_registration", *scope], "ingest_seq")
 
 
-def build_airports(
+def airport_rows(
     observations: DataFrame, known: DataFrame, scope: Sequence[str] = PER_SNAPSHOT, compat: bool = False
 ) -> DataFrame:
-    """One row per known airport seen: origins first, then those seen only as a destination.
+    """One row per known airport seen, in `tier` 0 if it is an origin and 1 if it is only a destination.
 
     `compat` overlooks the destinations of flights without an origin.
     """
     flights = observations.where("origin_airport IS NOT NULL") if compat else observations
     mentions = flights.selectExpr(
-        *scope, "ingest_seq", "posexplode(array(origin_airport, destination_airport)) AS (role, airport_iata)"
+        *scope, "ingest_seq", "posexplode(array(origin_airport, destination_airport)) AS (tier, airport_iata)"
     )
-    seen = mentions.groupBy(*scope, "airport_iata").agg(
-        F.expr("min(role) AS role"),
-        F.expr("coalesce(min(ingest_seq) FILTER (WHERE role = 0), min(ingest_seq)) AS first_seq"),
+    seen = mentions.groupBy("airport_iata", *scope).agg(
+        F.expr("min(tier) AS tier"),
+        F.expr("coalesce(min(ingest_seq) FILTER (WHERE tier = 0), min(ingest_seq)) AS ingest_seq"),
     )
-    described = attach(seen, known, ["airport_iata"], "inner")
-    return dense_ids(described, "first_seq", scope, tiers=["role"]).selectExpr(*scope, *STAR["airports_dim"])
+    return attach(seen, known, ["airport_iata"], "inner")
 
 
-def build_datetimes(observations: DataFrame, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
+def datetime_rows(observations: DataFrame, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
     """One row per reported second, with its calendar parts in UTC."""
-    seconds = number_values(observations, "time", scope).withColumnRenamed("time", "utc")
-    return seconds.withColumns(calendar_parts("utc")).selectExpr(*scope, *STAR["datetimes_dim"])
+    return first_seen(observations, "time", scope).withColumnRenamed("time", "utc").withColumns(calendar_parts("utc"))
+
+
+def with_ids(rows: DataFrame, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
+    """Number a dimension's rows as first seen, tier by tier if they have one."""
+    return dense_ids(rows, "ingest_seq", scope, tiers=["tier"] if "tier" in rows.columns else [])
+
 
+def store_with_ids(dimensions: Mapping[str, DataFrame], scope: Sequence[str] = PER_SNAPSHOT) -> dict[str, DataFrame]:
+    """`with_ids` for several dimensions in one pass. Each is stored apart, so that joins know its true size."""
+    tagged = (rows.withColumn("dimension", F.lit(name)) for name, rows in dimensions.items())
+    united = union_all(rows if "tier" in rows.columns else rows.withColumn("tier", F.lit(0)) for rows in tagged)
+    path = f"{scratch_folder(united.sparkSession)}/rows"
+    with_ids(united, ["dimension", *scope]).write.partitionBy("dimension").parquet(path)
+    return {
+        name: read_or_empty(united.sparkSession, f"{path}/dimension={name}", dict(rows.dtypes, id="bigint"))
+        for name, rows in dimensions.items()
+    }
 
-def build_facts(
+
+def with_airline_key(aircraft: DataFrame, airlines: DataFrame, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
+    """Give aircraft rows their `airline_id`."""
+    return resolve_key(aircraft, airlines, scope, value="airline_iata", natural_key="airline_iata", key="airline_id")
+
+
+def with_fact_keys(
     observations: DataFrame,
-    airports: DataFrame,
-    aircraft: DataFrame,
-    datetimes: DataFrame,
+    dimensions: Mapping[str, DataFrame],
     scope: Sequence[str] = PER_SNAPSHOT,
     compat: bool = False,
 ) -> DataFrame:
-    """Every observation with its four keys, null where a value has no dimension row.
+    """Give every observation its four keys, null where a value has no dimension row.
 
     With `compat`, each fact points at the aircraft row made from its own observation.
     """
-    facts = resolve_key(observations, datetimes, scope, value="time", natural_key="utc", key="datetimes_id")
+    times, airports, aircraft = (dimensions[name] for name in ("datetimes_dim", "airports_dim", "aircrafts_dim"))
+    facts = resolve_key(observations, times, scope, value="time", natural_key="utc", key="datetimes_id")
     for role in AIRPORT_ROLES:
         code = f"{role}_airport"
         facts = resolve_key(facts, airports, scope, value=code, natural_key="airport_iata", key=f"{code}_id")
@@ -91,35 +110,37 @@ def build_facts(
 
 def airlines_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each snapshot's airline dimension: who is flying the fleet."""
-    return build_airlines(read_observations(spark, data_dir), read_airline_names(spark, data_dir))
+    airlines = airline_rows(read_observations(spark, data_dir), read_airline_names(spark, data_dir))
+    return with_ids(airlines).selectExpr(*PER_SNAPSHOT, *STAR["airlines_dim"])
 
 
 def aircrafts_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each snapshot's aircraft dimension, with model, type code and airline key."""
-    needed = ("ingest_seq", "aircraft_registration", "aircraft_model", "aircraft_code", "airline_iata")
-    observations = materialize(read_detailed_observations(spark, data_dir).select(*PER_SNAPSHOT, *needed))
-    aircraft = build_aircraft(observations, number_values(observations, "airline_iata", PER_SNAPSHOT))
-    return aircraft.select(*PER_SNAPSHOT, *STAR["aircrafts_dim"])
+    needed = (*PER_SNAPSHOT, "ingest_seq", *AIRCRAFT_FIELDS)
+    observations = materialize(read_detailed_observations(spark, data_dir).select(*needed))
+    dimensions = {"aircraft": aircraft_rows(observations), "airlines": first_seen(observations, "airline_iata")}
+    return with_airline_key(**store_with_ids(dimensions)).selectExpr(*PER_SNAPSHOT, *STAR["aircrafts_dim"])
 
 
 def airports_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each snapshot's airport dimension from the origins and destinations that the lookup describes fully."""
-    return build_airports(read_observations(spark, data_dir), read_known_airports(spark, data_dir))
+    airports = airport_rows(read_observations(spark, data_dir), read_known_airports(spark, data_dir))
+    return with_ids(airports).selectExpr(*PER_SNAPSHOT, *STAR["airports_dim"])
 
 
 def datetimes_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each snapshot's time dimension."""
-    return build_datetimes(read_observations(spark, data_dir))
+    return with_ids(datetime_rows(read_observations(spark, data_dir))).selectExpr(*PER_SNAPSHOT, *STAR["datetimes_dim"])
 
 
 def flights_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each snapshot's fact table: six measures and the keys of origin, destination, aircraft and time."""
     needed = ("ingest_seq", *MEASURES, "origin_airport", "destination_airport", "aircraft_registration", "time")
     observations = materialize(read_observations(spark, data_dir).selectExpr(*PER_SNAPSHOT, *needed))
-    facts = build_facts(
-        observations,
-        build_airports(observations, read_known_airports(spark, data_dir)),
-        number_values(observations, "aircraft_registration", PER_SNAPSHOT),
-        build_datetimes(observations),
-    )
+    dimensions = {
+        "airports_dim": airport_rows(observations, read_known_airports(spark, data_dir).select("airport_iata")),
+        "aircrafts_dim": first_seen(observations, "aircraft_registration"),
+        "datetimes_dim": first_seen(observations, "time").withColumnRenamed("time", "utc"),
+    }
+    facts = with_fact_keys(observations, store_with_ids(dimensions))
     return facts.selectExpr(*PER_SNAPSHOT, "ingest_seq", *STAR["flights_fact"])

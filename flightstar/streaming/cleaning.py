@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightstar.schemas import FLIGHTS
-from flightstar.sinks.snapshot_log import SnapshotLog, labels_in
+from flightstar.sinks.snapshot_log import SnapshotLog
 from flightstar.sources.details import AIRCRAFT_MEMBERS
-from flightstar.star.flights import first_records, fleet_flights
+from flightstar.star.flights import first_records, fleet_flights, labels_of
 from flightstar.storage import new_folder
 from flightstar.streaming.runtime import DELIVERIES, TRIGGER_INTERVAL, read_files, read_landed, replay, start_stream
 
@@ -30,7 +30,7 @@ def start_cleaning(
     log = _first_record_log(spark, output_dir)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        decided = log.read_snapshots(labels_in(batch)).selectExpr("snapshot_ts AS seen_ts", "flight_id AS seen_id")
+        decided = log.read_snapshots(labels_of(batch)).selectExpr("snapshot_ts AS seen_ts", "flight_id AS seen_id")
         new = first_records(batch).join(decided, F.expr("flight_id <=> seen_id AND snapshot_ts = seen_ts"), "left_anti")
         log.append(batch_id, new.withColumn("registered", F.isnotnull("aircraft_registration")))
 

@@ -16,8 +16,9 @@ from flightstar.streaming.publishing import start_publishing
 from flightstar.streaming.runtime import TRIGGER_INTERVAL
 from flightstar.streaming.sessions import start_sessions
 
-# These read what the cleaning stream appends.
+# These read what the cleaning stream appends. They look for it often, lest they lag a whole interval behind.
 MONITORS = ("latest_positions", "airline_windows", "sessions", "zone_crossings")
+MONITOR_INTERVAL = "30 seconds"
 
 
 def follow_feed(
@@ -55,7 +56,8 @@ def follow_feed(
     try:
         for name, start in starters.items():
             if name in wanted:
-                running.append(start(interval=None if once else interval))
+                pace = MONITOR_INTERVAL if name in MONITORS else interval
+                running.append(start(interval=None if once else pace))
                 if once:
                     running[-1].awaitTermination()
         while not any(query.awaitTermination(timeout=1) for query in running):

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flightstar.functions.times import snapshot_label
-from flightstar.plans.runs import publish_feed, published_facts
+from flightstar.plans.runs import publish_labels, published_facts
 from flightstar.plans.tasks import csv_target
 from flightstar.schemas import FLIGHT_FEED
-from flightstar.sinks.snapshot_log import SnapshotLog, labels_in
-from flightstar.sources.lookups import Lookups
-from flightstar.sources.tables import read_table
+from flightstar.sinks.snapshot_log import SnapshotLog
+from flightstar.star.flights import labels_of
 from flightstar.storage import new_folder
 from flightstar.streaming.runtime import DELIVERIES, TRIGGER_INTERVAL, read_landed, replay, start_stream
 
@@ -34,9 +32,8 @@ def start_publishing(
 
     def publish_touched(batch: DataFrame, batch_id: int) -> None:
         feed.append(batch_id, batch)
-        if labels := labels_in(batch):
-            details = read_table(spark, data_dir, "flight_details").where(snapshot_label().isin(labels))
-            publish_feed(feed.read_snapshots(labels), details, Lookups.read(spark, data_dir), target, compat=compat)
+        labels = labels_of(batch)
+        publish_labels(labels, feed.read_snapshots(labels), data_dir, target, compat)
 
     landed = read_landed(spark, landing_dir, "flight_feed")
     return start_stream(landed, publish_touched, output_dir, "publishing", interval)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightstar.concurrency import run_together
 from flightstar.schemas import INPUT_TABLES, Columns, ddl
 from flightstar.sources.tables import read_table
 from flightstar.storage import make_folder, scratch_folder, short_lived_scratch, write_once
@@ -63,14 +65,16 @@ def replay(
     spark: SparkSession,
     data_dir: str,
     landing_dir: str,
-    *streams: Callable[[], StreamingQuery],
+    stream: Callable[[], StreamingQuery],
+    *downstream: Callable[[], StreamingQuery],
     tables: Sequence[str] = ("flight_feed",),
     deliveries: int = DELIVERIES,
 ) -> None:
     """Bring streams up to date with a stored history, as if it were landing now.
 
     The tables are copied unchanged to the landing folder, in order of arrival and in several deliveries, which bounds
-    the size of a micro-batch. After each, the streams start in turn from their saved progress and stop when caught up.
+    the size of a micro-batch. After each, the stream starts from its saved progress and stops when it has caught up.
+    The `downstream` ones read its output and work alongside it, one delivery behind.
     """
     sources = {}
     for table in tables:
@@ -79,8 +83,17 @@ def replay(
         if first is not None:
             cuts = [first + (last + 1 - first) * cut // deliveries for cut in range(deliveries + 1)]
             sources[table] = [rows.where(order.between(start, end - 1)) for start, end in pairwise(cuts)]
-    for delivery in range(deliveries):
+
+    def catch_up(start: Callable[[], StreamingQuery]) -> None:
+        start().awaitTermination()
+
+    def deliver(number: int) -> None:
         for table, pieces in sources.items():
-            write_once(pieces[delivery], f"{landing_dir}/{table}", f"delivery-{delivery:05d}")
-        for stream in streams:
-            stream().awaitTermination()
+            write_once(pieces[number], f"{landing_dir}/{table}", f"delivery-{number:05d}")
+        catch_up(stream)
+
+    followers = [partial(catch_up, start) for start in downstream]
+    deliver(0)
+    for number in range(1, deliveries):
+        run_together(spark, partial(deliver, number), *followers)
+    run_together(spark, *followers)

@@ -1,8 +1,8 @@
 """Spells of duty: an aircraft's sightings, cut wherever it rests for longer than a given time.
 
 Spark's `session_window` emits a session only once a watermark has closed it, and can't count distinct flights on a
-stream. So the state is a stored table of *legs*, the share of one flight in one session. A new observation is a leg
-and a session of its own; merging it with the stored legs may extend a session or join two.
+stream. So the state is a stored table of *legs*, the share of one flight in one session. New observations start as
+sessions of their own; merging them with the stored legs may extend a session or join two.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightstar.functions.times import time_slot
 from flightstar.operators.joins import attach
 from flightstar.sinks.partitioned import PartitionedTable
 from flightstar.storage import new_folder
@@ -32,10 +33,22 @@ END_DATE = "CAST(session_end AS DATE)"
 TOTALS = ("sum(observations) AS observations", "sum(airborne) AS airborne")
 
 
+def as_legs(observations: DataFrame, rest_minutes: int = REST_MINUTES) -> DataFrame:
+    """Observations as legs that are yet to be merged. Those in one slot as long as a rest surely belong together."""
+    slot = time_slot("snapshot_ts", 60 * rest_minutes) if rest_minutes else "snapshot_ts"
+    legs = observations.groupBy("aircraft_registration", "flight_id", slot).agg(
+        F.expr("min(snapshot_ts) AS session_start"),
+        F.expr("max(snapshot_ts) AS session_end"),
+        F.expr("count(*) AS observations"),
+        F.expr("count_if(onground = 0) AS airborne"),
+    )
+    return legs.select(*LEG)
+
+
 def merge_legs(legs: DataFrame, rest_minutes: int = REST_MINUTES) -> DataFrame:
     """Unite each aircraft's sessions that are at most `rest_minutes` apart, and sum up their legs.
 
-    The windows run over distinct spans, of which an aircraft has at most two per snapshot, however many its flights.
+    The windows run over distinct spans, whose number depends on the snapshots and not on how many flights there are.
     """
     in_time = "PARTITION BY aircraft_registration ORDER BY session_start, session_end ROWS BETWEEN UNBOUNDED PRECEDING"
     rested = f"session_start > max(session_end) OVER ({in_time} AND 1 PRECEDING) + INTERVAL {rest_minutes:d} MINUTES"
@@ -67,7 +80,7 @@ def start_sessions(
     legs = PartitionedTable(spark, f"{output_dir}/session_legs", LEG, END_DATE)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = hold_batch(spark, batch)
+        batch = hold_batch(spark, as_legs(batch, rest_minutes))
         earliest = batch.agg(F.min("session_start")).first()[0]
         if earliest is None:
             return
@@ -80,15 +93,7 @@ def start_sessions(
         sessions = legs.read(in_reach()).groupBy(*SPAN).agg(*map(F.expr, TOTALS), F.expr("count(flight_id) AS flights"))
         duty_sessions(spark, output_dir).replace(batch_id, in_reach(), sessions)
 
-    new_legs = observation_stream(spark, output_dir).selectExpr(
-        "aircraft_registration",
-        "snapshot_ts AS session_start",
-        "snapshot_ts AS session_end",
-        "flight_id",
-        "1L AS observations",
-        "if(onground = 0, 1L, 0L) AS airborne",
-    )
-    return start_stream(new_legs, merge, output_dir, "sessions", interval)
+    return start_stream(observation_stream(spark, output_dir), merge, output_dir, "sessions", interval)
 
 
 def stream_aircraft_sessions(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from flightstar import sources
 from flightstar.cli import build_parser, jobs, main
-from flightstar.plans import import_files
+from flightstar.plans import import_files, scheduled_run
 from flightstar.schemas import STAR
 from flightstar.sources.files import read_lines
 from flightstar.sources.tables import read_table
@@ -49,6 +50,14 @@ def test_feed_files_keep_their_order_and_get_their_tags(imported):
     assert [row[1:] for row in records] == [(run(0), "E190", "b"), (run(0), "E190", "a"), (run(1), "E170", "c")]
 
 
+def test_a_run_over_one_imported_snapshot_opens_no_other(spark, folders, tmp_path):
+    data = shutil.copytree(folders[1], tmp_path / "data")
+    [other] = data.glob("flight_feed.parquet/*12%3A30*/part-*")
+    other.write_bytes(b"spoilt for the test")
+    facts = scheduled_run(spark, str(data), run_time=run(0), retry_delay_seconds=0)
+    assert rows_of(facts, "snapshot", "aircraft_registration") == [("2024-06-01 12:00", "R2")]
+
+
 def test_detail_files_are_kept_whole(imported):
     payload = FILES["details/2024-06-01 12:00/a+b.json"]
     assert imported("flight_details", "snapshot_ts", "flight_id", "payload") == [(run(0), "a+b", payload)]
