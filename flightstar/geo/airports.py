@@ -1,9 +1,8 @@
 """The closest airport to any position, exactly, without measuring every position against every airport.
 
-Each map tile gets the short list of airports that can be closest to some point in it. If the closest one to the tile's
-centre is d away and no point of the tile is more than r from that centre, these are the airports within d + 2r of the
-centre. A tile's list holds its sub-tiles' lists, so the lists are narrowed from two hemispheres down to small tiles.
-Their number and length depend on the airport list alone.
+Each map tile gets a short list of the airports that can be closest to some point in it. An airport is struck off if the
+whole tile lies nearer to the airport that is closest to the tile's centre. A tile's list holds its sub-tiles' lists, so
+the lists are narrowed from two hemispheres down to small tiles. Their size depends on the airport list alone.
 """
 
 from __future__ import annotations
@@ -13,14 +12,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.geo import POSITION, distance_km, point, valid_position
+from flightstar.functions.geo import EARTH_RADIUS_KM, POSITION, cartesian_km, distance_km, point, valid_position
 from flightstar.operators.joins import attach
 from flightstar.sources.lookups import read_known_airports
 from flightstar.star.flights import read_observations
 from flightstar.storage import materialize
 
 # How many parts each side of a tile is cut into, step by step: from 180 degrees down to 1.4.
-SPLITS = (8, 2, 2, 2, 2)
+SPLITS = (8, 4, 4)
 TILE_DEGREES = 180 / math.prod(SPLITS)
 
 # Keeps floating-point error from striking an airport off a list.
@@ -33,29 +32,28 @@ def candidate_lists(airports: DataFrame) -> DataFrame:
     """For every tile of the globe, the `candidates` among which each of its positions has its closest airport."""
     # Of airports in one place, only the least code can win.
     places = airports.where(valid_position(point("airport"))).groupBy(*point("airport"))
-    pairs = places.agg(F.expr("min(airport_iata) AS airport_iata")).selectExpr(
-        "*", "0 AS tile_y", "explode(array(0, 1)) AS tile_x"
+    pairs = (
+        places.agg(F.expr("min(airport_iata) AS airport_iata"))
+        .withColumns(cartesian_km(point("airport")))
+        .selectExpr("*", "0 AS tile_y", "explode(array(0, 1)) AS tile_x")
     )
-    to_centre = distance_km(point("centre"), point("airport"))
-    # The farthest points of a tile are its corners on the side of the equator.
-    reach = distance_km(point("centre"), point("corner"))
+    # How far an airport lies in the direction of the tile's centre, seen from the earth's. The closest lies farthest.
+    toward = sum(F.col(axis) * centre for axis, centre in cartesian_km(point("centre")).items()) / EARTH_RADIUS_KM
+    apart = "sqrt(pow(best.x - x, 2) + pow(best.y - y, 2) + pow(best.z - z, 2))"
     degrees = 180.0
     for parts in SPLITS:
         degrees /= parts
+        half_diagonal = math.radians(degrees) / math.sqrt(2)
         pairs = (
             pairs.withColumn("tile_y", F.expr(f"explode(sequence(tile_y * {parts}, (tile_y + 1) * {parts} - 1))"))
             .withColumn("tile_x", F.expr(f"explode(sequence(tile_x * {parts}, (tile_x + 1) * {parts} - 1))"))
-            .selectExpr(
-                "*",
-                f"(tile_y + 0.5D) * {degrees}D - 90 AS centre_latitude",
-                f"(tile_x + 0.5D) * {degrees}D - 180 AS centre_longitude",
-                f"(tile_y + if(tile_y * {degrees}D < 90, 1, 0)) * {degrees}D - 90 AS corner_latitude",
-                f"tile_x * {degrees}D - 180 AS corner_longitude",
-            )
-            .withColumns({"km": to_centre, "reach": reach})
-            .withColumn("closest", F.expr("min(km) OVER (PARTITION BY tile_y, tile_x)"))
-            .where(f"km <= closest + 2 * reach + {MARGIN_KM}")
-            .select(*TILE, "airport_iata", *point("airport"))
+            .withColumn("centre_latitude", F.expr(f"(tile_y + 0.5D) * {degrees}D - 90"))
+            .withColumn("centre_longitude", F.expr(f"(tile_x + 0.5D) * {degrees}D - 180"))
+            .withColumn("toward", toward)
+            .withColumn("best", F.expr("max_by(struct(toward, x, y, z), toward) OVER (PARTITION BY tile_y, tile_x)"))
+            # The great circle midway between the two airports must come within half a diagonal of the centre.
+            .where(f"best.toward - toward <= {apart} * {math.sin(half_diagonal)}D + {MARGIN_KM}")
+            .drop("best", "toward", *point("centre"))
         )
     return pairs.groupBy(*TILE).agg(F.collect_list(F.struct("airport_iata", *point("airport"))).alias("candidates"))
 

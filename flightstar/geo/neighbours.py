@@ -9,10 +9,12 @@ a bounded number of them is left in each crowded cube to measure all of its targ
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.geo import POSITION, cartesian_km, distance_km, has_fix
+from flightstar.functions.geo import EARTH_RADIUS_KM, POSITION, cartesian_km, distance_km, has_fix
 from flightstar.operators.dedup import keep_first, top_per_key
 from flightstar.operators.joins import attach
 from flightstar.star.flights import read_observations
@@ -95,8 +97,10 @@ def _packed(offered: DataFrame) -> DataFrame:
 
 
 def _closest(pairs: DataFrame, radius_km: float) -> DataFrame:
+    # Most pairs are too far apart in latitude alone, which is far cheaper to tell than their distance.
+    latitudes = math.degrees((radius_km + SMALLEST_RADIUS_KM) / EARTH_RADIUS_KM)
     return (
-        pairs.where(OTHER_AIRCRAFT)
+        pairs.where(f"abs(latitude - target.latitude) <= {latitudes}D AND {OTHER_AIRCRAFT}")
         .withColumn("distance_km", distance_km(POSITION, ("target.latitude", "target.longitude")))
         .where(F.col("distance_km") <= radius_km)
         .groupBy(*SEEKER)

@@ -14,7 +14,9 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     oversized partitions. But it can split them only if both sides come straight from a shuffle, and a lookup that has
     just been grouped by the key would be joined in place. Joining on the key's hash as well rules that out.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
+    # Equal values hash alike only if they have the same type.
+    kinds = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in on)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["_key_hash", *on], how)
     return joined.drop("_key_hash")
 

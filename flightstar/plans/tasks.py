@@ -2,6 +2,7 @@
 
     <staging_dir>/flights      the extracted flights
     <staging_dir>/snapshots    the runs that were extracted, those without flights included
+    <staging_dir>/report       how many flights got no readable details
     <staging_dir>/star/<name>  the five tables
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,8 @@ class Staging:
             lambda: write_table(snapshots_of(feed), f"{self.folder}/snapshots"),
         )
         report = ExtractionReport(**counts.get)
+        stored = self.spark.sql("SELECT :flights AS flights, :without_details AS without_details", asdict(report))
+        stored.write.json(f"{self.folder}/report", mode="overwrite")
         logger.info("Extracted %d flights, %d of them without readable details", report.flights, report.without_details)
         return report
 

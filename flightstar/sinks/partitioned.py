@@ -60,8 +60,8 @@ class PartitionedTable:
         pending = f"{self.path}-pending"
         ready = f"{pending}/_batch-{batch_id}"
         if not exists(self.spark, ready):
-            writer = replacing_partitions(content.selectExpr(*self.columns, self._part()), "part")
-            writer.option("partitionOverwriteMode", "static").parquet(pending)
+            writer = content.selectExpr(*self.columns, self._part()).write.option("partitionOverwriteMode", "static")
+            writer.parquet(pending, mode="overwrite", partitionBy="part")
             mark(self.spark, ready)
         _overwriting(self._read(pending), "part").parquet(self.path)
         emptied = set(partitions).intersection(self.partitions()) - set(partition_values(self.spark, pending, "part"))

@@ -20,6 +20,7 @@ from flightstar.operators.ordered import dense_ids
 from flightstar.schemas import FLIGHTS, Columns
 from flightstar.sources.details import AIRCRAFT_MEMBERS, parse_answers
 from flightstar.sources.tables import read_table
+from flightstar.storage import materialize
 
 # The ICAO designators of the aircraft types that are collected.
 FLEET = ("E170", "E75L", "E75S", "E190", "E290", "E195", "E295", "E135", "E145")
@@ -106,5 +107,8 @@ def read_detailed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each snapshot to one registered record per flight, numbered in order of arrival."""
-    observations = read_detailed_observations(spark, data_dir)
-    return dense_ids(observations, "ingest_seq", PER_SNAPSHOT, name="row_no").selectExpr(*FLIGHTS, "row_no")
+    # Survivors are chosen and numbered on a few columns, so that the wide rows are shuffled only once.
+    narrow = read_detailed_observations(spark, data_dir).select("snapshot_ts", "ingest_seq", *AIRCRAFT_MEMBERS)
+    survivors = dense_ids(materialize(narrow), "ingest_seq", PER_SNAPSHOT, name="row_no").drop("snapshot_ts")
+    flights = fleet_flights(read_table(spark, data_dir, "flight_feed"))
+    return flights.join(survivors, "ingest_seq").selectExpr(*FLIGHTS, "row_no")

@@ -92,6 +92,11 @@ def test_attach_matches_no_null_keys(spark):
     assert rows_of(attach(rows, rows.withColumn("found", F.lit(1)), ["key"])) == [(None, None), ("a", 1)]
 
 
+def test_attach_matches_keys_of_different_widths(spark):
+    lookup = frame(spark, [(7, "seven"), (2**40, "too wide")], {"key": "bigint", "name": "string"})
+    assert rows_of(attach(frame(spark, [(7,)], {"key": "int"}), lookup, ["key"])) == [(7, "seven")]
+
+
 def test_peer_statistics_come_from_the_closest_group_that_is_large_enough(spark):
     columns = {"kind": "string", "size": "int", "value": "int"}
     peers = frame(spark, [("a", 1, 10), ("a", 1, 20), ("a", 2, 30), ("b", 1, 99)], columns)

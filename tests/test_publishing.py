@@ -66,6 +66,7 @@ def test_extraction_counts_the_flights_without_readable_details(spark, tmp_path)
     feed, details = (read_table(spark, data, name) for name in ("flight_feed", "flight_details"))
     report = Staging(spark, str(tmp_path / "staging")).extract(feed, details, fleet=["E190"])
     assert report == ExtractionReport(flights=3, without_details=2)
+    assert rows_of(spark.read.json(f"{tmp_path}/staging/report")) == [(3, 2)]
 
 
 def test_a_rerun_replaces_its_snapshot_even_by_empty_tables_and_touches_no_other(spark, data, output, tmp_path):
