@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightstar.concurrency import run_together
 from flightstar.schemas import INPUT_TABLES, Columns, ddl
 from flightstar.sources.tables import read_table
-from flightstar.storage import make_folder, scratch_folder, short_lived_scratch, write_once
+from flightstar.storage import make_folder, partition_values, scratch_folder, short_lived_scratch, write_once
 
 TRIGGER_INTERVAL = "30 minutes"
 
@@ -55,7 +55,7 @@ def start_stream(
 
 
 def hold_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Compute a micro-batch once and hand it to the caller's session, which unlike the stream's plans adaptively."""
+    """Compute a micro-batch once and move it to the caller's session: a stateful stream's can't split hot keys."""
     path = f"{scratch_folder(spark)}/batch"
     batch.write.parquet(path)
     return spark.read.schema(batch.schema).parquet(path)
@@ -72,24 +72,20 @@ def replay(
 ) -> None:
     """Bring streams up to date with a stored history, as if it were landing now.
 
-    The tables are copied unchanged to the landing folder, in order of arrival and in several deliveries, which bounds
-    the size of a micro-batch. After each, the stream starts from its saved progress and stops when it has caught up.
-    The `downstream` ones read its output and work alongside it, one delivery behind.
+    Rows that haven't been landed yet are copied unchanged to the landing folder, in order of arrival and in several
+    deliveries, which bounds the size of a micro-batch. After each, the stream starts from its saved progress and stops
+    when it has caught up. The `downstream` ones read its output and work alongside it, one delivery behind.
     """
-    sources = {}
-    for table in tables:
-        rows, order = read_table(spark, data_dir, table), F.col(ARRIVAL_ORDER[table])
-        first, last = rows.agg(F.min(order), F.max(order)).first()
-        if first is not None:
-            cuts = [first + (last + 1 - first) * cut // deliveries for cut in range(deliveries + 1)]
-            sources[table] = [rows.where(order.between(start, end - 1)) for start, end in pairwise(cuts)]
+    due = {table: _deliveries(spark, data_dir, landing_dir, table, deliveries) for table in tables}
 
     def catch_up(start: Callable[[], StreamingQuery]) -> None:
         start().awaitTermination()
 
     def deliver(number: int) -> None:
-        for table, pieces in sources.items():
-            write_once(pieces[number], f"{landing_dir}/{table}", f"delivery-{number:05d}")
+        for table, pieces in due.items():
+            if number < len(pieces):
+                last, rows = pieces[number]
+                write_once(rows, f"{landing_dir}/{table}", f"through={last}")
         catch_up(stream)
 
     followers = [partial(catch_up, start) for start in downstream]
@@ -97,3 +93,17 @@ def replay(
     for number in range(1, deliveries):
         run_together(spark, partial(deliver, number), *followers)
     run_together(spark, *followers)
+
+
+def _deliveries(
+    spark: SparkSession, data_dir: str, landing_dir: str, table: str, count: int
+) -> list[tuple[int, DataFrame]]:
+    """Cut the rows that are yet to land into ranges of arrival, each with its last sequence number."""
+    rows, order = read_table(spark, data_dir, table), F.col(ARRIVAL_ORDER[table])
+    if landed := partition_values(spark, f"{landing_dir}/{table}", "through"):
+        rows = rows.where(order > max(map(int, landed)))
+    first, last = rows.agg(F.min(order), F.max(order)).first()
+    if first is None:
+        return []
+    cuts = sorted({first + (last + 1 - first) * cut // count for cut in range(count + 1)})
+    return [(end - 1, rows.where(order.between(start, end - 1))) for start, end in pairwise(cuts)]

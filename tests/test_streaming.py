@@ -10,7 +10,7 @@ from flightstar.schemas import INPUT_TABLES
 from flightstar.sinks.partitioned import PartitionedTable
 from flightstar.sinks.snapshot_log import SnapshotLog
 from flightstar.streaming.answers import answered_flights
-from flightstar.streaming.cleaning import start_cleaning, stored_observations
+from flightstar.streaming.cleaning import start_cleaning, stored_observations, stream_clean_flights
 from flightstar.streaming.live import MONITORS, follow_feed
 from flightstar.streaming.monitors import airline_windows, latest_positions, zone_events
 from flightstar.streaming.sessions import duty_sessions
@@ -125,6 +125,14 @@ def test_a_late_record_republishes_only_its_own_snapshot(site):
     assert [len(path.read_text().splitlines()) for path in fact_files("00")] == [3]
 
 
+def test_a_second_replay_takes_up_only_what_the_stored_feed_has_gained(spark, tmp_path):
+    feed = [record(1, "a"), record(2, "b"), record(3, "a"), record(4, "c")]
+    for size, deliveries, kept in ((2, 5, [1, 2]), (4, 1, [1, 2, 4]), (4, 1, [1, 2, 4])):
+        data = data_folder(tmp_path / "data", flight_feed=feed[:size])
+        observations = stream_clean_flights(spark, data, str(tmp_path / "output"), deliveries)
+        assert rows_of(observations, "ingest_seq") == [(seq,) for seq in kept]
+
+
 def test_unknown_streams_are_refused(site):
     with pytest.raises(ValueError, match="publishing"):
         site.catch_up("nonsense")
