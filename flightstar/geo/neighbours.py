@@ -3,13 +3,14 @@
 Space is cut into cubes around the earth's centre, so longitude 180 and the poles are nothing special. An aircraft is
 a *seeker* in its own cube, and a *target* in every cube that comes within the search radius of it. Where a cube has
 few targets, its seekers simply measure them all. Crowded cubes are searched again with a smaller radius and smaller
-cubes. That settles every seeker with a neighbour that close; the rest are at least that far from one another, so only
-a bounded number of them is left in each crowded cube to measure all of its targets.
+cubes. That settles every seeker with a neighbour that close. The rest are at least that far from any other
+registration, so only a bounded number of registrations is left in each crowded cube to measure its targets.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from flightstar.functions.geo import EARTH_RADIUS_KM, POSITION, cartesian_km, distance_km, has_fix
 from flightstar.operators.dedup import keep_first, top_per_key
 from flightstar.operators.joins import attach
+from flightstar.operators.sets import union_all
 from flightstar.star.flights import read_observations
 from flightstar.storage import materialize
 
@@ -32,10 +34,14 @@ SHRINK = 4
 # Below a millimetre, shrinking no longer tells positions apart.
 SMALLEST_RADIUS_KM = 1e-6
 
+# Keeps floating-point error from ruling a target out.
+MARGIN = 1e-8
+
 AXES = ("x", "y", "z")
 CUBE = ["snapshot_ts", *(f"cube_{axis}" for axis in AXES)]
 PLACE = ["snapshot_ts", *POSITION]
 SEEKER = [*PLACE, "aircraft_registration"]
+PART = [*CUBE, "aircraft_registration", "part"]
 OTHER_AIRCRAFT = "aircraft_registration <> target.aircraft_registration"
 
 
@@ -64,8 +70,8 @@ def nearest_aircraft(spark: SparkSession, data_dir: str, radius_km: float = NEIG
 
 def _search(seekers: DataFrame, targets: DataFrame, radius_km: float, crowd: int) -> DataFrame:
     """The `neighbour` of each seeker that has one within the radius."""
-    # A chord is shorter than its arc; the margin covers floating-point error.
-    reach = radius_km + SMALLEST_RADIUS_KM / 100
+    # A chord is shorter than its arc, so nothing within the radius lies farther off along any axis.
+    reach = radius_km + MARGIN
     side = CUBE_RADII * reach
     placed = seekers.selectExpr("*", *(f"floor({axis} / {side}D) AS cube_{axis}" for axis in AXES))
     offered = targets
@@ -73,7 +79,7 @@ def _search(seekers: DataFrame, targets: DataFrame, radius_km: float, crowd: int
         cubes = f"sequence(floor(({axis} - {reach}D) / {side}D), floor(({axis} + {reach}D) / {side}D))"
         offered = offered.selectExpr("*", f"explode({cubes}) AS cube_{axis}")
 
-    crowded = materialize(offered.groupBy(*CUBE).count().where(F.col("count") > crowd))
+    crowded = _crowded(offered, CUBE, crowd)
     if radius_km < SMALLEST_RADIUS_KM or crowded.isEmpty():
         return _closest(placed.join(_packed(offered), CUBE), radius_km)
 
@@ -83,22 +89,62 @@ def _search(seekers: DataFrame, targets: DataFrame, radius_km: float, crowd: int
     nearby = materialize(busy_targets.select(*targets.columns).distinct())
     settled = materialize(_search(busy_seekers.select(*seekers.columns), nearby, radius_km / SHRINK, crowd))
 
-    # Seekers that share a registration can be close together and still unsettled. Targets are therefore matched per
-    # registration first, so that such a swarm is never paired with itself.
-    lonely = busy_seekers.join(settled, SEEKER, "left_anti")
-    group = [*CUBE, "aircraft_registration"]
-    rivals = attach(_packed(busy_targets), lonely.select(*group).distinct(), CUBE, "inner").where(OTHER_AIRCRAFT)
-    pairs = calm_seekers.join(_packed(calm_targets), CUBE).unionByName(attach(rivals, lonely, group, "inner"))
+    leftover = _leftover_pairs(busy_seekers.join(settled, SEEKER, "left_anti"), _packed(busy_targets), side, crowd)
+    pairs = union_all([calm_seekers.join(_packed(calm_targets), CUBE), *leftover])
     return settled.unionByName(_closest(pairs, radius_km))
 
 
+def _leftover_pairs(seekers: DataFrame, targets: DataFrame, side: float, crowd: int) -> Iterator[DataFrame]:
+    """Pair unsettled seekers with their rivals, the targets of other registrations in their cube.
+
+    One registration can still have a swarm of seekers. If that swarm has a crowd of rivals too, it is split into ever
+    smaller parts, each with only the rivals that can be closest to a point in it.
+    """
+    seekers = materialize(seekers.withColumn("part", F.lit(0)))
+    rivals = attach(targets, seekers.select(*PART).distinct(), CUBE, "inner").where(OTHER_AIRCRAFT)
+    while side >= SMALLEST_RADIUS_KM and not (swarms := _crowded(seekers, PART, crowd)).isEmpty():
+        swarms = _crowded(attach(rivals, swarms, PART, "left_semi"), PART, crowd)
+        if swarms.isEmpty():
+            break
+        yield attach(rivals, attach(seekers, swarms, PART, "left_anti"), PART, "inner").drop("part")
+        side /= SHRINK
+        seekers, rivals = _split(attach(seekers, swarms, PART, "left_semi"), rivals, side)
+    yield attach(rivals, seekers, PART, "inner").drop("part")
+
+
+def _split(seekers: DataFrame, rivals: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:
+    """Cut parts into cubes. A rival is dropped if all of a new part is nearer to the rival closest to its centre."""
+
+    def squared(difference_sql: str) -> str:
+        return " + ".join(f"pow({difference_sql.format(axis)}, 2)" for axis in AXES)
+
+    seekers = materialize(seekers.withColumn("piece", F.array(*(F.floor(F.col(axis) / side) for axis in AXES))))
+    pieces = seekers.groupBy(*PART, "piece").agg(
+        *(F.expr(f"(min({axis}) + max({axis})) / 2 AS centre_{axis}") for axis in AXES),
+        F.expr(f"sqrt({squared('max({0}) - min({0})')}) AS diagonal"),
+    )
+    offers = (
+        attach(rivals, pieces, PART, "inner")
+        .withColumns({"part": F.col("piece"), **cartesian_km(("target.latitude", "target.longitude"))})
+        .withColumn("away", F.expr(squared("{0} - centre_{0}")))
+    )
+    closest = offers.groupBy(*PART).agg(F.expr("min(struct(away, x, y, z)) AS best"))
+    can_win = f"away - best.away <= diagonal * sqrt({squared('{0} - best.{0}')}) + {MARGIN}"
+    kept = attach(offers, closest, PART).where(can_win).select(*PART, "target")
+    return seekers.withColumn("part", F.col("piece")).drop("piece"), materialize(kept)
+
+
+def _crowded(rows: DataFrame, group: Sequence[str], crowd: int) -> DataFrame:
+    return materialize(rows.groupBy(*group).count().where(F.col("count") > crowd))
+
+
 def _packed(offered: DataFrame) -> DataFrame:
     return offered.select(*CUBE, F.struct("ingest_seq", "aircraft_registration", *POSITION, "altitude").alias("target"))
 
 
 def _closest(pairs: DataFrame, radius_km: float) -> DataFrame:
     # Most pairs are too far apart in latitude alone, which is far cheaper to tell than their distance.
-    latitudes = math.degrees((radius_km + SMALLEST_RADIUS_KM) / EARTH_RADIUS_KM)
+    latitudes = math.degrees((radius_km + MARGIN) / EARTH_RADIUS_KM)
     return (
         pairs.where(f"abs(latitude - target.latitude) <= {latitudes}D AND {OTHER_AIRCRAFT}")
         .withColumn("distance_km", distance_km(POSITION, ("target.latitude", "target.longitude")))

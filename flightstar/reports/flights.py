@@ -1,4 +1,7 @@
-"""Following each flight from snapshot to snapshot."""
+"""Following each flight from snapshot to snapshot.
+
+Cleaning leaves a flight one observation per snapshot, so its windows stay small however often the feed repeats it.
+"""
 
 from __future__ import annotations
 

@@ -60,6 +60,8 @@ def test_the_nearest_aircraft_is_exact_however_the_search_is_divided(spark, crow
     places += [(chance.uniform(89.7, 90), chance.uniform(-180, 180)) for _ in range(50)]
     aircraft = [(f"R{chance.randrange(40)}", place) for place in places]
     aircraft += [("SWARM", place) for place in scattered(chance, 80, 10, 10, 0.05)] + [("OTHER", (10.3, 10.0))]
+    aircraft += [("WEST", place) for place in scattered(chance, 150, 40, 10, 0.02)]
+    aircraft += [("EAST", place) for place in scattered(chance, 150, 40, 10.4, 0.05)]
     feed = [
         record(seq, f"f{seq}", registration=name, latitude=latitude, longitude=longitude)
         for seq, (name, (latitude, longitude)) in enumerate(aircraft)
