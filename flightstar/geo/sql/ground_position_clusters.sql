@@ -9,7 +9,8 @@ WITH RECURSIVE parked AS (
 ), reached AS (
     FROM cells
     UNION
-    SELECT c.y, c.x, r.seq FROM reached r JOIN cells c ON c.y BETWEEN r.y - 1 AND r.y + 1 AND c.x BETWEEN r.x - 1 AND r.x + 1
+    SELECT c.y, c.x, r.seq
+    FROM reached r JOIN cells c ON c.y BETWEEN r.y - 1 AND r.y + 1 AND c.x BETWEEN r.x - 1 AND r.x + 1
 )
 SELECT first_seq, count(*) AS observations, count(DISTINCT aircraft_registration) AS aircraft,
        count(DISTINCT (y, x)) AS cells, avg(latitude) AS latitude, avg(longitude) AS longitude

@@ -1,7 +1,8 @@
 -- The closest other aircraft within 50 km, found by measuring all in the snapshot.
 -- uses: observations
 WITH airborne AS (
-    FROM observations WHERE onground = 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
+    FROM observations WHERE onground = 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180
+        AND (latitude <> 0 OR longitude <> 0)
 )
 SELECT DISTINCT ON (a.ingest_seq) a.snapshot_ts, a.ingest_seq, b.ingest_seq AS neighbour_seq,
        2 * 6371 * asin(sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)

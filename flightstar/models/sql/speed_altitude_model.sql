@@ -10,7 +10,8 @@ WITH cases AS (
     WINDOW w AS (PARTITION BY aircraft_type)
     QUALIFY count(*) OVER w >= 10 AND var_pop(a) OVER w > 0
 ), winds AS (
-    SELECT aircraft_type, regr_slope(s_left, e_left) AS eastward FROM residuals GROUP BY ALL HAVING var_pop(e_left) > 1e-20
+    SELECT aircraft_type, regr_slope(s_left, e_left) AS eastward
+    FROM residuals GROUP BY ALL HAVING var_pop(e_left) > 1e-20
 )
 SELECT aircraft_type, count(*) AS observations,
        regr_intercept(s - eastward * e, a) AS intercept, regr_slope(s - eastward * e, a) AS per_1000_feet, eastward,

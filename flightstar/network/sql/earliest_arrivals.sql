@@ -1,7 +1,8 @@
 -- The earliest arrival at each airport over all journeys from the busiest origin.
 -- uses: flight_tracks
 WITH RECURSIVE flights AS (
-    FROM flight_tracks WHERE origin_airport <> '' AND destination_airport <> '' AND origin_airport <> destination_airport
+    FROM flight_tracks WHERE origin_airport <> '' AND destination_airport <> ''
+        AND origin_airport <> destination_airport
 ), busiest AS (
     SELECT origin_airport AS hub FROM flights GROUP BY hub ORDER BY count(*) DESC, hub LIMIT 1
 ), journeys AS (

@@ -10,7 +10,8 @@ WITH RECURSIVE routes AS (
     SELECT hub, airport_iata, min(legs), min(km), min(km) IS DISTINCT FROM min(old_km)
     FROM (SELECT hub, airport_iata, legs, km, km AS old_km FROM steps
           UNION ALL
-          SELECT hub, destination_airport, legs + 1, km + distance_km, NULL FROM steps JOIN routes ON origin_airport = airport_iata)
+          SELECT hub, destination_airport, legs + 1, km + distance_km, NULL
+          FROM steps JOIN routes ON origin_airport = airport_iata)
     WHERE (SELECT bool_or(improved) FROM steps)
     GROUP BY hub, airport_iata
 )

@@ -1,7 +1,8 @@
 -- The described facts with one aircraft per flight, and no airports from flights without an origin.
 -- uses: clean_flights, airport_mentions, airlines_dim, datetimes_dim
 WITH airports AS (
-    SELECT snapshot_ts, iata, airport, row_number() OVER (PARTITION BY snapshot_ts ORDER BY min((role, ingest_seq))) - 1 AS id
+    SELECT snapshot_ts, iata, airport,
+           row_number() OVER (PARTITION BY snapshot_ts ORDER BY min((role, ingest_seq))) - 1 AS id
     FROM airport_mentions JOIN known_airports USING (iata)
     WHERE origin_airport IS NOT NULL
     GROUP BY snapshot_ts, iata, airport

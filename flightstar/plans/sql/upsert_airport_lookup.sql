@@ -2,7 +2,8 @@
 -- uses: scan_airports_csv
 WITH stored AS (
     SELECT DISTINCT ON (iata) * FROM airport_lookup WHERE iata IS NOT NULL
-    ORDER BY (icao || airport || region_name || country_code) IS NULL OR isnan(latitude + longitude) IS NOT FALSE, lookup_seq
+    ORDER BY (icao || airport || region_name || country_code) IS NULL OR isnan(latitude + longitude) IS NOT FALSE,
+    lookup_seq
 ), edition AS (
     SELECT DISTINCT ON (iata) * FROM scan_airports_csv WHERE status = 'ok' AND iata IS NOT NULL ORDER BY line_seq
 )

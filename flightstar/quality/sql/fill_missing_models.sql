@@ -8,7 +8,8 @@ WITH sightings AS (
     FROM sightings
     WINDOW w AS (PARTITION BY aircraft_registration ORDER BY snapshot_ts, ingest_seq)
 )
-SELECT snapshot_ts, ingest_seq, aircraft_registration, coalesce(own.model, earlier.model, later.model) AS aircraft_model,
+SELECT snapshot_ts, ingest_seq, aircraft_registration,
+       coalesce(own.model, earlier.model, later.model) AS aircraft_model,
        CASE WHEN own IS NOT NULL THEN 'own' WHEN earlier IS NOT NULL THEN 'earlier' WHEN later IS NOT NULL THEN 'later'
             ELSE 'none' END AS source,
        coalesce(own.seen, earlier.seen, later.seen) AS model_snapshot_ts

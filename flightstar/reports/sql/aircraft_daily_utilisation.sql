@@ -1,7 +1,8 @@
 -- Each aircraft's hours in the air per day.
 -- uses: observations
 WITH days AS (
-    SELECT aircraft_registration, snapshot_ts::DATE AS snapshot_date, arg_min(aircraft_type, ingest_seq) AS aircraft_type,
+    SELECT aircraft_registration, snapshot_ts::DATE AS snapshot_date,
+           arg_min(aircraft_type, ingest_seq) AS aircraft_type,
            count(DISTINCT flight_id) AS flights, count(DISTINCT snapshot_ts) FILTER (onground = 0) / 2 AS airborne_hours
     FROM observations
     GROUP BY ALL

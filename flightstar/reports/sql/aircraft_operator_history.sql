@@ -1,7 +1,8 @@
 -- Each aircraft's runs of snapshots with one airline.
 -- uses: observations
 WITH sightings AS (
-    SELECT DISTINCT ON (aircraft_registration, snapshot_ts) * FROM observations WHERE airline_iata IS NOT NULL ORDER BY ingest_seq
+    SELECT DISTINCT ON (aircraft_registration, snapshot_ts) *
+    FROM observations WHERE airline_iata IS NOT NULL ORDER BY ingest_seq
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY aircraft_registration ORDER BY snapshot_ts)
             - row_number() OVER (PARTITION BY aircraft_registration, airline_iata ORDER BY snapshot_ts) AS island

@@ -1,7 +1,8 @@
 -- Each airline's aircraft per day and type.
 -- uses: observations, airline_names
 WITH fleets AS (
-    SELECT snapshot_ts::DATE AS snapshot_date, airline_iata, airline_name, count(DISTINCT aircraft_registration) AS aircraft,
+    SELECT snapshot_ts::DATE AS snapshot_date, airline_iata, airline_name,
+           count(DISTINCT aircraft_registration) AS aircraft,
            count(DISTINCT aircraft_registration) FILTER (aircraft_type = 'E170') AS e170,
            count(DISTINCT aircraft_registration) FILTER (aircraft_type = 'E75L') AS e75l,
            count(DISTINCT aircraft_registration) FILTER (aircraft_type = 'E75S') AS e75s,

@@ -12,7 +12,8 @@ WITH steps AS (
     FROM steps GROUP BY flight_id
 )
 SELECT flight_id,
-       last(aircraft_registration ORDER BY snapshot_ts) FILTER (aircraft_registration IS NOT NULL) AS aircraft_registration,
+       last(aircraft_registration ORDER BY snapshot_ts) FILTER (aircraft_registration IS NOT NULL)
+           AS aircraft_registration,
        last(airline_iata ORDER BY snapshot_ts) FILTER (airline_iata IS NOT NULL) AS airline_iata,
        last(origin_airport ORDER BY snapshot_ts) FILTER (origin_airport IS NOT NULL) AS origin_airport,
        last(destination_airport ORDER BY snapshot_ts) FILTER (destination_airport IS NOT NULL) AS destination_airport,

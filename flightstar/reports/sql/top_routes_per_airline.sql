@@ -8,7 +8,8 @@ WITH routes AS (
     GROUP BY ALL
 )
 SELECT airline_iata,
-       row_number() OVER (PARTITION BY airline_iata ORDER BY flights DESC, origin_airport, destination_airport)::INT AS place,
+       row_number() OVER (PARTITION BY airline_iata ORDER BY flights DESC, origin_airport, destination_airport)::INT
+           AS place,
        * EXCLUDE (airline_iata)
 FROM routes
 QUALIFY place <= 5

@@ -2,7 +2,8 @@
 -- uses: edition_fields
 SELECT line_seq,
        CASE WHEN len(fields) <> len(header) THEN 'malformed'
-            WHEN list_bool_or([NOT regexp_full_match(fields[list_position(header, name)], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            WHEN list_bool_or([NOT regexp_full_match(fields[list_position(header, name)],
+                '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                                FOR name IN ['latitude', 'longitude']]) THEN 'bad_number'
             ELSE 'ok' END AS status,
        CASE WHEN status = 'ok' THEN fields[list_position(header, 'iata')] END AS iata,

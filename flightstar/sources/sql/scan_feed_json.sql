@@ -12,8 +12,10 @@ WITH lines AS (
                             'latitude', 'longitude']) AS member FROM lines)
 ), misfits AS (
     SELECT DISTINCT line_seq, true AS misfit FROM numbers
-    WHERE text <> 'N/A' AND NOT CASE WHEN member IN ('latitude', 'longitude') THEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                                     WHEN member = 'time' THEN kind LIKE '%BIGINT' AND try_cast(text AS BIGINT) IS NOT NULL
+    WHERE text <> 'N/A' AND NOT CASE WHEN member IN ('latitude', 'longitude')
+        THEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                                     WHEN member = 'time'
+                                         THEN kind LIKE '%BIGINT' AND try_cast(text AS BIGINT) IS NOT NULL
                                      ELSE kind LIKE '%BIGINT' AND try_cast(text AS INT) IS NOT NULL END
 ), checked AS (
     SELECT line_seq, snapshot_ts, aircraft_type,

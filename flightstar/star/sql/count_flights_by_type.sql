@@ -1,6 +1,7 @@
 -- Each snapshot's records per fleet type, and their total.
 WITH requests AS (
-    SELECT snapshot_ts, unnest(['E170', 'E75L', 'E75S', 'E190', 'E290', 'E195', 'E295', 'E135', 'E145']) AS aircraft_type
+    SELECT snapshot_ts, unnest(['E170', 'E75L', 'E75S', 'E190', 'E290', 'E195', 'E295', 'E135', 'E145'])
+           AS aircraft_type
     FROM (SELECT DISTINCT snapshot_ts FROM flight_feed)
 )
 SELECT snapshot_ts, coalesce(aircraft_type, 'ALL') AS aircraft_type, count(ingest_seq) AS flights

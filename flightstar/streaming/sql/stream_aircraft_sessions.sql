@@ -1,7 +1,8 @@
 -- Each aircraft's runs of observations at most three hours apart.
 -- uses: observations
 WITH gaps AS (
-    SELECT *, snapshot_ts > lag(snapshot_ts) OVER (PARTITION BY aircraft_registration ORDER BY snapshot_ts) + INTERVAL 3 HOURS
+    SELECT *, snapshot_ts > lag(snapshot_ts) OVER (PARTITION BY aircraft_registration ORDER BY snapshot_ts)
+           + INTERVAL 3 HOURS
                   AS rested
     FROM observations
 ), spells AS (

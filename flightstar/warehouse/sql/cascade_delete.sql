@@ -3,7 +3,8 @@ WITH delisted AS (
     SELECT * FROM published_airports ANTI JOIN airport_lookup ON iata = airport_iata WHERE airport_iata IS NOT NULL
 ), facts AS (
     SELECT *, CASE WHEN EXISTS (FROM delisted d WHERE d.folder = f.folder AND d.id = origin_airport_id) THEN 'origin'
-                   WHEN EXISTS (FROM delisted d WHERE d.folder = f.folder AND d.id = destination_airport_id) THEN 'destination'
+                   WHEN EXISTS (FROM delisted d WHERE d.folder = f.folder AND d.id = destination_airport_id)
+                       THEN 'destination'
               END AS cause
     FROM published_flights f
 )

@@ -22,10 +22,12 @@ WITH dimensions AS (
 ), linked AS (
     SELECT d.*, coalesce(d.breach, if(d.airline_id IS NOT NULL AND l.id IS NULL, 'foreign_key', 'accepted')) AS verdict
     FROM own d
-    LEFT JOIN own l ON l.table_name = 'published_airlines' AND l.breach IS NULL AND l.folder = d.folder AND l.id = d.airline_id
+    LEFT JOIN own l ON l.table_name = 'published_airlines' AND l.breach IS NULL AND l.folder = d.folder
+        AND l.id = d.airline_id
 ), fact_keys AS (
     SELECT folder, line_no,
-           unnest(['published_airports', 'published_airports', 'published_aircrafts', 'published_datetimes']) AS table_name,
+           unnest(['published_airports', 'published_airports', 'published_aircrafts', 'published_datetimes'])
+               AS table_name,
            unnest([origin_airport_id, destination_airport_id, aircraft_id, datetimes_id]) AS id
     FROM published_flights
 )

@@ -5,7 +5,8 @@ WITH airports AS (SELECT DISTINCT ON (folder, id) * FROM published_airports ORDE
      aircrafts AS (SELECT DISTINCT ON (folder, id) * FROM published_aircrafts ORDER BY line_no)
 SELECT f.folder, f.line_no, heading, altitude, ground_speed, onground, latitude, longitude,
        o.airport_iata AS origin_iata, o.airport_name AS origin_name, o.airport_country_code AS origin_country,
-       d.airport_iata AS destination_iata, d.airport_name AS destination_name, d.airport_country_code AS destination_country,
+       d.airport_iata AS destination_iata, d.airport_name AS destination_name,
+       d.airport_country_code AS destination_country,
        aircraft_registration, aircraft_model, aircraft_code, airline_iata, airline_name, utc, year, month, day, hour
 FROM (SELECT DISTINCT * FROM published_flights) f
 LEFT JOIN airports o ON o.folder = f.folder AND o.id = origin_airport_id
