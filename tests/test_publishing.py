@@ -12,6 +12,7 @@ from flightstar import plans
 from flightstar.plans.runs import try_twice
 from flightstar.plans.tasks import ExtractionReport, Staging, csv_target
 from flightstar.schemas import STAR
+from flightstar.sinks.partitioned import replacing_partitions
 from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.tables import read_table
 from tests.builders import airport, data_folder, record, run
@@ -91,6 +92,13 @@ def test_the_whole_job_takes_a_request_cap_and_the_compat_switch(spark, tmp_path
     assert rows_of(facts, "aircraft_id") == [(0,), (1,), (2,)]
 
 
+def test_a_hot_snapshot_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("if(id < 10, 'small', 'hot') AS snapshot", "xxhash64(id) AS value")
+    replacing_partitions(rows, "snapshot").csv(str(tmp_path))
+    assert len(list(tmp_path.glob("snapshot=small/part-*"))) == 1 < len(list(tmp_path.glob("snapshot=hot/part-*")))
+
+
 def test_a_task_is_tried_exactly_twice():
     outcomes = iter([OSError("first"), "done", OSError("third"), OSError("fourth"), "never reached"])
 
