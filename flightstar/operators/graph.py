@@ -21,15 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every node merges into the lowest-hashed node among itself and its neighbours, and the merged graph is treated in
     the same way with a new hash. Each pass is expected to remove a fixed share of the nodes, so even a long chain needs
-    only logarithmically many (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    only logarithmically many (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Every other
+    pass goes by the nodes themselves instead, which collapses a star around its least node at once.
     """
     # Stored as tables: a checkpoint keeps the size estimate of its joins, which would be cubed with every pass.
     links = materialize(_undirected(edges))
     merges = []
     while not links.isEmpty():
         own, other = (f"struct(xxhash64({len(merges)}, {end}), {end} AS node)" for end in ("node", "other"))
+        lowest = f"min(least({own}, {other})).node" if len(merges) % 2 else "min(least(node, other))"
         ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-        leaders = checkpoint(ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})).node AS leader")))
+        leaders = checkpoint(ends.groupBy("node").agg(F.expr(f"{lowest} AS leader")))
         merges.append(leaders)
         links = materialize(_undirected(_relabel(_relabel(links, "src", leaders), "dst", leaders)))
 
