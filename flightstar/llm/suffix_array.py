@@ -72,8 +72,8 @@ class SuffixArray:
         pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         encoded = whole(pieces["bytes"]).dictionary_encode()
         variants, variant_of = Texts.of(encoded.dictionary), encoded.indices.to_numpy()
-        self.rank = np.argsort(variant_of, kind="stable")
-        self.doc_ids, self.starts, keys = (pieces[name].to_numpy()[self.rank] for name in ("doc_id", "start", "key"))
+        places = np.argsort(variant_of, kind="stable")
+        self.doc_ids, self.starts, keys = (pieces[name].to_numpy()[places] for name in ("doc_id", "start", "key"))
         copies, sizes = np.bincount(variant_of), np.diff(variants.bounds)
         first_row = bounds_of(copies)[:-1]
 
@@ -94,6 +94,7 @@ class SuffixArray:
         order = np.argsort(suffixes.view(f"S{width}").ravel())
         suffixes, variant, self.offset = suffixes[order], variant[order], offset[order]
         self.row, self.copies = row[order], stands_for[order]
+        self.rank = places[self.row] * width + self.offset
 
         differs = suffixes[1:] != suffixes[:-1]
         common = np.where(differs.any(axis=1), differs.argmax(axis=1), (sizes[variant] - self.offset)[1:])
@@ -117,7 +118,7 @@ class SuffixArray:
         subtree = bounds_of(self.common == 0)[:-1]
         diverse = (self.common > 0) & ((self.before == DIVERSE) | (self.before != np.roll(self.before, -1)))
         scanned = np.flatnonzero(np.isin(subtree, subtree[diverse]))
-        columns = (self.common[scanned], self.before[scanned], self.rank[self.row[scanned]])
+        columns = (self.common[scanned], self.before[scanned], self.rank[scanned])
         return scanned, list(maximal_intervals(*(column.tolist() for column in columns)))
 
     def _occurrences(
