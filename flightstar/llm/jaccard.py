@@ -158,7 +158,7 @@ def _blocks_around_core(cells: DataFrame, components: DataFrame, block_weight: i
 
 
 def _tiles(blocked: DataFrame) -> DataFrame:
-    """One tile for each ordered pair of a cell's blocks, of which one is open. The first is stored, the second probes."""
+    """A tile for each ordered pair of a cell's blocks of which one is open. The first is stored, the second probes."""
     paired = blocked.selectExpr("*", "explode(sequence(0, if(block < open_blocks, blocks, open_blocks) - 1)) AS other")
     same = ("cell", "doc_id")
     trees = paired.where("stored AND block <> other")

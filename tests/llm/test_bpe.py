@@ -19,7 +19,8 @@ from tests.compare import rows_of
 from tests.llm.corpora import documents, texts_of
 
 # Made up for the test: every kind of white space, contractions, and characters that take several tokens.
-PARTS = [*"  \t\n\r\x0b\x1c\x85\xa0    　​\0aàs…1٣'!漢🙂ᚠ", "'ll", "'S", " the", "<|endoftext|>"]
+SPACES = "  \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u200b"
+PARTS = [*SPACES, *"\0aàs…1٣'!漢🙂ᚠ", "'ll", "'S", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ from tests.compare import rows_of
 from tests.llm.corpora import table_of
 
 LAYOUTS = {
-    "<h1>Head</h1><p>one\n  two<p><b>th</b>ree<br>four<div>five</div>six": "Head\n\none two\n\nthree\nfour\n\nfive\nsix",
+    "<h1>Hi</h1><p>one\n  two<p><b>th</b>ree<br>four<div>five</div>six": "Hi\n\none two\n\nthree\nfour\n\nfive\nsix",
     "<h1>a<h2>b</h1>c</p>d<br><br>e": "a\n\nb\n\nc\n\nd\n\ne",
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e<li value=3>f</ol><li>g</ul>h": (
         "- a\n- b\n  9. c\n     d\n  10. e\n  3. f\n- g\n\nh"
@@ -28,7 +28,7 @@ LAYOUTS = {
     "<p hidden>no<p style='color:red; DISPLAY: none'>no<p aria-hidden=true>yes<a href='cut": "yes",
     "<div style=visibility:hidden>no <b style=visibility:visible>yes</b></div>": "yes",
     "<details><summary>a</summary>no</details><details open>b</details><dialog>no</dialog>": "a\nb",
-    "a<span style=display:block>b</span><div style=display:inline>c</div>d<svg><title/><text>e</text></svg>": "a\nb\ncde",
+    "a<i style=display:block>b</i><div style=display:inline>c</div>d<svg><title/><text>e</text></svg>": "a\nb\ncde",
     "<table><caption>Fleet<tr><th>Type<th align=right>Seats<tbody><tr><td>E190-E2<td align=right>97</table>": (
         "Fleet\nType     Seats\nE190-E2     97"
     ),

@@ -60,7 +60,8 @@ def test_the_tree_finds_exactly_the_similar_pairs(sets, eighths):
 
 
 def test_the_job_matches_its_statement(spark, medium_dir):
-    assert_same_table(jobs.near_duplicates(spark, medium_dir), stated_result(medium_dir, "near_duplicates", "documents"))
+    wanted = stated_result(medium_dir, "near_duplicates", "documents")
+    assert_same_table(jobs.near_duplicates(spark, medium_dir), wanted)
 
 
 def test_groups_match_brute_force_when_cells_are_cut_into_blocks(spark, corpus, monkeypatch):

@@ -33,7 +33,8 @@ def test_the_job_meets_the_exact_targets_without_python(spark, medium_dir):
     for row in table_of(medium_dir, "documents").to_pylist():
         sizes[row["source"]][row["doc_id"]] = len(row["text"].encode().split())
     totals = {source: sum(own.values()) for source, own in sizes.items()}
-    targets = exact_targets(totals, dict(zip(sorted(sizes), cycle((3, 1, 2)))), Fraction(3, 2) * sum(totals.values()), 2)
+    weights = dict(zip(sorted(sizes), cycle((3, 1, 2))))
+    targets = exact_targets(totals, weights, Fraction(3, 2) * sum(totals.values()), 2)
 
     result = jobs.source_mix(spark, medium_dir)
     for source, rows in result.toPandas().groupby("source"):
