@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstar.functions import ColumnOrName
@@ -13,6 +14,7 @@ from flightstar.schemas import Columns, ddl
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 WHOLE_NUMBER = r"\A(-?\d++)(\.0)?\z"
 
@@ -23,21 +25,27 @@ QUOTED_FIELD = r'(?s)\A".*"\z'
 _FINITE = f"<= {sys.float_info.max}"
 
 
-def json_objects(text: ColumnOrName, members: Columns) -> Column:
-    """Parse text for `whole_object`. Numbers and nested objects are kept as variants, which remember their JSON type.
+def with_json_object(rows: DataFrame, text: str, members: Columns) -> DataFrame:
+    """Add the struct `object`: the given members if the text is one whole JSON object, otherwise null.
 
-    Spark's reader stops at the end of the first value and overlooks whatever follows. So the text is parsed as the
-    first element of an array that ends in a marker: the marker comes second only if the text is exactly one value.
+    Numeric and nested members are variants, which remember their JSON type. Spark's reader stops at the end of the
+    first value and overlooks whatever follows. So the text is parsed as the first element of an array that ends in a
+    marker, which comes second only if the text is exactly one value. The marker is the text's hash, so that no text
+    can bring its own.
     """
     loose = {name: "string" if kind == "string" else "variant" for name, kind in members.items()}
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"here"}]'))
-    return F.from_json(framed, f"array<struct<{ddl(loose)}, _end string>>", STRICT_JSON)
-
-
-def whole_object(objects_sql: str) -> Column:
-    """The members found by `json_objects` if the text was one whole JSON object, otherwise null."""
-    complete = f"size({objects_sql}) = 2 AND get({objects_sql}, 1)._end IS NOT NULL"
-    return F.expr(f"CASE WHEN {complete} THEN get({objects_sql}, 0) END")
+    exact = _with_numbers_quoted(text, [name for name, kind in members.items() if kind == "string"])
+    framed = F.concat(F.lit("["), exact, F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    objects = F.from_json(framed, f"array<struct<{ddl({**loose, '_end': 'string'})}>>", STRICT_JSON)
+    complete = f"size(object) = 2 AND get(object, 1)._end = string(xxhash64({text}))"
+    return rows.withColumn("object", objects).withColumn("object", F.expr(f"if({complete}, get(object, 0), NULL)"))
+
+
+def _with_numbers_quoted(text: str, names: Sequence[str]) -> Column:
+    """Make strings of the numbers that some members hold. The reader would pass them through a double otherwise."""
+    spellings = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names)
+    member = rf'("(?:{"|".join(spellings)})"\s*+:\s*+)({JSON_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(text, member, '$1"$2"') if names else F.col(text)
 
 
 def json_value(member_sql: str, kind: str) -> Column:

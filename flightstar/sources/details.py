@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.parsing import json_objects, json_value, whole_object
+from flightstar.functions.parsing import json_value, with_json_object
 from flightstar.operators.joins import attach
 from flightstar.schemas import Columns
 from flightstar.sources.tables import read_table
@@ -21,13 +21,13 @@ def parse_answers(details: DataFrame, members: Columns = ALL_MEMBERS) -> DataFra
     """Replace each payload by a `status` and typed members. Do this before any shuffle: payloads can be long."""
     status = "CASE WHEN coalesce(payload, '') = '' THEN 'missing' WHEN object IS NULL THEN 'malformed' ELSE 'ok' END"
     values = {name: json_value(f"object.{name}", kind) for name, kind in members.items()}
-    parsed = _with_object(details, members).withColumns({"status": F.expr(status), **values})
+    parsed = with_json_object(details, "payload", members).withColumns({"status": F.expr(status), **values})
     return parsed.select("detail_seq", "snapshot_ts", "flight_id", "status", *members)
 
 
 def mentioned_airports(details: DataFrame) -> DataFrame:
     """One row per airport that answers name, with the latest known value of each attribute."""
-    ends = _with_object(details, {"origin": "variant", "destination": "variant"}).selectExpr(
+    ends = with_json_object(details, "payload", {"origin": "variant", "destination": "variant"}).selectExpr(
         "detail_seq", "posexplode(array(object.origin, object.destination)) AS (role, airport)"
     )
     values = {
@@ -52,7 +52,3 @@ def airports_from_details(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = read_table(spark, data_dir, "airport_lookup").selectExpr("iata", "true AS in_lookup").distinct()
     airports = mentioned_airports(read_table(spark, data_dir, "flight_details"))
     return attach(airports, listed, ["iata"]).fillna(False, "in_lookup")
-
-
-def _with_object(details: DataFrame, members: Columns) -> DataFrame:
-    return details.withColumn("object", json_objects("payload", members)).withColumn("object", whole_object("object"))

@@ -1,19 +1,22 @@
-"""Feed files as the collector lands them: `feed/<yyyy-MM-dd HH:mm>/<aircraft type>.jsonl`."""
+"""Files as the collector lands them: `feed/<label>/<aircraft type>.jsonl` and `details/<label>/answers.jsonl`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.parsing import json_objects, json_value, whole_object
+from flightstar.functions.parsing import json_value, with_json_object
 from flightstar.functions.text import MISSING
 from flightstar.functions.times import parse_label
-from flightstar.schemas import FEED_RECORD
+from flightstar.schemas import FEED_RECORD, Columns
 from flightstar.sources.records import quarantine_bad_lines, with_status
 from flightstar.sources.tables import read_table
 from flightstar.storage import new_folder
 
 FEED_FILE = r"\Afeed/([^/]+)/([^/]+)\.jsonl\z"
+DETAIL_FILE = r"\Adetails/([^/]+)/answers\.jsonl\z"
+
+DETAIL_RECORD = {"flight_id": "string", "payload": "string"}
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
@@ -22,23 +25,26 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     A line is 'malformed' unless it is one whole JSON object, and 'bad_type' if a number is of the wrong kind. Absent
     members are null, and unknown ones are ignored. Empty lines and other files are skipped.
     """
-    tags = {
-        "snapshot_ts": parse_label(F.regexp_extract("file_path", FEED_FILE, 1)),
-        "aircraft_type": F.regexp_extract("file_path", FEED_FILE, 2),
-    }
-    typed = (
-        lines.withColumns(tags)
-        .where("line_text <> '' AND startswith(file_path, 'feed/') AND snapshot_ts IS NOT NULL")
-        .withColumn("object", json_objects("line_text", FEED_RECORD))
-        .withColumn("object", whole_object("object"))
-        .withColumns({name: json_value(f"object.{name}", kind) for name, kind in FEED_RECORD.items()})
-    )
-    given = {name: f"nullif(CAST(object.{name} AS STRING), '{MISSING}')" for name in FEED_RECORD}
-    records = with_status(typed, FEED_RECORD, given, malformed_sql="object IS NULL", unfit="bad_type")
-    return records.select("line_seq", "snapshot_ts", "aircraft_type", "status", *FEED_RECORD, "file_path", "line_text")
+    records = _parse_lines(lines.where("startswith(file_path, 'feed/')"), FEED_FILE, FEED_RECORD)
+    tagged = records.withColumn("aircraft_type", F.regexp_extract("file_path", FEED_FILE, 2))
+    return tagged.select("line_seq", "snapshot_ts", "aircraft_type", "status", *FEED_RECORD, "file_path", "line_text")
+
+
+def parse_detail_lines(lines: DataFrame) -> DataFrame:
+    """The same for the files of detail answers, whose lines hold a `flight_id` and the answer's text as `payload`."""
+    records = _parse_lines(lines, DETAIL_FILE, DETAIL_RECORD)
+    return records.select("line_seq", "snapshot_ts", "status", *DETAIL_RECORD, "file_path", "line_text")
 
 
 def scan_feed_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the landed JSON feed files into one typed table, and quarantine the lines that can't be read."""
     parsed = parse_feed_lines(read_table(spark, data_dir, "landed_lines"))
     return quarantine_bad_lines(parsed, output_dir or new_folder(spark, "feed-files"), "feed_lines")
+
+
+def _parse_lines(lines: DataFrame, path_pattern: str, members: Columns) -> DataFrame:
+    labelled = lines.withColumn("snapshot_ts", parse_label(F.regexp_extract("file_path", path_pattern, 1)))
+    parsed = with_json_object(labelled.where("line_text <> '' AND snapshot_ts IS NOT NULL"), "line_text", members)
+    typed = parsed.withColumns({name: json_value(f"object.{name}", kind) for name, kind in members.items()})
+    given = {name: f"nullif(CAST(object.{name} AS STRING), '{MISSING}')" for name in members}
+    return with_status(typed, members, given, malformed_sql="object IS NULL", unfit="bad_type")
