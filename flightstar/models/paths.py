@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstar.functions.geo import POSITION, cross_track_km, distance_km, has_fix, point, valid_position
+from flightstar.models.phases import plausible
 from flightstar.operators.backoff import with_peer_statistics
 from flightstar.operators.joins import attach
+from flightstar.quality.sightings import find_jumps
 from flightstar.sources.lookups import on_known_route, read_known_airports, with_airport
 from flightstar.star.flights import read_observations
 from flightstar.star.tables import AIRPORT_ROLES
@@ -23,6 +25,10 @@ ROUTE = ["origin_airport", "destination_airport"]
 CORRIDOR_SCATTER = 0.012
 LANES_PER_SCATTER = 3
 
+# A corridor is usual if it has so many flights and this share of its route's, and bows out by no more than this share
+# of the route's length. Flights that all fly wider than that are going somewhere else.
+USUAL_FLIGHTS, USUAL_SHARE, WIDEST_BOW = 3, 0.05, 0.5
+
 # A route is cut into this many stages, so that a climb is compared with climbs.
 STAGES = 8
 PEER_LEVELS = {
@@ -40,13 +46,31 @@ ASPECTS = {"path": ("offset_km", 10), "altitude": ("altitude", 1500), "speed": (
 QUARTILE_SPAN = 1.349
 
 
+def jumped_positions(observations: DataFrame) -> DataFrame:
+    """The `ingest_seq` of each position that an impossible jump makes doubtful.
+
+    A position with such a jump both to and from it is the culprit, and clears its neighbours. A lone jump could be
+    either end's fault.
+    """
+    ends = find_jumps(observations.where(has_fix())).selectExpr(
+        "flight_id", "ingest_seq AS jump", "explode(array(previous_seq, ingest_seq)) AS ingest_seq"
+    )
+    counted = ends.withColumn("jumps", F.expr("count(*) OVER (PARTITION BY flight_id, ingest_seq)"))
+    blamed = counted.withColumn("most", F.expr("max(jumps) OVER (PARTITION BY flight_id, jump)")).where("jumps = most")
+    return blamed.select("ingest_seq").distinct()
+
+
 def route_positions(observations: DataFrame, airports: DataFrame) -> DataFrame:
     """Airborne positions with their `progress`, from 0 to 1, and `offset_km` to the right of the direct line.
 
-    A flight's route is its last reported pair of known airports, so a garbled code loses no position.
+    A flight's route is its last reported pair of known airports, so a garbled code loses no position. Sensor errors
+    are not flying: a jumped position has null for both, an absurd altitude or speed is null, and `faulty` tells.
     """
     airports = airports.where(valid_position(point("airport")))
-    flights = observations.where("flight_id IS NOT NULL")
+    readings = "flight_id", "aircraft_type", "altitude", "ground_speed"
+    needed = (*readings, "ingest_seq", "snapshot_ts", "time", "onground", *POSITION, *ROUTE)
+    flights = materialize(observations.where("flight_id IS NOT NULL").select(*needed))
+    flights = flights.join(jumped_positions(flights).selectExpr("*", "true AS jumped"), "ingest_seq", "left")
     for role in AIRPORT_ROLES:
         flights = with_airport(flights, airports, role, "left")
     last_known = (
@@ -54,23 +78,30 @@ def route_positions(observations: DataFrame, airports: DataFrame) -> DataFrame:
         f"AS {role}_airport"
         for role in AIRPORT_ROLES
     )
-    readings = "flight_id", "aircraft_type", "altitude", "ground_speed"
-    routed = flights.selectExpr(*readings, "onground", *POSITION, *last_known)
+    routed = flights.selectExpr(*readings, "onground", "jumped", *POSITION, *last_known)
     airborne = routed.where(has_fix() & F.expr("onground = 0"))
 
     origin, destination = map(point, AIRPORT_ROLES)
     flown, left = distance_km(origin, POSITION), distance_km(POSITION, destination)
+    progress, sound = F.coalesce(F.try_divide(flown, flown + left), F.lit(0.0)), F.isnull("jumped")
+    absurd = {name: F.isnotnull(name) & ~plausible(name) for name in ("altitude", "ground_speed")}
     return on_known_route(airborne, airports).select(
-        *readings,
+        "flight_id",
+        "aircraft_type",
         *ROUTE,
+        *(F.when(~wrong, F.col(name)).alias(name) for name, wrong in absurd.items()),
+        (~sound | absurd["altitude"] | absurd["ground_speed"]).alias("faulty"),
         distance_km(origin, destination).alias("route_km"),
-        F.coalesce(F.try_divide(flown, flown + left), F.lit(0.0)).alias("progress"),
-        cross_track_km(POSITION, origin, destination).alias("offset_km"),
+        F.when(sound, progress).alias("progress"),
+        F.when(sound, cross_track_km(POSITION, origin, destination)).alias("offset_km"),
     )
 
 
 def assign_corridors(positions: DataFrame, scatter: float = CORRIDOR_SCATTER) -> DataFrame:
-    """One row per flight with its route's `corridor`, numbered from 1 by falling use.
+    """One row per flight with its route's usual `corridor`, numbered from 1 by falling use, and its `standing`.
+
+    The standing is 'on_corridor', or says why the corridor is null: the flight is 'off_corridor', is on a 'thin_route'
+    that has no usual corridor yet, or has 'no_sound_position'.
 
     All paths of a route meet at its ends, so a path is summed up by its `bow_km`: the offset at mid-route of an arch
     through its positions. Flights are counted in narrow lanes of bow, and the counts are smoothed with a Gaussian
@@ -82,29 +113,42 @@ def assign_corridors(positions: DataFrame, scatter: float = CORRIDOR_SCATTER) ->
         .agg(
             F.expr("max(route_km) AS route_km"),
             F.expr("count(*) AS positions"),
+            F.expr("count_if(offset_km IS NULL) AS jumped_positions"),
             # Near either end every corridor looks alike, so those positions count only if there are no others.
             F.expr(f"coalesce({median_bow} FILTER (WHERE progress BETWEEN 0.1 AND 0.9), {median_bow}) AS bow_km"),
         )
         .withColumn("lane", F.floor(F.expr("bow_km / greatest(route_km, 1)") / (scatter / LANES_PER_SCATTER)))
     )
-    lanes = flights.groupBy(*ROUTE, "lane").agg(F.expr("count(*) AS flights"), F.expr("sum(bow_km) AS bows"))
-    corridors = _corridors_of(lanes)
-    assigned = attach(flights, corridors, [*ROUTE, "lane"])
-    return assigned.select(*dict.fromkeys(flights.columns + corridors.columns)).drop("lane")
+    lanes = flights.where("lane IS NOT NULL").groupBy(*ROUTE, "lane")
+    humps = _corridors_of(lanes.agg(F.expr("count(*) AS flights"), F.expr("sum(bow_km) AS bows")))
+    direct = F.abs("lane") * (scatter / LANES_PER_SCATTER) <= WIDEST_BOW
+    usual = humps.where(direct & F.expr(f"corridor_flights >= {USUAL_FLIGHTS} AND corridor_share >= {USUAL_SHARE}"))
+    by_use = f"dense_rank() OVER (PARTITION BY {', '.join(ROUTE)} ORDER BY corridor_flights DESC, hump)"
+    corridors = materialize(usual.withColumn("corridor", F.expr(by_use)).drop("hump"))
+
+    charted = corridors.selectExpr(*ROUTE, "true AS charted").distinct()
+    assigned = attach(attach(flights, corridors, [*ROUTE, "lane"]), charted, ROUTE)
+    standing = """CASE WHEN corridor IS NOT NULL THEN 'on_corridor' WHEN lane IS NULL THEN 'no_sound_position'
+                       WHEN charted THEN 'off_corridor' ELSE 'thin_route' END AS standing"""
+    return assigned.selectExpr(*dict.fromkeys(flights.columns + corridors.columns), standing).drop("lane")
 
 
 def score_tracks(positions: DataFrame) -> DataFrame:
     """One row per flight with a `score`: by how many usual spreads its most unusual aspect, the `reason`, is off.
 
     Each stage of a flight is held against the median and quartiles of its closest peers. The aspect scores are root
-    mean squares over its stages, and `compared_with` names the widest group of peers that was needed.
+    mean squares over its stages, and `compared_with` names the widest group of peers that was needed. Faulty readings
+    are counted in `sensor_errors` and not scored; a flight without any sound position has a null score.
     """
+    placed = "FILTER (WHERE progress IS NOT NULL)"
+    stage = F.expr(f"floor(progress * {STAGES}) - int(progress = 1) AS stage")
     stages = materialize(
-        positions.groupBy("flight_id", *ROUTE, F.expr(f"least(floor(progress * {STAGES}), {STAGES - 1}) AS stage")).agg(
+        positions.groupBy("flight_id", *ROUTE, stage).agg(
             F.expr("min(aircraft_type) AS aircraft_type"),
             F.expr("floor(log2(1 + max(route_km))) AS length_band"),
             F.expr("count(*) AS positions"),
-            *(F.expr(f"avg({column}) AS {aspect}") for aspect, (column, _) in ASPECTS.items()),
+            F.expr("count_if(faulty) AS sensor_errors"),
+            *(F.expr(f"avg({column}) {placed} AS {aspect}") for aspect, (column, _) in ASPECTS.items()),
         )
     )
     quartiles = {f"usual_{aspect}": f"percentile_approx({aspect}, array(0.25, 0.5, 0.75), 1000)" for aspect in ASPECTS}
@@ -118,7 +162,8 @@ def score_tracks(positions: DataFrame) -> DataFrame:
     flights = compared.groupBy("flight_id", *ROUTE).agg(
         F.expr("mode(aircraft_type, true) AS aircraft_type"),
         F.expr("sum(positions) AS positions"),
-        F.get(F.lit(list(PEER_LEVELS)), F.max("peer_level")).alias("compared_with"),
+        F.expr("sum(sensor_errors) AS sensor_errors"),
+        F.get(F.lit(list(PEER_LEVELS)), F.expr("max(if(stage IS NULL, NULL, peer_level))")).alias("compared_with"),
         *(F.expr(f"{departure(aspect, spread)} AS {aspect}_score") for aspect, (_, spread) in ASPECTS.items()),
     )
     reason = " ".join(f"WHEN {aspect}_score THEN '{aspect}'" for aspect in ASPECTS)
@@ -137,7 +182,7 @@ def unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corridors_of(lanes: DataFrame) -> DataFrame:
-    """The corridor that each used lane lies in. A new one opens after a gap, or where the density turns upward."""
+    """The `hump` that each used lane lies in. A new one opens after a gap, or where the density turns upward."""
     reach = 3 * LANES_PER_SCATTER
     density = (
         lanes.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS away")
@@ -159,7 +204,7 @@ def _corridors_of(lanes: DataFrame) -> DataFrame:
         .selectExpr(
             *ROUTE,
             "lane",
-            f"dense_rank() OVER ({route} ORDER BY corridor_flights DESC, hump) AS corridor",
+            "hump",
             f"sum(bows) {hump} / corridor_flights AS corridor_bow_km",
             "corridor_flights",
             f"corridor_flights / sum(flights) OVER ({route}) AS corridor_share",

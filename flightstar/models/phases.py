@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from flightstar.concurrency import run_together
 from flightstar.star.flights import read_observations
 from flightstar.storage import checkpoint, materialize
 
@@ -15,6 +18,14 @@ PLAUSIBLE = {"altitude": (0, 50_000), "ground_speed": (0, 700), "vertical_speed"
 
 PHASES = 5
 
+# Clusters have settled when at most this share of the rows is closer to the mean of another cluster.
+SETTLED_SHARE = 0.005
+
+# The three readings, scaled to mean 0 and variance 1.
+AXES = ("height", "pace", "climb")
+
+Centres = list[list[float]]
+
 
 def plausible(*columns: str) -> Column:
     """Whether the given readings are all present and within their ranges."""
@@ -25,25 +36,61 @@ def label_phases(observations: DataFrame, phases: int = PHASES, seed: int = 0) -
     """Each plausible observation with its `phase`, numbered from 0 by rising mean altitude.
 
     Readings are coarse and repeat, so the model is fitted to the distinct ones, weighted by their number. That is the
-    same objective as over all rows, on an input that stops growing with the feed.
+    same objective as over all rows, on an input that stops growing with the feed. Lloyd's steps run until they settle,
+    both from a seeded k-means and from the means of the altitude bands, and the tighter result is kept. No step makes
+    a result looser, so the phases are at least as tight as the bands.
     """
     rows = materialize(observations.where(plausible(*PLAUSIBLE)).select("ingest_seq", *PLAUSIBLE))
     moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in PLAUSIBLE)).first()
     if not any(spread for _, spread in moments):
         return rows.withColumn("phase", F.lit(0))
-    scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(PLAUSIBLE, moments)]
-    features = array_to_vector(F.array(*scaled))
+    values = ((F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(PLAUSIBLE, moments))
+    scaled = dict(zip(AXES, values))
 
     # Sorted, so that the seeded start doesn't depend on the order in which rows are stored.
-    distinct = checkpoint(rows.groupBy(*PLAUSIBLE).count().sortWithinPartitions(*PLAUSIBLE))
-    readings, clusters = distinct.withColumn("features", features), min(phases, distinct.count())
-    model = KMeans(k=clusters, weightCol="count", initSteps=phases, maxIter=100, tol=1e-3, seed=seed).fit(readings)
-    heights = model.transform(readings).groupBy("prediction").agg(F.expr("sum(altitude * count) / sum(count) AS feet"))
-    rising = [cluster for _, cluster in sorted((row.feet, row.prediction) for row in heights.collect())]
-    phase = (F.array_position(F.lit(rising), F.col("prediction")) - 1).cast("int")
-    return model.transform(rows.withColumn("features", features)).select(*rows.columns, phase.alias("phase"))
+    readings = checkpoint(rows.groupBy(*PLAUSIBLE).count().sortWithinPartitions(*PLAUSIBLE).withColumns(scaled))
+    clusters = min(phases, readings.count())
+    k_means = KMeans(k=clusters, weightCol="count", initSteps=phases, maxIter=100, tol=1e-3, seed=seed)
+    seeded = k_means.fit(readings.withColumn("features", array_to_vector(F.array(*AXES)))).clusterCenters()
+    band = F.expr(f"least(altitude * {phases} div {PLAUSIBLE['altitude'][1]}, {phases - 1})")
+    starts = [list(map(float, centre)) for centre in seeded], [row.centre for row in _means(readings, band)]
+    searches = (partial(_settle, readings, start, clusters) for start in starts)
+    _, centres = min(run_together(rows.sparkSession, *searches))
+    return rows.withColumns(scaled).select(*rows.columns, _closest(centres).cluster.alias("phase"))
 
 
 def cluster_flight_phases(spark: SparkSession, data_dir: str, phases: int = PHASES) -> DataFrame:
     """Learn flight phases from altitude, ground speed and vertical speed, and label every observation."""
     return label_phases(read_observations(spark, data_dir), phases)
+
+
+def _settle(readings: DataFrame, centres: Centres, clusters: int) -> tuple[float, Centres]:
+    """Take Lloyd's steps until one would move hardly any row. Return the squared error, and the centres by altitude."""
+    while True:
+        means = _means(readings, _closest(centres).cluster)
+        moved = [row.centre for row in means]
+        if len(moved) < clusters:
+            farthest = readings.agg(F.max(F.struct(_closest(moved).distance, F.array(*AXES)))).first()[0]
+            centres = [*moved, farthest[1]]
+            continue
+        here = _closest(centres).cluster
+        error = F.get(F.array(*map(_squared_distance, moved)), here) * F.col("count")
+        moving = F.when(here != _closest(moved).cluster, F.col("count")).otherwise(0)
+        total_error, share = readings.agg(F.sum(error), F.sum(moving) / F.sum("count")).first()
+        if share <= SETTLED_SHARE:
+            return total_error, [centre for _, centre in sorted(zip(moved, centres))]
+        centres = moved
+
+
+def _means(readings: DataFrame, cluster: Column) -> list[Row]:
+    centre = F.array(*(F.expr(f"sum({axis} * count) / sum(count)") for axis in AXES))
+    return sorted(readings.groupBy(cluster.alias("cluster")).agg(centre.alias("centre")).collect())
+
+
+def _closest(centres: Centres) -> Column:
+    distances = enumerate(_squared_distance(centre).alias("distance") for centre in centres)
+    return F.array_min(F.array(*(F.struct(each, F.lit(place).alias("cluster")) for place, each in distances)))
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return F.expr(" + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(AXES, centre)))

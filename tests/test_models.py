@@ -55,6 +55,17 @@ def test_phases_are_tighter_than_altitude_bands_and_rise_with_altitude(spark, me
     assert (closest == labelled.phase).mean() > 0.99
 
 
+@pytest.mark.parametrize("step", [25, 100])
+def test_phases_are_no_looser_than_the_bands_even_where_those_are_ideal(spark, step):
+    feed = [record(seq, f"f{seq}", altitude=altitude) for seq, altitude in enumerate(range(0, 50_000, step))]
+    labelled = label_phases(observations_of(spark, feed)).toPandas()
+    phases, bands = (
+        ((labelled.altitude - labelled.altitude.groupby(groups).transform("mean")) ** 2).sum()
+        for groups in (labelled.phase, labelled.altitude // 10000)
+    )
+    assert phases <= bands and labelled.phase.nunique() == 5
+
+
 @pytest.mark.parametrize("altitudes", [[500], [0, 9000], [0, 1, 2, 3, 50000]])
 def test_few_distinct_readings_get_a_phase_each(spark, altitudes):
     feed = [record(seq, f"f{seq}", altitude=altitude) for seq, altitude in enumerate([*altitudes * 3, None, 50001])]
@@ -129,13 +140,14 @@ def test_forecasts_do_not_depend_on_the_held_out_day(spark, small_dir):
     assert_same_table(blind, seeing)
 
 
-def positions_along_the_equator(spark, flights):
-    """Three reports for each (bow in km, altitude, speed), flying east from longitude 10 to 20."""
+def positions_along_the_equator(spark, flights, errors=None):
+    """Three reports for each (bow in km, altitude, speed), from longitude 10 to 20, with made-up sensor errors."""
     feed = [
         record(
             10 * number + step,
             f"f{number}",
             snapshot_ts=run(step),
+            time=1800 * step,
             latitude=-bow * math.sin(math.pi * part) / 111.195,
             longitude=10 + 10 * part,
             altitude=altitude,
@@ -145,7 +157,9 @@ def positions_along_the_equator(spark, flights):
         for number, (bow, altitude, speed) in enumerate(flights)
         for step, part in enumerate((0.3, 0.55, 0.8))
     ]
-    lookup = frame(spark, [airport(0, "AAA", 0.0, 10.0), airport(1, "BBB", 0.0, 20.0)], INPUT_TABLES["airport_lookup"])
+    feed = [row | (errors or {}).get(row["ingest_seq"], {}) for row in feed]
+    airports = [airport(0, "AAA", 0.0, 10.0), airport(1, "BBB", 0.0, 20.0), airport(2, "CCC", 0.0, 9.9)]
+    lookup = frame(spark, airports, INPUT_TABLES["airport_lookup"])
     return route_positions(observations_of(spark, feed), known_airports(lookup))
 
 
@@ -169,6 +183,25 @@ def test_planted_oddities_score_highest_each_for_its_reason(spark):
     assert flagged == [("f0", "path"), ("f1", "altitude"), ("f2", "speed")]
 
 
+def test_detours_outrank_sensor_errors_and_neither_founds_a_corridor(spark):
+    errors = {11: {"latitude": 40.0}, 21: {"altitude": 10**6}, 22: {"ground_speed": 9999}}
+    errors |= {31: {"latitude": -40.0}, 32: {"latitude": None}}
+    errors |= dict.fromkeys((40, 41, 42), {"origin_airport_iata": "CCC"})
+    positions = positions_along_the_equator(spark, [(150, 30000, 400), *[(0, 30000, 400)] * 24], errors)
+
+    scored = score_tracks(positions)
+    assert scored.count() == 25 and rows_of(scored.where("score > 3"), "flight_id", "reason") == [("f0", "path")]
+    assert rows_of(scored.where("sensor_errors > 0"), "flight_id", "sensor_errors") == [("f1", 1), ("f2", 2), ("f3", 2)]
+
+    assigned = assign_corridors(positions)
+    assert rows_of(assigned.where("standing = 'on_corridor'"), "corridor", "corridor_flights") == [(1, 22)] * 22
+    assert rows_of(assigned.where("corridor IS NULL"), "flight_id", "standing") == [
+        ("f0", "off_corridor"),
+        ("f3", "no_sound_position"),
+        ("f4", "thin_route"),
+    ]
+
+
 @pytest.mark.parametrize("name", models.__all__)
 def test_models_give_finite_numbers_on_awkward_tables_and_no_rows_on_empty_ones(spark, awkward_dir, empty_dir, name):
     job = getattr(models, name)
