@@ -50,7 +50,9 @@ def closest_neighbours(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS
 
     Ties go to the lowest `ingest_seq`. `crowd` affects only how the work is divided, never the result.
     """
-    rows = materialize(positions.select(*SEEKER, "ingest_seq", "altitude"))
+    # One place has one spelling: a pole has no longitude, and -180 is 180.
+    longitude = F.expr("CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = -180 THEN 180 ELSE longitude END")
+    rows = materialize(positions.withColumn("longitude", longitude).select(*SEEKER, "ingest_seq", "altitude"))
     # Copies of an aircraft in one place share their answer, and only the first two aircraft in a place can be one.
     seekers = keep_first(rows, SEEKER, "ingest_seq").withColumns(cartesian_km())
     targets = materialize(top_per_key(seekers, PLACE, "ingest_seq", 2).drop("place"))
@@ -80,8 +82,10 @@ def _search(seekers: DataFrame, targets: DataFrame, radius_km: float, crowd: int
         offered = offered.selectExpr("*", f"explode({cubes}) AS cube_{axis}")
 
     crowded = _crowded(offered, CUBE, crowd)
-    if radius_km < SMALLEST_RADIUS_KM or crowded.isEmpty():
+    if crowded.isEmpty():
         return _closest(placed.join(_packed(offered), CUBE), radius_km)
+    if radius_km < SMALLEST_RADIUS_KM:
+        return _closest(_salted_pairs(placed, _packed(offered), crowded, crowd), radius_km)
 
     calm_seekers, calm_targets = (attach(rows, crowded, CUBE, "left_anti") for rows in (placed, offered))
     busy_seekers, busy_targets = (attach(rows, crowded, CUBE, "left_semi") for rows in (placed, offered))
@@ -94,6 +98,14 @@ def _search(seekers: DataFrame, targets: DataFrame, radius_km: float, crowd: int
     return settled.unionByName(_closest(pairs, radius_km))
 
 
+def _salted_pairs(seekers: DataFrame, targets: DataFrame, crowded: DataFrame, crowd: int) -> DataFrame:
+    """Pair up different places that lie within a millimetre. Each key of the join gets about one crowd of targets."""
+    salts = crowded.selectExpr(*CUBE, f"ceil(count / {crowd}) AS salts")
+    targets = attach(targets, salts, CUBE).selectExpr(*CUBE, "target", "pmod(hash(target), coalesce(salts, 1)) AS salt")
+    seekers = attach(seekers, salts, CUBE).selectExpr("*", "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt")
+    return seekers.join(targets, [*CUBE, "salt"])
+
+
 def _leftover_pairs(seekers: DataFrame, targets: DataFrame, side: float, crowd: int) -> Iterator[DataFrame]:
     """Pair unsettled seekers with their rivals, the targets of other registrations in their cube.
 

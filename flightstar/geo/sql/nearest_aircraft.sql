@@ -1,6 +1,8 @@
 -- The closest other aircraft within 50 km, found by measuring all in the snapshot.
 -- uses: observations
 WITH airborne AS (
+    SELECT * REPLACE (CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = -180 THEN 180
+                           ELSE longitude END AS longitude)
     FROM observations WHERE onground = 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180
         AND (latitude <> 0 OR longitude <> 0)
 )

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from flightstar.geo import neighbours
 from flightstar.geo.airports import with_nearest_airport
 from flightstar.geo.neighbours import closest_neighbours
 from flightstar.geo.positions import resample_tracks
@@ -77,6 +78,22 @@ def test_the_nearest_aircraft_is_exact_however_the_search_is_divided(spark, crow
     assert rows_of(found, "ingest_seq", "neighbour_seq", "distance_km") == wanted
 
 
+def test_aircraft_at_a_pole_are_in_one_place_and_make_few_pairs(spark, monkeypatch):
+    measured, closest = [], neighbours._closest
+    monkeypatch.setattr(neighbours, "_closest", lambda pairs, km: measured.append(pairs.count()) or closest(pairs, km))
+    feed = [record(seq, f"f{seq}", latitude=90.0, longitude=seq * 0.6 - 180) for seq in range(600)]
+    found = closest_neighbours(observations_of(spark, feed))
+    assert rows_of(found, "ingest_seq", "neighbour_seq", "distance_km") == [(n, int(n == 0), 0) for n in range(600)]
+    assert measured == [2 * 600]
+
+
+def test_a_crowd_at_the_smallest_radius_is_salted_and_stays_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SMALLEST_RADIUS_KM", 100)
+    feed = [record(seq, f"f{seq}", latitude=10 + seq**2 / 10_000) for seq in range(40)]
+    found = closest_neighbours(observations_of(spark, feed), crowd=5)
+    assert rows_of(found, "ingest_seq", "neighbour_seq") == [(seq, abs(seq - 1)) for seq in range(40)]
+
+
 def test_tracks_are_interpolated_the_short_way_and_not_over_long_gaps(spark):
     reports = [(0, 179.0, 1000), (1200, -179.0, 3000), (1200, 0.0, 0), (4801, -170.0, None)]
     feed = [
