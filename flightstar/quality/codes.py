@@ -55,12 +55,11 @@ def find_unresolved(observations: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def find_misplaced(
-    observations: DataFrame, airports: DataFrame, radius_km: float = AIRPORT_RADIUS_KM, min_departures: int = 3
-) -> DataFrame:
+def find_misplaced(observations: DataFrame, airports: DataFrame, radius_km: float = AIRPORT_RADIUS_KM) -> DataFrame:
     """Known airports that most departing flights stood far away from, with the mean position of those flights.
 
-    A flight counts as a departure if it was seen on the ground before it was first seen in the air.
+    A flight counts as a departure if it was seen on the ground before it was first seen in the air. One departure
+    is enough to list an airport; `departures` shows how much evidence there is.
     """
     stand = F.when(has_fix() & F.expr("onground = 1"), F.struct("snapshot_ts", "origin_airport", *POSITION))
     departures = (
@@ -79,7 +78,7 @@ def find_misplaced(
             F.expr("count_if(far) AS far_departures"),
             *(F.expr(f"sum({axis}) FILTER (WHERE far) AS {axis}") for axis in "xyz"),
         )
-        .where(f"departures >= {min_departures:d} AND far_departures > departures / 2")
+        .where("far_departures > departures / 2")
         .selectExpr(
             "origin_airport AS airport_iata",
             "origin_name AS airport_name",

@@ -61,11 +61,15 @@ def collection_gaps(feed: DataFrame, interval_seconds: int = RUN_INTERVAL_SECOND
     )
 
 
+def with_lag(feed: DataFrame) -> DataFrame:
+    """Add each record's `lag`: by how many whole seconds the feed had passed its snapshot when it arrived."""
+    arrivals = with_running(feed, "ingest_seq", newest=Running("max", "snapshot_ts"))
+    return arrivals.withColumn("lag", seconds_between("snapshot_ts", "greatest(newest, snapshot_ts)")).drop("newest")
+
+
 def arrival_lags(feed: DataFrame) -> DataFrame:
     """Per snapshot, how far the feed had already moved on when its records arrived."""
-    arrivals = with_running(feed, "ingest_seq", newest=Running("max", "snapshot_ts"))
-    lags = arrivals.withColumn("lag", seconds_between("snapshot_ts", "greatest(newest, snapshot_ts)"))
-    return lags.groupBy("snapshot_ts").agg(
+    return with_lag(feed).groupBy("snapshot_ts").agg(
         F.expr("count(*) AS feed_rows"),
         F.expr("count_if(lag > 0) AS late_rows"),
         F.expr(f"count_if(lag > {VERY_LATE_SECONDS}) AS late_over_2h"),

@@ -1,4 +1,4 @@
--- Known airports that most of at least three departing flights were seen standing more than 25 km from.
+-- Known airports that most departing flights were seen standing more than 25 km from.
 -- uses: observations, known_airports
 WITH flights AS (
     SELECT *, min(snapshot_ts) FILTER (onground = 0) OVER (PARTITION BY flight_id) AS first_airborne
@@ -25,4 +25,4 @@ SELECT iata AS airport_iata, airport AS airport_name, departures, far_departures
        latitude AS listed_latitude, longitude AS listed_longitude,
        degrees(atan2(z, sqrt(x * x + y * y))) AS seen_latitude, degrees(atan2(y, x)) AS seen_longitude
 FROM summed
-WHERE departures >= 3 AND far_departures > departures / 2
+WHERE far_departures > departures / 2
