@@ -8,7 +8,8 @@ from flightstar.functions.times import snapshot_label
 from flightstar.operators.joins import attach
 from flightstar.schemas import RAW_ARCHIVE
 from flightstar.sinks.partitioned import replacing_partitions
-from flightstar.sinks.star_folder import StarFolder, label_owners
+from flightstar.sinks.star_files import label_owners
+from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.details import ALL_MEMBERS
 from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table

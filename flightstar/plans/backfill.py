@@ -1,51 +1,18 @@
-"""Merging feed files that landed after their snapshots were published.
-
-The collected feed is never rewritten. Accepted late records are kept beside it in `<output_dir>/late_feed`, and the
-two together are the stored feed that snapshots are rebuilt from.
-"""
+"""Merging feed files that landed after their snapshots were published."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightstar.operators.joins import attach
-from flightstar.operators.ordered import dense_ids
-from flightstar.plans.runs import publish_labels, published_facts
+from flightstar.plans.late_feed import merge_late_records, with_late_records
+from flightstar.plans.runs import publish_snapshots, published_facts
 from flightstar.plans.tasks import csv_target
-from flightstar.schemas import FEED_RECORD, FLIGHT_FEED
-from flightstar.sinks.star_folder import label_owners
+from flightstar.sinks.star_files import label_owners
 from flightstar.sources.feed_files import scan_feed_json
 from flightstar.sources.tables import read_table
-from flightstar.star.flights import labels_of, snapshots_of
-from flightstar.storage import new_folder, partition_values, read_or_empty, write_once
-
-LATE_RECORD = {"snapshot_ts": "timestamp_ntz", "aircraft_type": "string", **FEED_RECORD}
-
-# `late_seq` orders all late records by arrival.
-LATE_FEED = {"late_seq": "bigint", **LATE_RECORD}
-
-
-def merge_late_records(records: DataFrame, path: str) -> DataFrame:
-    """Append the records that the late feed doesn't hold yet, and return the whole late feed.
-
-    A record is known by its content, since a file that lands a second time gets other line numbers.
-    """
-    spark = records.sparkSession
-    stored = read_or_empty(spark, path, LATE_FEED)
-    content = F.struct(*LATE_RECORD).alias("content")
-    new = attach(records.select("*", content), stored.select(content).distinct(), ["content"], "left_anti")
-    if not new.isEmpty():
-        numbered = dense_ids(new, "line_seq", name="place").withColumn("late_seq", F.col("place") + stored.count())
-        write_once(numbered.selectExpr(*LATE_FEED), path, f"merge={len(partition_values(spark, path, 'merge'))}")
-    return read_or_empty(spark, path, LATE_FEED)
-
-
-def with_late_records(feed: DataFrame, late_feed: DataFrame) -> DataFrame:
-    """One feed in which the late records arrive after all collected ones, so that they displace none."""
-    last_seq = feed.agg(F.max("ingest_seq")).first()[0] or 0
-    appended = late_feed.withColumn("ingest_seq", F.col("late_seq") + (last_seq + 1))
-    return feed.unionByName(appended.selectExpr(*FLIGHT_FEED))
+from flightstar.star.flights import snapshots_of
+from flightstar.storage import materialize, new_folder
 
 
 def backfill_late_files(
@@ -57,15 +24,15 @@ def backfill_late_files(
     with `rebuilt` true where late files had their snapshot published anew. Merging them again changes nothing.
     """
     output_dir = output_dir or new_folder(spark, "published")
-    target, late_path = csv_target(spark, output_dir), f"{output_dir}/late_feed"
-    collected = read_table(spark, data_dir, "flight_feed")
-
-    feed = with_late_records(collected, read_or_empty(spark, late_path, LATE_FEED))
-    publish_labels(labels_of(target.unfinished(snapshots_of(feed))), feed, data_dir, target, compat)
+    target, feed = csv_target(spark, output_dir), read_table(spark, data_dir, "flight_feed")
+    stored = materialize(snapshots_of(with_late_records(feed, output_dir)))
+    publish_snapshots(target.unfinished(stored), feed, data_dir, output_dir, compat)
 
     accepted = scan_feed_json(spark, data_dir, output_dir).where("status = 'ok'")
-    feed = with_late_records(collected, merge_late_records(accepted, late_path))
-    affected = labels_of(label_owners(snapshots_of(feed)).join(snapshots_of(accepted), "snapshot_ts", "left_semi"))
-    publish_labels(affected, feed, data_dir, target, compat)
+    merge_late_records(accepted, output_dir)
+    late = snapshots_of(accepted)
+    affected = materialize(label_owners(stored.union(late)).join(late, "snapshot_ts", "left_semi"))
+    publish_snapshots(affected, feed, data_dir, output_dir, compat)
 
-    return published_facts(target).withColumn("rebuilt", F.col("snapshot").isin(affected))
+    rebuilt = affected.selectExpr("snapshot", "true AS rebuilt")
+    return attach(published_facts(target), rebuilt, ["snapshot"]).fillna(False, "rebuilt")

@@ -1,58 +1,234 @@
-"""Setting up a data folder from loose files. Any of these may be missing from the source folder:
+"""Appending landed files to the input tables of a data folder, each file exactly once.
 
-    feed/<label>/<aircraft type>.jsonl      becomes flight_feed
-    details/<label>/<flight id>.json        becomes flight_details
-    airlines.csv, airports.csv              become the two lookups
-    zones.json                              becomes zone_tree
-    transformed_data/<label>/<table>.csv    become the five published tables
+    <data_dir>/<table>.parquet/[snapshot_ts=<time>/]cycle=<n>/   the typed rows
+    <data_dir>/quarantine/lines/cycle=<n>/                       the bad lines, with their path and text
+    <data_dir>/imports/cycle=<n>/                                the files that each cycle took up
+
+A cycle first commits its list of files, which fixes the sequence number of every line, and marks it as done last. One
+that stopped in between is run again from that list before any new file is taken, and replaces its own folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flightstar.concurrency import for_each_table
+from flightstar.operators.joins import attach
+from flightstar.operators.ordered import Running, dense_ids, with_running
 from flightstar.operators.sets import union_all
-from flightstar.schemas import AIRLINE_LIST, AIRPORT_LIST, INPUT_TABLES, PUBLISHED
-from flightstar.sources.feed_files import parse_feed_lines
-from flightstar.sources.files import read_detail_files, read_lines, read_published_files, read_zone_file
-from flightstar.sources.lookups import parse_edition
-from flightstar.sources.records import quarantine_bad_lines
-from flightstar.sources.tables import read_table
-from flightstar.storage import exists
+from flightstar.plans.late_feed import with_late_records
+from flightstar.plans.runs import publish_feed
+from flightstar.plans.tasks import csv_target
+from flightstar.schemas import AIRLINE_LIST, AIRPORT_LIST, INPUT_TABLES, PUBLISHED, STAR
+from flightstar.sinks.partitioned import replacing_partitions
+from flightstar.sources.feed_files import parse_detail_lines, parse_feed_lines
+from flightstar.sources.files import LOOKUP_FILES, SNAPSHOT_FILES, FolderInbox, Inbox, LineInbox
+from flightstar.sources.lookups import Lookups, parse_edition
+from flightstar.sources.zones import flatten_tree, parse_zone_files
+from flightstar.star.flights import around_snapshots, snapshots_of
+from flightstar.storage import (
+    committed_numbers,
+    exists,
+    make_folder,
+    mark,
+    materialize,
+    new_folder,
+    read_folders,
+    read_or_empty,
+    short_lived_scratch,
+    write_committed,
+    write_table,
+)
 
+IMPORTED_TABLES = (*SNAPSHOT_FILES, *LOOKUP_FILES, *PUBLISHED, "zone_tree")
+SEQUENCES = {"flight_feed": "ingest_seq", "flight_details": "detail_seq", **dict.fromkeys(LOOKUP_FILES, "lookup_seq")}
 
-def import_files(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
-    """Turn a folder of JSON and CSV files into input tables, quarantining bad lines, and count their rows.
+PARSERS = {
+    "flight_feed": parse_feed_lines,
+    "flight_details": parse_detail_lines,
+    "airline_lookup": partial(parse_edition, columns=AIRLINE_LIST),
+    "airport_lookup": partial(parse_edition, columns=AIRPORT_LIST),
+    "zone_tree": parse_zone_files,
+    **{name: partial(parse_edition, columns=STAR[table]) for name, table in PUBLISHED.items()},
+}
+
+FILE = {"table_name": "string", "file_path": "string"}
+# A file's lines have the sequence numbers from `first_seq` on.
+IMPORTED_FILE = {**FILE, "first_seq": "bigint", "lines": "bigint", "cycle": "int"}
+BAD_LINE = {**FILE, "line_no": "bigint", "status": "string", "line_text": "string"}
+REPORTED = (*FILE, "line_no", "status", "snapshot_ts", "latitude", "longitude")
+
+LABEL_OF_FILE = "split_part(file_path, '/', 2)"
+# Most rows tell which file they came from. The others are stored in a folder per file.
+FILE_OF_ROW = {
+    "flight_feed": "concat('feed/', left(string(snapshot_ts), 16), '/', aircraft_type, '.jsonl')",
+    "flight_details": "concat('details/', left(string(snapshot_ts), 16), '/answers.jsonl')",
+    **{name: f"concat('transformed_data/', folder, '/{table}.csv')" for name, table in PUBLISHED.items()},
+}
+FOLDER_PER_FILE = (*LOOKUP_FILES, "zone_tree")
+
+
+@dataclass(frozen=True)
+class Importer:
+    """The input tables of one data folder. One job at a time may import into it."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def run_cycle(self, inbox: Inbox, publish: Callable[[list[str]], None] = lambda labels: None) -> None:
+        """Import the inbox's new files. `publish` gets the labels that gained rows, before the cycle counts as done."""
+        for name in IMPORTED_TABLES:
+            make_folder(self.spark, self._table(name))
+        with short_lived_scratch(self.spark):
+            last = next(committed_numbers(self.spark, self._imports(), "cycle"), None)
+            if last and not exists(self.spark, f"{self._imports()}/cycle={last}/_DONE"):
+                self._complete(last, inbox.new_lines(self.files().where(f"cycle <> {last}")), publish)
+
+            known = self.files()
+            lines = materialize(inbox.new_lines(known))
+            if not lines.isEmpty():
+                self._complete(self._plan(lines, known), lines, publish)
+
+    def files(self) -> DataFrame:
+        """The files that have been taken up."""
+        cycles = (f"cycle={number}" for number in committed_numbers(self.spark, self._imports(), "cycle"))
+        return read_folders(self.spark, self._imports(), cycles, IMPORTED_FILE)
+
+    def read_snapshots(self, name: str, labels: list[str]) -> DataFrame:
+        """The feed or detail rows of some snapshots. No other snapshot's folder is listed or opened."""
+        folders = (f"snapshot_ts={label}:00".replace(":", "%3A") for label in labels)
+        present = (folder for folder in folders if exists(self.spark, f"{self._table(name)}/{folder}"))
+        return read_folders(self.spark, self._table(name), present, INPUT_TABLES[name])
+
+    def report(self) -> DataFrame:
+        """What became of every line but headers and empty ones, read back from the tables and the quarantine.
+
+        A stored line shows its snapshot and position if its table has them, and its other values joined as `content`.
+        """
+        files = materialize(self.files())
+        stored = for_each_table(self.spark, IMPORTED_TABLES, lambda name: self._stored_lines(name, files))
+        bad = read_or_empty(self.spark, f"{self.data_dir}/quarantine/lines", BAD_LINE).drop("line_text", "cycle")
+        return union_all([*stored.values(), bad])
+
+    def _plan(self, lines: DataFrame, known: DataFrame) -> int:
+        files = lines.groupBy("table_name", "file_path").agg(F.expr("min(line_seq) landed"), F.expr("count(*) lines"))
+        placed = with_running(materialize(files), "landed", tiers=["table_name"], before=Running("sum", "lines"))
+        next_seq = known.agg(F.expr("max(first_seq + lines)")).first()[0] or 0
+        planned = placed.selectExpr("table_name", "file_path", f"before + {next_seq} AS first_seq", "lines")
+        write_committed(planned, self._imports(), "cycle")
+        return next(committed_numbers(self.spark, self._imports(), "cycle"))
+
+    def _complete(self, cycle: int, lines: DataFrame, publish: Callable[[list[str]], None]) -> None:
+        files = read_folders(self.spark, self._imports(), [f"cycle={cycle}"], IMPORTED_FILE)
+        firsts = files.select("file_path", "first_seq")
+        placed = dense_ids(attach(lines, firsts, ["file_path"], "inner"), "line_seq", ["file_path"], name="place")
+        numbered = materialize(placed.selectExpr("table_name", "file_path", "first_seq + place line_seq", "line_text"))
+        planned = dict(files.groupBy("table_name").sum("lines").collect())
+        if numbered.count() != sum(planned.values()):
+            raise OSError(f"Files of the unfinished import {cycle} have changed or gone")
+
+        def store(name: str) -> DataFrame:
+            parsed = PARSERS[name](numbered.where(F.col("table_name") == name).drop("table_name"))
+            located = materialize(attach(parsed, firsts, ["file_path"]).withColumns(_bookkeeping(name, cycle)))
+            partitions = _partitions(name)
+            rows = located.where("status = 'ok'").select(*dict.fromkeys([*INPUT_TABLES[name], *partitions]))
+            replacing_partitions(rows, *partitions).parquet(self._table(name))
+            return located.select(*BAD_LINE)
+
+        outcomes = union_all(for_each_table(self.spark, planned, store).values())
+        write_table(outcomes.where("status <> 'ok'"), f"{self.data_dir}/quarantine/lines/cycle={cycle}")
+        gained = outcomes.where(F.col("table_name").isin(*SNAPSHOT_FILES) & (F.col("status") == "ok"))
+        publish([label for (label,) in gained.selectExpr(LABEL_OF_FILE).distinct().collect()])
+        mark(self.spark, f"{self._imports()}/cycle={cycle}/_DONE")
+
+    def _stored_lines(self, name: str, files: DataFrame) -> DataFrame:
+        columns = {**INPUT_TABLES[name], **({"first_seq": "bigint"} if name in FOLDER_PER_FILE else {})}
+        rows = read_or_empty(self.spark, self._table(name), columns).select(*columns)
+        firsts = files.select("file_path", "first_seq")
+        if name in FOLDER_PER_FILE:
+            rows = attach(rows, firsts, ["first_seq"])
+        else:
+            rows = attach(rows.withColumn("file_path", F.expr(FILE_OF_ROW[name])), firsts, ["file_path"])
+        if name in SEQUENCES:
+            rows = rows.withColumn("line_no", F.expr(f"{SEQUENCES[name]} - first_seq + 1")).drop(SEQUENCES[name])
+        if name == "zone_tree":
+            zones = flatten_tree(rows, "file_path")
+            rows = zones.selectExpr("file_path", "north AS latitude", "west AS longitude", "zone_path")
 
-    An input table that is there already is never replaced: that is an error.
+        rows = rows.withColumnsRenamed({"airport_latitude": "latitude", "airport_longitude": "longitude"})
+        rows = rows.drop("first_seq").withColumns({"table_name": F.lit(name), "status": F.lit("ok")})
+        rest = F.array(*(F.col(column).cast("string") for column in rows.columns if column not in REPORTED))
+        shown = (column for column in REPORTED if column in rows.columns)
+        return rows.select(*shown, F.array_join(rest, "|", "").alias("content"))
+
+    def _table(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+    def _imports(self) -> str:
+        return f"{self.data_dir}/imports"
+
+
+def publish_cycle(importer: Importer, inbox: Inbox, output_dir: str, lookup_dir: str | None = None) -> None:
+    """Import an inbox's new files, and publish anew every snapshot that thereby gained feed or detail rows."""
+    spark = importer.spark
+
+    def publish(labels: list[str]) -> None:
+        feed, details = (importer.read_snapshots(name, labels) for name in SNAPSHOT_FILES)
+        if not feed.isEmpty():
+            touched = materialize(snapshots_of(feed))
+            feed = with_late_records(feed, output_dir, around_snapshots(touched))
+            lookups = Lookups.read(spark, lookup_dir or importer.data_dir, output_dir)
+            publish_feed(feed, details, lookups, csv_target(spark, output_dir), snapshots=touched)
+
+    importer.run_cycle(inbox, publish)
+
+
+def ingest_and_publish(
+    spark: SparkSession, landing_dir: str, data_dir: str, output_dir: str, lookup_dir: str | None = None
+) -> DataFrame:
+    """One turn of the recurring cycle: import the newly landed files, and publish the snapshots that they touch.
+
+    No file is too late, details may come before or after their flights, and a cycle without new files changes nothing.
+    The lookups are those of `lookup_dir`, by default the data folder. Returns the list of all imported files.
     """
-    counts = []
-    for name, rows in _tables_in(spark, source_dir, data_dir):
-        # With a folder per snapshot, a run over one snapshot opens no other's files.
-        partition = "snapshot_ts" if "snapshot_ts" in INPUT_TABLES[name] else None
-        rows.select(*INPUT_TABLES[name]).write.parquet(f"{data_dir}/{name}.parquet", "errorifexists", partition)
-        counts.append(read_table(spark, data_dir, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count"))
-    if not counts:
-        raise ValueError(f"There is nothing to import in {source_dir}")
-    return union_all(counts)
-
-
-def _tables_in(spark: SparkSession, source_dir: str, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
-    def accepted(parsed: DataFrame, name: str, sequence: str) -> tuple[str, DataFrame]:
-        lines = quarantine_bad_lines(parsed, data_dir, name)
-        return name, lines.where("status = 'ok'").withColumnRenamed("line_seq", sequence)
-
-    if exists(spark, path := f"{source_dir}/feed"):
-        yield accepted(parse_feed_lines(read_lines(spark, path, "*.jsonl", depth=3)), "flight_feed", "ingest_seq")
-    if exists(spark, path := f"{source_dir}/details"):
-        yield "flight_details", read_detail_files(spark, path)
-    for kind, columns in (("airline", AIRLINE_LIST), ("airport", AIRPORT_LIST)):
-        if exists(spark, path := f"{source_dir}/{kind}s.csv"):
-            yield accepted(parse_edition(read_lines(spark, path), columns), f"{kind}_lookup", "lookup_seq")
-    if exists(spark, path := f"{source_dir}/zones.json"):
-        yield "zone_tree", read_zone_file(spark, path)
-    if exists(spark, path := f"{source_dir}/transformed_data"):
-        for name, table in PUBLISHED.items():
-            yield name, read_published_files(spark, path, table)
+    importer = Importer(spark, data_dir)
+    publish_cycle(importer, FolderInbox(spark, landing_dir), output_dir, lookup_dir)
+    return importer.files()
+
+
+def import_files(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
+    """Append a folder's new JSON and CSV files to the input tables, and report what became of every line so far."""
+    importer = Importer(spark, data_dir)
+    importer.run_cycle(FolderInbox(spark, source_dir))
+    return importer.report()
+
+
+def import_line_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like `import_files`, for the files that a data folder keeps as tables of lines. The output is a data folder."""
+    importer = Importer(spark, output_dir or new_folder(spark, "imported"))
+    importer.run_cycle(LineInbox.everything(spark, data_dir))
+    return importer.report()
+
+
+def _bookkeeping(name: str, cycle: int) -> dict[str, Column]:
+    """The columns that a parsed line needs to be stored or quarantined."""
+    columns = {
+        "table_name": f"'{name}'",
+        "cycle": str(cycle),
+        "folder": LABEL_OF_FILE,
+        "line_no": "bigint(NULL)" if name == "zone_tree" else "line_seq - first_seq + 1",
+        "line_text": "if(status = 'ok', NULL, line_text)",
+        SEQUENCES.get(name, "line_seq"): "line_seq",
+    }
+    return {column: F.expr(value) for column, value in columns.items()}
+
+
+def _partitions(name: str) -> list[str]:
+    if name in FOLDER_PER_FILE:
+        return ["first_seq"]
+    return ["snapshot_ts", "cycle"] if name in SNAPSHOT_FILES else ["cycle"]

@@ -11,16 +11,17 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.times import snapshot_label, utc_literal
+from flightstar.functions.times import utc_literal
+from flightstar.plans.late_feed import with_late_records
 from flightstar.plans.tasks import Staging, csv_target
 from flightstar.schemas import MEASURES
+from flightstar.sinks.star_files import label_owners
 from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table
-from flightstar.star.flights import FLEET, detailed_observations, snapshots_of
+from flightstar.star.flights import FLEET, around_snapshots, detailed_observations, snapshots_of
 from flightstar.star.model import build_star
-from flightstar.star.requests import cap_requests
-from flightstar.storage import new_folder, scratch_folder
+from flightstar.storage import materialize, new_folder, scratch_folder, short_lived_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -37,20 +38,35 @@ def publish_feed(
     target: StarFolder,
     fleet: Sequence[str] = FLEET,
     compat: bool = False,
-) -> DataFrame:
-    """Build and publish every snapshot of a feed, which must hold all of their rows. Return the labels written."""
-    star = build_star(detailed_observations(feed, details, fleet), lookups, compat=compat)
-    return target.publish(star, snapshots_of(feed))
+    snapshots: DataFrame | None = None,
+) -> None:
+    """Build and publish some or all snapshots of a feed, which must hold all their rows. Intermediates are released."""
+    with short_lived_scratch(target.spark):
+        star = build_star(detailed_observations(feed, details, fleet), lookups, compat=compat)
+        target.publish(star, snapshots_of(feed) if snapshots is None else snapshots)
 
 
-def publish_labels(
-    labels: Sequence[str], feed: DataFrame, data_dir: str, target: StarFolder, compat: bool = False
+def publish_snapshots(
+    snapshots: DataFrame, feed: DataFrame, data_dir: str, output_dir: str, compat: bool = False
 ) -> None:
-    """Build and publish some snapshots of a feed, with the details and lookups as they are stored now."""
-    if labels:
-        wanted = snapshot_label().isin(*labels)
-        details = read_table(target.spark, data_dir, "flight_details").where(wanted)
-        publish_feed(feed.where(wanted), details, Lookups.read(target.spark, data_dir), target, compat=compat)
+    """Publish the labels of some snapshots from a feed, with the late records, details and lookups stored now."""
+    spark = feed.sparkSession
+    labels = materialize(label_owners(snapshots))
+    if not labels.isEmpty():
+        wanted = around_snapshots(labels)
+        feed = with_late_records(feed, output_dir, wanted)
+        details = read_table(spark, data_dir, "flight_details").where(wanted)
+        owners = label_owners(snapshots_of(feed)).join(labels, "snapshot", "left_semi")
+        lookups = Lookups.read(spark, data_dir, output_dir)
+        publish_feed(feed, details, lookups, csv_target(spark, output_dir), compat=compat, snapshots=owners)
+
+
+def publish_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:
+    """Publish the stored snapshots that an output location, or a new one, doesn't hold finished. Return its path."""
+    output_dir = output_dir or new_folder(spark, "published")
+    feed = read_table(spark, data_dir, "flight_feed")
+    publish_snapshots(csv_target(spark, output_dir).unfinished(snapshots_of(feed)), feed, data_dir, output_dir)
+    return output_dir
 
 
 def published_facts(target: StarFolder, label: str | None = None) -> DataFrame:
@@ -74,18 +90,15 @@ def feed_to_star(
     output_dir: str | None = None,
     fleet: Sequence[str] = FLEET,
     compat: bool = False,
-    request_cap: int | None = None,
 ) -> DataFrame:
     """Publish five CSV tables for every snapshot of the feed, and return the facts as read back.
 
-    `compat` builds the star as the earlier job did; see `build_star`. `request_cap` imposes the service's limit on
-    records per snapshot and type. By default there is none.
+    `compat` builds the star as the earlier job did; see `build_star`.
     """
     target = csv_target(spark, output_dir or new_folder(spark, "published"))
     feed, details = (read_table(spark, data_dir, name) for name in ("flight_feed", "flight_details"))
-    if request_cap is not None:
-        feed = cap_requests(feed, request_cap)
-    publish_feed(feed, details, Lookups.read(spark, data_dir), target, fleet, compat)
+    lookups = Lookups.read(spark, data_dir, output_dir)
+    publish_feed(with_late_records(feed, output_dir), details, lookups, target, fleet, compat)
     return published_facts(target)
 
 
@@ -106,12 +119,14 @@ def scheduled_run(
     feed, details = (read_table(spark, data_dir, name) for name in ("flight_feed", "flight_details"))
     run_time = run_time or feed.agg(F.max("snapshot_ts")).first()[0]
     due = F.col("snapshot_ts") == utc_literal(run_time) if run_time else F.col("snapshot_ts").isNull()
-    staging = Staging(spark, scratch_folder(spark))
+    feed, lookups = with_late_records(feed, output_dir, due), Lookups.read(spark, data_dir, output_dir)
     target = csv_target(spark, output_dir or new_folder(spark, "published"))
 
-    try_twice("extraction", lambda: staging.extract(feed.where(due), details.where(due), fleet), retry_delay_seconds)
-    try_twice("transformation", lambda: staging.transform(Lookups.read(spark, data_dir), compat), retry_delay_seconds)
-    published = try_twice("load", lambda: staging.load(target), retry_delay_seconds).first()
+    with short_lived_scratch(spark):
+        staging = Staging(spark, scratch_folder(spark))
+        try_twice("extraction", lambda: staging.extract(feed, details.where(due), fleet), retry_delay_seconds)
+        try_twice("transformation", lambda: staging.transform(lookups, compat), retry_delay_seconds)
+        published = try_twice("load", lambda: staging.load(target), retry_delay_seconds).first()
     if published is None:
         logger.warning("The feed holds no snapshot at %s", run_time)
         return published_facts(target).where("false")

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from flightstar.concurrency import run_together
 from flightstar.operators.sets import union_all
+from flightstar.plans.late_feed import with_late_records
 from flightstar.schemas import FACT_KEYS, FLIGHTS, ddl
-from flightstar.sinks.star_folder import StarFolder, label_owners
+from flightstar.sinks.star_files import label_owners
+from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table
 from flightstar.star.flights import FLEET, clean, extract, snapshots_of
@@ -94,18 +96,23 @@ def csv_target(spark: SparkSession, output_dir: str) -> StarFolder:
 
 
 def stage_flights(
-    spark: SparkSession, data_dir: str, staging_dir: str | None = None, fleet: Sequence[str] = FLEET
+    spark: SparkSession,
+    data_dir: str,
+    staging_dir: str | None = None,
+    fleet: Sequence[str] = FLEET,
+    output_dir: str | None = None,
 ) -> Staging:
-    """Run the extraction over all stored snapshots."""
+    """Run the extraction over all stored snapshots, with the late records of the output location that it is for."""
     staging = Staging(spark, staging_dir or new_folder(spark, "staging"))
-    staging.extract(read_table(spark, data_dir, "flight_feed"), read_table(spark, data_dir, "flight_details"), fleet)
+    feed, details = (read_table(spark, data_dir, name) for name in ("flight_feed", "flight_details"))
+    staging.extract(with_late_records(feed, output_dir), details, fleet)
     return staging
 
 
-def stage_star(spark: SparkSession, data_dir: str) -> Staging:
+def stage_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Staging:
     """Run the extraction and the transformation over all stored snapshots, in a new staging folder."""
-    staging = stage_flights(spark, data_dir)
-    staging.transform(Lookups.read(spark, data_dir))
+    staging = stage_flights(spark, data_dir, output_dir=output_dir)
+    staging.transform(Lookups.read(spark, data_dir, output_dir))
     return staging
 
 
@@ -136,21 +143,33 @@ def list_rows(star: Star) -> DataFrame:
 
 
 def extract_flights(
-    spark: SparkSession, data_dir: str, staging_dir: str | None = None, fleet: Sequence[str] = FLEET
+    spark: SparkSession,
+    data_dir: str,
+    staging_dir: str | None = None,
+    fleet: Sequence[str] = FLEET,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The extraction task: stage the fleet's feed records with their details, and return the staged table."""
-    return stage_flights(spark, data_dir, staging_dir, fleet).flights()
+    """The extraction task: stage the fleet's feed records with their details, and return the staged table.
+
+    Name the `output_dir` that will be loaded if late files have been merged into it, so that their records stay.
+    """
+    return stage_flights(spark, data_dir, staging_dir, fleet, output_dir).flights()
 
 
 def transform_star(
-    spark: SparkSession, data_dir: str, staging_dir: str | None = None, compat: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    staging_dir: str | None = None,
+    compat: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The transformation task: stage a star for each staged snapshot, and list the rows of its tables.
 
-    Without a `staging_dir` to start from, the extraction is run first.
+    Without a `staging_dir` to start from, the extraction is run first. Name the `output_dir` that will be loaded if
+    its airports have been corrected.
     """
-    staging = Staging(spark, staging_dir) if staging_dir else stage_flights(spark, data_dir)
-    return list_rows(staging.transform(Lookups.read(spark, data_dir), compat))
+    staging = Staging(spark, staging_dir) if staging_dir else stage_flights(spark, data_dir, output_dir=output_dir)
+    return list_rows(staging.transform(Lookups.read(spark, data_dir, output_dir), compat))
 
 
 def publish_star_csv(
@@ -161,7 +180,7 @@ def publish_star_csv(
     Without a `staging_dir` to start from, the two earlier tasks are run first. `object_key` is a table's logical name,
     whatever the number of its files.
     """
-    staging = Staging(spark, staging_dir) if staging_dir else stage_star(spark, data_dir)
+    staging = Staging(spark, staging_dir) if staging_dir else stage_star(spark, data_dir, output_dir)
     target = csv_target(spark, output_dir or new_folder(spark, "published"))
     return target.inventory(staging.load(target)).selectExpr(
         "snapshot",

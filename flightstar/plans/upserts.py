@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,72 +10,93 @@ from pyspark.sql import functions as F
 
 from flightstar.functions.times import as_utc, snapshot_date
 from flightstar.operators.dedup import keep_first
-from flightstar.operators.joins import attach
 from flightstar.operators.ordered import dense_ids
+from flightstar.operators.sets import union_all
 from flightstar.schemas import AIRLINE_LIST, AIRPORT_LIST, Columns
 from flightstar.sinks.versioned import VersionedTable
 from flightstar.sources.lookups import scan_airlines_csv, scan_airports_csv
 from flightstar.sources.tables import read_table
 from flightstar.star.flights import detailed_observations
-from flightstar.star.tables import AIRCRAFT_FIELDS
-from flightstar.storage import materialize, new_folder, partition_values, scratch_folder
+from flightstar.storage import materialize, new_folder, partition_values, read_or_empty, scratch_folder
 
 AIRCRAFT_ATTRIBUTES = ("aircraft_model", "aircraft_code", "aircraft_country_id", "airline_iata")
 
-LASTING_AIRCRAFT = {
-    "id": "bigint",
+# What is known of an aircraft from some observations. Attributes carry the moment at which they were seen, so that
+# summaries can be combined in any order.
+MOMENT = "snapshot_ts timestamp_ntz, ingest_seq bigint"
+AIRCRAFT_SUMMARY = {
     "aircraft_registration": "string",
-    **dict.fromkeys(AIRCRAFT_ATTRIBUTES, "string"),
-    "first_seen": "timestamp_ntz",
+    **dict.fromkeys(AIRCRAFT_ATTRIBUTES, f"struct<{MOMENT}, value string>"),
+    "debut": f"struct<{MOMENT}>",
     "last_seen": "timestamp_ntz",
     "observations": "bigint",
 }
 
 
-def merge_aircraft(stored: DataFrame, observations: DataFrame) -> DataFrame:
-    """The aircraft dimension after one more load. Known aircraft keep their id, and new ones get the next ids.
-
-    Each attribute is the last non-null value seen. Loads go forward in time: snapshots up to an aircraft's `last_seen`
-    count as loaded, which is what makes a repeated load harmless.
-    """
-    key = ["aircraft_registration"]
-    with_progress = attach(observations, stored.select(*key, "last_seen"), key)
-    unseen = with_progress.where("last_seen IS NULL OR snapshot_ts > last_seen")
-    latest = (
-        F.expr(f"max_by({name}, struct(snapshot_ts, ingest_seq)) FILTER (WHERE {name} IS NOT NULL) AS {name}")
-        for name in AIRCRAFT_ATTRIBUTES
-    )
-    seen = unseen.groupBy(*key).agg(
-        *latest,
-        F.expr("min(struct(snapshot_ts, ingest_seq)) AS debut"),
-        F.expr("max(snapshot_ts) AS last_seen"),
-        F.expr("count(*) AS observations"),
-    )
-    merged = materialize(
-        stored.alias("old")
-        .join(seen.alias("new"), key, "full")
-        .selectExpr(
-            "id",
-            *key,
-            *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in AIRCRAFT_ATTRIBUTES),
-            "coalesce(first_seen, debut.snapshot_ts) AS first_seen",
-            "coalesce(new.last_seen, old.last_seen) AS last_seen",
-            "coalesce(old.observations, 0) + coalesce(new.observations, 0) AS observations",
-            "debut.ingest_seq AS first_seq",
-        )
-    )
-    newcomers = dense_ids(merged.where("id IS NULL").drop("id"), "first_seq", tiers=["first_seen"])
-    inserted = newcomers.withColumn("id", F.col("id") + stored.count())
-    return merged.where("id IS NOT NULL").unionByName(inserted).selectExpr(*LASTING_AIRCRAFT)
+def combine_summaries(summaries: DataFrame, *by: str) -> DataFrame:
+    """One summary per aircraft, and per value of any further columns."""
+    latest = (F.max(name).alias(name) for name in (*AIRCRAFT_ATTRIBUTES, "last_seen"))
+    totals = F.min("debut").alias("debut"), F.sum("observations").alias("observations")
+    return summaries.groupBy("aircraft_registration", *by).agg(*latest, *totals)
 
 
-def split_by_date(observations: DataFrame) -> list[DataFrame]:
-    """Store observations by date in one pass, and return the dates' tables, oldest first."""
+def daily_summaries(observations: DataFrame) -> dict[str, DataFrame]:
+    """Summarise observations by aircraft and date in one pass, and return each date's summaries, oldest first."""
     spark = observations.sparkSession
+    dated = "if({0} IS NULL, NULL, struct(snapshot_ts, ingest_seq, {0} AS value)) AS {0}"
+    single = observations.withColumn("day", snapshot_date()).selectExpr(
+        "aircraft_registration",
+        "day",
+        *map(dated.format, AIRCRAFT_ATTRIBUTES),
+        "struct(snapshot_ts, ingest_seq) AS debut",
+        "snapshot_ts AS last_seen",
+        "1L AS observations",
+    )
     path = f"{scratch_folder(spark)}/rows"
-    observations.withColumn("day", snapshot_date()).write.partitionBy("day").parquet(path)
+    combine_summaries(single, "day").write.partitionBy("day").parquet(path)
     days = partition_values(spark, path, "day")
-    return [spark.read.schema(observations.schema).parquet(f"{path}/day={day}") for day in days]
+    return {day: read_or_empty(spark, f"{path}/day={day}", AIRCRAFT_SUMMARY) for day in days}
+
+
+@dataclass(frozen=True)
+class LastingAircraft:
+    """The aircraft dimension at a path, and beside it the summary that each loaded date contributed."""
+
+    spark: SparkSession
+    path: str
+
+    def load(self, day: str, summaries: DataFrame) -> None:
+        """Take in one date, in place of what an earlier load of it brought. Dates may come in any order.
+
+        A new date is combined with the dimension. After a repeated one, all dates are combined again.
+        """
+        days, stored = f"{self.path}/days", self._dimension().read()
+        loaded = partition_values(self.spark, days, "day")
+
+        def table_of(one_day: str) -> VersionedTable:
+            return VersionedTable(self.spark, f"{days}/day={one_day}", AIRCRAFT_SUMMARY)
+
+        table_of(day).write(summaries)
+        parts = [table_of(each).read() for each in loaded] if day in loaded else [stored.drop("id"), summaries]
+        issued = stored.select("aircraft_registration", "id")
+        merged = materialize(combine_summaries(union_all(parts)).join(issued, "aircraft_registration", "full"))
+        newcomers = merged.where("id IS NULL").select("*", "debut.*").drop("id")
+        numbered = dense_ids(newcomers, "ingest_seq", tiers=["snapshot_ts"])
+        inserted = numbered.withColumn("id", F.col("id") + stored.count())
+        self._dimension().write(union_all([merged.where("id IS NOT NULL"), inserted]))
+
+    def read(self) -> DataFrame:
+        """One row per aircraft, with the last known value of each attribute.
+
+        An aircraft that a reload left without observations is hidden, and its id is not given to another.
+        """
+        attributes = (f"{name}.value AS {name}" for name in AIRCRAFT_ATTRIBUTES)
+        seen = "debut.snapshot_ts AS first_seen", "last_seen", "observations"
+        aircraft = self._dimension().read().where("observations > 0")
+        return aircraft.selectExpr("id", "aircraft_registration", *attributes, *seen)
+
+    def _dimension(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/dimension", {"id": "bigint", **AIRCRAFT_SUMMARY})
 
 
 def merge_edition(stored: DataFrame, edition: DataFrame, columns: Columns) -> DataFrame:
@@ -112,15 +134,15 @@ def upsert_aircraft_dim(
 ) -> DataFrame:
     """Keep one aircraft dimension in which an aircraft has the same id from run to run, and return it.
 
-    Loads the given `day`, or else every date of the feed in turn, oldest first.
+    Loads the given `day`, or else every date of the feed in turn, oldest first. Load a date again when it has gained
+    late records: apart from ids already issued, the result is that of loading everything afresh.
     """
-    table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'aircraft')}/lasting_aircraft", LASTING_AIRCRAFT)
+    table = LastingAircraft(spark, f"{output_dir or new_folder(spark, 'aircraft')}/lasting_aircraft")
     feed, details = (read_table(spark, data_dir, name) for name in ("flight_feed", "flight_details"))
     if day:
         feed, details = (rows.where(snapshot_date() == as_utc(day).date()) for rows in (feed, details))
-    observations = detailed_observations(feed, details).select("snapshot_ts", "ingest_seq", *AIRCRAFT_FIELDS)
-    for one_day in split_by_date(observations):
-        table.write(merge_aircraft(table.read(), one_day))
+    for date_loaded, summaries in daily_summaries(detailed_observations(feed, details)).items():
+        table.load(date_loaded, summaries)
     return table.read()
 
 

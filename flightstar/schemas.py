@@ -138,13 +138,19 @@ PUBLISHED = {
     "published_aircrafts": "aircrafts_dim",
 }
 
+# The lines of text files. `line_seq` is unique and rises within a file.
+LINES = {"line_seq": "bigint", "file_path": "string", "line_text": "string"}
+
 INPUT_TABLES = {
     "flight_feed": FLIGHT_FEED,
     "flight_details": FLIGHT_DETAILS,
-    "landed_lines": {"line_seq": "bigint", "file_path": "string", "line_text": "string"},
+    "landed_lines": LINES,
+    "inbox_lines": LINES,
+    "export_lines": LINES,
     "airline_lookup": {"lookup_seq": "bigint", **AIRLINE_LIST},
     "airport_lookup": {"lookup_seq": "bigint", **AIRPORT_LIST},
     "lookup_lines": {"line_seq": "bigint", "file_name": "string", "line_text": "string"},
     "zone_tree": ZONE_TREE,
+    "zone_file": {"file_name": "string", "file_text": "string"},
     **{name: {"folder": "string", "line_no": "bigint", **STAR[table]} for name, table in PUBLISHED.items()},
 }

@@ -1,79 +1,21 @@
-"""Parquet tables that a stream updates by replacing only the partitions that a micro-batch touches."""
+"""Writers of tables with a folder for each value of some columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from flightstar.schemas import Columns
-from flightstar.storage import exists, mark, partition_values, read_or_empty
-
-
-def replacing_partitions(rows: DataFrame, *columns: str, order: str | None = None) -> DataFrameWriter:
-    """A writer that replaces the partitions that get rows. Small ones get one file; large ones are split over tasks.
+def into_partitions(rows: DataFrame, *columns: str, order: str | None = None) -> DataFrameWriter:
+    """A writer that gives a small partition one file, and splits a large one over tasks.
 
     `order` names a column that sorts each file and is not written itself.
     """
     balanced = rows.hint("rebalance", *columns)
     if order:
         balanced = balanced.sortWithinPartitions(*columns, order).drop(order)
-    return _overwriting(balanced, *columns)
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A plain Parquet table in folders `part=<value>`, where `partition_sql` gives each row's date or bucket.
-
-    New content is computed from the old, so it is first stored beside the table and only then copied in. When Spark
-    repeats a micro-batch after a crash, the stored content is copied again and nothing is merged twice.
-    """
-
-    spark: SparkSession
-    path: str
-    columns: Columns
-    partition_sql: str
+    return balanced.write.partitionBy(*columns).mode("append")
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions."""
-        rows = self._read(self.path)
-        return (rows if partitions is None else rows.where(F.col("part").isin(*partitions))).drop("part")
 
-    def partitions(self) -> list[str]:
-        """The partitions that are stored."""
-        return partition_values(self.spark, self.path, "part")
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows fall in."""
-        return [row.part for row in rows.selectExpr(self._part()).distinct().collect()]
-
-    def upsert(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows in place of the stored rows with the same key. The key must determine the partition."""
-        partitions = self.partitions_of(rows)
-        kept = self.read(partitions).join(rows, list(key), "left_anti")
-        self.replace(batch_id, partitions, kept.unionByName(rows))
-
-    def replace(self, batch_id: int, partitions: Sequence[str], content: DataFrame) -> None:
-        """Make `content` the rows of the given partitions, and of any others that it has rows for."""
-        pending = f"{self.path}-pending"
-        ready = f"{pending}/_batch-{batch_id}"
-        if not exists(self.spark, ready):
-            writer = content.selectExpr(*self.columns, self._part()).write.option("partitionOverwriteMode", "static")
-            writer.parquet(pending, mode="overwrite", partitionBy="part")
-            mark(self.spark, ready)
-        _overwriting(self._read(pending), "part").parquet(self.path)
-        emptied = set(partitions).intersection(self.partitions()) - set(partition_values(self.spark, pending, "part"))
-        for partition in emptied:
-            self._read(pending).drop("part").where("false").write.parquet(f"{self.path}/part={partition}", "overwrite")
-
-    def _read(self, path: str) -> DataFrame:
-        return read_or_empty(self.spark, path, {**self.columns, "part": "string"})
-
-    def _part(self) -> str:
-        return f"CAST({self.partition_sql} AS STRING) AS part"
-
-
-def _overwriting(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    return rows.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replacing_partitions(rows: DataFrame, *columns: str, order: str | None = None) -> DataFrameWriter:
+    """Like `into_partitions`, but the partitions that get rows lose their earlier ones."""
+    return into_partitions(rows, *columns, order=order).mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -1,41 +1,56 @@
-"""Published stars: `<root>/table=<name>/snapshot=<label>/part-*`, as CSV or JSON lines.
+"""Published stars, at paths that any tool can predict:
 
-Five writes are not one transaction. So each load first records which snapshots it is about to write, and marks that
-record as finished last. A snapshot is finished if the latest load that took it up is. Publishing a snapshot again
-replaces its own files and touches no others.
+    <root>/table=<name>/snapshot=<label>/          CSV or JSON lines
+    <root>/loads/load=<n>/                         the snapshots that each load took up
+    <root>/compacted/<name>/run=<n>/date=<date>/   Parquet that stands in for the small files of finished days
+    <root>/compacted/labels/run=<n>/               the snapshots, and their loads, that each compaction copied
+
+Five writes are not one transaction. So each load first records which snapshots it is about to write, and commits that
+record last. A snapshot is finished if the latest load that took it up is. Publishing a snapshot again replaces its own
+files and touches no others. Readers that must never see a load under way want `StarVersions` instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstar.concurrency import for_each_table, run_together
-from flightstar.functions.times import snapshot_label
+from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach
-from flightstar.operators.sets import union_all
-from flightstar.schemas import STAR, ddl
-from flightstar.sinks.partitioned import replacing_partitions
+from flightstar.schemas import STAR
+from flightstar.sinks.partitioned import into_partitions, replacing_partitions
+from flightstar.sinks.star_files import (
+    PER_LABEL,
+    WRITE_OPTIONS,
+    FileFormat,
+    count_fields,
+    empty_files,
+    label_owners,
+    labelled_rows,
+    read_files,
+)
 from flightstar.star.model import Star
-from flightstar.storage import empty_table, exists, mark, partition_values, read_or_empty, write_table
-
-# Plain CSV: a header, inner quotes doubled, nothing trimmed, and an empty field for both null and empty text.
-CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-WRITE_OPTIONS = {
-    "csv": {**CSV_DIALECT, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    "json": {"ignoreNullFields": "false"},
-}
+from flightstar.storage import (
+    commit,
+    committed_numbers,
+    exists,
+    folder_numbers,
+    is_committed,
+    materialize,
+    next_number,
+    read_folders,
+    read_or_empty,
+    write_table,
+)
 
 LOAD_RECORD = {"snapshot": "string", "snapshot_ts": "timestamp_ntz", "load": "bigint"}
+COMPACTED_LABEL = {"snapshot": "string", "load": "bigint", "run": "bigint"}
 
-
-def label_owners(snapshots: DataFrame) -> DataFrame:
-    """One row per label, with the snapshot that is published under it: the latest of that minute."""
-    return snapshots.groupBy(snapshot_label().alias("snapshot")).agg(F.expr("max(snapshot_ts) AS snapshot_ts"))
+DAY = "substr(snapshot, 1, 10)"
 
 
 @dataclass(frozen=True)
@@ -48,92 +63,113 @@ class Load:
 
 @dataclass(frozen=True)
 class StarFolder:
-    """A folder of published stars. One load at a time may write to it."""
+    """A folder of published stars. One job at a time may write to it."""
 
     spark: SparkSession
     root: str
-    file_format: Literal["csv", "json"] = "csv"
+    file_format: FileFormat = "csv"
 
     def publish(self, star: Star, snapshots: DataFrame) -> DataFrame:
         """Publish the star's five tables for the given snapshots, and return the labels written."""
         load = self.begin(snapshots)
+        empty = replacing_partitions(empty_files(star, load.labels, self.file_format), "table", "snapshot")
         writes = [partial(self.write, load, star, name) for name in STAR]
-        run_together(self.spark, *writes, partial(self._write_empty_tables, load, star))
-        mark(self.spark, f"{load.record}/_FINISHED")
+        run_together(self.spark, *writes, partial(empty.text, self.root))
+        commit(self.spark, load.record)
         return load.labels
 
     def begin(self, snapshots: DataFrame) -> Load:
         """Record the start of a load. From here on its snapshots count as unfinished."""
-        record = self._record(max(self._load_numbers(), default=0) + 1)
+        record = f"{self.root}/loads/load={next_number(self.spark, f'{self.root}/loads', 'load')}"
         return Load(record, write_table(label_owners(snapshots), record))
 
     def write(self, load: Load, star: Star, name: str) -> None:
-        """Write one table of a load. Within a file, dimension rows are in order of id and facts of arrival."""
-        order = "id" if "id" in STAR[name] else "ingest_seq"
-        labelled = attach(star[name], load.labels, ["snapshot_ts"], "inner")
-        rows = labelled.selectExpr("snapshot", *STAR[name], f"{order} AS place")
-        writer = replacing_partitions(rows, "snapshot", order="place")
+        """Write one table of a load."""
+        writer = replacing_partitions(labelled_rows(star, load.labels, name), "snapshot", order="place")
         writer.format(self.file_format).options(**WRITE_OPTIONS[self.file_format]).save(self._table(name))
 
+    def labels(self) -> DataFrame:
+        """Each label with its latest `load`, the snapshot that this took up, and whether it `finished`."""
+        loads = f"{self.root}/loads"
+        numbers = folder_numbers(self.spark, loads, "load")
+        stopped = [number for number in numbers if not is_committed(self.spark, f"{loads}/load={number}")]
+        latest = keep_first(read_or_empty(self.spark, loads, LOAD_RECORD), ["snapshot"], "load DESC")
+        return latest.withColumn("finished", ~F.col("load").isin(stopped))
+
     def unfinished(self, snapshots: DataFrame) -> DataFrame:
         """The `label_owners` among the snapshots that were never published, or whose latest load stopped part way."""
-        stopped = [n for n in self._load_numbers() if not exists(self.spark, f"{self._record(n)}/_FINISHED")]
-        latest = (
-            read_or_empty(self.spark, f"{self.root}/loads", LOAD_RECORD)
-            .groupBy("snapshot")
-            .agg(F.expr("max(load) AS load"), F.expr("max_by(snapshot_ts, load) AS snapshot_ts"))
-        )
-        finished = latest.where(~F.col("load").isin(stopped))
-        return label_owners(snapshots).join(finished, "snapshot_ts", "left_anti")
+        return label_owners(snapshots).join(self.labels().where("finished"), "snapshot_ts", "left_anti")
 
     def read(self, label: str | None = None) -> Star:
-        """Read the files back, all of them or one published label's. Ids are scoped by the column `snapshot`."""
-        return Star(for_each_table(self.spark, STAR, partial(self._read_table, label=label)), scope=("snapshot",))
+        """Read the whole history, or the text files of one label. Ids are scoped by the column `snapshot`.
+
+        The column `compacted` tells which files a row came from. A snapshot that has been published anew since its day
+        was compacted comes from its text files again.
+        """
+        runs = [] if label else list(committed_numbers(self.spark, self._compacted("labels"), "run"))
+        if not runs:
+            return Star(for_each_table(self.spark, STAR, partial(self._read_text, label=label)), PER_LABEL)
+        labels = materialize(self._labels_with_run())
+        loose = labels.where("run IS NULL")
+        on_loose_day = F.expr(DAY).isin([day for (day,) in loose.selectExpr(DAY).distinct().collect()])
+
+        def read_table(name: str) -> DataFrame:
+            text = attach(self._read_text(name).where(on_loose_day), loose, ["snapshot"], "left_semi")
+            typed = attach(self._read_compacted(name, runs), labels, ["snapshot", "run"], "left_semi")
+            return text.unionByName(typed.drop("run"))
+
+        return Star(for_each_table(self.spark, STAR, read_table), PER_LABEL)
 
     def inventory(self, labels: DataFrame) -> DataFrame:
         """Count the data rows and the empty fields in the files of each given label and table."""
-        files = self.read()
-        found = union_all(
-            files[name]
-            .groupBy("snapshot", F.lit(name).alias("table_name"))
-            .agg(
-                F.expr("count(*) AS row_count"),
-                F.expr(f"{' + '.join(f'count_if({column} IS NULL)' for column in columns)} AS empty_fields"),
-            )
-            for name, columns in STAR.items()
-        )
-        return _with_tables(labels.select("snapshot")).join(found, ["snapshot", "table_name"], "left").fillna(0)
-
-    def _write_empty_tables(self, load: Load, star: Star) -> None:
-        """Spark writes no partition without rows. A file without data takes the place of whatever was there before."""
-        # A snapshot has facts exactly if it has aircraft, which spares computing the fact a second time.
-        tables = {**star.tables, "flights_fact": star["aircrafts_dim"]}
-        filled = union_all(tables[name].selectExpr("snapshot_ts", f"'{name}' AS table_name") for name in STAR)
-        empty = _with_tables(load.labels).join(filled.distinct(), ["snapshot_ts", "table_name"], "left_anti")
-        lines = empty.selectExpr("table_name AS table", "snapshot", "header" if self.file_format == "csv" else "''")
-        replacing_partitions(lines, "table", "snapshot").text(self.root)
-
-    def _read_table(self, name: str, label: str | None) -> DataFrame:
-        columns = {**STAR[name], "snapshot": "string"}
+        return count_fields(self.read(), labels.select("snapshot"))
+
+    def compact(self, before: str) -> None:
+        """Copy each day before an ISO date into a few Parquet files, and retire its text files if the counts agree.
+
+        One commit switches readers over. Retired files are not opened again, and the store's own expiry rules may take
+        them away. A day that is compacted already, or has an unfinished load, is left as it is.
+        """
+        labels = self._labels_with_run().withColumn("day", F.expr(DAY)).where(F.col("day") < before)
+        due = "every(finished) OVER (PARTITION BY day) AND any(run IS NULL) OVER (PARTITION BY day)"
+        labels = materialize(labels.withColumn("due", F.expr(due)).where("due").select("snapshot", "load", "day"))
+        if not (days := [day for (day,) in labels.select("day").distinct().collect()]):
+            return
+        run = next_number(self.spark, self._compacted("labels"), "run")
+        write_table(labels, record := f"{self._compacted('labels')}/run={run}")
+        current = {name: rows.where(F.expr(DAY).isin(days)) for name, rows in self.read().tables.items()}
+
+        def copy(name: str) -> DataFrame:
+            rows = current[name].selectExpr("snapshot", *STAR[name], f"{DAY} AS date", "snapshot AS place")
+            into_partitions(rows, "date", order="place").parquet(f"{self._compacted(name)}/run={run}")
+            return self._read_compacted(name, [run])
+
+        copied = for_each_table(self.spark, STAR, copy)
+        wanted, found = (count_fields(Star(tables, PER_LABEL), labels) for tables in (current, copied))
+        if mismatch := wanted.subtract(found).first():
+            raise OSError(f"The compacted {mismatch.table_name} of {mismatch.snapshot} differs from the published one")
+        commit(self.spark, record)
+
+    def _labels_with_run(self) -> DataFrame:
+        """`labels`, each with the latest compaction `run` that copied its latest load, if any did."""
+        path = self._compacted("labels")
+        folders = (f"run={run}" for run in committed_numbers(self.spark, path, "run"))
+        copies = read_folders(self.spark, path, folders, COMPACTED_LABEL).groupBy("snapshot", "load")
+        return self.labels().join(copies.agg(F.expr("max(run) AS run")), ["snapshot", "load"], "left")
+
+    def _read_text(self, name: str, label: str | None = None) -> DataFrame:
         path = f"{self._table(name)}/snapshot={label.replace(':', '%3A')}" if label else self._table(name)
-        if not exists(self.spark, path):
-            return empty_table(self.spark, columns)
-        reader = self.spark.read.format(self.file_format).schema(ddl(columns))
-        if self.file_format == "csv":
-            # Only text can hold line breaks; files without any stay splittable.
-            reader = reader.options(**CSV_DIALECT, multiLine="string" in STAR[name].values())
-        return reader.load(path, basePath=self._table(name))
+        paths = [path] if exists(self.spark, path) else []
+        rows = read_files(self.spark, name, self._table(name), paths, self.file_format)
+        return rows.selectExpr("*", "false AS compacted")
+
+    def _read_compacted(self, name: str, runs: list[int]) -> DataFrame:
+        columns = {**STAR[name], "snapshot": "string", "run": "bigint"}
+        rows = read_or_empty(self.spark, self._compacted(name), columns).where(F.col("run").isin(runs))
+        return rows.selectExpr(*columns, "true AS compacted")
 
     def _table(self, name: str) -> str:
         return f"{self.root}/table={name}"
 
-    def _record(self, number: int) -> str:
-        return f"{self.root}/loads/load={number}"
-
-    def _load_numbers(self) -> list[int]:
-        return [int(number) for number in partition_values(self.spark, f"{self.root}/loads", "load")]
-
-
-def _with_tables(labels: DataFrame) -> DataFrame:
-    headers = ", ".join(f"'{name}', '{','.join(columns)}'" for name, columns in STAR.items())
-    return labels.selectExpr("*", f"explode(map({headers})) AS (table_name, header)")
+    def _compacted(self, name: str) -> str:
+        return f"{self.root}/compacted/{name}"

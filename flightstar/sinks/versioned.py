@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from flightstar.schemas import Columns
-from flightstar.storage import partition_values, read_or_empty, write_once
+from flightstar.storage import committed_numbers, read_or_empty, write_committed
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the current version; 0 before the first."""
-        return max(map(int, partition_values(self.spark, self.path, "version")), default=0)
+        return next(committed_numbers(self.spark, self.path, "version"), 0)
 
     def read(self) -> DataFrame:
         """The current version, which later ones don't disturb."""
@@ -31,4 +31,4 @@ class VersionedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Make the rows the current version."""
-        write_once(rows.selectExpr(*self.columns), self.path, f"version={self.version() + 1}")
+        write_committed(rows.selectExpr(*self.columns), self.path, "version")

@@ -1,82 +1,126 @@
-"""Reading loose JSON and CSV files into the shapes of the input tables.
+"""Landed JSON and CSV files, whether they lie in a folder or are kept as tables of lines:
 
-Folders are named by labels such as '2024-12-30 18:00', and Hadoop can't match a pattern against a name with a colon.
-So folders are walked recursively and files are picked by their own name alone.
+    feed/<label>/<aircraft type>.jsonl      becomes flight_feed
+    details/<label>/answers.jsonl           becomes flight_details
+    airlines.csv, airports.csv              become the two lookups
+    zones.json                              becomes zone_tree
+    transformed_data/<label>/<table>.csv    become the five published tables
+
+Any other path, such as an unfinished upload's, is ignored.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from flightstar.functions.parsing import csv_value
 from flightstar.functions.times import parse_label
-from flightstar.operators.ordered import dense_ids, with_position
-from flightstar.schemas import FLIGHT_DETAILS, STAR, ZONE, ddl
-from flightstar.sources.zones import ZONE_LEVELS
-
-# The line of a CSV file on which its data starts.
-FIRST_DATA_LINE = 2
-
-
-def read_lines(spark: SparkSession, path: str, file_names: str = "*", depth: int = 1) -> DataFrame:
-    """The lines of text files, with the last `depth` parts of their `file_path` and a `line_seq` in reading order."""
-    lines = _walking(spark, file_names).text(path).withColumnRenamed("value", "line_text")
-    return _in_file_order(lines, depth, "line_seq").select("line_seq", "file_path", "line_text")
-
-
-def read_detail_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Detail answers that were saved as `<label>/<flight id>.json`, unparsed."""
-    answers = _in_file_order(_walking(spark, "*.json").text(folder, wholetext=True), 2, "detail_seq")
-    named = {
-        "snapshot_ts": parse_label(F.substring_index("file_path", "/", 1)),
-        "flight_id": F.regexp_extract("file_path", r"/(.*)\.json", 1),
-        "payload": F.col("value"),
+from flightstar.operators.joins import attach
+from flightstar.operators.ordered import with_position
+from flightstar.operators.sets import union_all
+from flightstar.schemas import PUBLISHED
+from flightstar.sources.feed_files import DETAIL_FILE, FEED_FILE
+from flightstar.sources.tables import read_table
+from flightstar.storage import depth_of
+
+ZONE_FILE = "zones.json"
+
+SNAPSHOT_FILES = {"flight_feed": FEED_FILE, "flight_details": DETAIL_FILE}
+LOOKUP_FILES = {"airline_lookup": "airlines.csv", "airport_lookup": "airports.csv"}
+
+
+class Inbox(Protocol):
+    """Somewhere that files land whole and then stay as they are."""
+
+    def new_lines(self, known: DataFrame) -> DataFrame:
+        """The `table_name`, `file_path`, `line_seq` and `line_text` of the files whose `file_path` isn't known.
+
+        `line_seq` rises within a file, and a table's files landed in the order of their lowest. A zone file counts as
+        one line.
+        """
+
+
+@dataclass(frozen=True)
+class FolderInbox:
+    """A folder of files, which landed in the order of their modification times. Known files are not opened."""
+
+    spark: SparkSession
+    folder: str
+
+    def new_lines(self, known: DataFrame) -> DataFrame:
+        """See `Inbox`."""
+        listed = self._located(self._walk().format("binaryFile").load(self.folder))
+        new = listed.where("table_name IS NOT NULL").join(known, "file_path", "left_anti")
+        wanted = F.col("_metadata.file_path").isin([row.uri for row in new.select("uri").collect()])
+        is_zones = F.col("_metadata.file_name") == ZONE_FILE
+        lines = union_all(
+            self._located(self._walk().text(self.folder, wholetext=whole).where(wanted & (is_zones == whole)))
+            for whole in (False, True)
+        )
+        ordered = with_position(lines.drop("uri"), ["landed", "file_path", "split_start", "within_split"], "line_seq")
+        return ordered.selectExpr("table_name", "file_path", "line_seq", "value AS line_text")
+
+    def _walk(self) -> DataFrameReader:
+        # Labels hold a colon, against which Hadoop can't match a pattern.
+        return self.spark.read.option("recursiveFileLookup", "true")
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        above = rf"\A[^/]*(//[^/]*)?/([^/]+/){{{depth_of(self.spark, self.folder)}}}"
+        return rows.selectExpr(
+            "*",
+            "_metadata.file_path AS uri",
+            f"url_decode(replace(regexp_replace(_metadata.file_path, r'{above}', ''), '+', '%2B')) AS file_path",
+            "_metadata.file_modification_time AS landed",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS within_split",
+        ).withColumn("table_name", table_of_file())
+
+
+@dataclass(frozen=True)
+class LineInbox:
+    """Files that are kept as rows of `table_name`, `file_path`, `line_seq` and `line_text`."""
+
+    lines: DataFrame
+
+    @classmethod
+    def collected(cls, spark: SparkSession, data_dir: str) -> LineInbox:
+        """The feed and detail files in a data folder's `inbox_lines`."""
+        return cls(_files_of(read_table(spark, data_dir, "inbox_lines"), *SNAPSHOT_FILES))
+
+    @classmethod
+    def everything(cls, spark: SparkSession, data_dir: str) -> LineInbox:
+        """Those, and the files in its `lookup_lines`, `export_lines` and `zone_file`."""
+        lookups = read_table(spark, data_dir, "lookup_lines").withColumnRenamed("file_name", "file_path")
+        zones = read_table(spark, data_dir, "zone_file").selectExpr(
+            "'zone_tree' AS table_name", "file_name AS file_path", "file_text AS line_text"
+        )
+        parts = (
+            cls.collected(spark, data_dir).lines,
+            _files_of(lookups, *LOOKUP_FILES),
+            _files_of(read_table(spark, data_dir, "export_lines"), *PUBLISHED),
+            with_position(zones, ["file_path"], "line_seq"),
+        )
+        return cls(union_all(parts))
+
+    def new_lines(self, known: DataFrame) -> DataFrame:
+        """See `Inbox`."""
+        return attach(self.lines, known.select("file_path"), ["file_path"], "left_anti")
+
+
+def table_of_file() -> Column:
+    """The input table that the file at `file_path` belongs in; null if none."""
+    path = F.col("file_path")
+    belongs = {
+        **{name: parse_label(F.regexp_extract(path, form, 1)).isNotNull() for name, form in SNAPSHOT_FILES.items()},
+        **{name: path == file for name, file in LOOKUP_FILES.items()},
+        **{name: path.rlike(rf"\Atransformed_data/[^/]+/{table}\.csv\z") for name, table in PUBLISHED.items()},
     }
-    return answers.withColumns(named).where("snapshot_ts IS NOT NULL").select(*FLIGHT_DETAILS)
-
-
-def read_published_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One star table of all earlier runs, from `<label>/<table>.csv`. A field that isn't of its type becomes null."""
-    columns = STAR[table]
-    as_text = _walking(spark, f"{table}.csv").schema(ddl(dict.fromkeys(columns, "string")))
-    records = as_text.csv(folder, header=True, enforceSchema=False, escape='"', multiLine=True)
-    ordered = _in_file_order(records, 2, "position").withColumn("folder", F.substring_index("file_path", "/", 1))
-    return dense_ids(ordered, "position", ["folder"], name="record").select(
-        "folder",
-        (F.col("record") + FIRST_DATA_LINE).alias("line_no"),
-        *(csv_value(name, kind).alias(name) for name, kind in columns.items()),
-    )
-
-
-def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
-    """The zone tree from a JSON object that maps each zone's name to its corners and its `subzones`."""
-    corners = {name: kind for name, kind in ZONE.items() if name != "zone_name"}
-
-    def map_type(levels: int) -> str:
-        return f"map<string, struct<{ddl(corners | ({'subzones': map_type(levels - 1)} if levels > 1 else {}))}>>"
-
-    def as_list(zones: Column, levels: int) -> Column:
-        def as_zone(entry: Column) -> Column:
-            below = [as_list(entry.value.subzones, levels - 1).alias("subzones")] if levels > 1 else []
-            return F.struct(entry.key.alias("zone_name"), *(entry.value[name].alias(name) for name in corners), *below)
-
-        return F.transform(F.map_entries(zones), as_zone)
-
-    tree = F.from_json("value", map_type(ZONE_LEVELS), {"mode": "FAILFAST"})
-    return spark.read.text(path, wholetext=True).select(F.inline(as_list(tree, ZONE_LEVELS)))
-
-
-def _walking(spark: SparkSession, file_names: str) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=file_names)
+    return reduce(lambda cases, name: cases.when(belongs[name], name), belongs, F.when(path == ZONE_FILE, "zone_tree"))
 
 
-def _in_file_order(rows: DataFrame, depth: int, name: str) -> DataFrame:
-    """Add the `file_path` of freshly read rows, and a number that rises by file and within it, however it was split."""
-    located = rows.selectExpr(
-        "*",
-        f"url_decode(replace(substring_index(_metadata.file_path, '/', -{depth}), '+', '%2B')) AS file_path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS within_split",
-    )
-    return with_position(located, ["file_path", "split_start", "within_split"], name)
+def _files_of(lines: DataFrame, *tables: str) -> DataFrame:
+    return lines.withColumn("table_name", table_of_file()).where(F.col("table_name").isin(*tables))

@@ -11,7 +11,8 @@ from flightstar.functions.parsing import csv_fields
 from flightstar.functions.text import empty_to_null
 from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach
-from flightstar.schemas import AIRLINE_LIST, AIRPORT_LIST, Columns
+from flightstar.schemas import AIRLINE_LIST, AIRPORT_LIST, STAR, Columns
+from flightstar.sinks.versioned import VersionedTable
 from flightstar.sources.records import quarantine_bad_lines, type_csv_fields
 from flightstar.sources.tables import read_table
 from flightstar.storage import new_folder
@@ -48,9 +49,18 @@ class Lookups:
     airports: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Lookups:
-        """Read both stored lookups."""
-        return cls(read_airline_names(spark, data_dir), read_known_airports(spark, data_dir))
+    def read(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Lookups:
+        """Read both stored lookups. An output location whose airports were corrected keeps to the corrected list."""
+        corrected = _corrected_airports(spark, output_dir) if output_dir else None
+        airports = corrected.read() if corrected and corrected.version() else read_known_airports(spark, data_dir)
+        return cls(read_airline_names(spark, data_dir), airports)
+
+    @staticmethod
+    def correct_airports(airports: DataFrame, output_dir: str) -> DataFrame:
+        """Make a `known_airports` the list that an output location is published with, and return the stored list."""
+        table = _corrected_airports(airports.sparkSession, output_dir)
+        table.write(airports)
+        return table.read()
 
 
 def with_airport(rows: DataFrame, airports: DataFrame, role: str, how: str = "inner") -> DataFrame:
@@ -96,6 +106,11 @@ def scan_airports_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return _scan_edition(spark, data_dir, output_dir, "airports", AIRPORT_LIST)
 
 
+def _corrected_airports(spark: SparkSession, output_dir: str) -> VersionedTable:
+    columns = {name: kind for name, kind in STAR["airports_dim"].items() if name != "id"}
+    return VersionedTable(spark, f"{output_dir}/corrected_airports", columns)
+
+
 def _scan_edition(spark: SparkSession, data_dir: str, output_dir: str | None, name: str, columns: Columns) -> DataFrame:
     lines = read_table(spark, data_dir, "lookup_lines").where(F.col("file_name") == f"{name}.csv")
     parsed = parse_edition(lines.withColumnRenamed("file_name", "file_path"), columns)

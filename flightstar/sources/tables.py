@@ -9,7 +9,8 @@ from flightstar.schemas import INPUT_TABLES, PUBLISHED, ddl
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    columns = INPUT_TABLES[name]
+    return spark.read.schema(ddl(columns)).parquet(f"{data_dir}/{name}.parquet").selectExpr(*columns)
 
 
 def read_published(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

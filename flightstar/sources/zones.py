@@ -2,21 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flightstar.functions.parsing import STRICT_JSON, with_json_object
 from flightstar.operators.sets import union_all
+from flightstar.schemas import ZONE, ddl
 from flightstar.sources.tables import read_table
 
 ZONE_LEVELS = 3
 
 
-def flatten_tree(zone_tree: DataFrame) -> DataFrame:
-    """One row per zone at any level, named by the path of names that leads down to it."""
-    nodes = zone_tree.selectExpr("CAST(NULL AS STRING) AS parent_path", "struct(*) AS zone")
+def parse_zone_files(files: DataFrame) -> DataFrame:
+    """The top-level zones of each `line_text`: a JSON object that maps a zone's name to its corners and `subzones`.
+
+    Any other text gives one row with the status 'malformed'.
+    """
+    corners = {name: kind for name, kind in ZONE.items() if name != "zone_name"}
+
+    def map_type(levels: int) -> str:
+        return f"map<string, struct<{ddl(corners | ({'subzones': map_type(levels - 1)} if levels > 1 else {}))}>>"
+
+    def as_list(zones: Column, levels: int) -> Column:
+        def as_zone(entry: Column) -> Column:
+            below = [as_list(entry.value.subzones, levels - 1).alias("subzones")] if levels > 1 else []
+            return F.struct(entry.key.alias("zone_name"), *(entry.value[name].alias(name) for name in corners), *below)
+
+        return F.transform(F.map_entries(zones), as_zone)
+
+    tree = F.when(F.isnotnull("object"), F.from_json("line_text", map_type(ZONE_LEVELS), STRICT_JSON))
+    parsed = with_json_object(files, "line_text", {}).withColumn("zones", as_list(tree, ZONE_LEVELS))
+    zones = parsed.where("zones IS NULL OR size(zones) > 0")
+    return zones.selectExpr(*files.columns, "if(zones IS NULL, 'malformed', 'ok') AS status", "inline_outer(zones)")
+
+
+def flatten_tree(zone_tree: DataFrame, *kept: str) -> DataFrame:
+    """One row per zone at any level, named by the path of names down to it, with its top-level row's `kept` columns."""
+    nodes = zone_tree.selectExpr(*kept, "CAST(NULL AS STRING) AS parent_path", "struct(*) AS zone")
     levels = []
     for depth in range(1, ZONE_LEVELS + 1):
         children = "array_compact(zone.subzones)" if depth < ZONE_LEVELS else "array()"
         level = nodes.selectExpr(
+            *kept,
             "concat_ws('/', parent_path, coalesce(zone.zone_name, '')) AS zone_path",
             "coalesce(zone.zone_name, '') AS zone_name",
             "parent_path",
@@ -29,7 +56,7 @@ def flatten_tree(zone_tree: DataFrame) -> DataFrame:
             f"{children} AS children",
         )
         levels.append(level.drop("children"))
-        nodes = level.selectExpr("zone_path AS parent_path", "explode(children) AS zone")
+        nodes = level.selectExpr(*kept, "zone_path AS parent_path", "explode(children) AS zone")
     return union_all(levels)
 
 

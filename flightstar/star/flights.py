@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstar.functions.text import MISSING
-from flightstar.functions.times import snapshot_label
+from flightstar.functions.times import parse_label, snapshot_label
 from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach
 from flightstar.operators.ordered import dense_ids
@@ -37,6 +37,8 @@ FLIGHT_COLUMN_NAMES = {
 PER_SNAPSHOT = ("snapshot_ts",)
 FLIGHT_KEY = ["flight_id", "snapshot_ts"]
 
+TIME_RANGES = 32
+
 
 def in_fleet(fleet: Sequence[str] = FLEET) -> Column:
     """Whether a record was collected for one of the fleet's types."""
@@ -58,9 +60,18 @@ def snapshots_of(feed: DataFrame) -> DataFrame:
     return feed.select("snapshot_ts").distinct()
 
 
-def labels_of(rows: DataFrame) -> list[str]:
-    """The labels of the snapshots that rows belong to: one per collection run, however many rows there are."""
-    return sorted({label for (label,) in snapshots_of(rows).select(snapshot_label()).collect()})
+def around_snapshots(snapshots: DataFrame) -> Column:
+    """A filter on `snapshot_ts`, fit for pushing into scans, that keeps the whole minute of each given snapshot.
+
+    It has at most `TIME_RANGES` ranges. With more snapshots than that, it also keeps some that lie between them.
+    """
+    minutes = snapshots.select(parse_label(snapshot_label()).alias("minute")).distinct()
+    grouped = minutes.withColumn("range", F.expr(f"ntile({TIME_RANGES}) OVER (ORDER BY minute)")).groupBy("range")
+    ranges = (
+        f"snapshot_ts >= TIMESTAMP_NTZ '{first}' AND snapshot_ts < TIMESTAMP_NTZ '{last}' + INTERVAL 1 MINUTE"
+        for _, first, last in grouped.agg(F.expr("string(min(minute))"), F.expr("string(max(minute))")).collect()
+    )
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def first_answers(answers: DataFrame) -> DataFrame:

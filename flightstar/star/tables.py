@@ -72,6 +72,12 @@ def with_ids(rows: DataFrame, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
     return dense_ids(rows, "ingest_seq", scope, tiers=["tier"] if "tier" in rows.columns else [])
 
 
+def with_airport_ids(airports: DataFrame) -> DataFrame:
+    """Number each snapshot's `airport_rows`. The lookup bounds their number, so one window does."""
+    place = F.expr("row_number() OVER (PARTITION BY snapshot_ts ORDER BY tier, ingest_seq)")
+    return airports.withColumn("id", place.cast("bigint") - 1)
+
+
 def store_with_ids(dimensions: Mapping[str, DataFrame], scope: Sequence[str] = PER_SNAPSHOT) -> dict[str, DataFrame]:
     """`with_ids` for several dimensions in one pass. Each is stored apart, so that joins know its true size."""
     tagged = (rows.withColumn("dimension", F.lit(name)) for name, rows in dimensions.items())
@@ -97,15 +103,31 @@ def with_fact_keys(
 ) -> DataFrame:
     """Give every observation its four keys, null where a value has no dimension row.
 
-    With `compat`, each fact points at the aircraft row made from its own observation.
+    All four are looked up in one join of narrow rows, so the measures are shuffled once however large the dimensions
+    grow. With `compat`, each fact points at the aircraft row made from its own observation.
     """
-    times, airports, aircraft = (dimensions[name] for name in ("datetimes_dim", "airports_dim", "aircrafts_dim"))
-    facts = resolve_key(observations, times, scope, value="time", natural_key="utc", key="datetimes_id")
-    for role in AIRPORT_ROLES:
-        code = f"{role}_airport"
-        facts = resolve_key(facts, airports, scope, value=code, natural_key="airport_iata", key=f"{code}_id")
     identity = "ingest_seq" if compat else "aircraft_registration"
-    return resolve_key(facts, aircraft, scope, value=identity, natural_key=identity, key="aircraft_id")
+    natural_keys = {"airports_dim": "airport_iata", "aircrafts_dim": identity, "datetimes_dim": "utc"}
+    kinds = list(natural_keys)
+    sources = {
+        **{f"{role}_airport_id": ("airports_dim", f"{role}_airport") for role in AIRPORT_ROLES},
+        "aircraft_id": ("aircrafts_dim", identity),
+        "datetimes_id": ("datetimes_dim", "time"),
+    }
+    ids = union_all(
+        dimensions[name].selectExpr(*scope, f"{kinds.index(name)} AS kind", f"string({column}) AS value", "id")
+        for name, column in natural_keys.items()
+    )
+    mentions = ", ".join(
+        f"{place}, {kinds.index(name)}, string({column})" for place, (name, column) in enumerate(sources.values())
+    )
+    narrow = observations.selectExpr(*scope, "ingest_seq", f"stack({len(sources)}, {mentions}) AS (place, kind, value)")
+    keys = (
+        attach(narrow, ids, [*scope, "kind", "value"], "inner")
+        .groupBy("ingest_seq")
+        .agg(*(F.expr(f"max(if(place = {place}, id, NULL)) AS {key}") for place, key in enumerate(sources)))
+    )
+    return observations.join(keys, "ingest_seq", "left")
 
 
 def airlines_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +147,7 @@ def aircrafts_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def airports_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each snapshot's airport dimension from the origins and destinations that the lookup describes fully."""
     airports = airport_rows(read_observations(spark, data_dir), read_known_airports(spark, data_dir))
-    return with_ids(airports).selectExpr(*PER_SNAPSHOT, *STAR["airports_dim"])
+    return with_airport_ids(airports).selectExpr(*PER_SNAPSHOT, *STAR["airports_dim"])
 
 
 def datetimes_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightstar.schemas import Columns, ddl
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMMIT_MARK = "_FINISHED"
 
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_scratch", default=None)
 
@@ -55,7 +56,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that an endless stream doesn't pile them up."""
+    """Remove the scratch folders made inside the block when it ends, so that jobs and streams don't pile them up."""
     made: list[str] = []
     token = _short_lived.set(made)
     try:
@@ -84,15 +85,44 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Add `folder/name` unless it is there. It is written under a hidden name, so it appears whole or not at all."""
-    file_system, target = _locate(rows.sparkSession, f"{folder}/{name}")
-    if file_system.exists(target):
-        return
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(draft)
-    if not file_system.rename(_locate(rows.sparkSession, draft)[1], target):
-        raise OSError(f"Could not move {draft} to {folder}/{name}")
+def commit(spark: SparkSession, folder: str) -> None:
+    """Declare a folder complete. The mark is a single file, which appears whole or not at all on any store."""
+    mark(spark, f"{folder}/{COMMIT_MARK}")
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has been declared complete."""
+    return exists(spark, f"{folder}/{COMMIT_MARK}")
+
+
+def folder_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers of the `name=<number>` folders below a path, in rising order, committed or not."""
+    return sorted(map(int, partition_values(spark, path, name)))
+
+
+def committed_numbers(spark: SparkSession, path: str, name: str) -> Iterator[int]:
+    """The numbers of those folders that are committed, newest first."""
+    numbers = reversed(folder_numbers(spark, path, name))
+    return (number for number in numbers if is_committed(spark, f"{path}/{name}={number}"))
+
+
+def next_number(spark: SparkSession, path: str, name: str) -> int:
+    """A number that none of those folders has, so that a retry never builds on what a failure left behind."""
+    return max(folder_numbers(spark, path, name), default=0) + 1
+
+
+def write_committed(rows: DataFrame, path: str, name: str) -> None:
+    """Store rows in the next `name=<number>` folder and commit it. No folder is renamed."""
+    folder = f"{path}/{name}={next_number(rows.sparkSession, path, name)}"
+    rows.write.parquet(folder)
+    commit(rows.sparkSession, folder)
+
+
+def read_folders(spark: SparkSession, path: str, folders: Iterable[str], columns: Columns) -> DataFrame:
+    """Read some partition folders of a Parquet table, without listing the others."""
+    if not (paths := [f"{path}/{folder}" for folder in folders]):
+        return empty_table(spark, columns)
+    return spark.read.schema(ddl(columns)).option("basePath", path).parquet(*paths).select(*columns)
 
 
 def read_or_empty(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -112,6 +142,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def depth_of(spark: SparkSession, path: str) -> int:
+    """The number of names in a path once it is made absolute."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, if they are missing."""
     file_system, location = _locate(spark, path)

@@ -2,8 +2,9 @@
 
 from flightstar.streaming.answers import stream_details_join
 from flightstar.streaming.cleaning import stream_clean_flights
+from flightstar.streaming.crossings import stream_zone_crossings
 from flightstar.streaming.live import follow_feed
-from flightstar.streaming.monitors import stream_airline_windows, stream_latest_positions, stream_zone_crossings
+from flightstar.streaming.monitors import stream_airline_windows, stream_latest_positions
 from flightstar.streaming.publishing import stream_star_snapshots
 from flightstar.streaming.sessions import stream_aircraft_sessions
 

@@ -2,47 +2,49 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flightstar.operators.joins import attach
-from flightstar.sinks.partitioned import PartitionedTable
-from flightstar.sinks.snapshot_log import SnapshotLog
+from flightstar.sinks.batch_log import BatchLog, KeyedTable
 from flightstar.sources.details import AIRCRAFT_MEMBERS, parse_answers
-from flightstar.star.flights import FLIGHT_KEY, first_answers, fleet_flights
+from flightstar.star.flights import FLIGHT_KEY, around_snapshots, first_answers, fleet_flights
 from flightstar.storage import new_folder
-from flightstar.streaming.runtime import DELIVERIES, TRIGGER_INTERVAL, hold_batch, read_landed, replay, start_stream
+from flightstar.streaming.runtime import DELIVERIES, Landing, hold_batch, replay
 
 RECORD = {"snapshot_ts": "timestamp_ntz", "ingest_seq": "bigint", "flight_id": "string"}
 ANSWER = {"snapshot_ts": "timestamp_ntz", "flight_id": "string", "detail_seq": "bigint", **AIRCRAFT_MEMBERS}
 
 
-def answered_flights(spark: SparkSession, output_dir: str) -> PartitionedTable:
+def answered_flights(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Every flight row so far, with the first answer to it if one has landed."""
-    return PartitionedTable(spark, f"{output_dir}/answered_flights", RECORD | ANSWER, "CAST(snapshot_ts AS DATE)")
+    return KeyedTable(spark, f"{output_dir}/answered_flights", RECORD | ANSWER, list(RECORD))
 
 
-def start_answering(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = TRIGGER_INTERVAL
-) -> StreamingQuery:
+def start_answering(spark: SparkSession, landing: Landing, output_dir: str) -> StreamingQuery:
     """Store each flight as soon as it lands, and fill in its answer whenever that does.
 
     A stream-stream outer join would hold unanswered flights back until a watermark passes, and then drop their answers.
-    Here the two streams are united, and the dates that a batch touches are joined anew.
+    Here the two streams are united. A batch writes its own flights, and the stored ones to which it brings an answer.
     """
     table = answered_flights(spark, output_dir)
-    answers = SnapshotLog(spark, f"{output_dir}/answers", ANSWER)
+    answers = BatchLog(spark, f"{output_dir}/answers", ANSWER)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = hold_batch(spark, batch)
-        answers.append(batch_id, batch.where("detail_seq IS NOT NULL"))
-        dates = table.partitions_of(batch)
-        flights = table.read(dates).unionByName(batch.where("ingest_seq IS NOT NULL")).select(*RECORD)
-        table.replace(batch_id, dates, attach(flights, first_answers(answers.read_dates(dates)), FLIGHT_KEY))
+        new_answers = batch.where("detail_seq IS NOT NULL")
+        answers.append(batch_id, new_answers)
+        dates, touched = answers.partitions_of(batch), around_snapshots(batch)
+        answered = new_answers.select(*FLIGHT_KEY).distinct()
+        waiting = attach(table.log.read(dates).where(touched), answered, FLIGHT_KEY, "left_semi")
+        flights = waiting.select(*RECORD).distinct().union(batch.where("ingest_seq IS NOT NULL").select(*RECORD))
+        table.upsert(batch_id, attach(flights, first_answers(answers.read(dates).where(touched)), FLIGHT_KEY))
 
-    records = fleet_flights(read_landed(spark, landing_dir, "flight_feed")).select(*RECORD)
-    parsed = parse_answers(read_landed(spark, landing_dir, "flight_details"), AIRCRAFT_MEMBERS).select(*ANSWER)
-    return start_stream(records.unionByName(parsed, allowMissingColumns=True), merge, output_dir, "answering", interval)
+    records = fleet_flights(landing.read(spark, "flight_feed")).select(*RECORD)
+    parsed = parse_answers(landing.read(spark, "flight_details"), AIRCRAFT_MEMBERS).select(*ANSWER)
+    return landing.start(records.unionByName(parsed, allowMissingColumns=True), merge, output_dir, "answering")
 
 
 def stream_details_join(
@@ -50,10 +52,6 @@ def stream_details_join(
 ) -> DataFrame:
     """Stream the stored feed and details side by side, and return every flight with its answer."""
     output_dir = output_dir or new_folder(spark, "live")
-    landing_dir = f"{output_dir}/landing"
-
-    def answering() -> StreamingQuery:
-        return start_answering(spark, landing_dir, output_dir, interval=None)
-
-    replay(spark, data_dir, landing_dir, answering, tables=("flight_feed", "flight_details"), deliveries=deliveries)
+    start = partial(start_answering, spark, output_dir=output_dir)
+    replay(spark, data_dir, output_dir, start, deliveries, tables=("flight_feed", "flight_details"))
     return answered_flights(spark, output_dir).read()

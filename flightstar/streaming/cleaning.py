@@ -1,64 +1,76 @@
-"""Cleaning the feed as it lands. The stored observations in turn feed the streams that monitor the fleet."""
+"""Cleaning the feed as it lands. The new observations of each micro-batch in turn feed the monitors of the fleet."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightstar.concurrency import run_together
 from flightstar.schemas import FLIGHTS
-from flightstar.sinks.snapshot_log import SnapshotLog
+from flightstar.sinks.batch_log import BatchLog, KeyedTable
 from flightstar.sources.details import AIRCRAFT_MEMBERS
-from flightstar.star.flights import first_records, fleet_flights, labels_of
-from flightstar.storage import new_folder
-from flightstar.streaming.runtime import DELIVERIES, TRIGGER_INTERVAL, read_files, read_landed, replay, start_stream
+from flightstar.star.flights import around_snapshots, first_records, fleet_flights, snapshots_of
+from flightstar.storage import new_folder, short_lived_scratch
+from flightstar.streaming.runtime import DELIVERIES, BatchHandler, Landing, hold_batch, replay
 
 OBSERVATIONS = {name: kind for name, kind in FLIGHTS.items() if name not in AIRCRAFT_MEMBERS}
 
+REGISTERED = "aircraft_registration IS NOT NULL"
+
+
+@dataclass(frozen=True)
+class Monitor:
+    """A live table, and the function that merges new observations into it with one write."""
+
+    table: KeyedTable
+    merge: BatchHandler
+
 
 def start_cleaning(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = TRIGGER_INTERVAL
+    spark: SparkSession, landing: Landing, output_dir: str, monitors: Sequence[Monitor] = ()
 ) -> StreamingQuery:
     """Append the first record of each flight of a snapshot, however much later its repeats land.
 
     A streaming `dropDuplicates` would keep an arbitrary record, and without a watermark hold every key for ever. The
     stored table is the state instead: a batch is checked against only the snapshots that it touches. First records
-    without a registration are set aside in folders of their own, because they too shut out their repeats.
+    without a registration are stored too, because they also shut out their repeats. A monitor that has missed batches,
+    or is new, first catches up from the stored table.
     """
     log = _first_record_log(spark, output_dir)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        decided = log.read_snapshots(labels_of(batch)).selectExpr("snapshot_ts AS seen_ts", "flight_id AS seen_id")
-        new = first_records(batch).join(decided, F.expr("flight_id <=> seen_id AND snapshot_ts = seen_ts"), "left_anti")
-        log.append(batch_id, new.withColumn("registered", F.isnotnull("aircraft_registration")))
-
-    flights = fleet_flights(read_landed(spark, landing_dir, "flight_feed"))
-    return start_stream(flights, append_new, output_dir, "cleaning", interval)
+        touched = hold_batch(spark, snapshots_of(batch))
+        dates = log.partitions_of(touched)
+        decided = log.read(dates).where(around_snapshots(touched)).selectExpr("snapshot_ts AS ts", "flight_id AS id")
+        same_flight = F.expr("flight_id <=> id AND snapshot_ts = ts")
+        log.append(batch_id, first_records(batch).join(decided, same_flight, "left_anti"))
+        new = log.read(dates, range(batch_id, batch_id + 1)).where(REGISTERED)
+        due = (monitor for monitor in monitors if not monitor.table.log.has_batch(batch_id))
+        run_together(spark, *(partial(monitor.merge, new, batch_id) for monitor in due))
+
+    for monitor in monitors:
+        if missed := range(monitor.table.log.last_batch() + 1, log.last_batch() + 1):
+            with short_lived_scratch(spark):
+                monitor.merge(log.read(batches=missed).where(REGISTERED), missed[-1])
+    return landing.start(fleet_flights(landing.read(spark, "flight_feed")), append_new, output_dir, "cleaning")
 
 
 def stored_observations(spark: SparkSession, output_dir: str) -> DataFrame:
     """The observations that the cleaning stream has appended so far."""
-    return _first_record_log(spark, output_dir).read().where("registered").drop("registered")
-
-
-def observation_stream(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The observations that the cleaning stream appends, as a stream."""
-    first = read_files(spark, _first_record_log(spark, output_dir).path, OBSERVATIONS)
-    return first.where("aircraft_registration IS NOT NULL")
+    return _first_record_log(spark, output_dir).read().where(REGISTERED)
 
 
 def replay_observations(
-    spark: SparkSession, data_dir: str, output_dir: str, deliveries: int, *downstream: Callable[[], StreamingQuery]
+    spark: SparkSession, data_dir: str, output_dir: str, deliveries: int, *monitors: Monitor
 ) -> None:
-    """Replay the stored feed through the cleaning stream, and through the streams that read from it."""
-    landing_dir = f"{output_dir}/landing"
-
-    def cleaning() -> StreamingQuery:
-        return start_cleaning(spark, landing_dir, output_dir, interval=None)
-
-    replay(spark, data_dir, landing_dir, cleaning, *downstream, deliveries=deliveries)
+    """Replay the stored feed through the cleaning stream and some monitors."""
+    start = partial(start_cleaning, spark, output_dir=output_dir, monitors=monitors)
+    replay(spark, data_dir, output_dir, start, deliveries)
 
 
 def stream_clean_flights(
@@ -70,5 +82,5 @@ def stream_clean_flights(
     return stored_observations(spark, output_dir)
 
 
-def _first_record_log(spark: SparkSession, output_dir: str) -> SnapshotLog:
-    return SnapshotLog(spark, f"{output_dir}/observations", {**OBSERVATIONS, "registered": "boolean"}, ["registered"])
+def _first_record_log(spark: SparkSession, output_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{output_dir}/observations", OBSERVATIONS)

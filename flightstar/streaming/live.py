@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from flightstar.sources.lookups import read_airline_names
 from flightstar.sources.zones import flatten_zones
 from flightstar.streaming.answers import start_answering
 from flightstar.streaming.cleaning import start_cleaning
-from flightstar.streaming.monitors import start_airline_windows, start_latest_positions, start_zone_crossings
+from flightstar.streaming.crossings import start_zone_crossings
+from flightstar.streaming.monitors import position_monitor, window_monitor
 from flightstar.streaming.publishing import start_publishing
-from flightstar.streaming.runtime import TRIGGER_INTERVAL
-from flightstar.streaming.sessions import start_sessions
+from flightstar.streaming.runtime import BATCH_BYTES, TRIGGER_INTERVAL, Landing
+from flightstar.streaming.sessions import session_monitor
 
-# These read what the cleaning stream appends. They look for it often, lest they lag a whole interval behind.
 MONITORS = ("latest_positions", "airline_windows", "sessions", "zone_crossings")
-MONITOR_INTERVAL = "30 seconds"
+STREAMS = ("publishing", "answering", "cleaning", *MONITORS)
 
 
 def follow_feed(
@@ -28,40 +28,46 @@ def follow_feed(
     output_dir: str,
     streams: Sequence[str] = ("publishing",),
     interval: str = TRIGGER_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
     once: bool = False,
 ) -> None:
     """Run streams over the Parquet files that land in `<landing_dir>/<table>`, until one fails or is stopped.
 
-    The streams are publishing, answering, cleaning, latest_positions, airline_windows, sessions and zone_crossings; the
-    last four bring cleaning with them. With `once`, each works off what has landed and ends.
+    The streams are publishing, answering, zone_crossings, cleaning, latest_positions, airline_windows and sessions; the
+    last three bring cleaning with them. A micro-batch takes files up to `batch_bytes`, and the rest wait for the next.
+    With `once`, each stream works off what has landed and ends.
     """
-    starters = {
-        "publishing": partial(start_publishing, spark, landing_dir, data_dir, output_dir),
-        "answering": partial(start_answering, spark, landing_dir, output_dir),
-        "cleaning": partial(start_cleaning, spark, landing_dir, output_dir),
-        "latest_positions": partial(start_latest_positions, spark, output_dir),
-        "sessions": partial(start_sessions, spark, output_dir),
-        "airline_windows": lambda interval: start_airline_windows(
-            spark, output_dir, read_airline_names(spark, data_dir), interval
-        ),
-        "zone_crossings": lambda interval: start_zone_crossings(
-            spark, output_dir, flatten_zones(spark, data_dir), interval
-        ),
-    }
-    if not streams or not set(streams) <= set(starters):
-        raise ValueError(f"Choose one or more streams from {', '.join(starters)}")
-    wanted = {*streams, *("cleaning" for name in streams if name in MONITORS)}
+    if not streams or not set(streams) <= set(STREAMS):
+        raise ValueError(f"Choose one or more streams from {', '.join(STREAMS)}")
+    landing = Landing(landing_dir, None if once else interval, batch_bytes)
 
     running = []
     try:
-        for name, start in starters.items():
-            if name in wanted:
-                pace = MONITOR_INTERVAL if name in MONITORS else interval
-                running.append(start(interval=None if once else pace))
-                if once:
-                    running[-1].awaitTermination()
+        for query in _start(spark, landing, data_dir, output_dir, streams):
+            running.append(query)
+            if once:
+                query.awaitTermination()
         while not any(query.awaitTermination(timeout=1) for query in running):
             pass
     finally:
         for query in running:
             query.stop()
+
+
+def _start(
+    spark: SparkSession, landing: Landing, data_dir: str, output_dir: str, streams: Sequence[str]
+) -> Iterator[StreamingQuery]:
+    if "publishing" in streams:
+        yield start_publishing(spark, landing, data_dir, output_dir)
+    if "answering" in streams:
+        yield start_answering(spark, landing, output_dir)
+    if "zone_crossings" in streams:
+        yield start_zone_crossings(spark, landing, output_dir, flatten_zones(spark, data_dir))
+    fed_by_cleaning = {
+        "latest_positions": lambda: position_monitor(spark, output_dir),
+        "airline_windows": lambda: window_monitor(spark, output_dir, read_airline_names(spark, data_dir)),
+        "sessions": lambda: session_monitor(spark, output_dir),
+    }
+    monitors = [make() for name, make in fed_by_cleaning.items() if name in streams]
+    if monitors or "cleaning" in streams:
+        yield start_cleaning(spark, landing, output_dir, monitors)

@@ -1,29 +1,26 @@
-"""Live tables over the observations that the cleaning stream appends to the same output location.
+"""Live tables over the observations of the cleaning stream.
 
-Each is a stateful aggregation whose changed rows are merged into a Parquet table. There is no watermark, so a record
-corrects its result however late it lands.
+A micro-batch writes only the rows that it changes. There is no watermark, so a record corrects its result however late
+it lands, and no state but the tables themselves.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from flightstar.functions.geo import valid_position
 from flightstar.functions.times import epoch_to_utc
-from flightstar.geo.zones import with_zones
+from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach
-from flightstar.sinks.partitioned import PartitionedTable
+from flightstar.sinks.batch_log import KeyedTable
 from flightstar.sources.lookups import read_airline_names
-from flightstar.sources.zones import flatten_zones
-from flightstar.storage import new_folder
-from flightstar.streaming.cleaning import OBSERVATIONS, observation_stream, replay_observations
-from flightstar.streaming.runtime import DELIVERIES, TRIGGER_INTERVAL, hold_batch, start_stream
+from flightstar.storage import materialize, new_folder
+from flightstar.streaming.cleaning import OBSERVATIONS, Monitor, replay_observations
+from flightstar.streaming.runtime import DELIVERIES
 
 POSITION_FIELDS = (
+    "aircraft_registration",
     "ingest_seq",
     "snapshot_ts",
     "time",
@@ -34,8 +31,9 @@ POSITION_FIELDS = (
     "altitude",
     "onground",
 )
-POSITION_BUCKETS = 8
+NEWEST_FIRST = "time DESC, ingest_seq"
 
+WINDOW_KEY = ["window_start", "airline_iata"]
 AIRLINE_WINDOW = {
     "window_start": "timestamp_ntz",
     "airline_iata": "string",
@@ -44,114 +42,60 @@ AIRLINE_WINDOW = {
     "airborne": "bigint",
     "mean_speed": "double",
 }
+# What each observation adds to its windows. The last two are stored so that the mean can be carried on.
+WINDOW_SUMS = {
+    "observations": "1",
+    "airborne": "if(onground = 0, 1, 0)",
+    "speed_sum": "if(onground = 0, ground_speed, NULL)",
+    "speed_count": "if(onground = 0 AND ground_speed IS NOT NULL, 1, 0)",
+}
 WINDOW_LENGTH, WINDOW_SLIDE = "2 hours", "30 minutes"
 
 # Position times outside these epoch seconds are taken for garbage.
 PLAUSIBLE_TIME = "time BETWEEN 0 AND 4000000000"
 
-ZONE_EVENT = {
-    "flight_id": "string",
-    "snapshot_ts": "timestamp_ntz",
-    "zone_name": "string",
-    "event": "string",
-    "previous_ts": "timestamp_ntz",
-}
 
+def latest_positions(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """Each aircraft's last known position. Every real batch changes much of it, so it is one partition."""
+    columns = {name: OBSERVATIONS[name] for name in POSITION_FIELDS}
+    return KeyedTable(spark, f"{output_dir}/latest_positions", columns, ["aircraft_registration"], "0", NEWEST_FIRST)
 
-def latest_positions(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """Each aircraft's last known position."""
-    columns = {name: OBSERVATIONS[name] for name in ("aircraft_registration", *POSITION_FIELDS)}
-    bucket = f"pmod(xxhash64(aircraft_registration), {POSITION_BUCKETS})"
-    return PartitionedTable(spark, f"{output_dir}/latest_positions", columns, bucket)
 
-
-def start_latest_positions(
-    spark: SparkSession, output_dir: str, interval: str | None = TRIGGER_INTERVAL
-) -> StreamingQuery:
+def position_monitor(spark: SparkSession, output_dir: str) -> Monitor:
     """Keep the observation with the greatest position time, so a late or lingering report replaces no newer one."""
-    # Of equal times the first to arrive wins; ~ reverses the order and, unlike minus, can't overflow.
-    newest = F.expr(f"max_by(struct({', '.join(POSITION_FIELDS)}), struct(time, ~ingest_seq)) AS newest")
-    positions = (
-        observation_stream(spark, output_dir)
-        .where(valid_position() & F.isnotnull("time"))
-        .groupBy("aircraft_registration")
-        .agg(newest)
-        .select("aircraft_registration", "newest.*")
-    )
+    table = latest_positions(spark, output_dir)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest_positions(spark, output_dir).upsert(batch_id, hold_batch(spark, batch), ["aircraft_registration"])
+    def merge(observations: DataFrame, batch_id: int) -> None:
+        located = observations.where(valid_position() & F.isnotnull("time"))
+        table.upsert(batch_id, keep_first(located, table.key, NEWEST_FIRST))
 
-    return start_stream(positions, merge, output_dir, "latest_positions", interval)
+    return Monitor(table, merge)
 
 
-def airline_windows(spark: SparkSession, output_dir: str) -> PartitionedTable:
+def airline_windows(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Each airline's traffic in sliding windows of position time."""
-    return PartitionedTable(spark, f"{output_dir}/airline_windows", AIRLINE_WINDOW, "CAST(window_start AS DATE)")
+    columns = AIRLINE_WINDOW | dict.fromkeys(WINDOW_SUMS, "bigint")
+    return KeyedTable(spark, f"{output_dir}/airline_windows", columns, WINDOW_KEY, "CAST(window_start AS DATE)")
 
 
-def start_airline_windows(
-    spark: SparkSession, output_dir: str, names: DataFrame, interval: str | None = TRIGGER_INTERVAL
-) -> StreamingQuery:
+def window_monitor(spark: SparkSession, output_dir: str, names: DataFrame) -> Monitor:
     """Count each airline's observations in two-hour windows that start every half hour."""
-    windows = (
-        observation_stream(spark, output_dir)
-        .where(f"airline_iata IS NOT NULL AND {PLAUSIBLE_TIME}")
-        .withColumn("position_ts", epoch_to_utc("time"))
-        .groupBy(F.window("position_ts", WINDOW_LENGTH, WINDOW_SLIDE), "airline_iata")
-        .agg(
-            F.expr("count(*) AS observations"),
-            F.expr("count_if(onground = 0) AS airborne"),
-            F.expr("avg(if(onground = 0, ground_speed, NULL)) AS mean_speed"),
+    table = airline_windows(spark, output_dir)
+
+    def merge(observations: DataFrame, batch_id: int) -> None:
+        added = materialize(
+            observations.where(f"airline_iata IS NOT NULL AND {PLAUSIBLE_TIME}")
+            .withColumn("position_ts", epoch_to_utc("time"))
+            .groupBy(F.window("position_ts", WINDOW_LENGTH, WINDOW_SLIDE), "airline_iata")
+            .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in WINDOW_SUMS.items()))
+            .selectExpr("window.start AS window_start", "airline_iata", *WINDOW_SUMS)
         )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        named = attach(hold_batch(spark, batch), names, ["airline_iata"])
-        airline_windows(spark, output_dir).upsert(batch_id, named, ["window_start", "airline_iata"])
-
-    return start_stream(windows, merge, output_dir, "airline_windows", interval)
-
-
-def zone_events(spark: SparkSession, output_dir: str) -> PartitionedTable:
-    """Every entry into and exit from a top-level zone."""
-    return PartitionedTable(spark, f"{output_dir}/zone_events", ZONE_EVENT, "CAST(snapshot_ts AS DATE)")
-
-
-def crossings(tracks: DataFrame) -> DataFrame:
-    """The events of flights whose `track` lists, in order of time, each observation's snapshot and zones."""
-    steps = tracks.selectExpr(
-        "flight_id", "inline(transform(track, (here, place) -> struct(here, get(track, place - 1) AS before)))"
-    )
-    changes = "'enter', array_except(here.zones, before.zones), 'exit', array_except(before.zones, here.zones)"
-    return (
-        steps.where("before IS NOT NULL")
-        .selectExpr("*", "before.snapshot_ts AS previous_ts", f"stack(2, {changes}) AS (event, zones)")
-        .selectExpr("flight_id", "here.snapshot_ts", "explode(zones) AS zone_name", "event", "previous_ts")
-    )
+        before = table.read(table.log.partitions_of(added)).join(added, WINDOW_KEY, "left_semi").select(*added.columns)
+        sums = added.union(before).groupBy(*WINDOW_KEY).agg(*(F.sum(name).alias(name) for name in WINDOW_SUMS))
+        windows = sums.withColumn("mean_speed", F.try_divide("speed_sum", "speed_count"))
+        table.upsert(batch_id, attach(windows, names, ["airline_iata"]))
 
-
-def start_zone_crossings(
-    spark: SparkSession, output_dir: str, zones: DataFrame, interval: str | None = TRIGGER_INTERVAL
-) -> StreamingQuery:
-    """Keep each flight's track as state, one entry per snapshot, and replace its events whenever the track changes."""
-    positions = observation_stream(spark, output_dir).where(valid_position() & F.isnotnull("flight_id"))
-    tracks = (
-        with_zones(positions, zones.where("depth = 1"))
-        .groupBy("flight_id")
-        .agg(F.expr("sort_array(collect_list(struct(snapshot_ts, zones.zone_path AS zones))) AS track"))
-    )
-    table = zone_events(spark, output_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = hold_batch(spark, batch)
-        dates = table.partitions_of(changed.selectExpr("explode(track.snapshot_ts) AS snapshot_ts"))
-        others = table.read(dates).join(changed, "flight_id", "left_anti")
-        table.replace(batch_id, dates, others.unionByName(crossings(changed)))
-
-    return start_stream(tracks, merge, output_dir, "zone_crossings", interval)
+    return Monitor(table, merge)
 
 
 def stream_latest_positions(
@@ -159,8 +103,7 @@ def stream_latest_positions(
 ) -> DataFrame:
     """Stream the stored feed into the table of each aircraft's last known position, and return that table."""
     output_dir = output_dir or new_folder(spark, "live")
-    monitor = partial(start_latest_positions, spark, output_dir, interval=None)
-    replay_observations(spark, data_dir, output_dir, deliveries, monitor)
+    replay_observations(spark, data_dir, output_dir, deliveries, position_monitor(spark, output_dir))
     return latest_positions(spark, output_dir).read()
 
 
@@ -169,16 +112,6 @@ def stream_airline_windows(
 ) -> DataFrame:
     """Stream the stored feed into each airline's sliding two-hour windows, and return them."""
     output_dir = output_dir or new_folder(spark, "live")
-    monitor = partial(start_airline_windows, spark, output_dir, read_airline_names(spark, data_dir), interval=None)
-    replay_observations(spark, data_dir, output_dir, deliveries, monitor)
-    return airline_windows(spark, output_dir).read()
-
-
-def stream_zone_crossings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Stream the stored feed into events of flights entering and leaving top-level zones, and return them."""
-    output_dir = output_dir or new_folder(spark, "live")
-    monitor = partial(start_zone_crossings, spark, output_dir, flatten_zones(spark, data_dir), interval=None)
+    monitor = window_monitor(spark, output_dir, read_airline_names(spark, data_dir))
     replay_observations(spark, data_dir, output_dir, deliveries, monitor)
-    return zone_events(spark, output_dir).read()
+    return monitor.table.read().select(*AIRLINE_WINDOW)

@@ -2,41 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flightstar.plans.runs import publish_labels, published_facts
+from flightstar.plans.runs import publish_snapshots, published_facts
 from flightstar.plans.tasks import csv_target
 from flightstar.schemas import FLIGHT_FEED
-from flightstar.sinks.snapshot_log import SnapshotLog
-from flightstar.star.flights import labels_of
+from flightstar.sinks.batch_log import BatchLog
+from flightstar.star.flights import snapshots_of
 from flightstar.storage import new_folder
-from flightstar.streaming.runtime import DELIVERIES, TRIGGER_INTERVAL, read_landed, replay, start_stream
+from flightstar.streaming.runtime import DELIVERIES, Landing, hold_batch, replay
 
 
 def start_publishing(
-    spark: SparkSession,
-    landing_dir: str,
-    data_dir: str,
-    output_dir: str,
-    interval: str | None = TRIGGER_INTERVAL,
-    compat: bool = False,
+    spark: SparkSession, landing: Landing, data_dir: str, output_dir: str, compat: bool = False
 ) -> StreamingQuery:
     """After each micro-batch, publish the snapshots that it touched, with the details and lookups in `data_dir`.
 
     A snapshot's records can be spread over many batches, and one late record can change its ids. So batches are kept,
     and a touched snapshot is rebuilt from all of its records so far.
     """
-    feed = SnapshotLog(spark, f"{output_dir}/feed", FLIGHT_FEED)
-    target = csv_target(spark, output_dir)
+    feed = BatchLog(spark, f"{output_dir}/feed", FLIGHT_FEED)
 
     def publish_touched(batch: DataFrame, batch_id: int) -> None:
         feed.append(batch_id, batch)
-        labels = labels_of(batch)
-        publish_labels(labels, feed.read_snapshots(labels), data_dir, target, compat)
+        touched = hold_batch(spark, snapshots_of(batch))
+        publish_snapshots(touched, feed.read(feed.partitions_of(touched)), data_dir, output_dir, compat)
 
-    landed = read_landed(spark, landing_dir, "flight_feed")
-    return start_stream(landed, publish_touched, output_dir, "publishing", interval)
+    return landing.start(landing.read(spark, "flight_feed"), publish_touched, output_dir, "publishing")
 
 
 def stream_star_snapshots(
@@ -44,10 +39,6 @@ def stream_star_snapshots(
 ) -> DataFrame:
     """Stream the stored feed into published CSV tables, and return the facts as read back."""
     output_dir = output_dir or new_folder(spark, "published")
-    landing_dir = f"{output_dir}/landing"
-
-    def publishing() -> StreamingQuery:
-        return start_publishing(spark, landing_dir, data_dir, output_dir, interval=None)
-
-    replay(spark, data_dir, landing_dir, publishing, deliveries=deliveries)
+    start = partial(start_publishing, spark, data_dir=data_dir, output_dir=output_dir)
+    replay(spark, data_dir, output_dir, start, deliveries)
     return published_facts(csv_target(spark, output_dir))

@@ -2,56 +2,61 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightstar.concurrency import run_together
-from flightstar.schemas import INPUT_TABLES, Columns, ddl
+from flightstar.schemas import INPUT_TABLES, ddl
 from flightstar.sources.tables import read_table
-from flightstar.storage import make_folder, partition_values, scratch_folder, short_lived_scratch, write_once
+from flightstar.storage import exists, make_folder, materialize, scratch_folder, short_lived_scratch
 
 TRIGGER_INTERVAL = "30 minutes"
+BATCH_BYTES = 16 << 30
 
-# The number of pieces in which a replay lands the stored tables.
+# A replay lands the stored tables in at least so many pieces, and in more if they would exceed so many rows.
 DELIVERIES = 3
+DELIVERY_ROWS = 200_000_000
 
 ARRIVAL_ORDER = {"flight_feed": "ingest_seq", "flight_details": "detail_seq"}
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def read_files(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder, as a stream."""
-    make_folder(spark, folder)
-    return spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true").parquet(folder)
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which Parquet files land below `<folder>/<table>`, and the pace at which a stream takes them.
 
+    With an `interval` the stream runs until it is stopped. Without one it works off what has landed and ends. Files
+    beyond `batch_bytes` wait for the next micro-batch, oldest first.
+    """
 
-def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The files of an input table that land in `<landing_dir>/<table>`, as a stream."""
-    return read_files(spark, f"{landing_dir}/{table}", INPUT_TABLES[table])
-
+    folder: str
+    interval: str | None = TRIGGER_INTERVAL
+    batch_bytes: int | None = BATCH_BYTES
 
-def start_stream(
-    rows: DataFrame, handle: BatchHandler, output_dir: str, name: str, interval: str | None
-) -> StreamingQuery:
-    """Pass each micro-batch's new or changed rows to a handler, and save progress under the output location.
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The files of an input table, as a stream."""
+        make_folder(spark, path := f"{self.folder}/{table}")
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
+        return reader.options(recursiveFileLookup=True, **limit).parquet(path)
 
-    With an `interval` the stream runs until it is stopped. Without one it works off what has landed and ends.
-    """
-    spark = rows.sparkSession
+    def start(self, rows: DataFrame, handle: BatchHandler, output_dir: str, name: str) -> StreamingQuery:
+        """Pass each micro-batch's new or changed rows to a handler, and save progress under the output location."""
+        spark = rows.sparkSession
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(spark):
-            handle(batch, batch_id)
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(spark):
+                handle(batch, batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{output_dir}/progress/{name}")
+        writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
+        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        return writer.start(checkpointLocation=f"{output_dir}/progress/{name}")
 
 
 def hold_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
@@ -64,46 +69,40 @@ def hold_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
 def replay(
     spark: SparkSession,
     data_dir: str,
-    landing_dir: str,
-    stream: Callable[[], StreamingQuery],
-    *downstream: Callable[[], StreamingQuery],
-    tables: Sequence[str] = ("flight_feed",),
+    output_dir: str,
+    start: Callable[[Landing], StreamingQuery],
     deliveries: int = DELIVERIES,
+    tables: Sequence[str] = ("flight_feed",),
 ) -> None:
-    """Bring streams up to date with a stored history, as if it were landing now.
+    """Bring a stream up to date with a stored history, as if that were landing now.
 
-    Rows that haven't been landed yet are copied unchanged to the landing folder, in order of arrival and in several
-    deliveries, which bounds the size of a micro-batch. After each, the stream starts from its saved progress and stops
-    when it has caught up. The `downstream` ones read its output and work alongside it, one delivery behind.
+    Every row whose sequence number hasn't landed yet is copied unchanged to `<output_dir>/landing`, in order of arrival
+    and in deliveries of bounded size. So a row that the stored table gained out of order lands too, as a late one.
+    After each delivery the stream starts from its saved progress, takes it as one micro-batch and stops.
     """
-    due = {table: _deliveries(spark, data_dir, landing_dir, table, deliveries) for table in tables}
-
-    def catch_up(start: Callable[[], StreamingQuery]) -> None:
-        start().awaitTermination()
-
-    def deliver(number: int) -> None:
-        for table, pieces in due.items():
-            if number < len(pieces):
-                last, rows = pieces[number]
-                write_once(rows, f"{landing_dir}/{table}", f"through={last}")
-        catch_up(stream)
-
-    followers = [partial(catch_up, start) for start in downstream]
-    deliver(0)
-    for number in range(1, deliveries):
-        run_together(spark, partial(deliver, number), *followers)
-    run_together(spark, *followers)
-
-
-def _deliveries(
-    spark: SparkSession, data_dir: str, landing_dir: str, table: str, count: int
-) -> list[tuple[int, DataFrame]]:
-    """Cut the rows that are yet to land into ranges of arrival, each with its last sequence number."""
-    rows, order = read_table(spark, data_dir, table), F.col(ARRIVAL_ORDER[table])
-    if landed := partition_values(spark, f"{landing_dir}/{table}", "through"):
-        rows = rows.where(order > max(map(int, landed)))
-    first, last = rows.agg(F.min(order), F.max(order)).first()
-    if first is None:
+    landing = Landing(f"{output_dir}/landing", interval=None, batch_bytes=None)
+    due = [_deliveries(read_table(spark, data_dir, table), landing, table, deliveries) for table in tables]
+    for pieces in list(zip_longest(*due)) or [()]:
+        for table, rows in zip(tables, pieces):
+            if rows is not None:
+                rows.write.mode("append").parquet(f"{landing.folder}/{table}")
+        start(landing).awaitTermination()
+
+
+def _deliveries(rows: DataFrame, landing: Landing, table: str, least: int) -> list[DataFrame]:
+    """Cut the rows that are yet to land into ranges of arrival of about equal size."""
+    spark, order, path = rows.sparkSession, ARRIVAL_ORDER[table], f"{landing.folder}/{table}"
+    reached = None
+    if exists(spark, path):
+        landed = spark.read.schema(f"{order} bigint").option("recursiveFileLookup", "true").parquet(path)
+        rows, reached = materialize(rows.join(landed, order, "left_anti")), landed.agg(F.max(order)).first()[0]
+    size, first, last = rows.agg(F.count("*"), F.min(order), F.max(order)).first()
+    if not size:
         return []
-    cuts = sorted({first + (last + 1 - first) * cut // count for cut in range(count + 1)})
-    return [(end - 1, rows.where(order.between(start, end - 1))) for start, end in pairwise(cuts)]
+    count = max(least, math.ceil(size / DELIVERY_ROWS))
+    shares = [piece / count for piece in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(order, shares, 100 * count)).first()[0][:-1]
+    # What an interrupted delivery still lacks must land in one piece, or its rows would be taken out of order.
+    earliest_cut = first if reached is None else max(first, reached)
+    cuts = sorted({first - 1, *(end for end in ends if earliest_cut <= end < last), last})
+    return [rows.where(F.col(order).between(start + 1, end)) for start, end in pairwise(cuts)]

@@ -1,25 +1,24 @@
 """Spells of duty: an aircraft's sightings, cut wherever it rests for longer than a given time.
 
 Spark's `session_window` emits a session only once a watermark has closed it, and can't count distinct flights on a
-stream. So the state is a stored table of *legs*, the share of one flight in one session. New observations start as
+stream. So each session is stored with its *legs*, the share of each flight in it. New observations start as
 sessions of their own; merging them with the stored legs may extend a session or join two.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from flightstar.functions.times import time_slot
 from flightstar.operators.joins import attach
-from flightstar.sinks.partitioned import PartitionedTable
-from flightstar.storage import new_folder
-from flightstar.streaming.cleaning import observation_stream, replay_observations
-from flightstar.streaming.runtime import DELIVERIES, TRIGGER_INTERVAL, hold_batch, start_stream
+from flightstar.operators.sets import union_all
+from flightstar.sinks.batch_log import KeyedTable
+from flightstar.storage import materialize, new_folder
+from flightstar.streaming.cleaning import Monitor, replay_observations
+from flightstar.streaming.runtime import DELIVERIES
 
 REST_MINUTES = 180
 
@@ -68,32 +67,29 @@ def merge_legs(legs: DataFrame, rest_minutes: int = REST_MINUTES) -> DataFrame:
     )
 
 
-def duty_sessions(spark: SparkSession, output_dir: str) -> PartitionedTable:
+def duty_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every session so far, those still open included."""
-    return PartitionedTable(spark, f"{output_dir}/sessions", SESSION, END_DATE)
+    return _sessions_and_legs(spark, output_dir).read().where("NOT is_leg").select(*SESSION)
 
 
-def start_sessions(
-    spark: SparkSession, output_dir: str, rest_minutes: int = REST_MINUTES, interval: str | None = TRIGGER_INTERVAL
-) -> StreamingQuery:
-    """Merge each micro-batch into the sessions that end late enough to be reached by it."""
-    legs = PartitionedTable(spark, f"{output_dir}/session_legs", LEG, END_DATE)
+def session_monitor(spark: SparkSession, output_dir: str, rest_minutes: int = REST_MINUTES) -> Monitor:
+    """Merge each micro-batch into those sessions of its aircraft that end late enough to be reached by it."""
+    table = _sessions_and_legs(spark, output_dir)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = hold_batch(spark, as_legs(batch, rest_minutes))
-        earliest = batch.agg(F.min("session_start")).first()[0]
-        if earliest is None:
-            return
-        since = (earliest - timedelta(minutes=rest_minutes)).date().isoformat()
+    def merge(observations: DataFrame, batch_id: int) -> None:
+        new = materialize(as_legs(observations, rest_minutes))
+        earliest = new.agg(F.min("session_start")).first()[0]
+        since = earliest and (earliest - timedelta(minutes=rest_minutes)).date().isoformat()
+        in_reach = table.read([day for day in table.log.partitions() if since and day >= since])
+        aircraft = new.select("aircraft_registration").distinct()
+        before = materialize(attach(in_reach, aircraft, ["aircraft_registration"], "left_semi"))
 
-        def in_reach() -> list[str]:
-            return [day for day in legs.partitions() if day >= since]
+        legs = materialize(merge_legs(before.where("is_leg").select(*LEG).union(new), rest_minutes))
+        sessions = legs.groupBy(*SPAN).agg(*map(F.expr, TOTALS), F.expr("count(flight_id) AS flights"))
+        after = union_all([legs.withColumn("is_leg", F.lit(True)), sessions.withColumn("is_leg", F.lit(False))])
+        table.replace(batch_id, before, after)
 
-        legs.replace(batch_id, in_reach(), merge_legs(legs.read(in_reach()).unionByName(batch), rest_minutes))
-        sessions = legs.read(in_reach()).groupBy(*SPAN).agg(*map(F.expr, TOTALS), F.expr("count(flight_id) AS flights"))
-        duty_sessions(spark, output_dir).replace(batch_id, in_reach(), sessions)
-
-    return start_stream(observation_stream(spark, output_dir), merge, output_dir, "sessions", interval)
+    return Monitor(table, merge)
 
 
 def stream_aircraft_sessions(
@@ -105,6 +101,10 @@ def stream_aircraft_sessions(
 ) -> DataFrame:
     """Stream the stored feed into each aircraft's spells of duty, and return them."""
     output_dir = output_dir or new_folder(spark, "live")
-    monitor = partial(start_sessions, spark, output_dir, rest_minutes, interval=None)
-    replay_observations(spark, data_dir, output_dir, deliveries, monitor)
-    return duty_sessions(spark, output_dir).read()
+    replay_observations(spark, data_dir, output_dir, deliveries, session_monitor(spark, output_dir, rest_minutes))
+    return duty_sessions(spark, output_dir)
+
+
+def _sessions_and_legs(spark: SparkSession, output_dir: str) -> KeyedTable:
+    columns = {**SESSION, **LEG, "is_leg": "boolean"}
+    return KeyedTable(spark, f"{output_dir}/sessions", columns, [*SPAN, "is_leg", "flight_id"], END_DATE)

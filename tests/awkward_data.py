@@ -59,6 +59,9 @@ PAYLOADS = [
     '{"origin":{"iata":"N/A","name":"No"},"destination":{"iata":"AAA","latitude":"N/A","longitude":-1.25e1}}',
 ]
 
+ZONE_TEXTS = ['{"a": {"tl_x": 1, "tl_y": 2.5, "subzones": {"é": {"subzones": {"c": {}}}}}}', "{}", '{"a": {', "[]", ""]
+ZONE_FILES = [{"file_name": f"zones{number}.json", "file_text": text} for number, text in enumerate(ZONE_TEXTS)]
+
 FOLDERS = ["2023-12-31 23:59", "2024-01-01 00:00", "2024-03-10 01:59", "2024-03-10 02:00", "2024-02-30 10:00", "old"]
 
 
@@ -77,7 +80,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         chance.shuffle(rows)
-    return tables
+    files = {"inbox_lines": _inbox_lines(chance), "export_lines": _export_lines(chance), "zone_file": ZONE_FILES}
+    return tables | files
 
 
 def _record(chance: random.Random, ingest_seq: int, snapshot_ts: datetime) -> dict:
@@ -159,6 +163,28 @@ def _landed_lines(chance: random.Random) -> list[dict]:
     return _lines(files, "file_path")
 
 
+def _inbox_lines(chance: random.Random) -> list[dict]:
+    def answers() -> list[str]:
+        sound = (json.dumps({"flight_id": flight, "payload": chance.choice(PAYLOADS)}) for flight in FLIGHTS * 2)
+        return [*sound, "", "cut {", "{}", '{"flight_id":17}']
+
+    labels = ("2024-03-09 23:00", "2024-03-10 02:15", "2024-03-11 00:00", "2024-02-30 10:00")
+    files = {f"details/{label}/answers.jsonl": answers() for label in labels}
+    lines = _landed_lines(chance) + _lines(files | {f"details/{labels[0]}/answers.jsonl.part": answers()}, "file_path")
+    chance.shuffle(lines)
+    return [line | {"line_seq": 7 * place - 100} for place, line in enumerate(lines)]
+
+
+def _export_lines(chance: random.Random) -> list[dict]:
+    files = {
+        "transformed_data/a b/airlines_dim.csv": ["id,airline_name,more", '7.0," x, ""y""",1', "", "7.5,NA,", "1,2"],
+        "transformed_data/a b/airports_dim.csv": ["airport_iata,airport_latitude,id", "NA,-.5,0", "NA,N/A,0", ",,"],
+        "transformed_data/a b/notes.csv": ["id", "1"],
+    }
+    lines = _landed_lines(chance) + _lines(files, "file_path")
+    return [line | {"line_seq": place} for place, line in enumerate(lines)]
+
+
 def _lookup_lines() -> list[dict]:
     airlines = ["name,iata_code,icao_code", '" A, ""B"" ",NA,N/A', '"",,""', "", "x", "a,b,c,d", "Ñ\\, AA ,", "x,NA,y"]
     airports = [

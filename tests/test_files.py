@@ -4,39 +4,49 @@ from __future__ import annotations
 
 import json
 import shutil
+from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from flightstar import sources
 from flightstar.cli import build_parser, jobs, main
-from flightstar.plans import import_files, scheduled_run
+from flightstar.plans import import_files, ingest_and_publish, scheduled_run
+from flightstar.plans.runs import published_facts
+from flightstar.plans.tasks import csv_target
 from flightstar.schemas import STAR
-from flightstar.sources.files import read_lines
+from flightstar.sinks.star_folder import StarFolder
+from flightstar.sources.files import FolderInbox
 from flightstar.sources.tables import read_table
 from tests.builders import run
 from tests.compare import assert_same_table, rows_of
 
 BOX = {"tl_y": 4, "tl_x": 1, "br_y": 2, "br_x": 3}
+PAYLOAD = '{\n"aircraft_model": "M"\n}'
 FILES = {
     "feed/2024-06-01 12:00/E190.jsonl": '{"id":"b","registration":"R2"}\nbroken\n{"id":"a","altitude":"N/A"}\n',
     "feed/2024-06-01 12:30/E170.jsonl": '{"id":"c"}',
-    "details/2024-06-01 12:00/a+b.json": '{\n"aircraft_model": "M"\n}',
+    "feed/2024-06-01 12:30/E190.jsonl.part": '{"id":"unfinished"}',
+    "old/feed/2024-06-01 12:30/E190.jsonl": '{"id":"elsewhere"}',
+    "details/2024-06-01 12:00/answers.jsonl": json.dumps({"flight_id": "a+b", "payload": PAYLOAD}),
     "airlines.csv": 'iata_code,icao_code,name,alias\nNA,," Über, ""Air""",\r\ntoo,few',
     "airports.csv": "latitude,iata,height\n1.5,AAA,7\n",
     "zones.json": json.dumps({"a": BOX | {"subzones": {"b": BOX | {"subzones": {"c": BOX}}}}, "d": BOX}, indent=2),
     "transformed_data/2023-12-30 18:06/aircrafts_dim.csv": ",".join(STAR["aircrafts_dim"])
-    + '\n0,R1,"two\nlines",E170,7.0\n1,R2,,E190,\n',
+    + '\n0,R1,"two, parts",E170,7.0\n\n1,R2,,E190,\n',
 }
 
 
+def land(folder, files):
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
     source, data = tmp_path_factory.mktemp("source"), str(tmp_path_factory.mktemp("imported"))
-    for name, text in FILES.items():
-        (source / name).parent.mkdir(parents=True, exist_ok=True)
-        (source / name).write_bytes(text.encode())
-    assert dict(import_files(spark, str(source), data).collect())["flight_feed"] == 3
+    land(source, FILES)
+    assert import_files(spark, str(source), data).where("table_name = 'flight_feed' AND status = 'ok'").count() == 3
     return str(source), data
 
 
@@ -52,15 +62,14 @@ def test_feed_files_keep_their_order_and_get_their_tags(imported):
 
 def test_a_run_over_one_imported_snapshot_opens_no_other(spark, folders, tmp_path):
     data = shutil.copytree(folders[1], tmp_path / "data")
-    [other] = data.glob("flight_feed.parquet/*12%3A30*/part-*")
+    [other] = data.glob("flight_feed.parquet/*12%3A30*/*/part-*")
     other.write_bytes(b"spoilt for the test")
     facts = scheduled_run(spark, str(data), run_time=run(0), retry_delay_seconds=0)
     assert rows_of(facts, "snapshot", "aircraft_registration") == [("2024-06-01 12:00", "R2")]
 
 
-def test_detail_files_are_kept_whole(imported):
-    payload = FILES["details/2024-06-01 12:00/a+b.json"]
-    assert imported("flight_details", "snapshot_ts", "flight_id", "payload") == [(run(0), "a+b", payload)]
+def test_payloads_are_kept_whole(imported):
+    assert imported("flight_details", "snapshot_ts", "flight_id", "payload") == [(run(0), "a+b", PAYLOAD)]
 
 
 def test_lists_are_bound_by_header_and_keep_their_text(imported):
@@ -70,8 +79,8 @@ def test_lists_are_bound_by_header_and_keep_their_text(imported):
 
 def test_published_files_get_folder_line_and_integer_keys(imported):
     assert imported("published_aircrafts") == [
-        ("2023-12-30 18:06", 2, 0, "R1", "two\nlines", "E170", 7),
-        ("2023-12-30 18:06", 3, 1, "R2", None, "E190", None),
+        ("2023-12-30 18:06", 2, 0, "R1", "two, parts", "E170", 7),
+        ("2023-12-30 18:06", 4, 1, "R2", None, "E190", None),
     ]
     assert imported("published_flights") == []
 
@@ -82,26 +91,64 @@ def test_the_zone_file_becomes_the_tree(spark, folders):
 
 
 def test_bad_lines_are_quarantined_with_their_file(spark, folders):
-    bad = rows_of(spark.read.parquet(f"{folders[1]}/quarantine/flight_feed"), "file_path", "status", "line_text")
-    assert bad == [("feed/2024-06-01 12:00/E190.jsonl", "malformed", "broken")]
+    bad = rows_of(spark.read.parquet(f"{folders[1]}/quarantine/lines"), "file_path", "status", "line_text")
+    assert bad == [
+        ("airlines.csv", "malformed", "too,few"),
+        ("feed/2024-06-01 12:00/E190.jsonl", "malformed", "broken"),
+    ]
+
+
+def test_importing_the_same_files_again_adds_nothing(spark, folders):
+    before = sorted(Path(folders[1]).rglob("*"))
+    assert import_files(spark, *folders).count() == 14 and sorted(Path(folders[1]).rglob("*")) == before
+
 
+def test_cycles_take_each_file_once_survive_a_stop_and_leave_other_snapshots_alone(spark, tmp_path, monkeypatch):
+    inbox, data, output = (tmp_path / name for name in ("in box", "data", "output"))
 
-def test_an_import_replaces_no_input_table(spark, folders):
-    with pytest.raises(AnalysisException, match="already exists"):
-        import_files(spark, *folders)
+    def cycle(files):
+        land(inbox, files)
+        ingest_and_publish(spark, str(inbox), str(data), str(output))
+
+    def lose_the_store(*arguments):
+        raise OSError("storage is down")
+
+    first = "feed/2024-06-01 12:00/E190.jsonl"
+    answer = json.dumps({"flight_id": "b", "payload": PAYLOAD})
+    cycle({first: '{"id":"a","registration":"R1"}', "details/2024-06-01 12:30/answers.jsonl": answer})
+    untouched = sorted(output.glob("*/table=*/snapshot=*00/part-*"))
+    for path in (inbox / first, *data.glob("flight_feed.parquet/*/*/part-*")):
+        path.write_bytes(b"spoilt for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="down"):
+        patch.setattr(StarFolder, "write", lose_the_store)
+        cycle({"feed/2024-06-01 12:30/E190.jsonl": 'broken\n{"id":"b","registration":"R2"}'})
+    cycle({"feed/2024-06-01 12:30/E135.jsonl": '{"id":"b","registration":"LATER"}\n{"id":"c","registration":"R3"}'})
+
+    facts = published_facts(csv_target(spark, str(output)))
+    assert rows_of(facts, "snapshot", "aircraft_id", "aircraft_registration", "aircraft_model") == [
+        ("2024-06-01 12:00", 0, "R1", None),
+        ("2024-06-01 12:30", 0, "R2", "M"),
+        ("2024-06-01 12:30", 1, "R3", None),
+    ]
+    assert len(untouched) == 5 and sorted(output.glob("*/table=*/snapshot=*00/part-*")) == untouched
+    stored = read_table(spark, str(data), "flight_feed").where("minute(snapshot_ts) = 30")
+    assert [row[1] for row in rows_of(stored, "ingest_seq", "registration")] == ["R2", "LATER", "R3"]
+    assert rows_of(spark.read.parquet(f"{data}/quarantine/lines"), "line_text") == [("broken",)]
 
 
 def test_lines_stay_in_order_when_a_file_is_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    (tmp_path / "long.txt").write_text("\n".join(map(str, range(2000))))
-    lines = rows_of(read_lines(spark, str(tmp_path)), "line_seq", "line_text")
+    (tmp_path / "airlines.csv").write_text("\n".join(map(str, range(2000))))
+    new = FolderInbox(spark, str(tmp_path)).new_lines(spark.sql("SELECT 'airports.csv' AS file_path"))
+    lines = rows_of(new, "line_seq", "line_text")
     assert [int(text) for _, text in lines] == list(range(2000))
 
 
 def test_options_follow_the_parameters_of_a_job():
-    arguments = build_parser().parse_args("feed_to_star in --fleet E170 E190 --compat --request-cap 5".split())
+    arguments = build_parser().parse_args("scheduled_run in --fleet E170 E190 --compat --retry-delay-seconds 5".split())
     assert (arguments.data_dir, arguments.output_dir, arguments.fleet) == ("in", None, ["E170", "E190"])
-    assert (arguments.compat, arguments.request_cap) == (True, 5)
+    assert (arguments.compat, arguments.retry_delay_seconds) == (True, 5)
 
 
 def test_help_lists_every_job():

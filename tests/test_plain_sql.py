@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flightstar.cli import jobs
 from flightstar.plain_sql import defined_names
@@ -15,16 +17,34 @@ EXACT_JOBS = sorted(set(jobs()) & defined_names())
 SLOW_OR_QUADRATIC = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def slow_operators(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [operator for operator in SLOW_OR_QUADRATIC if operator in plan]
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, request):
-    """The selected cases, started a few at a time: on small tables a job spends most of its time waiting."""
+    """The selected cases, started a few at a time: on small tables a job spends most of its time waiting.
+
+    Each gives its rows, and the slow operators in the plans of those and of all that it wrote. A stream writes on a
+    thread of its own, so what any stream has written counts for every case.
+    """
+    of_streams = []
+    written = ContextVar("written", default=of_streams)
+    make_writer = DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        written.get().extend(slow_operators(rows))
+        make_writer(writer, rows)
 
     def run(name, data_dir):
+        written.set(own := [])
         result = jobs()[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), [*own, *of_streams, *slow_operators(result)]
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", note_plan)
         yield {
             (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
             for case in cases
@@ -35,6 +55,6 @@ def outcomes(spark, request):
 @pytest.mark.parametrize("name", EXACT_JOBS)
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 def test_job_matches_its_statement(outcomes, request, name, tables):
-    rows, plan = outcomes[name, tables].result()
+    rows, slow = outcomes[name, tables].result()
     assert_same_table(rows, expected_result(request.getfixturevalue(tables), name))
-    assert not [operator for operator in SLOW_OR_QUADRATIC if operator in plan]
+    assert not slow

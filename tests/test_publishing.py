@@ -15,6 +15,7 @@ from flightstar.schemas import STAR
 from flightstar.sinks.partitioned import replacing_partitions
 from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.tables import read_table
+from flightstar.star.flights import around_snapshots
 from tests.builders import airport, data_folder, record, run
 from tests.compare import assert_same_table, rows_of
 
@@ -86,10 +87,19 @@ def test_a_run_time_without_records_publishes_nothing(spark, data, output):
     assert not files_of(output, "*")
 
 
-def test_the_whole_job_takes_a_request_cap_and_the_compat_switch(spark, tmp_path):
+def test_the_whole_job_takes_the_compat_switch(spark, tmp_path):
     feed = [record(seq, f"f{seq}", registration="SAME") for seq in range(4)]
-    facts = plans.feed_to_star(spark, data_folder(tmp_path, flight_feed=feed), compat=True, request_cap=3)
-    assert rows_of(facts, "aircraft_id") == [(0,), (1,), (2,)]
+    facts = plans.feed_to_star(spark, data_folder(tmp_path, flight_feed=feed), compat=True)
+    assert rows_of(facts, "aircraft_id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_the_time_range_of_some_snapshots_is_pushed_into_the_scan(spark, data, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    feed = read_table(spark, data, "flight_feed")
+    wanted = feed.where(around_snapshots(feed.where("ingest_seq = 3")))
+    pushed = wanted._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(snapshot_ts,2024-06-01T12:30), LessThan(snapshot_ts,2024-06-01T12:31)" in pushed
+    assert rows_of(wanted, "ingest_seq") == [(3,)]
 
 
 def test_a_hot_snapshot_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path, configure):
@@ -140,7 +150,7 @@ def test_a_restart_finds_a_half_replaced_snapshot_although_all_its_tables_exist(
     assert csv_target(spark, output).unfinished(Staging(spark, staging).snapshots()).isEmpty()
 
 
-def test_late_files_are_merged_once_and_rebuild_only_their_snapshot(spark, output, tmp_path):
+def test_late_files_are_merged_once_rebuild_only_their_snapshot_and_outlast_later_runs(spark, output, tmp_path):
     # The last line is broken on purpose.
     texts = ['{"id":"a","registration":"TOO LATE"}', '{"id":"z","registration":"NEW"}', '{"id":']
     lines = [{"line_seq": n, "file_path": f"feed/{SECOND}/E190.jsonl", "line_text": t} for n, t in enumerate(texts)]
@@ -158,6 +168,8 @@ def test_late_files_are_merged_once_and_rebuild_only_their_snapshot(spark, outpu
     assert files_of(output, FIRST) == untouched
     assert spark.read.parquet(f"{output}/late_feed").count() == 2
     assert rows_of(spark.read.parquet(f"{output}/quarantine/feed_lines"), "line_text") == [(texts[2],)]
+    for job in (plans.scheduled_run, plans.feed_to_star):
+        assert ("NEW",) in rows_of(job(spark, data, output), "aircraft_registration")
 
 
 def test_archiving_twice_adds_nothing_and_publishes_json(spark, data, output):

@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from flightstar.concurrency import run_together
+from flightstar.sinks import batch_log
 from flightstar.sinks.versioned import VersionedTable
 from flightstar.storage import materialize, scratch_folder, shared_folder, short_lived_scratch
+from tests.builders import frame
 from tests.compare import rows_of
 
 
@@ -41,3 +43,22 @@ def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.write(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"))
     assert (table.version(), rows_of(table.read())) == (1, [(0,), (1,)])
+    table.write(spark.range(1))
+    assert rows_of(table.read()) == [(0,)]
+
+
+def test_a_keyed_table_ignores_an_uncommitted_batch_and_compacts_only_what_is_touched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "COMPACT_EVERY", 3)
+    columns = {"key": "int", "value": "string"}
+    table = batch_log.KeyedTable(spark, str(tmp_path), columns, ["key"], "key div 10")
+    table.upsert(0, frame(spark, [(1, "a"), (2, "b"), (11, "c"), (21, "d")], columns))
+    with monkeypatch.context() as patch:
+        patch.setattr(batch_log, "mark", lambda spark, path: None)
+        table.upsert(1, frame(spark, [(2, "never committed")], columns))
+    assert table.log.last_batch() == 0 and rows_of(table.read(["0"])) == [(1, "a"), (2, "b")]
+
+    for value in ("new", "repeated batch"):
+        table.upsert(1, frame(spark, [(1, value)], columns))
+    table.replace(2, frame(spark, [(11, "c")], columns), frame(spark, [(3, "e")], columns))
+    assert rows_of(table.read()) == [(1, "new"), (2, "b"), (3, "e"), (21, "d")]
+    assert [len(table.read([partition]).inputFiles()) for partition in "012"] == [1, 1, 1]

@@ -33,6 +33,20 @@ def test_aircraft_keep_their_ids_and_a_repeated_day_counts_nothing_twice(spark,
     ]
 
 
+def test_a_date_that_is_loaded_again_with_late_rows_equals_a_fresh_load(spark, tmp_path):
+    feed = [record(5, "a", aircraft_code=None), record(6, "a", snapshot_ts=run(48), aircraft_code=None), record(7, "b")]
+    late = [record(8, "a", snapshot_ts=run(1), aircraft_code="LATE"), record(1, "b", registration="TRUE")]
+    output, complete = str(tmp_path / "output"), data_folder(tmp_path / "complete", flight_feed=feed + late)
+    for day in ("2024-06-02", "2024-06-01"):
+        plans.upsert_aircraft_dim(spark, data_folder(tmp_path / "early", flight_feed=feed), output, day)
+    table = plans.upsert_aircraft_dim(spark, complete, output, "2024-06-01")
+    assert rows_of(table, "id", "aircraft_registration", "aircraft_code", "first_seen", "observations") == [
+        (0, "R-a", "LATE", run(0), 3),
+        (2, "TRUE", "E190", run(0), 1),
+    ]
+    assert_same_table(table.drop("id"), plans.upsert_aircraft_dim(spark, complete).drop("id"))
+
+
 def test_merging_the_same_airport_edition_again_changes_nothing(spark, awkward_dir, tmp_path):
     first, second = (plans.upsert_airport_lookup(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert set(rows_of(first, "action")) == {("inserted",), ("updated",), ("unchanged",)}
@@ -106,3 +120,9 @@ def test_an_airport_is_misplaced_if_its_departures_stand_elsewhere(spark, tmp_pa
     [found] = quality.misplaced_airports(spark, data).collect()
     assert (found.airport_iata, found.far_departures) == ("AAA", 3)
     assert (found.seen_latitude, abs(found.seen_longitude)) == pytest.approx((-30, 180))
+
+
+def test_one_departure_is_enough_to_list_a_misplaced_airport(spark, tmp_path):
+    feed = [record(1, "f", on_ground=1, latitude=-30.0), record(2, "f", snapshot_ts=run(1))]
+    data = data_folder(tmp_path, flight_feed=feed, airport_lookup=[airport(0, "AAA")])
+    assert rows_of(quality.misplaced_airports(spark, data), "airport_iata", "departures") == [("AAA", 1)]

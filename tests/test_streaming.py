@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flightstar.schemas import INPUT_TABLES
-from flightstar.sinks.partitioned import PartitionedTable
-from flightstar.sinks.snapshot_log import SnapshotLog
+from flightstar.sinks.batch_log import BatchLog, KeyedTable
 from flightstar.streaming.answers import answered_flights
 from flightstar.streaming.cleaning import start_cleaning, stored_observations, stream_clean_flights
+from flightstar.streaming.crossings import zone_events
 from flightstar.streaming.live import MONITORS, follow_feed
-from flightstar.streaming.monitors import airline_windows, latest_positions, zone_events
+from flightstar.streaming.monitors import airline_windows, latest_positions
+from flightstar.streaming.runtime import Landing
 from flightstar.streaming.sessions import duty_sessions
 from tests.builders import arrow_table, data_folder, record, run
 from tests.compare import rows_of
@@ -32,11 +33,15 @@ class Site:
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(rows, INPUT_TABLES[table]), folder / f"{len(list(folder.iterdir()))}.parquet")
 
-    def catch_up(self, *streams):
-        follow_feed(self.spark, str(self.landing), self.data, str(self.output), streams, once=True)
+    def catch_up(self, *streams, **options):
+        follow_feed(self.spark, str(self.landing), self.data, str(self.output), streams, once=True, **options)
 
     def rows(self, table, *columns):
-        return rows_of(table(self.spark, str(self.output)).read(), *columns)
+        stored = table(self.spark, str(self.output))
+        return rows_of(stored.read() if isinstance(stored, KeyedTable) else stored, *columns)
+
+    def rows_written(self):
+        return sum(pq.read_metadata(path).num_rows for path in self.output.rglob("part-*.parquet"))
 
 
 @pytest.fixture
@@ -62,7 +67,7 @@ def test_a_late_record_corrects_every_monitor_and_a_late_repeat_none(site):
     assert site.rows(airline_windows, "observations") == [(3,)] * 4
 
 
-@pytest.mark.parametrize(("sink", "step"), [(SnapshotLog, "append"), (PartitionedTable, "replace")])
+@pytest.mark.parametrize(("sink", "step"), [(BatchLog, "append"), (KeyedTable, "replace")])
 def test_a_crash_after_writing_but_before_saving_progress_doubles_nothing(site, monkeypatch, sink, step):
     site.land(record(1, "f"))
     site.catch_up("sessions")
@@ -81,7 +86,7 @@ def test_a_crash_after_writing_but_before_saving_progress_doubles_nothing(site,
 
 
 def test_a_running_stream_shuts_out_the_repeats_of_unregistered_and_nameless_flights(spark, site):
-    query = start_cleaning(spark, str(site.landing), str(site.output), interval="1 second")
+    query = start_cleaning(spark, Landing(str(site.landing), "1 second"), str(site.output))
     try:
         site.land(record(2, "a"), record(1, "a", registration="N/A"), record(3, None))
         query.processAllAvailable()
@@ -133,6 +138,33 @@ def test_a_second_replay_takes_up_only_what_the_stored_feed_has_gained(spark, tm
         assert rows_of(observations, "ingest_seq") == [(seq,) for seq in kept]
 
 
+def test_a_replay_lands_a_row_that_was_stored_out_of_order(spark, tmp_path):
+    for stored in ([1, 5], [1, 3, 5]):
+        data = data_folder(tmp_path / "data", flight_feed=[record(seq, f"f{seq}") for seq in stored])
+        observations = stream_clean_flights(spark, data, str(tmp_path / "output"), deliveries=1)
+        assert rows_of(observations, "ingest_seq") == [(seq,) for seq in stored]
+
+
+def test_one_new_record_writes_a_few_rows_however_full_its_date_is(site):
+    site.land(*(record(seq, f"f{seq}", airline_iata=f"A{seq % 50}") for seq in range(2000)))
+    site.catch_up("answering", *MONITORS)
+    before = site.rows_written()
+    site.land(record(2000, "f0", snapshot_ts=run(1), latitude=50.0))
+    site.catch_up("answering", *MONITORS)
+    # One each of observation, answered flight, position, track point and event; four windows; and a session and its
+    # leg, each deleted and written anew.
+    assert site.rows_written() - before == 5 + 4 + 4
+
+
+def test_files_beyond_a_batch_wait_for_the_next_and_a_new_monitor_catches_up(site):
+    for seq in range(3):
+        site.land(record(seq, f"f{seq}"))
+    site.catch_up("cleaning", batch_bytes=1)
+    assert len(list(site.output.glob("observations/_commits/batch=*"))) == 3
+    site.catch_up("latest_positions")
+    assert site.rows(latest_positions, "ingest_seq") == [(0,), (1,), (2,)]
+
+
 def test_unknown_streams_are_refused(site):
     with pytest.raises(ValueError, match="publishing"):
         site.catch_up("nonsense")
