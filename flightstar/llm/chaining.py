@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-import numpy as np
-
 # A matched word earns 1. This is charged for each word of either text that lies between two chained matches.
 GAP_COST = 0.1
 # At the ends of a chain a matched word earns 1 and an edit costs this; extending stops this far below the best score.
@@ -20,6 +18,9 @@ DROP_OFF = 8
 
 _NOTHING = (float("-inf"), -1)
 
+# For some number of edits: the most words of a text that can be aligned with so many more words of its source.
+Front = dict[int, int]
+
 
 class Match(NamedTuple):
     """So many words from `word` on equal those of the source from `source_word` on."""
@@ -100,9 +101,8 @@ def align(chain: Sequence[Match], words: list[int], source: list[int], max_gap_e
     parts, first, edits = [], chain[0], 0
     for match, following in pairwise(chain):
         step = min(match.length, following.word - match.word, following.source_word - match.source_word)
-        gap = edit_distance(
-            words[match.word + step : following.word], source[match.source_word + step : following.source_word]
-        )
+        between = words[match.word + step : following.word], source[match.source_word + step : following.source_word]
+        gap = edit_distance(*between, max_gap_edits)
         if gap > max_gap_edits:
             parts.append((first, match, edits))
             first, edits = following, 0
@@ -120,49 +120,48 @@ def align(chain: Sequence[Match], words: list[int], source: list[int], max_gap_e
     return alignments
 
 
-def edit_distance(first: list[int], second: list[int]) -> int:
-    """The fewest insertions, deletions and replacements that turn one sequence into the other."""
-    head = _common_run(first, second, 0, 0, 1)
-    first, second = first[head:], second[head:]
-    tail = _common_run(first, second, len(first) - 1, len(second) - 1, -1)
-    first, second = sorted((first[: len(first) - tail], second[: len(second) - tail]), key=len)
-    if set(first).isdisjoint(second):
-        return len(second)
-    row = columns = np.arange(len(second) + 1)
-    others = np.array(second)
-    for word in first:
-        below = row + 1
-        np.minimum(below[1:], row[:-1] + (others != word), out=below[1:])
-        row = np.minimum.accumulate(below - columns) + columns
-    return int(row[-1])
+def edit_distance(first: list[int], second: list[int], limit: int) -> int:
+    """The fewest insertions, deletions and replacements that turn one sequence into the other, or else `limit + 1`."""
+    front = {0: 0}
+    for edits in range(limit + 1):
+        front = _slide(front, first, second, 0, 0, 1)
+        if front.get(len(second) - len(first)) == len(first):
+            return edits
+        front = _one_more_edit(front)
+    return limit + 1
 
 
 def _extend(words: list[int], source: list[int], word: int, source_word: int, step: int) -> tuple[int, int, int]:
-    """The words of each text, and the edits, of the best-scoring extension from two positions in one direction.
-
-    For each number of edits, a front holds the most words of the text that can be consumed on each diagonal.
-    """
-    room, source_room = (word + 1, source_word + 1) if step < 0 else (len(words) - word, len(source) - source_word)
+    """The words of each text, and the edits, of the best-scoring extension from two positions in one direction."""
     best, best_score, edits, front = (0, 0, 0), 0, 0, {0: 0}
     while front:
-        following: dict[int, int] = {}
-        for diagonal, taken in front.items():
-            if taken > room or taken + diagonal > source_room:
-                continue
-            taken += _common_run(words, source, word + step * taken, source_word + step * (taken + diagonal), step)
+        promising = {}
+        for diagonal, taken in _slide(front, words, source, word, source_word, step).items():
             score = max(taken, taken + diagonal) - (EDIT_COST + 1) * edits
             if score > best_score:
                 best, best_score = (taken, taken + diagonal, edits), score
             if score - EDIT_COST >= best_score - DROP_OFF:
-                for shift, further in ((-1, 1), (0, 1), (1, 0)):
-                    following[diagonal + shift] = max(following.get(diagonal + shift, 0), taken + further)
-        front, edits = following, edits + 1
+                promising[diagonal] = taken
+        front, edits = _one_more_edit(promising), edits + 1
     return best
 
 
-def _common_run(first: list[int], second: list[int], one: int, other: int, step: int) -> int:
-    limit = min(one, other) + 1 if step < 0 else min(len(first) - one, len(second) - other)
-    count = 0
-    while count < limit and first[one + step * count] == second[other + step * count]:
-        count += 1
-    return count
+def _slide(front: Front, words: list[int], source: list[int], word: int, source_word: int, step: int) -> Front:
+    """Follow each diagonal that is still inside both texts for as long as their words are equal."""
+    room, source_room = (word + 1, source_word + 1) if step < 0 else (len(words) - word, len(source) - source_word)
+    slid = {}
+    for diagonal, taken in front.items():
+        limit = min(room, source_room - diagonal)
+        while taken < limit and words[word + step * taken] == source[source_word + step * (taken + diagonal)]:
+            taken += 1
+        if taken <= limit:
+            slid[diagonal] = taken
+    return slid
+
+
+def _one_more_edit(front: Front) -> Front:
+    following: Front = {}
+    for diagonal, taken in front.items():
+        for shift, further in ((-1, 1), (0, 1), (1, 0)):
+            following[diagonal + shift] = max(following.get(diagonal + shift, 0), taken + further)
+    return following

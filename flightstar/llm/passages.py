@@ -5,7 +5,7 @@
 2. Each occurrence of a seed is joined to the seed's first occurrence in the corpus, whose document is its *source*.
    That makes one match per occurrence, however common the seed is.
 3. A document's matches with each source are chained.
-4. Each chain that is long enough fetches its stretch of the source and is aligned with it word by word.
+4. Each promising chain fetches its stretch of the source and is aligned with it word by word.
 
 Words are split at ASCII white space, and A to Z are lower-cased.
 """
@@ -47,7 +47,18 @@ _CHAINS = pa.schema(
         ("matches", pa.list_(pa.int32())),
     ]
 )
-_PASSAGE_FIELDS = ("start", "end", "source_id", "source_start", "source_end", "n_words", "edits")
+
+
+class Passage(NamedTuple):
+    """Bytes of a document that repeat bytes of its source, with the number of their words and of edits to those."""
+
+    start: int
+    end: int
+    source_id: int
+    source_start: int
+    source_end: int
+    n_words: int
+    edits: int
 
 
 class _Seeds(NamedTuple):
@@ -68,9 +79,8 @@ def remove_passages(
     """Cut passages of `min_words` or more words that repeat earlier text. The first occurrence stays.
 
     Earlier means a smaller `doc_id`, or a smaller offset in the same text. At most `1 - min_identity` of a passage's
-    words may be edited. Returns the documents with their `passages` (byte `start` and `end`, `source_id`,
-    `source_start`, `source_end`, `n_words`, `edits`), `n_bytes`, `n_removed`, the maximal `removed` spans, the `kept`
-    bytes and `kept_text`, in place of any columns of those names.
+    words may be edited. Returns the documents with their `passages` (see `Passage`), `n_bytes`, `n_removed`, the
+    maximal `removed` spans, the `kept` bytes and `kept_text`, in place of any columns of those names.
 
     Null, empty and short texts lose nothing. Rows without a `doc_id` are left out, and rows that share one are one
     document, with the greatest of their texts. No rows give no rows.
@@ -79,7 +89,7 @@ def remove_passages(
         raise ValueError("min_words must be at least four times seed_words")
     pick, emit = partial(_pick_seeds, seed_words=seed_words), partial(_repeated_seeds, seed_words=seed_words)
     seeds = with_key_counts(docs, pick, emit, _SEEDS, keys_per_byte=1 / (3 * seed_words))
-    chains = store(_chains(seeds, seed_words, min_span=min_words // 2))
+    chains = store(_chains(seeds, seed_words, min_words))
 
     sources = docs.select(F.col("doc_id").alias("source_id"), text_bytes().alias("text"))
     fetched = attach(chains, sources, ["source_id"], "inner").selectExpr(
@@ -92,7 +102,7 @@ def remove_passages(
     per_doc = store(fetched).groupBy("doc_id").agg(F.collect_list(chain).alias(work))
     joined = distinct_documents(docs).join(per_doc, "doc_id", "left")
     packed = joined.withColumn(work, F.struct(valid_text().alias("text"), F.col(work).alias("chains")))
-    added = f"passages array<struct<{', '.join(f'{name}: long' for name in _PASSAGE_FIELDS)}>>, {CUT_COLUMNS}"
+    added = f"passages array<struct<{', '.join(f'{name}: long' for name in Passage._fields)}>>, {CUT_COLUMNS}"
     return add_columns(packed, work, added, lambda: partial(_align_and_cut, min_words, min_identity)).drop(work)
 
 
@@ -119,38 +129,51 @@ def _repeated_seeds(doc_ids: np.ndarray, texts: Texts, seeds: _Seeds, counts: np
     )
 
 
-def _chains(seeds: DataFrame, seed_words: int, min_span: int) -> DataFrame:
+def _chains(seeds: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     first = F.expr("min(struct(doc_id AS source_id, word AS source_word, start AS source_start, length)) AS first")
     sources = seeds.groupBy("seed").agg(first).select("seed", "first.*")
     matches = attach(seeds.select("seed", "doc_id", "word"), sources, ["seed"], "inner").drop("seed")
     bucket = F.expr(f"pmod(xxhash64(doc_id), {seeds.count() // MATCHES_PER_BUCKET + 1})")
     buckets = matches.where("doc_id <> source_id OR word <> source_word").withColumn("bucket", bucket).groupBy("bucket")
     schema = "doc_id long, source_id long, source_start int, source_end int, matches array<int>"
-    return buckets.applyInArrow(lambda own: _chain_bucket(own, seed_words, min_span), schema)
+    return buckets.applyInArrow(lambda own: _chain_bucket(own, seed_words, min_words), schema)
 
 
-def _chain_bucket(bucket: pa.Table, seed_words: int, min_span: int) -> pa.Table:
+def _chain_bucket(bucket: pa.Table, seed_words: int, min_words: int) -> pa.Table:
+    """The chains that span half a passage, or that lie in a stretch which all sources together cover without a hole.
+
+    A passage whose parts first occur in different documents has only short chains, of which the alignment extends one.
+    """
+
+    def touching(word: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.diff(word, prepend=0) > seed_words)
+
     names = ("doc_id", "source_id", "word", "source_word", "source_start", "length")
-    bucket = bucket.sort_by([(name, "ascending") for name in names[:3]])
-    doc, source, word, source_word, start, length = (bucket[name].to_numpy() for name in names)
+    bucket = bucket.sort_by([("doc_id", "ascending"), ("word", "ascending")])
+    doc, source, word, *_ = columns = [bucket[name].to_numpy() for name in names]
+    stretches = run_bounds(doc, touching(word))
+    reach = word[stretches[1:] - 1] - word[stretches[:-1]] + 3 * seed_words - 2
+    covered = np.repeat(reach >= min_words, np.diff(stretches))
+    by_source = np.lexsort((source, doc))
+    doc, source, word, source_word, start, length, covered = (column[by_source] for column in (*columns, covered))
 
     # Seeds that touch each other on one diagonal are one exact match.
-    touching = np.cumsum(np.diff(word, prepend=0) > seed_words)
-    bounds = run_bounds(doc, source, word - source_word, touching)
+    bounds = run_bounds(doc, source, word - source_word, touching(word))
     first, last = bounds[:-1], bounds[1:] - 1
     matches = np.stack([word[first], source_word[first], word[last] + seed_words - word[first]], axis=1)
-    source_bytes = np.stack([start[first], start[last] + length[last]], axis=1)
     pairs = run_bounds(doc[first], source[first])
-    wide = word[last[pairs[1:] - 1]] + seed_words - word[first[pairs[:-1]]] >= min_span
+    wide = word[last[pairs[1:] - 1]] + seed_words - word[first[pairs[:-1]]] >= min_words // 2
+    wanted = wide | np.logical_or.reduceat(covered[first], pairs[:-1])
 
     rows = []
-    for low, end in zip(pairs[:-1][wide].tolist(), pairs[1:][wide].tolist()):
-        spans = dict(zip(map(Match._make, matches[low:end].tolist()), source_bytes[low:end].tolist()))
-        for chain in find_chains(list(spans), overlap=seed_words - 1):
-            head, tail = chain[0], chain[-1]
-            if min(tail.word - head.word, tail.source_word - head.source_word) + tail.length >= min_span:
+    for low, end in zip(pairs[:-1][wanted].tolist(), pairs[1:][wanted].tolist()):
+        places = {Match(*match): place for place, match in enumerate(matches[low:end].tolist(), low)}
+        for chain in find_chains(list(places), overlap=seed_words - 1):
+            head, tail = first[places[chain[0]]], last[places[chain[-1]]]
+            span = min(word[tail] - word[head], source_word[tail] - source_word[head]) + seed_words
+            if span >= min_words // 2 or covered[head] or covered[tail]:
                 flat = [number for match in chain for number in match]
-                rows.append((doc[first[low]], source[first[low]], spans[head][0], spans[tail][1], flat))
+                rows.append((doc[head], source[head], start[head], start[tail] + length[tail], flat))
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))
 
 
@@ -163,13 +186,22 @@ def _align_and_cut(min_words: int, min_identity: float, work: pa.StructArray) ->
     found = []
     for count in work.field("chains").value_lengths().fill_null(0).to_pylist():
         words = next(own_words) if count else None
-        passages = {each for _ in range(count) for each in _passages(words, *next(fetched), min_words, min_identity)}
-        found.append(sorted(passages))
-    listed = pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _PASSAGE_FIELDS])))
+        passages = [each for _ in range(count) for each in _passages(words, *next(fetched), min_words, min_identity)]
+        found.append(_outermost(passages))
+    listed = pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in Passage._fields])))
     spans = ([passage[:2] for passage in own] for own in found)
     return [listed, *cut_columns(work.field("text").cast(pa.binary()).to_pylist(), spans)]
 
 
+def _outermost(passages: list[Passage]) -> list[Passage]:
+    """In order, the passages that lie in no other. Of those that coincide, the one with the earliest source stays."""
+    kept: list[Passage] = []
+    for passage in sorted(passages, key=lambda each: (each.start, -each.end, each)):
+        if not kept or passage.end > kept[-1].end:
+            kept.append(passage)
+    return kept
+
+
 def _word_lists(column: pa.Array) -> Iterator[_WordList]:
     texts = Texts.of(column)
     words = split_words(texts)
@@ -187,7 +219,7 @@ def _passages(
     source: _WordList,
     min_words: int,
     min_identity: float,
-) -> Iterator[tuple[int, ...]]:
+) -> Iterator[Passage]:
     """The passages of one chain, given the words of the excerpt that begins `offset` bytes into its source."""
     shift = int(np.searchsorted(source.starts, source_start - offset)) - flat[1]
     chain = [Match(word, other + shift, length) for word, other, length in zip(flat[::3], flat[1::3], flat[2::3])]
@@ -197,4 +229,4 @@ def _passages(
         longer = max(end - start, source_end - source_first)
         if end - start >= min_words and longer - edits >= min_identity * longer:
             in_source = (int(offset + source.starts[source_first]), int(offset + source.ends[source_end - 1]))
-            yield int(words.starts[start]), int(words.ends[end - 1]), source_id, *in_source, end - start, edits
+            yield Passage(int(words.starts[start]), int(words.ends[end - 1]), source_id, *in_source, end - start, edits)

@@ -46,14 +46,15 @@ def test_the_first_chain_is_the_best_and_every_match_is_in_one(matches):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.integers(0, 3), max_size=12), st.lists(st.integers(0, 3), max_size=12))
-def test_edit_distance_is_levenshtein(first, second):
-    assert edit_distance(first, second) == levenshtein(first, second)
+@given(st.lists(st.integers(0, 3), max_size=12), st.lists(st.integers(0, 3), max_size=12), st.integers(0, 12))
+def test_edit_distance_is_levenshtein_up_to_its_limit(first, second, limit):
+    assert edit_distance(first, second, 12) == levenshtein(first, second)
+    assert edit_distance(first, second, limit) == min(levenshtein(first, second), limit + 1)
 
 
 def test_edited_passages_go_and_everything_else_stays(spark):
     chance = random.Random(3)
-    passage, own, long = words(chance, 150), words(chance, 60), words(chance, 40_000)
+    passage, own, quilt, long = (words(chance, count) for count in (150, 60, 54, 40_000))
     inserts = {
         0: passage,
         **{edits: [*passage[:12], *edited(chance, passage[12:-12], edits), *passage[-12:]] for edits in range(1, 9)},
@@ -64,6 +65,9 @@ def test_edited_passages_go_and_everything_else_stays(spark):
         14: [*passage[:60], *words(chance, 30), *passage[90:]],
         15: long,
         16: [*long[:12], *edited(chance, long[12:-12], 300), *long[-12:]],
+        **{17 + place: quilt[18 * place : 18 * place + 18] for place in range(3)},
+        20: quilt,
+        21: quilt,
     }
     texts = {doc_id: " ".join([*words(chance, 40), *insert, *words(chance, 40)]) for doc_id, insert in inserts.items()}
     found = {row.doc_id: row for row in remove_passages(documents(spark, texts.items())).collect()}
@@ -72,7 +76,8 @@ def test_edited_passages_go_and_everything_else_stays(spark):
         return [(each.source_id, texts[doc_id][each.start : each.end].split()) for each in found[doc_id].passages]
 
     assert all(cut(doc_id) == [(0, inserts[doc_id])] for doc_id in (*range(1, 9), 10))
-    assert all(found[doc_id].kept_text == texts[doc_id] for doc_id in (0, 11, 12, 15))
+    assert all(found[doc_id].kept_text == texts[doc_id] for doc_id in (0, 11, 12, 15, 17, 18, 19, 20))
+    assert cut(21) == [(20, quilt)]
     assert (cut(13), cut(14), cut(16)) == ([(13, own)], [(0, passage[:60]), (0, passage[90:])], [(15, inserts[16])])
     for doc_id in range(1, 9):
         [each] = found[doc_id].passages
