@@ -1,8 +1,8 @@
 """Toxicity scores that see through disguised spelling.
 
-Texts are restored by `deobfuscation` and then scored by a noisy-or of learned *cues*: words, and beginnings of words,
-each of which makes a text toxic with some probability. One insult therefore counts as much in a long text as in a short
-one, and length alone raises no score.
+Texts are restored by `deobfuscation` and then scored by a noisy-or of learned *cues*, each of which makes a text toxic
+with some probability. A cue is a word, a stem, or two different words of a stem that is harmless on its own. One insult
+therefore counts as much in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -15,18 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstar.llm.arrays import bounds_of, list_array, run_bounds
+from flightstar.llm.arrays import bounds_of, list_array, owners, run_bounds
 from flightstar.llm.deobfuscation import FIRST_LETTER, Restorer, code_points, train_character_model
 from flightstar.llm.frames import Compute, add_columns, labelled_sample, store, valid_text
-from flightstar.llm.hashing import hash_spans
+from flightstar.llm.hashing import hash_spans, mix
 
 # Beginnings of so many letters are features too, so that one inflection teaches the others.
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = (4, 5, 6, 7)
 MAX_CANDIDATES = 2048
 # Cues are chosen several times, each time without those chosen before: a text with several insults is explained by the
 # first, and the others would never be learned. Such a spare cue must be strong and explain many of the toxic texts.
 COVERS = 8
-SPARE_CUE_STRENGTH = 0.9
+SPARE_CUE_STRENGTH = 0.99
 SPARE_CUE_SHARE = 0.05
 
 _STRENGTHS = np.array([0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.95, 0.99])
@@ -54,10 +54,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 12_
         restorer = Restorer(shipped.value)
 
         def list_features(texts: pa.Array) -> list[pa.Array]:
-            features, bounds = _features(restorer.restore(texts.to_pylist()), restorer.table)
-            ordered = (np.sort(own, axis=None) for own in np.split(features, bounds[1:-1]))
-            distinct = [own[run_bounds(own)[:-1]] for own in ordered]
-            return [list_array(np.concatenate(distinct), bounds_of([len(own) for own in distinct]))]
+            text, features = _features(restorer.restore(texts.to_pylist()), restorer.table)
+            return [list_array(features[np.argsort(text)], bounds_of(np.bincount(text, minlength=len(texts))))]
 
         return list_features
 
@@ -82,12 +80,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
         def score(texts: pa.Array) -> list[pa.Array]:
             restored = restorer.restore(texts.to_pylist())
-            features, bounds = _features(restored, restorer.table)
-            words, kinds = np.nonzero(maybe_cue[features.astype(np.uint16)])
-            hit = np.isin(features[words, kinds], own.cues)
-            text = np.searchsorted(bounds, words[hit], side="right") - 1
-            text, cue = np.unique([text, np.searchsorted(own.cues, features[words, kinds][hit])], axis=1)
-            harmless = np.exp(np.bincount(text, np.log1p(-own.strengths[cue]), len(texts)))
+            text, features = _features(restored, restorer.table)
+            hits = np.flatnonzero(maybe_cue[features.astype(np.uint16)])
+            hits = hits[np.isin(features[hits], own.cues)]
+            strengths = own.strengths[np.searchsorted(own.cues, features[hits])]
+            harmless = np.exp(np.bincount(text[hits], np.log1p(-strengths), len(texts)))
             return [pa.array(restored, pa.string()), pa.array(1 - (1 - own.leak) * harmless)]
 
         return score
@@ -101,15 +98,28 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _features(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of hashes for each run of letters, its own and its stems', and the bounds of each text's rows."""
+    """Each text's number with the hash of each of its distinct features. Words are runs of letters."""
     codes = code_points("\n".join(texts))
     edges = np.flatnonzero(np.diff(np.pad(table.take(codes) >= FIRST_LETTER, 1)))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    features = np.repeat(hash_spans(codes.view(np.uint8), 2 * starts, 2 * lengths)[:, None], len(STEM_LETTERS) + 1, 1)
-    for column, letters in enumerate(STEM_LETTERS, 1):
-        long = np.flatnonzero(lengths >= letters)
-        features[long, column] = ~hash_spans(codes.view(np.uint8), 2 * starts[long], np.full(len(long), 2 * letters))
-    return features.view(np.int64), np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
+    text = owners(np.diff(np.searchsorted(starts, bounds_of([len(each) + 1 for each in texts]))))
+
+    def distinct(words: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the words that begin alike in one text: one of them, the hash of the beginning, and their number."""
+        hashes = hash_spans(codes.view(np.uint8), 2 * starts[words], 2 * letters)
+        keys = hashes + text[words].astype(np.uint64)
+        order = np.argsort(keys)
+        runs = run_bounds(keys[order])
+        return words[order[runs[:-1]]], hashes[order[runs[:-1]]], np.diff(runs)
+
+    words, hashes, _ = distinct(np.arange(len(starts)), lengths)
+    found = [(words, hashes)]
+    for letters in STEM_LETTERS:
+        long = words[lengths[words] >= letters]
+        holders, stems, counts = distinct(long, np.full(len(long), letters))
+        found += [(holders, ~stems), (holders[counts > 1], mix(stems[counts > 1]))]
+    holders, features = map(np.concatenate, zip(*found))
+    return text[holders], features.view(np.int64)
 
 
 def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:

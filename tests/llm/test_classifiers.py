@@ -14,7 +14,7 @@ from flightstar.llm.quality import score_quality, train_quality_model
 from flightstar.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.builders import frame
 from tests.compare import assert_same_table, rows_of
-from tests.llm.corpora import documents, table_of
+from tests.llm.corpora import documents, table_of, words
 
 LABELS = {"doc_id": "bigint", "label": "int"}
 PLAIN = "you are such a good friend and we will meet in the old garden for tea at 10 or 11 with my mp3 player".split()
@@ -79,6 +79,15 @@ def test_disguised_insults_are_restored_and_caught(spark, toxicity_model):
     assert all(score > 0.9 for _, _, score in scored)
 
 
+def test_a_stem_that_is_harmless_once_counts_when_two_words_have_it(spark):
+    chance = random.Random(11)
+    texts = [" ".join(f"grumble{ending}" for ending in words(chance, 1 if n % 4 else 2)) for n in range(120)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(120)], LABELS)
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    scored = score_toxicity(documents(spark, enumerate(["grumbler grumbler", "grumbled, grumbles"])), model)
+    assert rows_of(scored.selectExpr("doc_id", "score > 0.3")) == [(0, False), (1, True)]
+
+
 def test_numbers_double_letters_and_punctuation_stay(toxicity_model):
     text = "we will meet at 10, or 11.30! good mp3 player!!! 漢字 🙂"
     assert Restorer(toxicity_model.surprise).restore([None, text, ""]) == ["", text, ""]
