@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
 from flightstar import geo, models, network, plans, quality, reports, sources, star, streaming, warehouse
@@ -14,16 +15,16 @@ from flightstar.session import build_session
 PACKAGES = (plans, star, sources, warehouse, quality, reports, geo, network, models, streaming)
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Callable]:
     """The entry points that the packages export, by name. Each takes a session first."""
-    return {name: getattr(package, name) for package in PACKAGES for name in package.__all__}
+    return {name: getattr(package, name) for package in packages for name in package.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="flightstar", description="Run one of the flight warehouse's Spark jobs.")
+    parser = argparse.ArgumentParser(prog="flightstar", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(packages).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_parameters(command, job)
@@ -32,10 +33,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = PACKAGES) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, save, master = jobs()[arguments.pop("job")], arguments.pop("save"), arguments.pop("master")
+    arguments = vars(build_parser(packages).parse_args(argv))
+    job, save, master = jobs(packages)[arguments.pop("job")], arguments.pop("save"), arguments.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flightstar").setLevel(logging.INFO)
 
