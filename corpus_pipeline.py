@@ -19,6 +19,7 @@ from flightstar.llm.jaccard import drop_near_duplicates
 from flightstar.llm.mixing import cycle_weights, mix
 from flightstar.llm.repeats import remove_repeats
 from flightstar.llm.toxicity import drop_toxic
+from flightstar.storage import scratch_folder, short_lived_scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read from there, and the stage's own intermediates are released.
+    """
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        path = f"{scratch_folder(spark)}/rows"
+        with short_lived_scratch(spark):
+            docs = store(stage(spark, docs, sf_dir), path)
     return docs

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightstar.llm.arrays import run_bounds
-from flightstar.storage import materialize
+from flightstar.storage import materialize, write_table
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -71,13 +71,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     return store(distinct_documents(texts.withColumn("text", text_bytes().cast("string"))))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, and release the shuffle files behind them: they can be the corpus's size."""
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write rows to a path or the shared folder, and release their shuffle files, which can be the corpus's size."""
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return write_table(rows, path) if path else materialize(rows)
     finally:
         if before != "true":
             settings.set(SHUFFLE_CLEANUP, before)
