@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
+from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ INDENT = "  "
 MAX_COLUMN_WIDTH = 80
 MAX_SPAN = 64
 
+_PADDING_BEFORE = {"center": 0.5, "right": 1}
 _AS_SPACES = "\t\n\f\r"
 _DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z-]+)")
 
@@ -130,7 +132,7 @@ class _Cell(NamedTuple):
     span: int
     column: int
     lines: list[str]
-    alignment: str
+    padding_before: float
 
 
 def _render(element: Element, flow: _Flow, inherited: _Style) -> None:
@@ -205,13 +207,13 @@ def _table_lines(table: Element, style: _Style) -> list[str]:
                 column += 1
             span, rows = (min(max(_integer(cell, name, 1), 1), MAX_SPAN) for name in ("colspan", "rowspan"))
             side = _declarations(cell).get("text-align", cell.attributes.get("align", "").lower())
-            grid[-1].append(_Cell(span, column, _lines(cell, cell_style), {"right": ">", "center": "^"}.get(side, "<")))
+            grid[-1].append(_Cell(span, column, _lines(cell, cell_style), _PADDING_BEFORE.get(side, 0)))
             taken_until.update(dict.fromkeys(range(column, column + span), number + rows))
             column += span
 
     widths: Counter[int] = Counter()
     for span, column, lines, _ in sorted(cell for row in grid for cell in row if cell.lines):
-        needed = min(max(map(len, lines)), MAX_COLUMN_WIDTH) + len(INDENT)
+        needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + len(INDENT)
         widths[column + span - 1] += max(needed - sum(widths[own] for own in range(column, column + span)), 0)
     edges = list(accumulate((widths[column] for column in range(len(taken_until))), initial=0))
     return [*_lines(outside, style), *(line for row in grid for line in _row_lines(row, edges))]
@@ -228,13 +230,23 @@ def _parts(parent: Element, tags: set[str], style: _Style, outside: Element) ->
 
 def _row_lines(row: list[_Cell], edges: list[int]) -> list[str]:
     lines = [""] * max((len(cell.lines) for cell in row), default=0)
-    for span, column, own, alignment in row:
+    filled = [0] * len(lines)
+    for span, column, own, padding_before in row:
         width = edges[column + span] - edges[column] - len(INDENT)
         for number, line in enumerate(own):
-            lines[number] = lines[number].ljust(edges[column]) + f"{line:{alignment}{width}}{INDENT}"
+            start = max(edges[column] + int(padding_before * max(width - _width(line), 0)), filled[number])
+            lines[number] += " " * (start - filled[number]) + line + INDENT
+            filled[number] = start + _width(line) + len(INDENT)
     return [line.rstrip(" ") for line in lines]
 
 
+def _width(line: str) -> int:
+    """The columns that a line takes in a fixed-width font: two for a wide character, none for an accent."""
+    if line.isascii():
+        return len(line)
+    return sum(0 if combining(character) else 1 + (east_asian_width(character) in "WF") for character in line)
+
+
 def _integer(element: Element, attribute: str, default: int) -> int:
     found = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(found[1]) if found else default

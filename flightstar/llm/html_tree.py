@@ -106,14 +106,20 @@ class _Builder:
         element = Element(tag, attributes)
         self.stack[-1].children.append(element)
         if tag not in VOID:
-            self.stack.append(element)
-            self.is_open[tag] += 1
+            self._push(element)
 
     def end(self, tag: str) -> None:
         if tag in TABLE_PARTS or tag in ("table", "template"):
             self._close({tag}, {"table"} if tag in TABLE_PARTS else set())
         elif tag == "br":
             self.start("br", {})
+        elif tag not in BLOCKS:
+            # An inline element ends where it is told to, but the blocks that were opened inside it go on.
+            was_open = list(self.stack)
+            self._close({tag}, SCOPES)
+            for element in was_open[len(self.stack) :]:
+                if element.tag in BLOCKS:
+                    self._push(element)
         elif not self._close(HEADINGS if tag in HEADINGS else {tag}, SCOPES) and tag == "p":
             self.stack[-1].children.append(Element("p"))
 
@@ -128,6 +134,10 @@ class _Builder:
                     break
         return False
 
+    def _push(self, element: Element) -> None:
+        self.stack.append(element)
+        self.is_open[element.tag] += 1
+
     def _pop_to(self, depth: int) -> None:
         while len(self.stack) > depth:
             self.is_open[self.stack.pop().tag] -= 1

@@ -35,6 +35,8 @@ LAYOUTS = {
     "<table><td rowspan=2>a<td colspan=2>wide cell<td>z<tr><td>b<td>c<br>d<td>e<tr hidden><td>no</table>": (
         "a  wide cell  z\n   b  c       e\n      d"
     ),
+    "<table><td>漢字<td>a<tr><td>e\u0301<td>b<tr><td align=center>cc<td>d": "漢字  a\ne\u0301     b\n cc   d",
+    "<b><p>one</b> line</p>next": "one line\n\nnext",
     "<table>stray<tr><td><table><td>a<td>b<tr><td>cc</table><td>d</table>": "stray\na   b  d\ncc",
 }
 
