@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightstar.llm.arrays import Texts
-from flightstar.llm.frames import add_columns, labelled_sample, valid_text
+from flightstar.llm.frames import add_columns, labelled_sample, store, valid_text
 from flightstar.llm.hashing import GOLDEN, MIXERS, split_words
 
 BUCKET_BITS = 17
@@ -61,14 +61,14 @@ def train_quality_model(
         part = part.sort_by("doc_id")
         model = _descend(part["text"], part["label"].to_numpy(), steps, rate, seed)
         parameters = np.vstack([model.embeddings, model.output.T]).tobytes()
-        return pa.table({"part": part["part"][:1], "rows": [len(part)], "parameters": [parameters]})
+        return pa.table({"rows": [len(part)], "parameters": [parameters]})
 
     parts = sample.withColumn("part", F.expr(f"pmod(xxhash64(doc_id), {part_count})")).groupBy("part")
-    total, rows = np.zeros(((1 << BUCKET_BITS) + 2, DIMENSION), np.float32), 0
-    for part in sorted(parts.applyInArrow(train_part, "part long, rows long, parameters binary").collect()):
-        total += part.rows * np.frombuffer(part.parameters, np.float32).reshape(total.shape)
+    total, rows = np.zeros(((1 << BUCKET_BITS) + 2, DIMENSION)), 0
+    for part in store(parts.applyInArrow(train_part, "rows long, parameters binary")).toLocalIterator():
+        total += np.float64(part.rows) * np.frombuffer(part.parameters, np.float32).reshape(total.shape)
         rows += part.rows
-    average = total / max(rows, 1)
+    average = (total / max(rows, 1)).astype(np.float32)
     return QualityModel(average[:-2], average[-2:].T)
 
 
