@@ -15,6 +15,9 @@ from flightstar.storage import checkpoint, materialize
 
 STEPS_PER_CHECKPOINT = 5
 
+# Lets Spark split a hub's edges over tasks although the state has just been grouped by node; see `attach`.
+SAME_HASH = "xxhash64(string(src)) = xxhash64(string(node))"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` on an edge to another, with its `component`: the least node that a chain of edges joins it to.
@@ -69,7 +72,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     scores = nodes.selectExpr("node", f"{even}D AS score").unionByName(pool)
     received = F.expr(f"sum(score * share) + if(dst IS NULL, {1 - damping}D, 0) AS score")
     for iteration in range(1, iterations + 1):
-        passed_on = flows.join(scores, F.expr("src <=> node"))
+        passed_on = flows.join(scores, F.expr(f"src <=> node AND {SAME_HASH}"))
         scores = passed_on.groupBy("dst").agg(received).withColumnRenamed("dst", "node")
         if iteration % STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
@@ -95,7 +98,7 @@ def least_costs(start: DataFrame, edges: DataFrame, extend_sql: Mapping[str, str
     improved = " OR ".join(f"{cost} IS DISTINCT FROM old_{cost}" for cost in costs)
     while not state.where("improved").isEmpty():
         for _ in range(STEPS_PER_CHECKPOINT):
-            offers = moves.join(state, F.expr("src = node AND (stays OR improved)"))
+            offers = moves.join(state, F.expr(f"src = node AND {SAME_HASH} AND (stays OR improved)"))
             state = offers.groupBy("dst").agg(*best, *before)
             state = state.selectExpr("dst AS node", *costs, f"{improved} AS improved")
         state = checkpoint(state)
