@@ -83,7 +83,8 @@ class Importer:
     def run_cycle(self, inbox: Inbox, publish: Callable[[list[str]], None] = lambda labels: None) -> None:
         """Import the inbox's new files. `publish` gets the labels that gained rows, before the cycle counts as done."""
         for name in IMPORTED_TABLES:
-            make_folder(self.spark, self._table(name))
+            if not exists(self.spark, self._table(name)):
+                make_folder(self.spark, self._table(name))
         with short_lived_scratch(self.spark):
             last = next(committed_numbers(self.spark, self._imports(), "cycle"), None)
             if last and not exists(self.spark, f"{self._imports()}/cycle={last}/_DONE"):
@@ -117,7 +118,11 @@ class Importer:
 
     def _plan(self, lines: DataFrame, known: DataFrame) -> int:
         files = lines.groupBy("table_name", "file_path").agg(F.expr("min(line_seq) landed"), F.expr("count(*) lines"))
-        placed = with_running(materialize(files), "landed", tiers=["table_name"], before=Running("sum", "lines"))
+        files = materialize(files)
+        for (name,) in files.select("table_name").subtract(known.select("table_name")).collect():
+            if read_or_empty(self.spark, self._table(name), INPUT_TABLES[name]).inputFiles():
+                raise ValueError(f"{self._table(name)} was not made by importing, so nothing can be appended to it")
+        placed = with_running(files, "landed", tiers=["table_name"], before=Running("sum", "lines"))
         next_seq = known.agg(F.expr("max(first_seq + lines)")).first()[0] or 0
         planned = placed.selectExpr("table_name", "file_path", f"before + {next_seq} AS first_seq", "lines")
         write_committed(planned, self._imports(), "cycle")

@@ -17,7 +17,7 @@ from flightstar.schemas import STAR
 from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.files import FolderInbox
 from flightstar.sources.tables import read_table
-from tests.builders import run
+from tests.builders import data_folder, run
 from tests.compare import assert_same_table, rows_of
 
 BOX = {"tl_y": 4, "tl_x": 1, "br_y": 2, "br_x": 3}
@@ -103,6 +103,11 @@ def test_importing_the_same_files_again_adds_nothing(spark, folders):
     assert import_files(spark, *folders).count() == 14 and sorted(Path(folders[1]).rglob("*")) == before
 
 
+def test_an_import_touches_no_input_table_that_something_else_made(spark, folders, tmp_path):
+    with pytest.raises(ValueError, match="not made by importing"):
+        import_files(spark, folders[0], data_folder(tmp_path))
+
+
 def test_cycles_take_each_file_once_survive_a_stop_and_leave_other_snapshots_alone(spark, tmp_path, monkeypatch):
     inbox, data, output = (tmp_path / name for name in ("in box", "data", "output"))
 
