@@ -36,6 +36,7 @@ CROWD = 4096
 
 _PIECES = "key long, bytes binary, doc_id long, start int, lead int, crowded boolean"
 _OCCURRENCES = "first_doc_id long, first_start int, length int, doc_id long, start int"
+_SPAN = ("length(bytes) AS length", "doc_id", "start")
 _STEP = 1 << 15
 
 
@@ -48,6 +49,23 @@ class _Pieces(NamedTuple):
     leads: np.ndarray
 
 
+class _Fold(NamedTuple):
+    """Crowded pieces, and the first of each set of equal ones with the number of its `copies`."""
+
+    pieces: DataFrame
+    firsts: DataFrame
+
+    def groups(self) -> DataFrame:
+        digest = "unhex(sha2(bytes, 256)) AS digest"
+        named = self.firsts.where("copies > 1").selectExpr(digest, "doc_id AS first_doc_id", "start AS first_start")
+        return attach(self.pieces.selectExpr(digest, *_SPAN), named, ["digest"], "inner").drop("digest")
+
+    def later_copies(self) -> DataFrame:
+        """The pieces that aren't firsts. They are dealt by place, lest all copies of a piece meet in one task."""
+        both = self.pieces.selectExpr(*_SPAN).union(self.firsts.selectExpr(*_SPAN))
+        return both.groupBy(*both.columns).count().where("count = 1").drop("count")
+
+
 def maximal_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD) -> DataFrame:
     """One row for each occurrence (`doc_id`, byte `start`) of each maximal repeat.
 
@@ -55,7 +73,8 @@ def maximal_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CR
     than `crowd` pieces share an anchor, the copies of a piece are a group of their own and the first stands for them
     in other groups. Odd rows are treated as in `remove_repeats`.
     """
-    return _find(docs, min_bytes, crowd, SuffixArray.all_occurrences).distinct()
+    found, folds = _find(docs, min_bytes, crowd, SuffixArray.all_occurrences)
+    return union_all([found, *(fold.groups() for fold in folds)]).distinct()
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD) -> DataFrame:
@@ -68,8 +87,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CRO
     Null, empty and short texts lose nothing. Rows without a `doc_id` are left out, and rows that share one are one
     document, with the greatest of their texts. No rows give no rows.
     """
-    found = _find(docs, min_bytes, crowd, SuffixArray.later_occurrences)
-    later = found.where("doc_id <> first_doc_id OR start <> first_start")
+    found, folds = _find(docs, min_bytes, crowd, SuffixArray.later_occurrences)
+    later = union_all([found, *(fold.later_copies() for fold in folds)])
     work = spare_name(docs, "work")
     spans = later.groupBy("doc_id").agg(F.expr(f"collect_list(shiftleft(bigint(start), 32) + length) AS {work}"))
     joined = distinct_documents(docs).join(store(spans), "doc_id", "left")
@@ -85,24 +104,26 @@ def _cut(work: pa.StructArray) -> list[pa.Array]:
     return cut_columns(work.field("text").cast(pa.binary()).to_pylist(), map(unpack, work.field("spans")))
 
 
-def _find(docs: DataFrame, min_bytes: int, crowd: int, report: Callable[[SuffixArray], pa.Table]) -> DataFrame:
+def _find(
+    docs: DataFrame, min_bytes: int, crowd: int, report: Callable[[SuffixArray], pa.Table]
+) -> tuple[DataFrame, list[_Fold]]:
     if not 1 <= min_bytes <= 256:
         raise ValueError("min_bytes must be between 1 and 256")
     cut, emit = partial(_cut_into_pieces, min_bytes=min_bytes), partial(_repeated_pieces, crowd=crowd)
     pieces = with_key_counts(docs, cut, emit, _PIECES, keys_per_byte=3 / min_bytes)
-    ready, copies = _thin_crowds(pieces, min_bytes, crowd)
+    ready, folds = _thin_crowds(pieces, min_bytes, crowd)
     bucket = f"pmod(key, {ready.count() // CROWD + 1}) AS bucket"
     buckets = ready.selectExpr(bucket, "key", "bytes", "doc_id", "start").groupBy("bucket")
-    return union_all([buckets.applyInArrow(lambda own: report(SuffixArray(own, min_bytes)), _OCCURRENCES), *copies])
+    return buckets.applyInArrow(lambda own: report(SuffixArray(own, min_bytes)), _OCCURRENCES), folds
 
 
-def _thin_crowds(pieces: DataFrame, min_bytes: int, crowd: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Pieces of which no key has more than `crowd`, and the groups of equal pieces that were folded to get there.
+def _thin_crowds(pieces: DataFrame, min_bytes: int, crowd: int) -> tuple[DataFrame, list[_Fold]]:
+    """Pieces of which no key has more than `crowd`, and the equal pieces that were folded to get there.
 
     A crowd that is still too large once its copies are folded is a frequent phrase in many contexts. Its pieces are
     cut into shorter ones that are keyed by more of their bytes: in the end single windows, keyed by all of them.
     """
-    ready, copies = [pieces.where("NOT crowded")], []
+    ready, folds = [pieces.where("NOT crowded")], []
     for windows in (None, 8, 1):
         crowded = pieces.where("crowded")
         if crowded.isEmpty():
@@ -112,16 +133,12 @@ def _thin_crowds(pieces: DataFrame, min_bytes: int, crowd: int) -> tuple[DataFra
         earliest = F.expr("min(struct(doc_id, start, lead)) AS first")
         folded = crowded.groupBy("key", "bytes").agg(earliest, F.expr("count(*) AS copies"))
         firsts = store(folded.select("key", "bytes", "first.*", "copies"))
-
-        digest = "unhex(sha2(bytes, 256)) AS digest"
-        groups = firsts.where("copies > 1").selectExpr(digest, "doc_id AS first_doc_id", "start AS first_start")
-        places = crowded.selectExpr(digest, "length(bytes) AS length", "doc_id", "start")
-        copies.append(attach(places, groups, ["digest"], "inner").drop("digest"))
+        folds.append(_Fold(crowded, firsts))
 
         still = firsts.groupBy("key").count().where(f"count > {crowd} AND {windows != 1}")
         pieces = store(attach(firsts, still, ["key"]).withColumn("crowded", F.expr("count IS NOT NULL")))
         ready.append(pieces.where("NOT crowded"))
-    return union_all(ready), copies
+    return union_all(ready), folds
 
 
 def _split(pieces: DataFrame, windows: int, min_bytes: int) -> DataFrame:
