@@ -6,7 +6,7 @@ same anchor at the same offset. Neighbouring windows mostly share their anchor a
 text. Pieces whose anchor occurs nowhere else stay behind; the others meet in buckets, and each bucket gets a suffix
 array. Hashes only decide where bytes meet: repeats are found by comparing the bytes.
 
-A repeat is maximal within the pieces that hold it. A longer passage appears as a chain of overlapping repeats.
+A bucket's repeats are maximal within its pieces, so a long passage is found as a chain of overlapping ones.
 """
 
 from __future__ import annotations
@@ -69,12 +69,14 @@ class _Fold(NamedTuple):
 def maximal_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD) -> DataFrame:
     """One row for each occurrence (`doc_id`, byte `start`) of each maximal repeat.
 
-    A repeat's group is named by its `length` and its first occurrence, `first_doc_id` and `first_start`. Where more
-    than `crowd` pieces share an anchor, the copies of a piece are a group of their own and the first stands for them
-    in other groups. Odd rows are treated as in `remove_repeats`.
+    A repeat's group is named by its `length` and its first occurrence, `first_doc_id` and `first_start`. A passage is
+    one group of its full length, unless a part of it also occurs in further places: that part is then a group with all
+    its occurrences, and so is the text on either side of it. Where more than `crowd` pieces share an anchor, the copies
+    of a piece are a group of their own and the first stands for them in other groups. Odd rows are treated as in
+    `remove_repeats`.
     """
     found, folds = _find(docs, min_bytes, crowd, SuffixArray.all_occurrences)
-    return union_all([found, *(fold.groups() for fold in folds)]).distinct()
+    return _join_chains(store(union_all([found, *(fold.groups() for fold in folds)]).distinct()))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD) -> DataFrame:
@@ -96,6 +98,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CRO
     return add_columns(packed, work, CUT_COLUMNS, lambda: _cut).drop(work)
 
 
+def _join_chains(occurrences: DataFrame) -> DataFrame:
+    """Unite overlapping repeats that occur in the same pattern. The windows run over the repeats of one document."""
+    group = ["first_doc_id", "first_start", "length"]
+    repeats = occurrences.groupBy(*group).agg(F.expr("bit_xor(xxhash64(doc_id, start - first_start)) AS pattern"))
+    along = "PARTITION BY first_doc_id, pattern ORDER BY first_start, length ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    chains = (
+        repeats.withColumn("reached", F.expr(f"max(first_start + length) OVER ({along} 1 PRECEDING)"))
+        .withColumn("opens", F.expr("reached IS NULL OR first_start > reached"))
+        .withColumn("chain", F.expr(f"count_if(opens) OVER ({along} CURRENT ROW)"))
+        .withColumn("end", F.expr("max(first_start + length) OVER (PARTITION BY first_doc_id, pattern, chain)"))
+    )
+    united = attach(occurrences, chains.where("opens").select(*group, "end"), group, "inner")
+    return united.selectExpr("first_doc_id", "first_start", "end - first_start AS length", "doc_id", "start")
+
+
 def _cut(work: pa.StructArray) -> list[pa.Array]:
     def unpack(spans: pa.ListScalar) -> zip:
         starts, lengths = np.divmod(spans.values.to_numpy() if spans.is_valid else np.zeros(0, np.int64), 1 << 32)

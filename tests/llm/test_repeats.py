@@ -85,10 +85,19 @@ def test_crowds_shards_and_odd_texts_match_brute_force(spark, monkeypatch, min_b
     assert rows_of(result, "doc_id", "removed", "kept") == brute_force(corpus, min_bytes)
 
 
-def test_a_group_lists_every_occurrence_of_a_passage(spark):
-    passage = " ".join(words(random.Random(1), 30))[:100]
-    found = maximal_repeats(documents(spark, [(n, f"{str(n) * n}{passage}{n}") for n in range(1, 5)]))
-    assert groups_of(found.collect()) == {(1, 1, 100): {(1, 1), (2, 2), (3, 3), (4, 4)}}
+def test_a_passage_is_one_group_of_its_full_length_with_every_occurrence(spark):
+    short, long = (" ".join(words(random.Random(size), size))[:size] for size in (100, 2000))
+    rows = [(n, f"{str(n) * n}{short if n < 5 else long}{n}") for n in range(1, 8)]
+    assert groups_of(maximal_repeats(documents(spark, [*rows, (8, f"{long}|{long}")])).collect()) == {
+        (1, 1, 100): {(1, 1), (2, 2), (3, 3), (4, 4)},
+        (5, 5, 2000): {(5, 5), (6, 6), (7, 7), (8, 0), (8, 2001)},
+    }
+
+
+def test_copies_in_a_crowd_are_listed_too(spark):
+    text = " ".join(words(random.Random(1), 60))
+    found = maximal_repeats(documents(spark, [(n, text) for n in range(5)]), crowd=2)
+    assert groups_of(found.collect()) == {(0, 0, len(text)): {(n, 0) for n in range(5)}}
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_split_characters(spark):
