@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from flightstar.llm.arrays import Texts, binary_array, bounds_of, list_array, ranges
-from flightstar.llm.frames import add_columns, valid_text
+from flightstar.llm.frames import Compute, add_columns, valid_text
 
 # The pattern that byte-level vocabularies in the style of GPT-2 are trained with. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,6 +21,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The last byte but one of every white-space character outside ASCII.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 512
 
 
@@ -59,7 +60,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
     added = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
     texts = docs.withColumn("text", valid_text())
-    return add_columns(texts, "text", added, lambda: _Encoder(shipped.value), slice_size=4 << 20)
+    return add_columns(texts, "text", added, lambda: _Encoder(shipped.value), _SLICE_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -70,14 +71,32 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     that is null or unknown. A null list is empty. Every row stays, and columns of the new names are replaced.
     """
     shipped = rows.sparkSession.sparkContext.broadcast(_token_bytes(tokenizer))
+    decoded = add_columns(rows, "token_ids", "decoded binary", lambda: lambda ids: [_join_tokens(shipped.value, ids)])
+    return decoded.withColumn("decoded_text", valid_text("decoded"))
 
-    def join_tokens(lists: pa.ListArray) -> list[pa.Array]:
-        tokens, ids = shipped.value, lists.flatten().fill_null(-1).to_numpy()
-        joined = Texts.of(tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)))
-        return [binary_array(joined.data, joined.bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])]
 
-    decoded = add_columns(rows, "token_ids", "decoded binary", lambda: join_tokens)
-    return decoded.withColumn("decoded_text", valid_text("decoded"))
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add `token_ids` as `encode` does and their `decoded` bytes as `decode` does, in one Python process per task."""
+    shipped = docs.sparkSession.sparkContext.broadcast((tokenizer.to_str(), _token_bytes(tokenizer)))
+
+    def start_task() -> Compute:
+        definition, tokens = shipped.value
+        encoder = _Encoder(definition)
+
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            ids, *_ = encoder(texts)
+            return [ids, _join_tokens(tokens, ids)]
+
+        return there_and_back
+
+    added = "token_ids array<int>, decoded binary"
+    return add_columns(docs.withColumn("text", valid_text()), "text", added, start_task, _SLICE_BYTES)
+
+
+def _join_tokens(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    joined = Texts.of(tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)))
+    return binary_array(joined.data, joined.bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
 
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:

@@ -109,4 +109,15 @@ def add_columns(
             compute = compute or start_task()
             yield pa.record_batch([*part.columns, *compute(part[source])], schema.names)
 
-    return kept.mapInArrow(extend, schema)
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from extend(batches)
+        _release_memory()
+
+    return kept.mapInArrow(run_task, schema)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep each operator's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

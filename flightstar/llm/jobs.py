@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flightstar.llm.bpe import decode, encode, load_ranks
+from flightstar.llm.bpe import load_ranks, round_trip
 from flightstar.llm.html_text import extract_text
 from flightstar.llm.inner_products import build_length_index, quantize, top_inner_products
 from flightstar.llm.jaccard import near_duplicate_groups
@@ -43,6 +43,8 @@ MAX_EPOCHS = 2
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.3
 
+_CUT_SUMMARY = ("doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans")
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the laid-out visible text of each web page."""
@@ -68,15 +70,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when passages of 50 words that nearly repeat earlier text go, and their sources."""
-    return remove_passages(_texts(spark, data_dir)).select(
-        *_cut_digest(), F.expr("sort_array(array_distinct(passages.source_id)) AS source_doc_ids")
-    )
+    """Each document's text without the passages of 50 words that nearly repeat earlier text, and those passages."""
+    sources = "sort_array(array_distinct(passages.source_id)) AS source_doc_ids"
+    return remove_passages(_texts(spark, data_dir)).selectExpr(*_CUT_SUMMARY, sources, "passages", "kept_text AS text")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every string of 100 bytes that also starts earlier in the corpus goes."""
-    return remove_repeats(_texts(spark, data_dir)).select(*_cut_digest())
+    return remove_repeats(_texts(spark, data_dir)).selectExpr(*_CUT_SUMMARY, "sha2(kept, 256) AS kept_sha256")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +89,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the bytes that they decode to."""
-    tokenizer = corpus_tokenizer(tokenizer_dir)
-    encoded = encode(_texts(spark, data_dir), tokenizer).select("doc_id", "token_ids")
-    return decode(encoded, tokenizer).selectExpr(
+    return round_trip(_texts(spark, data_dir), corpus_tokenizer(tokenizer_dir)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
@@ -144,8 +143,3 @@ def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out:
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
-
-
-def _cut_digest() -> list[Column]:
-    names = ("doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256")
-    return [F.expr(name) for name in names]
