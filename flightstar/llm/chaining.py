@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import compress, count, pairwise
+from operator import ne
 from typing import NamedTuple
 
 # A matched word earns 1. This is charged for each word of either text that lies between two chained matches.
@@ -18,6 +19,8 @@ DROP_OFF = 8
 
 _NOTHING = (float("-inf"), -1)
 
+# The words of a text. A memoryview is best, since slicing it copies nothing.
+Hashes = Sequence[int]
 # For some number of edits: the most words of a text that can be aligned with so many more words of its source.
 Front = dict[int, int]
 
@@ -93,7 +96,7 @@ def find_chains(matches: Sequence[Match], overlap: int = 0, gap_cost: float = GA
     return chains
 
 
-def align(chain: Sequence[Match], words: list[int], source: list[int], max_gap_edits: int) -> list[Alignment]:
+def align(chain: Sequence[Match], words: Hashes, source: Hashes, max_gap_edits: int) -> list[Alignment]:
     """Align what lies between a chain's matches, and extend its ends as far as the texts stay alike.
 
     A gap that needs more than `max_gap_edits` edits is text of its own, and the chain is cut there.
@@ -113,30 +116,33 @@ def align(chain: Sequence[Match], words: list[int], source: list[int], max_gap_e
     alignments = []
     for first, last, edits in parts:
         end, source_end = last.word + last.length, last.source_word + last.length
-        left, source_left, left_edits = _extend(words, source, first.word - 1, first.source_word - 1, -1)
-        right, source_right, right_edits = _extend(words, source, end, source_end, 1)
+        left, source_left, left_edits = _extend(words[: first.word][::-1], source[: first.source_word][::-1])
+        right, source_right, right_edits = _extend(words[end:], source[source_end:])
         spans = (first.word - left, end + right, first.source_word - source_left, source_end + source_right)
         alignments.append(Alignment(*spans, edits + left_edits + right_edits))
     return alignments
 
 
-def edit_distance(first: list[int], second: list[int], limit: int) -> int:
+def edit_distance(first: Hashes, second: Hashes, limit: int) -> int:
     """The fewest insertions, deletions and replacements that turn one sequence into the other, or else `limit + 1`."""
     front = {0: 0}
     for edits in range(limit + 1):
-        front = _slide(front, first, second, 0, 0, 1)
+        front = _slide(front, first, second)
         if front.get(len(second) - len(first)) == len(first):
             return edits
         front = _one_more_edit(front)
     return limit + 1
 
 
-def _extend(words: list[int], source: list[int], word: int, source_word: int, step: int) -> tuple[int, int, int]:
-    """The words of each text, and the edits, of the best-scoring extension from two positions in one direction."""
-    best, best_score, edits, front = (0, 0, 0), 0, 0, {0: 0}
+def _extend(words: Hashes, source: Hashes) -> tuple[int, int, int]:
+    """The words of each text, and the edits, of the best-scoring alignment of their beginnings."""
+    equal = next(compress(count(), map(ne, words, source)), min(len(words), len(source)))
+    best, best_score, edits, front = (equal, equal, 0), equal, 0, {0: equal}
+    if not _may_recover(words, source, equal):
+        return best
     while front:
         promising = {}
-        for diagonal, taken in _slide(front, words, source, word, source_word, step).items():
+        for diagonal, taken in _slide(front, words, source).items():
             score = max(taken, taken + diagonal) - (EDIT_COST + 1) * edits
             if score > best_score:
                 best, best_score = (taken, taken + diagonal, edits), score
@@ -146,13 +152,21 @@ def _extend(words: list[int], source: list[int], word: int, source_word: int, st
     return best
 
 
-def _slide(front: Front, words: list[int], source: list[int], word: int, source_word: int, step: int) -> Front:
+def _may_recover(words: Hashes, source: Hashes, difference: int) -> bool:
+    """Whether the texts share two words in a row soon after their first difference.
+
+    One equal word never repays an edit, so without such a pair every extension falls by `DROP_OFF` within this reach.
+    """
+    reach = slice(difference, difference + 2 * DROP_OFF)
+    return not set(pairwise(words[reach])).isdisjoint(pairwise(source[reach]))
+
+
+def _slide(front: Front, words: Hashes, source: Hashes) -> Front:
     """Follow each diagonal that is still inside both texts for as long as their words are equal."""
-    room, source_room = (word + 1, source_word + 1) if step < 0 else (len(words) - word, len(source) - source_word)
-    slid = {}
+    room, source_room, slid = len(words), len(source), {}
     for diagonal, taken in front.items():
         limit = min(room, source_room - diagonal)
-        while taken < limit and words[word + step * taken] == source[source_word + step * (taken + diagonal)]:
+        while taken < limit and words[taken] == source[taken + diagonal]:
             taken += 1
         if taken <= limit:
             slid[diagonal] = taken
@@ -162,6 +176,7 @@ def _slide(front: Front, words: list[int], source: list[int], word: int, source_
 def _one_more_edit(front: Front) -> Front:
     following: Front = {}
     for diagonal, taken in front.items():
-        for shift, further in ((-1, 1), (0, 1), (1, 0)):
-            following[diagonal + shift] = max(following.get(diagonal + shift, 0), taken + further)
+        for reached, further in ((diagonal - 1, taken + 1), (diagonal, taken + 1), (diagonal + 1, taken)):
+            if following.get(reached, -1) < further:
+                following[reached] = further
     return following

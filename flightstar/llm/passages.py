@@ -12,6 +12,7 @@ Words are split at ASCII white space, and A to Z are lower-cased.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -68,9 +69,9 @@ class _Seeds(NamedTuple):
 
 
 class _WordList(NamedTuple):
-    hashes: list[int]
-    starts: np.ndarray
-    ends: np.ndarray
+    hashes: memoryview
+    starts: memoryview
+    ends: memoryview
 
 
 def remove_passages(
@@ -180,7 +181,9 @@ def _chain_bucket(bucket: pa.Table, seed_words: int, min_words: int) -> pa.Table
 def _align_and_cut(min_words: int, min_identity: float, work: pa.StructArray) -> list[pa.Array]:
     chains, chained = work.field("chains").flatten(), work.field("chains").is_valid()
     fields = (chains.field(name).to_pylist() for name in ("source_id", "source_start", "offset", "matches"))
-    fetched = zip(*fields, _word_lists(chains.field("excerpt")))
+    excerpts = chains.field("excerpt").dictionary_encode()
+    excerpt_words = list(_word_lists(excerpts.dictionary))
+    fetched = zip(*fields, (excerpt_words[index] for index in excerpts.indices.to_numpy().tolist()))
     own_words = _word_lists(work.field("text").filter(chained))
 
     found = []
@@ -205,9 +208,10 @@ def _outermost(passages: list[Passage]) -> list[Passage]:
 def _word_lists(column: pa.Array) -> Iterator[_WordList]:
     texts = Texts.of(column)
     words = split_words(texts)
-    for offset, (first, end) in zip(texts.bounds, pairwise(words.bounds)):
-        hashes = words.hashes[first:end].view(np.int64).tolist()
-        yield _WordList(hashes, words.starts[first:end] - offset, words.ends[first:end] - offset)
+    offsets = np.repeat(texts.bounds[:-1], np.diff(words.bounds))
+    hashes, starts, ends = map(memoryview, (words.hashes, words.starts - offsets, words.ends - offsets))
+    for first, end in pairwise(words.bounds.tolist()):
+        yield _WordList(hashes[first:end], starts[first:end], ends[first:end])
 
 
 def _passages(
@@ -221,12 +225,12 @@ def _passages(
     min_identity: float,
 ) -> Iterator[Passage]:
     """The passages of one chain, given the words of the excerpt that begins `offset` bytes into its source."""
-    shift = int(np.searchsorted(source.starts, source_start - offset)) - flat[1]
+    shift = bisect_left(source.starts, source_start - offset) - flat[1]
     chain = [Match(word, other + shift, length) for word, other, length in zip(flat[::3], flat[1::3], flat[2::3])]
     if any(words.hashes[word : word + size] != source.hashes[other : other + size] for word, other, size in chain):
         return
     for start, end, source_first, source_end, edits in align(chain, words.hashes, source.hashes, min_words // 4):
         longer = max(end - start, source_end - source_first)
         if end - start >= min_words and longer - edits >= min_identity * longer:
-            in_source = (int(offset + source.starts[source_first]), int(offset + source.ends[source_end - 1]))
-            yield Passage(int(words.starts[start]), int(words.ends[end - 1]), source_id, *in_source, end - start, edits)
+            in_source = (offset + source.starts[source_first], offset + source.ends[source_end - 1])
+            yield Passage(words.starts[start], words.ends[end - 1], source_id, *in_source, end - start, edits)

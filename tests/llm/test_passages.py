@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flightstar.llm import jobs
-from flightstar.llm.chaining import GAP_COST, Match, edit_distance, find_chains
+from flightstar.llm.chaining import GAP_COST, Match, align, edit_distance, find_chains
 from flightstar.llm.passages import remove_passages
 from tests.compare import rows_of
 from tests.llm.corpora import documents, edited, texts_of, words
@@ -111,3 +111,22 @@ def test_odd_rows_and_clashing_columns(spark):
         (4, 0, "", "mine"),
         (5, 0, " \n", "mine"),
     ]
+
+
+@pytest.mark.parametrize("vocabulary", [3, 12, 1000])
+def test_giving_up_on_an_extension_early_changes_no_alignment(monkeypatch, vocabulary):
+    chance = random.Random(vocabulary)
+
+    def noisy(original):
+        rate = chance.random()
+        choices = ([chance.randrange(vocabulary) for _ in range(chance.randrange(3))] for _ in original)
+        return [new for old, others in zip(original, choices) for new in (others if chance.random() < rate else [old])]
+
+    cases = []
+    for _ in range(1500):
+        left, right = (chance.choices(range(vocabulary), k=chance.randrange(50)) for _ in range(2))
+        source_left = noisy(left)
+        cases.append(([Match(len(left), len(source_left), 1)], [*left, -1, *right], [*source_left, -1, *noisy(right)]))
+    early = [align(*case, max_gap_edits=0) for case in cases]
+    monkeypatch.setattr("flightstar.llm.chaining._may_recover", lambda *_: True)
+    assert early == [align(*case, max_gap_edits=0) for case in cases]
