@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 
 from flightstar.llm import jobs
-from flightstar.llm.bpe import SPLIT_PATTERN, decode, encode
+from flightstar.llm.bpe import SPLIT_PATTERN, decode, encode, round_trip
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpora import documents, texts_of
@@ -73,3 +73,10 @@ def test_incomplete_characters_and_unknown_ids_are_replaced(spark, oracle, token
 def test_a_batch_without_any_text(spark, tokenizer):
     encoded = encode(documents(spark, [(1, None), (2, "")]), tokenizer)
     assert rows_of(decode(encoded, tokenizer), "token_ids", "decoded") == [([], b"")] * 2
+
+
+def test_the_round_trip_keeps_odd_and_repeated_rows(spark, oracle, tokenizer):
+    texts = [None, "", "same", "same", "".join(PARTS), "wörd, " * 20_000]
+    docs = documents(spark, [(None, text) for text in texts], "token_ids", "decoded", "other")
+    rows = round_trip(docs, tokenizer).select("token_ids", "decoded", "other").collect()
+    assert rows == [(oracle.encode_ordinary(text or ""), (text or "").encode(), "mine") for text in texts]
