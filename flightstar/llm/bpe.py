@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from flightstar.llm.arrays import Texts, binary_array, bounds_of, list_array, ranges
+from flightstar.llm.arrays import Texts, binary_array, bounds_of, list_array
 from flightstar.llm.frames import Compute, add_columns, valid_text
 
 # The pattern that byte-level vocabularies in the style of GPT-2 are trained with. Each match is encoded on its own.
@@ -23,6 +23,8 @@ _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 512
+# A task remembers the tokens of the first words that it meets, among them all frequent ones, up to so many bytes.
+_REMEMBERED_BYTES = 4 << 20
 
 
 def byte_characters() -> list[str]:
@@ -51,16 +53,16 @@ def load_ranks(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the `token_ids` of each whole `text`, and the characters from `token_starts` to `token_ends` that they cover.
+def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataFrame:
+    """Add the `token_ids` of each whole `text` and, with `offsets`, the characters that each token covers.
 
-    The tokenizer is one from `load_ranks`. Tokens that hold parts of one character all cover that character. A null or
-    empty text has no tokens. Every row stays, repeated or not, and columns of the new names are replaced.
+    The tokenizer is one from `load_ranks`. Offsets run from `token_starts` to `token_ends`, and tokens that hold parts
+    of one character all cover that character. A null or empty text has no tokens. Every row stays, repeated or not, and
+    columns of the new names are replaced.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    added = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    texts = docs.withColumn("text", valid_text())
-    return add_columns(texts, "text", added, lambda: _Encoder(shipped.value), _SLICE_BYTES)
+    if offsets:
+        return _with_tokens(docs, tokenizer, ["token_starts array<int>", "token_ends array<int>"], _character_offsets)
+    return _with_tokens(docs, tokenizer, [], lambda tokens, ids: [])
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -77,22 +79,44 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `token_ids` as `encode` does and their `decoded` bytes as `decode` does, in one Python process per task."""
+    return _with_tokens(docs, tokenizer, ["decoded binary"], lambda tokens, ids: [_join_tokens(tokens, ids)])
+
+
+def _with_tokens(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    derived_ddl: list[str],
+    derive: Callable[[pa.Array, pa.ListArray], list[pa.Array]],
+) -> DataFrame:
+    """Add `token_ids`, and the columns that `derive` makes of the vocabulary's bytes and those ids."""
     shipped = docs.sparkSession.sparkContext.broadcast((tokenizer.to_str(), _token_bytes(tokenizer)))
 
     def start_task() -> Compute:
         definition, tokens = shipped.value
         encoder = _Encoder(definition)
 
-        def there_and_back(texts: pa.Array) -> list[pa.Array]:
-            ids, *_ = encoder(texts)
-            return [ids, _join_tokens(tokens, ids)]
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            ids = encoder.encode(texts)
+            return [ids, *derive(tokens, ids)]
 
-        return there_and_back
+        return compute
 
-    added = "token_ids array<int>, decoded binary"
+    added = ", ".join(["token_ids array<int>", *derived_ddl])
     return add_columns(docs.withColumn("text", valid_text()), "text", added, start_task, _SLICE_BYTES)
 
 
+def _character_offsets(tokens: pa.Array, lists: pa.ListArray) -> list[pa.Array]:
+    """Where each token starts and ends in its text, by counting the bytes that begin a character."""
+    vocabulary = Texts.of(tokens)
+    begins = vocabulary.data & 0xC0 != 0x80
+    characters, continues = np.diff(bounds_of(begins)[vocabulary.bounds]), ~begins[vocabulary.bounds[:-1]]
+    ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+    so_far = bounds_of(characters[ids])
+    ends = so_far[1:] - np.repeat(so_far[bounds[:-1]], np.diff(bounds))
+    starts = ends - (characters + continues)[ids]
+    return [list_array(offsets.astype(np.int32), bounds) for offsets in (starts, ends)]
+
+
 def _join_tokens(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     joined = Texts.of(tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)))
@@ -107,45 +131,46 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
 
 
 class _Encoder:
-    """Encodes the distinct words of a batch once each, and assembles the texts' tokens from them."""
+    """Encodes each distinct word once, and assembles the texts' tokens from those of their words."""
 
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
+        self.tokenizer, self.remembered_bytes = Tokenizer.from_str(definition), remembered_bytes
+        self.known_words, self.known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def __call__(self, column: pa.Array) -> list[pa.Array]:
-        texts = Texts.of(column)
+    def encode(self, column: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        texts, known = Texts.of(column), len(self.known_words)
         cuts = _word_cuts(texts)
-        words = binary_array(texts.data, cuts).dictionary_encode()
-        distinct, word = words.dictionary.cast(pa.string()), words.indices.to_numpy()
-        ids, offsets, counts = self._encode_words(distinct)
-
-        tokens = ranges(bounds_of(counts)[word], counts[word])
-        first_words = np.searchsorted(cuts, texts.bounds)
-        characters = bounds_of(pc.utf8_length(distinct).to_numpy()[word])
-        in_text = characters[:-1] - np.repeat(characters[first_words[:-1]], np.diff(first_words))
-        shift = np.repeat(in_text.astype(np.int32), counts[word])
-        bounds = bounds_of(counts[word])[first_words]
-        columns = (ids[tokens], offsets[::2][tokens] + shift, offsets[1::2][tokens] + shift)
-        return [list_array(values, bounds) for values in columns]
-
-    def _encode_words(self, words: pa.Array) -> list[np.ndarray]:
-        """All ids, their starts and ends in turn, and the number of tokens of each word."""
-        parts = [[np.zeros(0, np.int32)] * 3]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            own = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoding = self.tokenizer.encode(own, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int32)
-            counts = np.bincount(encoding.word_ids, minlength=len(own))
-            parts.append([np.array(encoding.ids, np.int32), offsets, counts])
-        return [np.concatenate(column) for column in zip(*parts)]
+        # A dictionary is in order of first appearance, so the known words keep their places.
+        words = pa.concat_arrays([self.known_words, binary_array(texts.data, cuts)]).dictionary_encode()
+        distinct = words.dictionary
+        new = (distinct[first : first + _WORDS_PER_CALL] for first in range(known, len(distinct), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self.known_ids, *map(self._encode_words, new)])
+
+        fitting = np.count_nonzero(np.cumsum(pc.binary_length(distinct).to_numpy()) <= self.remembered_bytes)
+        self.known_words, self.known_ids = distinct[:fitting], ids[:fitting]
+        in_order = ids.take(words.indices[known:])
+        return list_array(in_order.values, in_order.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        listed = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(encoding.word_ids, minlength=len(words))
+        return list_array(np.array(encoding.ids, np.int32), bounds_of(counts))
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
-    """Positions that no match of the pattern spans: the ends of texts, and spaces that follow a visible character."""
+    """Positions that no match of the pattern spans.
+
+    They are the ends of texts, spaces that follow a visible character, and, within ASCII, the ends of runs of letters.
+    """
     data = texts.data
     spaces = np.flatnonzero(data[2:] == 0x20) + 2
     last, before_last = data[spaces - 1], data[spaces - 2]
+    lowered = data | 0x20
+    letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cuts[spaces[(last > 0x20) & ((last < 0x80) | ~np.isin(before_last, _IN_WIDE_SPACE))]] = True
     cuts[texts.bounds] = True
     return np.flatnonzero(cuts)

@@ -9,11 +9,12 @@ import random
 from itertools import accumulate, pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from flightstar.llm import jobs
-from flightstar.llm.bpe import SPLIT_PATTERN, decode, encode, round_trip
+from flightstar.llm.bpe import SPLIT_PATTERN, _Encoder, decode, encode, round_trip
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpora import documents, texts_of
@@ -80,3 +81,18 @@ def test_the_round_trip_keeps_odd_and_repeated_rows(spark, oracle, tokenizer):
     docs = documents(spark, [(None, text) for text in texts], "token_ids", "decoded", "other")
     rows = round_trip(docs, tokenizer).select("token_ids", "decoded", "other").collect()
     assert rows == [(oracle.encode_ordinary(text or ""), (text or "").encode(), "mine") for text in texts]
+
+
+@pytest.mark.parametrize("remembered_bytes", [0, 300, 1 << 20])
+def test_remembered_words_stay_bounded_and_change_no_token(oracle, tokenizer, remembered_bytes):
+    chance, encoder = random.Random(12), _Encoder(tokenizer.to_str(), remembered_bytes)
+    parts = [*PARTS, *"@AZ[`z{", "'r", "e"]
+    for size in (200, 1, 0, 500, 200):
+        texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(size)]
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(oracle.encode_ordinary, texts))
+        assert sum(map(len, encoder.known_words.to_pylist())) <= remembered_bytes
+
+
+def test_offsets_can_be_left_out(spark, oracle, tokenizer):
+    encoded = encode(documents(spark, [(1, "two words")]), tokenizer, offsets=False)
+    assert rows_of(encoded) == [(1, "two words", oracle.encode_ordinary("two words"))]
