@@ -53,7 +53,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `lang` and `source` with its `token_ids` and their number."""
-    tokens = encode(docs.select("doc_id", "lang", "source", "text"), jobs.corpus_tokenizer())
+    tokens = encode(docs.select("doc_id", "lang", "source", "text"), jobs.corpus_tokenizer(), offsets=False)
     return tokens.selectExpr("doc_id", "lang", "source", "bigint(size(token_ids)) AS n_tokens", "token_ids")
 
 
