@@ -6,8 +6,9 @@ See Abouelhoda and Ohlebusch, "Chaining algorithms for multiple genome compariso
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import compress, count, pairwise
+from math import inf
 from operator import ne
 from typing import NamedTuple
 
@@ -65,6 +66,17 @@ class FenwickMaximum:
         return best
 
 
+def maximal_matches(matches: Iterable[Match], words: Hashes, source: Hashes) -> list[Match]:
+    """Each match grown both ways for as long as the words are equal. Those that grow together are one."""
+    grown, reached = [], {}
+    for word, other, length in sorted(matches):
+        if reached.get(word - other, 0) <= word and (right := _equal_words(words[word:], source[other:])) >= length:
+            left = _equal_words(words[:word][::-1], source[:other][::-1])
+            grown.append(Match(word - left, other - left, left + right))
+            reached[word - other] = word + right
+    return grown
+
+
 def find_chains(matches: Sequence[Match], overlap: int = 0, gap_cost: float = GAP_COST) -> list[list[Match]]:
     """Split matches into chains that advance in both texts, best first. Neighbours may share `overlap` words.
 
@@ -96,16 +108,19 @@ def find_chains(matches: Sequence[Match], overlap: int = 0, gap_cost: float = GA
     return chains
 
 
-def align(chain: Sequence[Match], words: Hashes, source: Hashes, max_gap_edits: int) -> list[Alignment]:
+def align(
+    chain: Sequence[Match], words: Hashes, source: Hashes, max_gap_edits: int, itself: float = inf
+) -> list[Alignment]:
     """Align what lies between a chain's matches, and extend its ends as far as the texts stay alike.
 
-    A gap that needs more than `max_gap_edits` edits is text of its own, and the chain is cut there.
+    A gap that needs more than `max_gap_edits` edits is text of its own, and the chain is cut there. If the source is
+    the same text from word `itself` on, no word is aligned with itself or a later one.
     """
     parts, first, edits = [], chain[0], 0
     for match, following in pairwise(chain):
         step = min(match.length, following.word - match.word, following.source_word - match.source_word)
         between = words[match.word + step : following.word], source[match.source_word + step : following.source_word]
-        gap = edit_distance(*between, max_gap_edits)
+        gap = edit_distance(*between, max_gap_edits, match.word - match.source_word - itself)
         if gap > max_gap_edits:
             parts.append((first, match, edits))
             first, edits = following, 0
@@ -116,27 +131,39 @@ def align(chain: Sequence[Match], words: Hashes, source: Hashes, max_gap_edits:
     alignments = []
     for first, last, edits in parts:
         end, source_end = last.word + last.length, last.source_word + last.length
-        left, source_left, left_edits = _extend(words[: first.word][::-1], source[: first.source_word][::-1])
-        right, source_right, right_edits = _extend(words[end:], source[source_end:])
+        before = words[: first.word][::-1], source[: first.source_word][::-1]
+        left, source_left, left_edits = _extend(*before, itself + first.source_word - first.word)
+        right, source_right, right_edits = _extend(words[end:], source[source_end:], end - source_end - itself)
         spans = (first.word - left, end + right, first.source_word - source_left, source_end + source_right)
         alignments.append(Alignment(*spans, edits + left_edits + right_edits))
     return alignments
 
 
-def edit_distance(first: Hashes, second: Hashes, limit: int) -> int:
+def edit_distance(first: Hashes, second: Hashes, limit: int, barred: float = inf) -> int:
     """The fewest insertions, deletions and replacements that turn one sequence into the other, or else `limit + 1`."""
     front = {0: 0}
     for edits in range(limit + 1):
         front = _slide(front, first, second)
         if front.get(len(second) - len(first)) == len(first):
             return edits
-        front = _one_more_edit(front)
+        front = _one_more_edit(front, barred)
     return limit + 1
 
 
-def _extend(words: Hashes, source: Hashes) -> tuple[int, int, int]:
+def _equal_words(words: Hashes, source: Hashes) -> int:
+    """How many words the texts begin with alike. Whole blocks are much faster to compare than single words."""
+    room, equal, block = min(len(words), len(source)), 0, 16
+    while block >= 16:
+        if equal + block <= room and words[equal : equal + block] == source[equal : equal + block]:
+            equal, block = equal + block, 2 * block
+        else:
+            block //= 2
+    return next(compress(count(equal), map(ne, words[equal:], source[equal:])), room)
+
+
+def _extend(words: Hashes, source: Hashes, barred: float) -> tuple[int, int, int]:
     """The words of each text, and the edits, of the best-scoring alignment of their beginnings."""
-    equal = next(compress(count(), map(ne, words, source)), min(len(words), len(source)))
+    equal = _equal_words(words, source)
     best, best_score, edits, front = (equal, equal, 0), equal, 0, {0: equal}
     if not _may_recover(words, source, equal):
         return best
@@ -148,7 +175,7 @@ def _extend(words: Hashes, source: Hashes) -> tuple[int, int, int]:
                 best, best_score = (taken, taken + diagonal, edits), score
             if score - EDIT_COST >= best_score - DROP_OFF:
                 promising[diagonal] = taken
-        front, edits = _one_more_edit(promising), edits + 1
+        front, edits = _one_more_edit(promising, barred), edits + 1
     return best
 
 
@@ -173,10 +200,11 @@ def _slide(front: Front, words: Hashes, source: Hashes) -> Front:
     return slid
 
 
-def _one_more_edit(front: Front) -> Front:
+def _one_more_edit(front: Front, barred: float) -> Front:
     following: Front = {}
     for diagonal, taken in front.items():
         for reached, further in ((diagonal - 1, taken + 1), (diagonal, taken + 1), (diagonal + 1, taken)):
             if following.get(reached, -1) < further:
                 following[reached] = further
+    following.pop(barred, None)
     return following

@@ -1,21 +1,18 @@
 """Passages that repeat earlier text exactly or with small edits, found by seeding, chaining and aligning.
 
-1. *Seeds* are sequences of `seed_words` words: of every `seed_words` consecutive ones, that with the least hash. Two
-   texts that share `2 * seed_words - 1` words in a row therefore share a seed.
-2. Each occurrence of a seed is joined to the seed's first occurrence in the corpus, whose document is its *source*.
-   That makes one match per occurrence, however common the seed is.
-3. A document's matches with each source are chained.
-4. Each promising chain fetches its stretch of the source and is aligned with it word by word.
+1. `seeding` finds exact matches between each document and earlier text, whose document is their *source*.
+2. A document fetches an excerpt of each source, around their matches.
+3. Its matches with each source are chained, and each promising chain is aligned word by word.
 
 Words are split at ASCII white space, and A to Z are lower-cased.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -23,31 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstar.llm.arrays import Texts, ranges, run_bounds
-from flightstar.llm.chaining import Match, align, find_chains
-from flightstar.llm.counting import with_key_counts
+from flightstar.llm.arrays import Texts
+from flightstar.llm.chaining import Alignment, Hashes, Match, align, find_chains, maximal_matches
 from flightstar.llm.frames import add_columns, distinct_documents, spare_name, store, text_bytes, valid_text
-from flightstar.llm.hashing import Words, hash_ngrams, minimizers, mix, split_words
+from flightstar.llm.hashing import split_words
+from flightstar.llm.seeding import find_matches
 from flightstar.llm.spans import CUT_COLUMNS, cut_columns
 from flightstar.operators.joins import attach
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 SEED_WORDS = 6
-# A chain fetches this much more of its source on either side, for extending its ends.
-MARGIN_BYTES = 384
-MATCHES_PER_BUCKET = 1 << 14
-
-_SEEDS = "seed long, doc_id long, word int, start int, length int"
-_CHAINS = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("source_id", pa.int64()),
-        ("source_start", pa.int32()),
-        ("source_end", pa.int32()),
-        ("matches", pa.list_(pa.int32())),
-    ]
-)
+# An excerpt has this much more of its source on either side of the matches, for extending their ends.
+MARGIN_WORDS = 64
 
 
 class Passage(NamedTuple):
@@ -62,10 +47,22 @@ class Passage(NamedTuple):
     edits: int
 
 
-class _Seeds(NamedTuple):
-    keys: np.ndarray
-    firsts: np.ndarray
-    words: Words
+class _Rule(NamedTuple):
+    min_words: int
+    min_identity: float
+    seed_words: int
+
+    def admits(self, words: Hashes, itself: float, found: Alignment) -> bool:
+        """Whether an alignment is a passage. If the source is the same text, it begins at word `itself`."""
+        start, end, source_start, source_end, edits = found
+        longer = max(end - start, source_end - source_start)
+        if end - start < self.min_words or (longer - edits) / longer < self.min_identity:
+            return False
+        if itself == inf or itself + source_end <= start or not edits:
+            return True
+        # Edits add up where a passage overlaps its source, so it must still be like the part of the source that stays.
+        staying = set(words[itself + source_start : start])
+        return sum(map(staying.__contains__, words[start:end])) / (end - start) >= self.min_identity
 
 
 class _WordList(NamedTuple):
@@ -88,109 +85,40 @@ def remove_passages(
     """
     if min_words < 4 * seed_words:
         raise ValueError("min_words must be at least four times seed_words")
-    pick, emit = partial(_pick_seeds, seed_words=seed_words), partial(_repeated_seeds, seed_words=seed_words)
-    seeds = with_key_counts(docs, pick, emit, _SEEDS, keys_per_byte=1 / (3 * seed_words))
-    chains = store(_chains(seeds, seed_words, min_words))
-
-    sources = docs.select(F.col("doc_id").alias("source_id"), text_bytes().alias("text"))
-    fetched = attach(chains, sources, ["source_id"], "inner").selectExpr(
-        *_CHAINS.names,
-        f"greatest(source_start - {MARGIN_BYTES}, 0) AS offset",
-        f"substring(text, offset + 1, source_end - offset + {MARGIN_BYTES}) AS excerpt",
-    )
+    rule = _Rule(min_words, min_identity, seed_words)
+    pairs = find_matches(docs, seed_words, min_words, min_identity, MARGIN_WORDS)
+
     work = spare_name(docs, "work")
-    chain = F.struct("source_id", "source_start", "matches", "offset", "excerpt")
-    per_doc = store(fetched).groupBy("doc_id").agg(F.collect_list(chain).alias(work))
-    joined = distinct_documents(docs).join(per_doc, "doc_id", "left")
-    packed = joined.withColumn(work, F.struct(valid_text().alias("text"), F.col(work).alias("chains")))
+    joined = distinct_documents(docs).join(_excerpts(docs, pairs).withColumnRenamed("excerpts", work), "doc_id", "left")
+    packed = joined.withColumn(work, F.struct(valid_text().alias("text"), "doc_id", F.col(work).alias("excerpts")))
     added = f"passages array<struct<{', '.join(f'{name}: long' for name in Passage._fields)}>>, {CUT_COLUMNS}"
-    return add_columns(packed, work, added, lambda: partial(_align_and_cut, min_words, min_identity)).drop(work)
+    return add_columns(packed, work, added, lambda: partial(_align_and_cut, rule)).drop(work)
 
 
-def _pick_seeds(texts: Texts, seed_words: int) -> _Seeds:
-    words = split_words(texts)
-    hashes = hash_ngrams(words.hashes, np.arange(len(words.hashes)), seed_words)
-    windows = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - 2 * seed_words + 2, 0))
-    chosen = windows + minimizers(hashes, seed_words)[windows]
-    firsts = chosen[run_bounds(chosen)[:-1]]
-    return _Seeds(mix(hashes[firsts]), firsts, words)
-
-
-def _repeated_seeds(doc_ids: np.ndarray, texts: Texts, seeds: _Seeds, counts: np.ndarray, seed_words: int) -> pa.Table:
-    firsts, words = seeds.firsts[counts > 1], seeds.words
-    doc = np.searchsorted(words.bounds, firsts, side="right") - 1
-    return pa.table(
-        {
-            "seed": seeds.keys[counts > 1].view(np.int64),
-            "doc_id": doc_ids[doc],
-            "word": (firsts - words.bounds[doc]).astype(np.int32),
-            "start": (words.starts[firsts] - texts.bounds[doc]).astype(np.int32),
-            "length": (words.ends[firsts + seed_words - 1] - words.starts[firsts]).astype(np.int32),
-        }
+def _excerpts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each document's `excerpts` of its sources, with their matches."""
+    texts = distinct_documents(docs.select("doc_id", "text"))
+    sources = texts.select(F.col("doc_id").alias("source_id"), text_bytes().alias("text"))
+    fetched = attach(pairs, sources, ["source_id"], "inner").selectExpr(
+        *("doc_id", "source_id", "matches", "excerpt_word", "excerpt_start"),
+        "substring(text, excerpt_start + 1, excerpt_end - excerpt_start) AS text",
     )
+    return store(fetched).groupBy("doc_id").agg(F.collect_list(F.struct(*fetched.columns[1:])).alias("excerpts"))
 
 
-def _chains(seeds: DataFrame, seed_words: int, min_words: int) -> DataFrame:
-    first = F.expr("min(struct(doc_id AS source_id, word AS source_word, start AS source_start, length)) AS first")
-    sources = seeds.groupBy("seed").agg(first).select("seed", "first.*")
-    matches = attach(seeds.select("seed", "doc_id", "word"), sources, ["seed"], "inner").drop("seed")
-    bucket = F.expr(f"pmod(xxhash64(doc_id), {seeds.count() // MATCHES_PER_BUCKET + 1})")
-    buckets = matches.where("doc_id <> source_id OR word <> source_word").withColumn("bucket", bucket).groupBy("bucket")
-    schema = "doc_id long, source_id long, source_start int, source_end int, matches array<int>"
-    return buckets.applyInArrow(lambda own: _chain_bucket(own, seed_words, min_words), schema)
-
-
-def _chain_bucket(bucket: pa.Table, seed_words: int, min_words: int) -> pa.Table:
-    """The chains that span half a passage, or that lie in a stretch which all sources together cover without a hole.
-
-    A passage whose parts first occur in different documents has only short chains, of which the alignment extends one.
-    """
-
-    def touching(word: np.ndarray) -> np.ndarray:
-        return np.cumsum(np.diff(word, prepend=0) > seed_words)
-
-    names = ("doc_id", "source_id", "word", "source_word", "source_start", "length")
-    bucket = bucket.sort_by([("doc_id", "ascending"), ("word", "ascending")])
-    doc, source, word, *_ = columns = [bucket[name].to_numpy() for name in names]
-    stretches = run_bounds(doc, touching(word))
-    reach = word[stretches[1:] - 1] - word[stretches[:-1]] + 3 * seed_words - 2
-    covered = np.repeat(reach >= min_words, np.diff(stretches))
-    by_source = np.lexsort((source, doc))
-    doc, source, word, source_word, start, length, covered = (column[by_source] for column in (*columns, covered))
-
-    # Seeds that touch each other on one diagonal are one exact match.
-    bounds = run_bounds(doc, source, word - source_word, touching(word))
-    first, last = bounds[:-1], bounds[1:] - 1
-    matches = np.stack([word[first], source_word[first], word[last] + seed_words - word[first]], axis=1)
-    pairs = run_bounds(doc[first], source[first])
-    wide = word[last[pairs[1:] - 1]] + seed_words - word[first[pairs[:-1]]] >= min_words // 2
-    wanted = wide | np.logical_or.reduceat(covered[first], pairs[:-1])
-
-    rows = []
-    for low, end in zip(pairs[:-1][wanted].tolist(), pairs[1:][wanted].tolist()):
-        places = {Match(*match): place for place, match in enumerate(matches[low:end].tolist(), low)}
-        for chain in find_chains(list(places), overlap=seed_words - 1):
-            head, tail = first[places[chain[0]]], last[places[chain[-1]]]
-            span = min(word[tail] - word[head], source_word[tail] - source_word[head]) + seed_words
-            if span >= min_words // 2 or covered[head] or covered[tail]:
-                flat = [number for match in chain for number in match]
-                rows.append((doc[head], source[head], start[head], start[tail] + length[tail], flat))
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_CHAINS)))
-
-
-def _align_and_cut(min_words: int, min_identity: float, work: pa.StructArray) -> list[pa.Array]:
-    chains, chained = work.field("chains").flatten(), work.field("chains").is_valid()
-    fields = (chains.field(name).to_pylist() for name in ("source_id", "source_start", "offset", "matches"))
-    excerpts = chains.field("excerpt").dictionary_encode()
-    excerpt_words = list(_word_lists(excerpts.dictionary))
-    fetched = zip(*fields, (excerpt_words[index] for index in excerpts.indices.to_numpy().tolist()))
-    own_words = _word_lists(work.field("text").filter(chained))
+def _align_and_cut(rule: _Rule, work: pa.StructArray) -> list[pa.Array]:
+    excerpts, matched = work.field("excerpts").flatten(), work.field("excerpts").is_valid()
+    fields = (excerpts.field(name).to_pylist() for name in ("source_id", "excerpt_word", "excerpt_start", "matches"))
+    texts = excerpts.field("text").dictionary_encode()
+    excerpt_words = list(_word_lists(texts.dictionary))
+    fetched = zip(*fields, (excerpt_words[index] for index in texts.indices.to_numpy().tolist()))
+    own_words = _word_lists(work.field("text").filter(matched))
 
     found = []
-    for count in work.field("chains").value_lengths().fill_null(0).to_pylist():
+    counts = work.field("excerpts").value_lengths().fill_null(0).to_pylist()
+    for doc, count in zip(work.field("doc_id").to_pylist(), counts):
         words = next(own_words) if count else None
-        passages = [each for _ in range(count) for each in _passages(words, *next(fetched), min_words, min_identity)]
-        found.append(_outermost(passages))
+        found.append(_outermost([each for _ in range(count) for each in _passages(rule, doc, words, *next(fetched))]))
     listed = pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in Passage._fields])))
     spans = ([passage[:2] for passage in own] for own in found)
     return [listed, *cut_columns(work.field("text").cast(pa.binary()).to_pylist(), spans)]
@@ -215,22 +143,27 @@ def _word_lists(column: pa.Array) -> Iterator[_WordList]:
 
 
 def _passages(
+    rule: _Rule,
+    doc_id: int,
     words: _WordList,
     source_id: int,
-    source_start: int,
+    first_word: int,
     offset: int,
     flat: list[int],
     source: _WordList,
-    min_words: int,
-    min_identity: float,
 ) -> Iterator[Passage]:
-    """The passages of one chain, given the words of the excerpt that begins `offset` bytes into its source."""
-    shift = bisect_left(source.starts, source_start - offset) - flat[1]
-    chain = [Match(word, other + shift, length) for word, other, length in zip(flat[::3], flat[1::3], flat[2::3])]
-    if any(words.hashes[word : word + size] != source.hashes[other : other + size] for word, other, size in chain):
-        return
-    for start, end, source_first, source_end, edits in align(chain, words.hashes, source.hashes, min_words // 4):
-        longer = max(end - start, source_end - source_first)
-        if end - start >= min_words and longer - edits >= min_identity * longer:
-            in_source = (offset + source.starts[source_first], offset + source.ends[source_end - 1])
-            yield Passage(words.starts[start], words.ends[end - 1], source_id, *in_source, end - start, edits)
+    """The passages that repeat an excerpt, which begins `first_word` words and `offset` bytes into its source."""
+    given = (Match(word, other - first_word, length) for word, other, length in zip(flat[::3], flat[1::3], flat[2::3]))
+    found, itself = [], first_word if source_id == doc_id else inf
+    admits = partial(rule.admits, words.hashes, itself)
+    for chain in find_chains(maximal_matches(given, words.hashes, source.hashes), overlap=rule.seed_words - 1):
+        if chain[-1].word + chain[-1].length - chain[0].word < rule.min_words // 2:
+            continue
+        parts = list(filter(admits, align(chain, words.hashes, source.hashes, rule.min_words // 4, itself)))
+        for word, other, length in chain:
+            if length >= rule.min_words and not any(each.start <= word <= each.end - length for each in parts):
+                parts.append(Alignment(word, word + length, other, other + length, 0))
+        found += parts
+    for start, end, source_first, source_end, edits in found:
+        in_source = (offset + source.starts[source_first], offset + source.ends[source_end - 1])
+        yield Passage(words.starts[start], words.ends[end - 1], source_id, *in_source, end - start, edits)

@@ -91,7 +91,7 @@ def test_the_job_catches_every_exact_passage_and_spares_documents_without_shared
         for doc_id, text in sorted(texts_of(medium_dir).items()):
             parts = text.encode().lower().split()
             for window in zip(*(parts[start:] for start in range(length))):
-                if hash(window) in seen and (length < 50 or len(set(window)) > 10):
+                if hash(window) in seen:
                     found.add(doc_id)
                 seen.add(hash(window))
         return found
@@ -100,6 +100,17 @@ def test_the_job_catches_every_exact_passage_and_spares_documents_without_shared
     assert repeating(50) <= cut <= repeating(12)
 
 
+def test_an_exact_repeat_goes_although_all_its_parts_occur_earlier_in_fragments(spark):
+    chance = random.Random(5)
+    passage = words(chance, 70)
+    fragments = [*(passage[start : start + 30] for start in range(0, 41, 5)), ["to"] * 23, ["to"] * 30]
+    inserts = [*fragments, passage, ["to"] * 50, passage, ["to"] * 50]
+    texts = [" ".join([*words(chance, 20), *insert, *words(chance, 20)]) for insert in inserts]
+    found = remove_passages(documents(spark, enumerate(texts))).collect()
+    cut = {(row.doc_id, each.source_id, row.text[each.start : each.end]) for row in found for each in row.passages}
+    assert cut == {(first + 2, first, " ".join(inserts[first])) for first in (len(fragments), len(fragments) + 1)}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     shared = " ".join(f"é{word}" for word in words(random.Random(4), 70))
     rows = [(None, shared), (1, shared), (1, shared), (1, "less"), (2, shared), (3, None), (4, ""), (5, " \n")]
