@@ -44,6 +44,20 @@ class Alignment(NamedTuple):
     edits: int
 
 
+class Edges(NamedTuple):
+    """Whether a source goes on before and after the words of it that are at hand."""
+
+    before: bool = False
+    after: bool = False
+
+
+WHOLE = Edges()
+
+
+class ExcerptTooShortError(Exception):
+    """An alignment depends on words of the source that are not at hand."""
+
+
 class FenwickMaximum:
     """The greatest (value, item) among the first slots of an array whose slots only ever rise."""
 
@@ -109,12 +123,13 @@ def find_chains(matches: Sequence[Match], overlap: int = 0, gap_cost: float = GA
 
 
 def align(
-    chain: Sequence[Match], words: Hashes, source: Hashes, max_gap_edits: int, itself: float = inf
+    chain: Sequence[Match], words: Hashes, source: Hashes, max_gap_edits: int, itself: float = inf, edges: Edges = WHOLE
 ) -> list[Alignment]:
     """Align what lies between a chain's matches, and extend its ends as far as the texts stay alike.
 
     A gap that needs more than `max_gap_edits` edits is text of its own, and the chain is cut there. If the source is
-    the same text from word `itself` on, no word is aligned with itself or a later one.
+    the same text from word `itself` on, no word is aligned with itself or a later one. An extension that reaches
+    one of the open `edges` raises `ExcerptTooShortError`.
     """
     parts, first, edits = [], chain[0], 0
     for match, following in pairwise(chain):
@@ -132,8 +147,9 @@ def align(
     for first, last, edits in parts:
         end, source_end = last.word + last.length, last.source_word + last.length
         before = words[: first.word][::-1], source[: first.source_word][::-1]
-        left, source_left, left_edits = _extend(*before, itself + first.source_word - first.word)
-        right, source_right, right_edits = _extend(words[end:], source[source_end:], end - source_end - itself)
+        left, source_left, left_edits = _extend(*before, itself + first.source_word - first.word, edges.before)
+        after = words[end:], source[source_end:]
+        right, source_right, right_edits = _extend(*after, end - source_end - itself, edges.after)
         spans = (first.word - left, end + right, first.source_word - source_left, source_end + source_right)
         alignments.append(Alignment(*spans, edits + left_edits + right_edits))
     return alignments
@@ -161,15 +177,17 @@ def _equal_words(words: Hashes, source: Hashes) -> int:
     return next(compress(count(equal), map(ne, words[equal:], source[equal:])), room)
 
 
-def _extend(words: Hashes, source: Hashes, barred: float) -> tuple[int, int, int]:
+def _extend(words: Hashes, source: Hashes, barred: float, goes_on: bool) -> tuple[int, int, int]:
     """The words of each text, and the edits, of the best-scoring alignment of their beginnings."""
     equal = _equal_words(words, source)
     best, best_score, edits, front = (equal, equal, 0), equal, 0, {0: equal}
+    if goes_on and equal < len(words) and equal + 2 * DROP_OFF > len(source):
+        raise ExcerptTooShortError
     if not _may_recover(words, source, equal):
         return best
     while front:
         promising = {}
-        for diagonal, taken in _slide(front, words, source).items():
+        for diagonal, taken in _slide(front, words, source, goes_on).items():
             score = max(taken, taken + diagonal) - (EDIT_COST + 1) * edits
             if score > best_score:
                 best, best_score = (taken, taken + diagonal, edits), score
@@ -188,13 +206,15 @@ def _may_recover(words: Hashes, source: Hashes, difference: int) -> bool:
     return not set(pairwise(words[reach])).isdisjoint(pairwise(source[reach]))
 
 
-def _slide(front: Front, words: Hashes, source: Hashes) -> Front:
+def _slide(front: Front, words: Hashes, source: Hashes, goes_on: bool = False) -> Front:
     """Follow each diagonal that is still inside both texts for as long as their words are equal."""
     room, source_room, slid = len(words), len(source), {}
     for diagonal, taken in front.items():
         limit = min(room, source_room - diagonal)
         while taken < limit and words[taken] == source[taken + diagonal]:
             taken += 1
+        if goes_on and limit <= taken < room:
+            raise ExcerptTooShortError
         if taken <= limit:
             slid[diagonal] = taken
     return slid

@@ -3,6 +3,7 @@
 1. `seeding` finds exact matches between each document and earlier text, whose document is their *source*.
 2. A document fetches an excerpt of each source, around their matches.
 3. Its matches with each source are chained, and each promising chain is aligned word by word.
+4. Where an alignment reaches the edge of the excerpt, the document is aligned again with the whole of that source.
 
 Words are split at ASCII white space, and A to Z are lower-cased.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from math import inf
 from typing import NamedTuple
 
@@ -21,7 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightstar.llm.arrays import Texts
-from flightstar.llm.chaining import Alignment, Hashes, Match, align, find_chains, maximal_matches
+from flightstar.llm.chaining import (
+    Alignment,
+    Edges,
+    ExcerptTooShortError,
+    Hashes,
+    Match,
+    align,
+    find_chains,
+    maximal_matches,
+)
 from flightstar.llm.frames import add_columns, distinct_documents, spare_name, store, text_bytes, valid_text
 from flightstar.llm.hashing import split_words
 from flightstar.llm.seeding import find_matches
@@ -31,7 +41,7 @@ from flightstar.operators.joins import attach
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 SEED_WORDS = 6
-# An excerpt has this much more of its source on either side of the matches, for extending their ends.
+# The first excerpt has this much more of its source on either side of the matches. Results don't depend on it.
 MARGIN_WORDS = 64
 
 
@@ -47,6 +57,12 @@ class Passage(NamedTuple):
     edits: int
 
 
+_PASSAGES = f"passages array<struct<{', '.join(f'{name}: long' for name in Passage._fields)}>>"
+_PASSAGE_LISTS = pa.list_(pa.struct([(name, pa.int64()) for name in Passage._fields]))
+_UNFINISHED = "unfinished array<struct<source_id: long, matches: array<int>>>"
+_UNFINISHED_LISTS = pa.list_(pa.struct([("source_id", pa.int64()), ("matches", pa.list_(pa.int32()))]))
+
+
 class _Rule(NamedTuple):
     min_words: int
     min_identity: float
@@ -71,6 +87,15 @@ class _WordList(NamedTuple):
     ends: memoryview
 
 
+class _Excerpt(NamedTuple):
+    source_id: int
+    matches: list[int]
+    excerpt_word: int
+    excerpt_start: int
+    goes_on: bool
+    words: _WordList
+
+
 def remove_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY, seed_words: int = SEED_WORDS
 ) -> DataFrame:
@@ -88,40 +113,67 @@ def remove_passages(
     rule = _Rule(min_words, min_identity, seed_words)
     pairs = find_matches(docs, seed_words, min_words, min_identity, MARGIN_WORDS)
 
+    texts = distinct_documents(docs.select("doc_id", text_bytes().alias("text")))
+    matched = texts.join(_excerpts(texts, pairs), "doc_id").selectExpr("struct(text, doc_id, excerpts) AS work")
+    aligned = add_columns(matched, "work", f"{_PASSAGES}, {_UNFINISHED}", lambda: partial(_align_excerpts, rule))
+    aligned = store(aligned.select("work.doc_id", "passages", "unfinished"))
+
+    whole = ("0 AS excerpt_word", "0 AS excerpt_start", "int(NULL) AS excerpt_end")
+    sources = _excerpts(texts, aligned.selectExpr("doc_id", "inline(unfinished)", *whole))
     work = spare_name(docs, "work")
-    joined = distinct_documents(docs).join(_excerpts(docs, pairs).withColumnRenamed("excerpts", work), "doc_id", "left")
-    packed = joined.withColumn(work, F.struct(valid_text().alias("text"), "doc_id", F.col(work).alias("excerpts")))
-    added = f"passages array<struct<{', '.join(f'{name}: long' for name in Passage._fields)}>>, {CUT_COLUMNS}"
-    return add_columns(packed, work, added, lambda: partial(_align_and_cut, rule)).drop(work)
+    known = aligned.join(sources, "doc_id", "left").select("doc_id", F.struct("excerpts", "passages").alias(work))
+    joined = distinct_documents(docs).join(known, "doc_id", "left")
+    packed = joined.withColumn(work, F.struct(valid_text().alias("text"), "doc_id", f"{work}.*"))
+    return add_columns(packed, work, f"{_PASSAGES}, {CUT_COLUMNS}", lambda: partial(_finish_and_cut, rule)).drop(work)
 
 
-def _excerpts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each document's `excerpts` of its sources, with their matches."""
-    texts = distinct_documents(docs.select("doc_id", "text"))
-    sources = texts.select(F.col("doc_id").alias("source_id"), text_bytes().alias("text"))
+def _excerpts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each document's `excerpts` of its sources, with their matches. A null `excerpt_end` is the source's end."""
+    sources = texts.withColumnRenamed("doc_id", "source_id")
+    end = "coalesce(excerpt_end, length(text))"
     fetched = attach(pairs, sources, ["source_id"], "inner").selectExpr(
         *("doc_id", "source_id", "matches", "excerpt_word", "excerpt_start"),
-        "substring(text, excerpt_start + 1, excerpt_end - excerpt_start) AS text",
+        f"{end} < length(text) AS goes_on",
+        f"substring(text, excerpt_start + 1, {end} - excerpt_start) AS text",
     )
     return store(fetched).groupBy("doc_id").agg(F.collect_list(F.struct(*fetched.columns[1:])).alias("excerpts"))
 
 
-def _align_and_cut(rule: _Rule, work: pa.StructArray) -> list[pa.Array]:
+def _align_excerpts(rule: _Rule, work: pa.StructArray) -> list[pa.Array]:
+    found, unfinished = zip(*_aligned(rule, work))
+    return [pa.array(found, _PASSAGE_LISTS), pa.array(unfinished, _UNFINISHED_LISTS)]
+
+
+def _finish_and_cut(rule: _Rule, work: pa.StructArray) -> list[pa.Array]:
+    earlier = ([Passage(**each) for each in own or ()] for own in work.field("passages").to_pylist())
+    found = [_outermost(own + more) for own, (more, _) in zip(earlier, _aligned(rule, work))]
+    spans = ([passage[:2] for passage in own] for own in found)
+    return [pa.array(found, _PASSAGE_LISTS), *cut_columns(work.field("text").cast(pa.binary()).to_pylist(), spans)]
+
+
+def _aligned(rule: _Rule, work: pa.StructArray) -> Iterator[tuple[list[Passage], list[tuple[int, list[int]]]]]:
+    """Each document's passages, and the sources, with their matches, of which it needs more than the excerpt."""
     excerpts, matched = work.field("excerpts").flatten(), work.field("excerpts").is_valid()
-    fields = (excerpts.field(name).to_pylist() for name in ("source_id", "excerpt_word", "excerpt_start", "matches"))
+    fields = (excerpts.field(name).to_pylist() for name in _Excerpt._fields[:-1])
     texts = excerpts.field("text").dictionary_encode()
     excerpt_words = list(_word_lists(texts.dictionary))
-    fetched = zip(*fields, (excerpt_words[index] for index in texts.indices.to_numpy().tolist()))
+    fetched = map(_Excerpt, *fields, (excerpt_words[index] for index in texts.indices.to_numpy().tolist()))
     own_words = _word_lists(work.field("text").filter(matched))
 
-    found = []
     counts = work.field("excerpts").value_lengths().fill_null(0).to_pylist()
-    for doc, count in zip(work.field("doc_id").to_pylist(), counts):
-        words = next(own_words) if count else None
-        found.append(_outermost([each for _ in range(count) for each in _passages(rule, doc, words, *next(fetched))]))
-    listed = pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in Passage._fields])))
-    spans = ([passage[:2] for passage in own] for own in found)
-    return [listed, *cut_columns(work.field("text").cast(pa.binary()).to_pylist(), spans)]
+    for doc_id, count in zip(work.field("doc_id").to_pylist(), counts):
+        words, found, unfinished = next(own_words) if count else None, [], []
+        for excerpt in sorted(islice(fetched, count)):
+            try:
+                passages = _passages(rule, doc_id, words, excerpt)
+            except ExcerptTooShortError:
+                unfinished.append(excerpt[:2])
+                continue
+            found += passages
+            # Whatever later sources have would lie in a passage that is the whole text.
+            if any(passage.n_words == len(words.hashes) for passage in passages):
+                break
+        yield _outermost(found), unfinished
 
 
 def _outermost(passages: list[Passage]) -> list[Passage]:
@@ -142,28 +194,37 @@ def _word_lists(column: pa.Array) -> Iterator[_WordList]:
         yield _WordList(hashes[first:end], starts[first:end], ends[first:end])
 
 
-def _passages(
-    rule: _Rule,
-    doc_id: int,
-    words: _WordList,
-    source_id: int,
-    first_word: int,
-    offset: int,
-    flat: list[int],
-    source: _WordList,
-) -> Iterator[Passage]:
-    """The passages that repeat an excerpt, which begins `first_word` words and `offset` bytes into its source."""
+def _passages(rule: _Rule, doc_id: int, words: _WordList, excerpt: _Excerpt) -> list[Passage]:
+    """The passages that repeat one source."""
+    source_id, flat, first_word, offset, goes_on, source = excerpt
     given = (Match(word, other - first_word, length) for word, other, length in zip(flat[::3], flat[1::3], flat[2::3]))
-    found, itself = [], first_word if source_id == doc_id else inf
-    admits = partial(rule.admits, words.hashes, itself)
-    for chain in find_chains(maximal_matches(given, words.hashes, source.hashes), overlap=rule.seed_words - 1):
+    matches = maximal_matches(given, words.hashes, source.hashes)
+    itself, edges = first_word if source_id == doc_id else inf, Edges(first_word > 0, goes_on)
+    passages = []
+    for start, end, first, source_end, edits in _alignments(rule, matches, words.hashes, source.hashes, itself, edges):
+        in_source = (offset + source.starts[first], offset + source.ends[source_end - 1])
+        passages.append(Passage(words.starts[start], words.ends[end - 1], source_id, *in_source, end - start, edits))
+    return passages
+
+
+def _alignments(
+    rule: _Rule, matches: list[Match], words: Hashes, source: Hashes, itself: float, edges: Edges
+) -> list[Alignment]:
+    """The chains that are passages, and a passage around each other match that has one."""
+    found, admits = [], partial(rule.admits, words, itself)
+    for chain in find_chains(matches, overlap=rule.seed_words - 1):
         if chain[-1].word + chain[-1].length - chain[0].word < rule.min_words // 2:
             continue
-        parts = list(filter(admits, align(chain, words.hashes, source.hashes, rule.min_words // 4, itself)))
-        for word, other, length in chain:
-            if length >= rule.min_words and not any(each.start <= word <= each.end - length for each in parts):
-                parts.append(Alignment(word, word + length, other, other + length, 0))
-        found += parts
-    for start, end, source_first, source_end, edits in found:
-        in_source = (offset + source.starts[source_first], offset + source.ends[source_end - 1])
-        yield Passage(words.starts[start], words.ends[end - 1], source_id, *in_source, end - start, edits)
+        found += filter(admits, align(chain, words, source, rule.min_words // 4, itself, edges))
+
+    waiting, reached = sorted(found, reverse=True), 0
+    for match in sorted(matches, key=lambda each: (each.word, -each.length, each.source_word)):
+        while waiting and waiting[-1].start <= match.word:
+            reached = max(reached, waiting.pop().end)
+        if match.word + match.length > reached:
+            word, other, length = match
+            around = filter(admits, [Alignment(word, word + length, other, other + length, 0)])
+            if best := next(around, None):
+                found.append(best)
+                reached = best.end
+    return found

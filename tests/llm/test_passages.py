@@ -111,6 +111,29 @@ def test_an_exact_repeat_goes_although_all_its_parts_occur_earlier_in_fragments(
     assert cut == {(first + 2, first, " ".join(inserts[first])) for first in (len(fragments), len(fragments) + 1)}
 
 
+@pytest.mark.parametrize("margin", [2, 64])
+def test_passages_of_long_and_multi_byte_words_go_to_their_very_ends(spark, monkeypatch, margin):
+    monkeypatch.setattr("flightstar.llm.passages.MARGIN_WORDS", margin, raising=False)
+    chance = random.Random(6)
+    # Made-up junk, and a copy of which only the middle has seeds, far from both of its ends.
+    runs = [["retionly"] * 308, ["thtionshon,"] * 474, ["παράδειγμα", "повторение"] * 90, ["повторение"] * 50]
+    original = [f"ж{word}" for word in words(chance, 805)]
+    copy = [word if 380 < place < 420 or place % 6 != 3 else "ю" for place, word in enumerate(original)]
+    texts = [[*words(chance, 30), *insert, *words(chance, 30)] for insert in (*runs, original, copy)]
+
+    seen, expected = set(), []
+    for text in texts:
+        repeated = set()
+        for start in range(len(text) - 49):
+            if (window := tuple(text[start : start + 50])) in seen:
+                repeated.update(range(start, start + 50))
+            seen.add(window)
+        expected.append([word for place, word in enumerate(text) if place not in repeated])
+    expected[-1] = texts[-1][:30] + texts[-1][-30:]
+    result = remove_passages(documents(spark, enumerate(map(" ".join, texts))), seed_words=6)
+    assert [kept.split() for _, kept in rows_of(result, "doc_id", "kept_text")] == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     shared = " ".join(f"é{word}" for word in words(random.Random(4), 70))
     rows = [(None, shared), (1, shared), (1, shared), (1, "less"), (2, shared), (3, None), (4, ""), (5, " \n")]
