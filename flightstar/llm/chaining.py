@@ -9,7 +9,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from itertools import compress, count, pairwise
 from math import inf
-from operator import ne
+from operator import itemgetter, ne
 from typing import NamedTuple
 
 # A matched word earns 1. This is charged for each word of either text that lies between two chained matches.
@@ -155,6 +155,30 @@ def align(
     return alignments
 
 
+def alignments_around(
+    match: Match, words: Hashes, source: Hashes, min_words: int, max_edits: int, itself: float, edges: Edges
+) -> list[Alignment]:
+    """The alignments of `min_words` or more through a match, with up to `max_edits` on either side, best score first.
+
+    They begin and end with equal words. Unlike `align`, this neither gives up at crowded edits nor trims weak ends.
+    """
+    start, source_start, length = match
+    # An edit spoils at most two pairs of neighbouring words.
+    needed = min_words - 1 - 2 * max_edits
+    if length <= needed and _shared_pairs(match, words, source, min_words, min_words + max_edits, edges) < needed:
+        return []
+    end, source_end, barred = start + length, source_start + length, start - source_start - itself
+    lefts = _reaches(words[:start][::-1], source[:source_start][::-1], max_edits, -barred, edges.before)
+    rights = _reaches(words[end:], source[source_end:], max_edits, barred, edges.after)
+    found = [
+        Alignment(start - left, end + right, source_start - source_left, source_end + source_right, edits + more)
+        for left, source_left, edits in lefts
+        for right, source_right, more in rights
+        if left + length + right >= min_words
+    ]
+    return sorted(found, key=lambda each: each.start - each.end + (EDIT_COST + 1) * each.edits)
+
+
 def edit_distance(first: Hashes, second: Hashes, limit: int, barred: float = inf) -> int:
     """The fewest insertions, deletions and replacements that turn one sequence into the other, or else `limit + 1`."""
     front = {0: 0}
@@ -197,6 +221,46 @@ def _extend(words: Hashes, source: Hashes, barred: float, goes_on: bool) -> tupl
     return best
 
 
+def _shared_pairs(match: Match, words: Hashes, source: Hashes, reach: int, source_reach: int, edges: Edges) -> int:
+    """How many pairs of neighbouring words near a word of the match are also near that word in the source."""
+    step = min(max(source_reach - match.source_word, 0), match.length - 1) if edges.before else 0
+    word, other = match.word + step, match.source_word + step
+    if edges.before and other < source_reach or edges.after and other + source_reach > len(source):
+        raise ExcerptTooShortError
+    known = set(pairwise(source[max(other - source_reach, 0) : other + source_reach]))
+    return sum(map(known.__contains__, pairwise(words[max(word - reach, 0) : word + reach])))
+
+
+def _reaches(words: Hashes, source: Hashes, max_edits: int, barred: float, goes_on: bool) -> list[tuple[int, int, int]]:
+    """For each number of edits, the alignments of the beginnings that end in equal words furthest into either text."""
+    room, source_room = len(words), len(source)
+    # This front is a list, for speed. Diagonals that aren't reached, or have left the texts, hold -2.
+    front, middle, reaches = [-2] * (2 * max_edits + 3), max_edits + 1, [(0, 0, 0)]
+    front[middle] = -1
+    for edits in range(max_edits + 1):
+        low, high = (-edits, min(edits, barred - 1)) if barred > 0 else (max(-edits, barred + 1), edits)
+        ends, below = [], -2
+        for diagonal in range(low, high + 1):
+            slot = middle + diagonal
+            same, above = front[slot], front[slot + 1]
+            taken = (same if same > above else above) + 1
+            if below > taken:
+                taken = below
+            below, other = same, taken + diagonal
+            if taken < 0:
+                continue
+            if taken < room and other < source_room and words[taken] == source[other]:
+                while taken < room and other < source_room and words[taken] == source[other]:
+                    taken, other = taken + 1, other + 1
+                ends.append((taken, other, edits))
+            if other >= source_room and goes_on and taken < room:
+                raise ExcerptTooShortError
+            front[slot] = taken if taken <= room and other <= source_room else -2
+        if ends:
+            reaches += sorted({max(ends), max(ends, key=itemgetter(1, 0))})
+    return reaches
+
+
 def _may_recover(words: Hashes, source: Hashes, difference: int) -> bool:
     """Whether the texts share two words in a row soon after their first difference.
 

@@ -2,7 +2,8 @@
 
 1. `seeding` finds exact matches between each document and earlier text, whose document is their *source*.
 2. A document fetches an excerpt of each source, around their matches.
-3. Its matches with each source are chained, and each promising chain is aligned word by word.
+3. Its matches with each source are chained, and every chain is aligned word by word. A match that this leaves
+   outside any passage is searched around, for one whose edits are crowded or lie near its ends.
 4. Where an alignment reaches the edge of the excerpt, the document is aligned again with the whole of that source.
 
 Words are split at ASCII white space, and A to Z are lower-cased.
@@ -29,18 +30,18 @@ from flightstar.llm.chaining import (
     Hashes,
     Match,
     align,
+    alignments_around,
     find_chains,
     maximal_matches,
 )
 from flightstar.llm.frames import add_columns, distinct_documents, spare_name, store, text_bytes, valid_text
 from flightstar.llm.hashing import split_words
-from flightstar.llm.seeding import find_matches
+from flightstar.llm.seeding import certain_seed_words, find_matches
 from flightstar.llm.spans import CUT_COLUMNS, cut_columns
 from flightstar.operators.joins import attach
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
-SEED_WORDS = 6
 # The first excerpt has this much more of its source on either side of the matches. Results don't depend on it.
 MARGIN_WORDS = 64
 
@@ -97,7 +98,7 @@ class _Excerpt(NamedTuple):
 
 
 def remove_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY, seed_words: int = SEED_WORDS
+    docs: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY, seed_words: int | None = None
 ) -> DataFrame:
     """Cut passages of `min_words` or more words that repeat earlier text. The first occurrence stays.
 
@@ -105,10 +106,16 @@ def remove_passages(
     words may be edited. Returns the documents with their `passages` (see `Passage`), `n_bytes`, `n_removed`, the
     maximal `removed` spans, the `kept` bytes and `kept_text`, in place of any columns of those names.
 
+    By default seeds are so short that every passage has one: 4 words for 50 at 0.8. Longer `seed_words` can miss some.
+
     Null, empty and short texts lose nothing. Rows without a `doc_id` are left out, and rows that share one are one
     document, with the greatest of their texts. No rows give no rows.
     """
-    if min_words < 4 * seed_words:
+    if not 0 < min_identity <= 1:
+        raise ValueError("min_identity must be above 0 and at most 1")
+    if seed_words is None:
+        seed_words = certain_seed_words(min_words, min_identity)
+    elif min_words < 4 * seed_words:
         raise ValueError("min_words must be at least four times seed_words")
     rule = _Rule(min_words, min_identity, seed_words)
     pairs = find_matches(docs, seed_words, min_words, min_identity, MARGIN_WORDS)
@@ -213,18 +220,17 @@ def _alignments(
     """The chains that are passages, and a passage around each other match that has one."""
     found, admits = [], partial(rule.admits, words, itself)
     for chain in find_chains(matches, overlap=rule.seed_words - 1):
-        if chain[-1].word + chain[-1].length - chain[0].word < rule.min_words // 2:
-            continue
         found += filter(admits, align(chain, words, source, rule.min_words // 4, itself, edges))
 
+    # The most edits that a shortest passage can have: all of them words that only its source has.
+    max_edits = int(rule.min_words / rule.min_identity + 1e-9) - rule.min_words
     waiting, reached = sorted(found, reverse=True), 0
     for match in sorted(matches, key=lambda each: (each.word, -each.length, each.source_word)):
         while waiting and waiting[-1].start <= match.word:
             reached = max(reached, waiting.pop().end)
         if match.word + match.length > reached:
-            word, other, length = match
-            around = filter(admits, [Alignment(word, word + length, other, other + length, 0)])
-            if best := next(around, None):
+            around = alignments_around(match, words, source, rule.min_words, max_edits, itself, edges)
+            if best := next(filter(admits, around), None):
                 found.append(best)
                 reached = best.end
     return found

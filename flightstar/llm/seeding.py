@@ -41,6 +41,11 @@ class _Seeds(NamedTuple):
     words: Words
 
 
+def certain_seed_words(min_words: int, min_identity: float) -> int:
+    """The most words in a row that every passage shares with its source, wherever its edits lie."""
+    return max(math.ceil((min_words + 1) / (min_words * (1 - min_identity) + 1) - 1e-9) - 1, 1)
+
+
 def find_matches(docs: DataFrame, seed_words: int, min_words: int, min_identity: float, margin: int) -> DataFrame:
     """A stored row for each `doc_id` and `source_id` that have `matches`, flat triples of word, source word and length.
 
@@ -58,7 +63,7 @@ def find_matches(docs: DataFrame, seed_words: int, min_words: int, min_identity:
 
     first = F.expr(f"min(struct(doc_id AS source_id, word AS source_word, {', '.join(_EXCERPT)})) AS first")
     sources = keys.groupBy("key").agg(first, F.expr("count(*) AS places")).where("places > 1").select("key", "first.*")
-    matches = attach(keys.select("key", "doc_id", "word", "length"), sources, ["key"], "inner").drop("key")
+    matches = keys.select("key", "doc_id", "word", "length").join(store(sources), "key").drop("key")
     later = matches.where("doc_id <> source_id OR word <> source_word")
     return store(_by_document(later, keys.count()).applyInArrow(_pairs, _PAIRS))
 

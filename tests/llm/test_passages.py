@@ -134,6 +134,25 @@ def test_passages_of_long_and_multi_byte_words_go_to_their_very_ends(spark, monk
     assert [kept.split() for _, kept in rows_of(result, "doc_id", "kept_text")] == expected
 
 
+def test_short_passages_go_wherever_their_edits_lie(spark):
+    chance = random.Random(7)
+    cases = [(60, range(24, 60, 6)), (60, range(3, 60, 6)), (54, range(4, 54, 5)), (50, range(3, 13)), (50, [1, 48])]
+    cases += [(length, chance.sample(range(1, length - 1), length // 5)) for length in range(50, 81)]
+    texts = []
+    for length, places in cases:
+        original = words(chance, length)
+        copy = [word + "x" if place in places else word for place, word in enumerate(original)]
+        texts += [" ".join([*words(chance, 30), *insert, *words(chance, 30)]) for insert in (original, copy)]
+    for row in remove_passages(documents(spark, enumerate(texts))).collect():
+        assert bool(row.passages) == bool(row.doc_id % 2)
+        kept, given = row.kept_text.split(), row.text.split()
+        assert (kept[:30], kept[-30:]) == (given[:30], given[-30:])
+        for each in row.passages:
+            own, source = row.text[each.start : each.end], texts[each.source_id][each.source_start : each.source_end]
+            assert len(own.split()) == each.n_words >= 50
+            assert levenshtein(own.split(), source.split()) == each.edits <= each.n_words / 5
+
+
 def test_odd_rows_and_clashing_columns(spark):
     shared = " ".join(f"é{word}" for word in words(random.Random(4), 70))
     rows = [(None, shared), (1, shared), (1, shared), (1, "less"), (2, shared), (3, None), (4, ""), (5, " \n")]
