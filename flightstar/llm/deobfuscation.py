@@ -142,7 +142,7 @@ class Restorer:
         return "".join([*parts, text[done:]])
 
     def _doubtful_words(self, codes: np.ndarray) -> np.ndarray:
-        """Where the words begin that mix letters with leetspeak, treble a letter or are broken up by separators."""
+        """Where the words begin that mix letters with leetspeak, repeat a letter oddly or are split by separators."""
         codes = np.pad(codes, (1, 4))
         symbols = self.table.take(codes)
         glyph, letter = symbols != BOUNDARY, symbols >= FIRST_LETTER
@@ -157,9 +157,28 @@ class Restorer:
         doubts |= at(letter, 0) & at(separator, 1) & (at(codes, 1) != ord(" ")) & at(letter, 2)
         lone_follows = at(glyph, 2) & ~at(glyph, 3) | at(separator, 2) & at(glyph, 3) & ~at(glyph, 4)
         doubts |= begins & at(separator, 1) & lone_follows
+        doubled = np.flatnonzero(at(letter, 0) & (at(codes, 0) == at(codes, 1)))
+        doubts[doubled[self._odd_doublings(symbols[1:], doubled)]] = True
         words = np.flatnonzero(begins)
         return np.unique(words[np.searchsorted(words, np.flatnonzero(doubts), side="right") - 1])
 
+    def _odd_doublings(self, symbols: np.ndarray, doubled: np.ndarray) -> np.ndarray:
+        """Which doubled letters may be read as one: that saves `DOUBLING_COST`, or depends on the next doubling."""
+        surprise = np.asarray(self.surprise)
+        around = np.pad(symbols, ORDER)[doubled + np.arange(2, 2 * ORDER + 1)[:, None]]
+
+        def cost(rows: np.ndarray) -> np.ndarray:
+            state, total = np.zeros(len(doubled), np.int32), np.zeros(len(doubled))
+            for symbol in rows:
+                ngram = state * SYMBOLS + symbol
+                total += surprise[ngram]
+                state = ngram % SYMBOLS ** (ORDER - 1) * (symbol != BOUNDARY)
+            return total
+
+        odd = cost(around) - cost(np.delete(around, ORDER - 1, axis=0)) >= DOUBLING_COST
+        odd[:-1] |= np.diff(doubled) <= ORDER
+        return odd
+
 
 def build_lattice(stretch: str) -> Lattice:
     """The readings, with their costs, of each run of one character. A stretch without letters reads only as it is."""

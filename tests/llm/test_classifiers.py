@@ -32,6 +32,10 @@ DISGUISES = {
     "1 d 1 0 t": "idiot",
     "id\N{ZERO WIDTH SPACE}iot": "idiot",
     "l000ser": "loser",
+    "stuupid": "stupid",
+    "iddiot": "idiot",
+    "loserr": "loser",
+    "ssttuuppiidd": "stupid",
 }
 
 
@@ -79,6 +83,12 @@ def test_disguised_insults_are_restored_and_caught(spark, toxicity_model):
     assert all(score > 0.9 for _, _, score in scored)
 
 
+def test_every_doubled_letter_is_restored_as_decoding_would(toxicity_model):
+    restorer = Restorer(toxicity_model.surprise)
+    doubled = [word[: place + 1] + word[place:] for word in (*PLAIN, *INSULTS) for place in range(len(word))]
+    assert restorer.restore(doubled) == [restorer.decode(word) for word in doubled]
+
+
 def test_a_stem_that_is_harmless_once_counts_when_two_words_have_it(spark):
     chance = random.Random(11)
     texts = [" ".join(f"grumble{ending}" for ending in words(chance, 1 if n % 4 else 2)) for n in range(120)]
