@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstar.llm.arrays import bounds_of, list_array, owners, run_bounds
@@ -22,7 +22,6 @@ from flightstar.llm.hashing import hash_spans, mix
 
 # Beginnings of so many letters are features too, so that one inflection teaches the others.
 STEM_LETTERS = (4, 5, 6, 7)
-MAX_CANDIDATES = 2048
 # Cues are chosen several times, each time without those chosen before: a text with several insults is explained by the
 # first, and the others would never be learned. Such a spare cue must be strong and explain many of the toxic texts.
 COVERS = 8
@@ -133,14 +132,15 @@ def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     # The log-likelihood ratio of a feature's own rate of toxic texts against the base rate.
     rate = F.expr("toxic / (texts + 1)")
     evidence = F.col("toxic") * F.log(rate / base_rate) + F.expr("texts - toxic") * F.log((1 - rate) / (1 - base_rate))
-    ranked = counts.where(rate > base_rate).select("feature", evidence.alias("evidence"))
-    candidates = F.broadcast(ranked.orderBy(F.desc("evidence"), "feature").limit(MAX_CANDIDATES))
+    # Among so many features, the best one gains about this much by chance.
+    min_gain = math.log(counts.count() + 2)
+    promising = counts.where((rate > base_rate) & (_greatest_gain(len(toxic)) >= min_gain))
+    candidates = F.broadcast(promising.select("feature", evidence.alias("evidence")))
     holders = present.join(candidates, "feature").groupBy("feature", "evidence").agg(F.collect_list("doc_id"))
     holders = holders.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])
     texts_of = [np.searchsorted(doc_ids, np.sort(ids.values.to_numpy())) for ids in holders[2]]
 
-    # Among so many features, the best one gains about this much by chance.
-    strengths = _choose_cues(texts_of, toxic, min_gain=math.log(counts.count() + 2))
+    strengths = _choose_cues(texts_of, toxic, min_gain)
     cued = np.zeros(len(toxic), bool)
     for candidate in np.flatnonzero(strengths):
         cued[texts_of[candidate]] = True
@@ -148,13 +148,22 @@ def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     return np.sort(cues), strengths[np.argsort(cues)], float(toxic[~cued].sum() / (np.count_nonzero(~cued) + 1))
 
 
+def _greatest_gain(examples: int) -> Column:
+    """The most that a feature can gain as a cue: when no other explains its texts, and the leak is at its least."""
+    leak, toxic, clean = 1 / (examples + 2), F.col("toxic"), F.expr("texts - toxic")
+    gains = (toxic * math.log1p(each * (1 - leak) / leak) + clean * math.log1p(-each) for each in _STRENGTHS)
+    return F.greatest(*gains)
+
+
 def _choose_cues(texts_of: list[np.ndarray], toxic: np.ndarray, min_gain: float) -> np.ndarray:
     """Each candidate's strength; 0 unless it adds `min_gain` to the labels' log-likelihood, given the earlier cues."""
     strengths = np.zeros(len(texts_of))
+    toxic_texts = np.array([np.count_nonzero(toxic[texts]) for texts in texts_of])
+    may_be_spare = toxic_texts >= SPARE_CUE_SHARE * np.count_nonzero(toxic)
     for cover in range(COVERS):
         unexplained = np.ones(len(toxic))
         leak = (toxic.sum() + 1) / (len(toxic) + 2)
-        for candidate in np.flatnonzero(strengths == 0):
+        for candidate in np.flatnonzero((strengths == 0) & (may_be_spare | (cover == 0))):
             texts = texts_of[candidate]
             open_cases = unexplained[texts[toxic[texts]]]
             if cover and open_cases.sum() < SPARE_CUE_SHARE * np.count_nonzero(toxic):

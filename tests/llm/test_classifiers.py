@@ -89,6 +89,16 @@ def test_every_doubled_letter_is_restored_as_decoding_would(toxicity_model):
     assert restorer.restore(doubled) == [restorer.decode(word) for word in doubled]
 
 
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    chance = random.Random(12)
+    insults = [first + second for first, second in zip(words(chance, 600), words(chance, 600))]
+    rows = [(n, insults[n // 2 % len(insults)] if n % 2 else plain_text(chance, 3)) for n in range(24_000)]
+    labels = frame(spark, [(n, n % 2) for n, _ in rows], LABELS)
+    model = train_toxicity_model(documents(spark, rows), labels, max_rows=len(rows))
+    assert score_toxicity(documents(spark, enumerate(insults)), model).where("score > 0.9").count() == len(insults)
+    assert score_toxicity(documents(spark, enumerate(PLAIN)), model).where("score > 0.3").count() == 0
+
+
 def test_a_stem_that_is_harmless_once_counts_when_two_words_have_it(spark):
     chance = random.Random(11)
     texts = [" ".join(f"grumble{ending}" for ending in words(chance, 1 if n % 4 else 2)) for n in range(120)]
