@@ -34,11 +34,12 @@ from flightstar.llm.chaining import (
     find_chains,
     maximal_matches,
 )
-from flightstar.llm.frames import add_columns, distinct_documents, spare_name, store, text_bytes, valid_text
+from flightstar.llm.frames import add_columns, distinct_documents, spare_name, store, store_alone, text_bytes, valid_text
 from flightstar.llm.hashing import split_words
 from flightstar.llm.seeding import certain_seed_words, find_matches
 from flightstar.llm.spans import CUT_COLUMNS, cut_columns
 from flightstar.operators.joins import attach
+from flightstar.operators.sets import union_all
 
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
@@ -118,15 +119,16 @@ def remove_passages(
     elif min_words < 4 * seed_words:
         raise ValueError("min_words must be at least four times seed_words")
     rule = _Rule(min_words, min_identity, seed_words)
-    pairs = find_matches(docs, seed_words, min_words, min_identity, MARGIN_WORDS)
-
     texts = distinct_documents(docs.select("doc_id", text_bytes().alias("text")))
-    matched = texts.join(_excerpts(texts, pairs), "doc_id").selectExpr("struct(text, doc_id, excerpts) AS work")
-    aligned = add_columns(matched, "work", f"{_PASSAGES}, {_UNFINISHED}", lambda: partial(_align_excerpts, rule))
-    aligned = store(aligned.select("work.doc_id", "passages", "unfinished"))
+    spark, size = docs.sparkSession, _text_size(docs)
+
+    def fetch_excerpts() -> DataFrame:
+        match = partial(find_matches, docs, seed_words, min_words, min_identity, MARGIN_WORDS)
+        return _excerpts(texts, store_alone(spark, match))
 
+    aligned = store_alone(spark, lambda: _align_in_waves(rule, texts, store_alone(spark, fetch_excerpts), size))
     whole = ("0 AS excerpt_word", "0 AS excerpt_start", "int(NULL) AS excerpt_end")
-    sources = _excerpts(texts, aligned.selectExpr("doc_id", "inline(unfinished)", *whole))
+    sources = _by_document(store(_excerpts(texts, aligned.selectExpr("doc_id", "inline(unfinished)", *whole))))
     work = spare_name(docs, "work")
     known = aligned.join(sources, "doc_id", "left").select("doc_id", F.struct("excerpts", "passages").alias(work))
     joined = distinct_documents(docs).join(known, "doc_id", "left")
@@ -135,15 +137,38 @@ def remove_passages(
 
 
 def _excerpts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each document's `excerpts` of its sources, with their matches. A null `excerpt_end` is the source's end."""
+    """Each pair's excerpt of its source, with their matches. A null `excerpt_end` is the source's end."""
     sources = texts.withColumnRenamed("doc_id", "source_id")
     end = "coalesce(excerpt_end, length(text))"
-    fetched = attach(pairs, sources, ["source_id"], "inner").selectExpr(
+    return attach(pairs, sources, ["source_id"], "inner").selectExpr(
         *("doc_id", "source_id", "matches", "excerpt_word", "excerpt_start"),
         f"{end} < length(text) AS goes_on",
         f"substring(text, excerpt_start + 1, {end} - excerpt_start) AS text",
     )
-    return store(fetched).groupBy("doc_id").agg(F.collect_list(F.struct(*fetched.columns[1:])).alias("excerpts"))
+
+
+def _by_document(excerpts: DataFrame) -> DataFrame:
+    return excerpts.groupBy("doc_id").agg(F.collect_list(F.struct(*excerpts.columns[1:])).alias("excerpts"))
+
+
+def _text_size(rows: DataFrame) -> int:
+    return rows.agg(F.expr("sum(octet_length(text))")).first()[0] or 0
+
+
+def _align_in_waves(rule: _Rule, texts: DataFrame, excerpts: DataFrame, wave_bytes: int) -> DataFrame:
+    """The `passages` and `unfinished` sources of each document that has excerpts.
+
+    Together the excerpts can be several times as large as the corpus. So the documents take turns, in waves with about
+    `wave_bytes` of excerpts at most, and each wave's shuffle files are released before the next begins.
+    """
+    count, waves = _text_size(excerpts) // (wave_bytes + 1) + 1, []
+    for wave in range(count):
+        due = f"pmod(xxhash64(bigint(doc_id)), {count}) = {wave}"
+        matched = texts.where(due).join(_by_document(excerpts.where(due)), "doc_id")
+        work = matched.selectExpr("struct(text, doc_id, excerpts) AS work")
+        found = add_columns(work, "work", f"{_PASSAGES}, {_UNFINISHED}", lambda: partial(_align_excerpts, rule))
+        waves.append(store(found.select("work.doc_id", "passages", "unfinished")))
+    return union_all(waves)
 
 
 def _align_excerpts(rule: _Rule, work: pa.StructArray) -> list[pa.Array]:

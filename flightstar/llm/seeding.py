@@ -7,31 +7,39 @@
 
 Any `min_words` words that also start earlier therefore have a match with a whole copy: either one of their seeds occurs
 in these two places only, or they are a key themselves.
+
+A row per key would be several times the size of the corpus, so keys are never stored. A bucket of documents sends each
+range of the key space one packed row with its distinct keys and their first places, and gets the earliest places back.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightstar.llm.arrays import Texts, binary_array, bounds_of, list_array, owners, ranges, run_bounds
 from flightstar.llm.counting import MAX_COUNT, with_key_counts
-from flightstar.llm.frames import store
+from flightstar.llm.frames import store_alone
 from flightstar.llm.hashing import Words, hash_ngrams, hash_spans, split_words
 from flightstar.operators.joins import attach
 
-ROWS_PER_BUCKET = 1 << 13
+PIECES_PER_BUCKET = 1 << 15
+PIECES_PER_RANGE = 1 << 17
+# A piece counts once more for every so many bytes of it, so that long pieces make no larger buckets.
+PIECE_BYTES = 64
 
 # A place comes with the first word and the bytes of an excerpt that holds it and a margin.
 _PLACE = "doc_id long, word int, excerpt_word int, excerpt_start int, excerpt_end int"
 _EXCERPT = ("excerpt_word", "excerpt_start", "excerpt_end")
 _PAIRS = "doc_id long, source_id long, excerpt_word int, excerpt_start int, excerpt_end int, matches array<int>"
+_PACKED_PLACE = np.dtype([("doc_id", "<i8"), *((name, "<i4") for name in ("word", *_EXCERPT))])
 
 
 class _Seeds(NamedTuple):
@@ -47,30 +55,92 @@ def certain_seed_words(min_words: int, min_identity: float) -> int:
 
 
 def find_matches(docs: DataFrame, seed_words: int, min_words: int, min_identity: float, margin: int) -> DataFrame:
-    """A stored row for each `doc_id` and `source_id` that have `matches`, flat triples of word, source word and length.
+    """A row for each `doc_id` and `source_id` that have `matches`, flat triples of word, source word and length.
 
     The source's bytes from `excerpt_start`, which is word `excerpt_word`, to `excerpt_end` hold all of these matches
     and `margin` words on either side.
     """
     pick = partial(_all_seeds, seed_words=seed_words)
     emit = partial(_pieces, seed_words, min_words, min_identity, margin)
-    pieces = with_key_counts(docs, pick, emit, f"piece long, count int, text binary, {_PLACE}", keys_per_byte=1 / 5)
-    copies = pieces.groupBy("piece").agg(F.expr("count(*) AS copies"))
-    keys = _by_document(attach(pieces, copies, ["piece"], "inner"), pieces.count()).applyInArrow(
-        lambda own: _keys(own, seed_words, min_words), f"key long, length int, {_PLACE}"
-    )
-    keys = store(keys)
-
-    first = F.expr(f"min(struct(doc_id AS source_id, word AS source_word, {', '.join(_EXCERPT)})) AS first")
-    sources = keys.groupBy("key").agg(first, F.expr("count(*) AS places")).where("places > 1").select("key", "first.*")
-    matches = keys.select("key", "doc_id", "word", "length").join(store(sources), "key").drop("key")
-    later = matches.where("doc_id <> source_id OR word <> source_word")
-    return store(_by_document(later, keys.count()).applyInArrow(_pairs, _PAIRS))
-
-
-def _by_document(rows: DataFrame, count: int) -> GroupedData:
-    bucket = F.expr(f"pmod(xxhash64(doc_id), {count // ROWS_PER_BUCKET + 1})")
-    return rows.withColumn("bucket", bucket).groupBy("bucket")
+    columns = f"piece long, count int, text binary, {_PLACE}"
+
+    def counted_pieces() -> DataFrame:
+        pieces = with_key_counts(docs, pick, emit, columns, keys_per_byte=1 / 5)
+        copies = pieces.groupBy("piece").agg(F.expr("count(*) AS copies"))
+        return attach(pieces, copies, ["piece"], "inner").drop("piece")
+
+    return _match_with_firsts(store_alone(docs.sparkSession, counted_pieces), seed_words, min_words)
+
+
+def _match_with_firsts(pieces: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """The `_pairs` that come of matching each occurrence of a key with the key's first."""
+    size = pieces.agg(F.expr(f"sum(1 + length(text) DIV {PIECE_BYTES})")).first()[0] or 0
+    bucket_count, range_count = size // PIECES_PER_BUCKET + 1, size // PIECES_PER_RANGE + 1
+
+    def ask(bucket: pa.Table) -> pa.Table:
+        keys = _keys(bucket, seed_words, min_words)
+        firsts, key_range, _ = _distinct_keys(keys, range_count)
+        places, bounds = np.empty(len(firsts), _PACKED_PLACE), run_bounds(key_range)
+        for name in _PACKED_PLACE.names:
+            places[name] = keys[name].to_numpy()[firsts]
+        return pa.table(
+            {
+                "bucket": np.full(len(bounds) - 1, bucket["bucket"][0].as_py()),
+                "key_range": key_range[bounds[:-1]],
+                "keys": binary_array(keys["key"].to_numpy()[firsts], bounds),
+                "places": _pack(places, bounds),
+            }
+        )
+
+    def finish(bucket: pa.Table, answers: pa.Table) -> pa.Table:
+        keys = _keys(bucket, seed_words, min_words)
+        sources = _unpack(answers.sort_by("key_range")["places"]).take(_distinct_keys(keys, range_count)[2])
+        own = {name: keys[name].to_numpy() for name in ("doc_id", "word", "length")}
+        later = (own["doc_id"] != sources["doc_id"]) | (own["word"] != sources["word"])
+        theirs = {"source_id": "doc_id", "source_word": "word", **{name: name for name in _EXCERPT}}
+        matches = own | {name: sources[field] for name, field in theirs.items()}
+        return _pairs(pa.table({name: column[later] for name, column in matches.items()}))
+
+    buckets = pieces.withColumn("bucket", F.expr(f"pmod(xxhash64(doc_id), {bucket_count})")).repartition("bucket")
+    questions = buckets.groupBy("bucket").applyInArrow(ask, "bucket long, key_range long, keys binary, places binary")
+    answers = questions.groupBy("key_range").applyInArrow(_earliest, "asker long, key_range long, places binary")
+    return buckets.groupBy("bucket").cogroup(answers.groupBy("asker")).applyInArrow(finish, _PAIRS)
+
+
+def _distinct_keys(keys: pa.Table, range_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Range by range, each distinct key's first row and its range; and for every row, which of those keys it has."""
+    encoded = keys["key"].combine_chunks().dictionary_encode()
+    slots, key_range = encoded.indices.to_numpy(), encoded.dictionary.to_numpy() % range_count
+    firsts = np.full(len(key_range), len(slots))
+    np.minimum.at(firsts, slots, np.arange(len(slots)))
+    order = np.argsort(key_range.astype(np.min_scalar_type(range_count)), kind="stable")
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return firsts[order], key_range[order], ranks[slots]
+
+
+def _earliest(questions: pa.Table) -> pa.Table:
+    """Answer each place with the earliest one of its key. No document is offered twice for a key."""
+    keys, places = Texts.of(questions["keys"]), _unpack(questions["places"])
+    encoded = pa.array(keys.data.view(np.int64)).dictionary_encode()
+    slots, doc = encoded.indices.to_numpy(), places["doc_id"].copy()
+    least = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(least, slots, doc)
+    winners, firsts = np.flatnonzero(doc == least[slots]), np.empty_like(least)
+    firsts[slots[winners]] = winners
+    answers = _pack(places.take(firsts[slots]), keys.bounds // 8)
+    return pa.table({"asker": questions["bucket"], "key_range": questions["key_range"], "places": answers})
+
+
+def _pack(places: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each part's first bytes, then its second bytes and so on. The high ones are mostly zero, and compress away."""
+    table = places.view(np.uint8).reshape(-1, _PACKED_PLACE.itemsize)
+    return pa.array([table[first:end].T.tobytes() for first, end in pairwise(bounds.tolist())], pa.binary())
+
+
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.frombuffer(part, np.uint8).reshape(_PACKED_PLACE.itemsize, -1) for part in packed.to_pylist()]
+    return np.concatenate(parts, axis=1).T.ravel().view(_PACKED_PLACE)
 
 
 def _all_seeds(texts: Texts, seed_words: int) -> _Seeds:
@@ -138,6 +208,7 @@ def _keys(pieces: pa.Table, seed_words: int, min_words: int) -> pa.Table:
 
     A piece that occurs as often as its seeds do holds all their occurrences, and is one unit. In any other piece each
     seed is its own. Windows that touch the same units occur in the same places, so one key stands for them all.
+    The keys come in order of document and word.
     """
     pieces = pieces.sort_by([("doc_id", "ascending"), ("word", "ascending")])
     doc, start, count, copies = (pieces[name].to_numpy() for name in ("doc_id", "word", "count", "copies"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flightstar.llm import jobs
+from flightstar.llm import jobs, passages, seeding
 from flightstar.llm.chaining import GAP_COST, Match, align, edit_distance, find_chains
 from flightstar.llm.passages import remove_passages
 from tests.compare import rows_of
@@ -183,3 +184,21 @@ def test_giving_up_on_an_extension_early_changes_no_alignment(monkeypatch, vocab
     early = [align(*case, max_gap_edits=0) for case in cases]
     monkeypatch.setattr("flightstar.llm.chaining._may_recover", lambda *_: True)
     assert early == [align(*case, max_gap_edits=0) for case in cases]
+
+
+def test_buckets_and_waves_change_no_passage_and_leave_no_intermediates(spark, monkeypatch):
+    chance = random.Random(8)
+    shared = [words(chance, 60) for _ in range(4)]
+    texts = [[*words(chance, 9), *edited(chance, chance.choice(shared), 3), *chance.choice(shared)] for _ in range(30)]
+    docs = documents(spark, enumerate(map(" ".join, texts), start=-9))
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("scratch-*"))
+    wanted = rows_of(remove_passages(docs), "doc_id", "kept_text", "passages")
+    # Only the passages, and the sources that are needed whole.
+    assert len(set(folder.glob("scratch-*")) - before) == 2
+
+    in_waves = passages._align_in_waves
+    monkeypatch.setattr(seeding, "PIECES_PER_BUCKET", 64)
+    monkeypatch.setattr(seeding, "PIECES_PER_RANGE", 50)
+    monkeypatch.setattr(passages, "_align_in_waves", lambda *of: in_waves(*of[:3], passages._text_size(of[2]) // 3))
+    assert rows_of(remove_passages(docs), "doc_id", "kept_text", "passages") == wanted
