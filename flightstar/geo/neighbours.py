@@ -1,10 +1,13 @@
 """Each airborne aircraft's closest neighbour in its snapshot, exactly, without pairing up everyone in busy airspace.
 
 Space is cut into cubes around the earth's centre, so longitude 180 and the poles are nothing special. An aircraft is
-a *seeker* in its own cube, and a *target* in every cube that comes within the search radius of it. Where a cube has
-few targets, its seekers simply measure them all. Crowded cubes are searched again with a smaller radius and smaller
-cubes. That settles every seeker with a neighbour that close. The rest are at least that far from any other
-registration, so only a bounded number of registrations is left in each crowded cube to measure its targets.
+a *seeker* in its own cube, and a *target* in every cube that comes within the search radius of it. The first cubes are
+large *tiles*, each searched within one task, so an aircraft is shuffled about once however dense the traffic is.
+
+What is too much for a task is searched by joins. Where a cube has few targets, its seekers simply measure them all.
+Crowded cubes are searched again with a smaller radius and smaller cubes. That settles every seeker with a neighbour
+that close. The rest are at least that far from any other registration, so only a bounded number of registrations is
+left in each crowded cube to measure its targets.
 """
 
 from __future__ import annotations
@@ -12,21 +15,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from flightstar.functions.geo import EARTH_RADIUS_KM, POSITION, cartesian_km, distance_km, has_fix
+from flightstar.geo.tiles import CANDIDATE, with_candidates
 from flightstar.operators.dedup import keep_first, top_per_key
 from flightstar.operators.joins import attach
 from flightstar.operators.sets import union_all
 from flightstar.star.flights import read_observations
-from flightstar.storage import materialize
+from flightstar.storage import DENSE, materialize
 
 NEIGHBOUR_RADIUS_KM = 50.0
 
 # A cube with more targets than this is crowded.
 CROWD = 256
 
+# A tile's side in search radii, the most targets that it may have, and the seekers that are searched together.
+TILE_RADII = 16
+TILE_ROWS = 1 << 18
+BUCKET_ROWS = 1 << 15
+
 # A cube's side in search radii, and the factor by which both shrink for a crowded cube.
 CUBE_RADII = 3
 SHRINK = 4
@@ -43,6 +53,13 @@ PLACE = ["snapshot_ts", *POSITION]
 SEEKER = [*PLACE, "aircraft_registration"]
 PART = [*CUBE, "aircraft_registration", "part"]
 OTHER_AIRCRAFT = "aircraft_registration <> target.aircraft_registration"
+RESULT = (
+    "snapshot_ts",
+    "ingest_seq",
+    "neighbour.ingest_seq AS neighbour_seq",
+    "neighbour.distance_km",
+    "abs(CAST(altitude AS BIGINT) - neighbour.altitude) AS vertical_feet",
+)
 
 
 def closest_neighbours(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM, crowd: int = CROWD) -> DataFrame:
@@ -52,17 +69,30 @@ def closest_neighbours(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS
     """
     # One place has one spelling: a pole has no longitude, and -180 is 180.
     longitude = F.expr("CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = -180 THEN 180 ELSE longitude END")
-    rows = materialize(positions.withColumn("longitude", longitude).select(*SEEKER, "ingest_seq", "altitude"))
+    placed = positions.withColumn("longitude", longitude).select(*SEEKER, "ingest_seq", "altitude")
+    rows = materialize(placed.dropna(subset=SEEKER), DENSE)
+    reach = radius_km + MARGIN
+    side = TILE_RADII * reach
+    at_home = " AND ".join(f"cube_{axis} = floor({axis} / {side}D)" for axis in AXES)
+    offered = _offered(rows.withColumns(cartesian_km()), reach, side).withColumn("seeking", F.expr(at_home)).drop(*AXES)
+    oversized = _crowded(offered, CUBE, TILE_ROWS)
+    fitting = attach(offered, oversized, CUBE, "left_anti")
+    searched = materialize(_search_tiles(fitting, rows.count() // BUCKET_ROWS + 1, radius_km, crowd), DENSE)
+    found = searched.where("unsettled IS NULL").drop("unsettled")
+
+    unsettled = searched.where("unsettled IS NOT NULL").select("unsettled.*")
+    left = unsettled.unionByName(attach(offered.where("seeking").drop("seeking"), oversized, CUBE, "left_semi"))
+    if (left := materialize(left)).isEmpty():
+        return found
+    nearby = attach(offered, materialize(left.select(*CUBE).distinct()), CUBE, "left_semi")
     # Copies of an aircraft in one place share their answer, and only the first two aircraft in a place can be one.
-    seekers = keep_first(rows, SEEKER, "ingest_seq").withColumns(cartesian_km())
-    targets = materialize(top_per_key(seekers, PLACE, "ingest_seq", 2).drop("place"))
-    return attach(rows, _search(seekers, targets, radius_km, crowd), SEEKER, "inner").selectExpr(
-        "snapshot_ts",
-        "ingest_seq",
-        "neighbour.ingest_seq AS neighbour_seq",
-        "neighbour.distance_km",
-        "abs(CAST(altitude AS BIGINT) - neighbour.altitude) AS vertical_feet",
+    seekers, targets = (
+        keep_first(each.select(*rows.columns), SEEKER, "ingest_seq").withColumns(cartesian_km())
+        for each in (left, nearby)
     )
+    targets = materialize(top_per_key(targets, PLACE, "ingest_seq", 2).drop("place"))
+    joined = attach(left, _search(seekers, targets, radius_km, crowd), SEEKER, "inner")
+    return found.unionByName(joined.selectExpr(*RESULT))
 
 
 def nearest_aircraft(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
@@ -70,16 +100,41 @@ def nearest_aircraft(spark: SparkSession, data_dir: str, radius_km: float = NEIG
     return closest_neighbours(read_observations(spark, data_dir).where(has_fix() & F.expr("onground = 0")), radius_km)
 
 
+def _offered(targets: DataFrame, reach: float, side: float) -> DataFrame:
+    """Each target in every cube that comes within reach of it."""
+    for axis in AXES:
+        cubes = f"sequence(floor(({axis} - {reach}D) / {side}D), floor(({axis} + {reach}D) / {side}D))"
+        targets = targets.selectExpr("*", f"explode({cubes}) AS cube_{axis}")
+    return targets
+
+
+def _search_tiles(offered: DataFrame, buckets: int, radius_km: float, crowd: int) -> DataFrame:
+    """The `RESULT` of each seeker that has a neighbour, and the row of each that is left `unsettled`."""
+    seekers = offered.drop("seeking")
+    schema = StructType([*seekers.schema, StructField("candidates", ArrayType(offered.select(*CANDIDATE).schema))])
+    bucket = F.expr(f"pmod(xxhash64({', '.join(CUBE)}), {buckets})")
+    narrowed = offered.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(
+        lambda rows: with_candidates(rows, CUBE, radius_km + MARGIN, MARGIN, crowd).select(schema.names),
+        schema.toNullable(),
+    )
+
+    def measured(target: Column) -> Column:
+        distance = distance_km(POSITION, (target["latitude"], target["longitude"])).alias("distance_km")
+        return F.struct(distance, *(target[name].alias(name) for name in ("ingest_seq", "altitude")))
+
+    # Exploding the one nearest keeps Spark from measuring again for every use of it.
+    nearest = narrowed.withColumn("neighbour", F.explode(F.array(F.array_min(F.transform("candidates", measured)))))
+    kept = nearest.where(F.col("candidates").isNull() | (F.col("neighbour.distance_km") <= radius_km))
+    return kept.selectExpr(*RESULT, f"if(candidates IS NULL, struct({', '.join(seekers.columns)}), NULL) AS unsettled")
+
+
 def _search(seekers: DataFrame, targets: DataFrame, radius_km: float, crowd: int) -> DataFrame:
     """The `neighbour` of each seeker that has one within the radius."""
     # A chord is shorter than its arc, so nothing within the radius lies farther off along any axis.
     reach = radius_km + MARGIN
     side = CUBE_RADII * reach
     placed = seekers.selectExpr("*", *(f"floor({axis} / {side}D) AS cube_{axis}" for axis in AXES))
-    offered = targets
-    for axis in AXES:
-        cubes = f"sequence(floor(({axis} - {reach}D) / {side}D), floor(({axis} + {reach}D) / {side}D))"
-        offered = offered.selectExpr("*", f"explode({cubes}) AS cube_{axis}")
+    offered = _offered(targets, reach, side)
 
     crowded = _crowded(offered, CUBE, crowd)
     if crowded.isEmpty():

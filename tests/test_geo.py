@@ -78,6 +78,23 @@ def test_the_nearest_aircraft_is_exact_however_the_search_is_divided(spark, crow
     assert rows_of(found, "ingest_seq", "neighbour_seq", "distance_km") == wanted
 
 
+@pytest.mark.parametrize("tile_rows", [1000, 100_000])
+def test_dense_traffic_needs_joins_only_where_a_tile_is_too_large(spark, monkeypatch, tile_rows):
+    searches, search = [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda *given: searches.append(given) or search(*given[:3], 10_000))
+    monkeypatch.setattr(neighbours, "TILE_ROWS", tile_rows, raising=False)
+    chance, feed, wanted = random.Random(6), [], []
+    for number, count in enumerate([1100, *[3] * 40]):
+        places = dict(enumerate(scattered(chance, count, 48, 9, 0.3), start=len(feed)))
+        for seq, place in places.items():
+            feed.append(record(seq, f"f{seq}", snapshot_ts=run(number), latitude=place[0], longitude=place[1]))
+            km, other = min((kilometres(place, there), n) for n, there in places.items() if n != seq)
+            wanted += [(seq, other, pytest.approx(km, abs=1e-6))] if km <= 50 else []
+    found = closest_neighbours(observations_of(spark, feed))
+    assert rows_of(found, "ingest_seq", "neighbour_seq", "distance_km") == wanted
+    assert bool(searches) == (tile_rows < 1100)
+
+
 def test_aircraft_at_a_pole_are_in_one_place_and_make_few_pairs(spark, monkeypatch):
     measured, closest = [], neighbours._closest
     monkeypatch.setattr(neighbours, "_closest", lambda pairs, km: measured.append(pairs.count()) or closest(pairs, km))
