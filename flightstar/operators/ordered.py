@@ -15,11 +15,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightstar.operators.joins import attach
 from flightstar.storage import materialize
 
 # Bits of the position that a block spans, and then a block of blocks. The 24 bits left over are the top level.
 BLOCK_BITS = (16, 24)
 
+# A part takes consecutive blocks until it has this many rows.
+PART_ROWS = 1 << 18
+
 _COMBINE = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
@@ -49,6 +53,38 @@ class Running:
         return F.expr(_COMBINE[self.function].format(first, second))
 
 
+@dataclass(frozen=True)
+class Parts:
+    """A stored cut of each scope into parts of bounded size, for numbering the rows that a boolean column marks.
+
+    Unlike `dense_ids`, numbering leaves the rows of a part together, so they can be written by scope as they lie.
+    """
+
+    blocks: DataFrame
+    position: str
+    scope: Sequence[str]
+    marked: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, position: str, scope: Sequence[str], marked: str) -> Parts:
+        """Cut rows by `position`, which is as in `with_running`."""
+        totals = rows.groupBy(_block_of(position), *scope).agg(
+            F.expr("count(*) AS _size"), F.expr(f"count_if({marked}) AS _marked")
+        )
+        sums = {"_rows": Running("sum", "_size"), "_before": Running("sum", "_marked")}
+        placed = _run_in_blocks(totals, "_block", scope, (), sums, BLOCK_BITS[1:])
+        first_id = f"min(_before) OVER (PARTITION BY {', '.join(['_part', *scope])}) AS _first_id"
+        parts = placed.withColumn("_part", F.expr(f"_rows DIV {PART_ROWS}"))
+        return cls(materialize(parts.selectExpr("_block", *scope, "_part", first_id)), position, scope, marked)
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give each marked row its number within the scope, from 0. Unmarked rows get null, and may be left out."""
+        placed = attach(rows.select("*", _block_of(self.position)), self.blocks, ["_block", *self.scope], "inner")
+        before = Running("sum", f"int({self.marked})").over([*self.scope, "_part"], [self.position])
+        numbered = placed.withColumn(name, F.when(F.col(self.marked), F.col("_first_id") + before))
+        return numbered.drop("_block", "_part", "_first_id")
+
+
 def with_running(
     rows: DataFrame, position: str, scope: Sequence[str] = (), tiers: Sequence[str] = (), **aggregates: Running
 ) -> DataFrame:
@@ -76,6 +112,10 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
+def _block_of(position: str) -> Column:
+    return F.expr(f"coalesce(shiftright({position}, {BLOCK_BITS[0]}), 0) AS _block")
+
+
 def _run_in_blocks(
     rows: DataFrame,
     position: str,

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter
 
 
-def into_partitions(rows: DataFrame, *columns: str, order: str | None = None) -> DataFrameWriter:
+def into_partitions(
+    rows: DataFrame, *columns: str, order: str | None = None, gathered: bool = False
+) -> DataFrameWriter:
     """A writer that gives a small partition one file, and splits a large one over tasks.
 
-    `order` names a column that sorts each file and is not written itself.
+    `order` names a column that sorts each file and is not written itself. Rows that are `gathered` lie in large enough
+    pieces of each partition already, and are written without a shuffle.
     """
-    balanced = rows.hint("rebalance", *columns)
+    balanced = rows if gathered else rows.hint("rebalance", *columns)
     if order:
         balanced = balanced.sortWithinPartitions(*columns, order).drop(order)
     return balanced.write.partitionBy(*columns).mode("append")
 
 
-def replacing_partitions(rows: DataFrame, *columns: str, order: str | None = None) -> DataFrameWriter:
+def replacing_partitions(
+    rows: DataFrame, *columns: str, order: str | None = None, gathered: bool = False
+) -> DataFrameWriter:
     """Like `into_partitions`, but the partitions that get rows lose their earlier ones."""
-    return into_partitions(rows, *columns, order=order).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = into_partitions(rows, *columns, order=order, gathered=gathered)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -85,7 +85,8 @@ class StarFolder:
 
     def write(self, load: Load, star: Star, name: str) -> None:
         """Write one table of a load."""
-        writer = replacing_partitions(labelled_rows(star, load.labels, name), "snapshot", order="place")
+        rows = labelled_rows(star, load.labels, name)
+        writer = replacing_partitions(rows, "snapshot", order="place", gathered=name in star.gathered)
         writer.format(self.file_format).options(**WRITE_OPTIONS[self.file_format]).save(self._table(name))
 
     def labels(self) -> DataFrame:
@@ -141,7 +142,8 @@ class StarFolder:
 
         def copy(name: str) -> DataFrame:
             rows = current[name].selectExpr("snapshot", *STAR[name], f"{DAY} AS date", "snapshot AS place")
-            into_partitions(rows, "date", order="place").parquet(f"{self._compacted(name)}/run={run}")
+            writer = into_partitions(rows, "date", order="place")
+            writer.parquet(f"{self._compacted(name)}/run={run}")
             return self._read_compacted(name, [run])
 
         copied = for_each_table(self.spark, STAR, copy)

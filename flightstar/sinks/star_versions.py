@@ -71,7 +71,8 @@ class StarVersions:
 
     def write(self, attempt: Attempt, star: Star, name: str) -> None:
         """Write one table of an attempt."""
-        writer = into_partitions(labelled_rows(star, attempt.labels, name), "snapshot", order="place")
+        rows = labelled_rows(star, attempt.labels, name)
+        writer = into_partitions(rows, "snapshot", order="place", gathered=name in star.gathered)
         writer.options(**WRITE_OPTIONS["csv"]).csv(f"{self.root}/table={name}/attempt={attempt.number}")
 
     def visible(self) -> DataFrame:

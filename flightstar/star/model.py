@@ -7,22 +7,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstar.concurrency import for_each_table
+from flightstar.concurrency import for_each_table, run_together
 from flightstar.operators.joins import follow_key
 from flightstar.schemas import FACT_KEYS, FLIGHTS, STAR, Columns, ddl
 from flightstar.sources.lookups import Lookups
 from flightstar.star.flights import PER_SNAPSHOT
 from flightstar.star.tables import (
     AIRPORT_ROLES,
-    aircraft_rows,
+    AircraftIds,
     airline_rows,
     airport_rows,
     datetime_rows,
     store_with_ids,
     with_airline_key,
-    with_fact_keys,
+    with_airport_and_time_keys,
 )
-from flightstar.storage import materialize, write_table
+from flightstar.storage import DENSE, materialize, write_table
 
 # Staged tables keep a few columns that are not published, so that rows can be traced back to the feed.
 STAGED = {
@@ -31,6 +31,9 @@ STAGED = {
     "aircrafts_dim": {**STAR["aircrafts_dim"], "aircraft_country_id": "string", "ingest_seq": "bigint"},
 }
 
+# The tables that grow with the fleet.
+LONG_TABLES = ("flights_fact", "aircrafts_dim")
+
 # What the four keys of a fact lead to.
 DESCRIPTIONS = (
     "origin_iata",
@@ -48,10 +51,14 @@ DESCRIPTIONS = (
 
 @dataclass(frozen=True)
 class Star:
-    """The five tables by name. Ids mean something only within one value of the `scope` columns."""
+    """The five tables by name. Ids mean something only within one value of the `scope` columns.
+
+    In the tables that are `gathered`, the rows of such a value lie together already, in parts of bounded size.
+    """
 
     tables: Mapping[str, DataFrame]
     scope: Sequence[str] = PER_SNAPSHOT
+    gathered: Sequence[str] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -59,8 +66,8 @@ class Star:
     def write(self, folder: str) -> Star:
         """Store the tables as Parquet below a folder, and return the stored star."""
         spark = self["flights_fact"].sparkSession
-        stored = for_each_table(spark, self.tables, lambda name: write_table(self[name], f"{folder}/{name}"))
-        return Star(stored, self.scope)
+        stored = for_each_table(spark, self.tables, lambda name: write_table(self[name], f"{folder}/{name}", DENSE))
+        return Star(stored, self.scope, self.gathered)
 
     def follow(self, rows: DataFrame, key: str, dimension: str, *columns_sql: str) -> DataFrame:
         """Add columns of the dimension row that a key leads to."""
@@ -68,12 +75,14 @@ class Star:
 
     def described_facts(self, *leading: str) -> DataFrame:
         """One row per fact: its `leading` columns, its keys and what they lead to."""
-        rows = self.follow(self["flights_fact"], "datetimes_id", "datetimes_dim", "utc")
+        # The aircraft are too many to broadcast, so they are joined while the facts are still narrow.
+        aircraft = "aircraft_registration", "aircraft_model", "airline_id"
+        rows = self.follow(self["flights_fact"], "aircraft_id", "aircrafts_dim", *aircraft)
+        rows = self.follow(rows, "datetimes_id", "datetimes_dim", "utc")
+        airports = materialize(self["airports_dim"].select(*self.scope, "id", "airport_iata", "airport_name"))
         for role in AIRPORT_ROLES:
             columns = f"airport_iata AS {role}_iata", f"airport_name AS {role}_name"
-            rows = self.follow(rows, f"{role}_airport_id", "airports_dim", *columns)
-        aircraft = "aircraft_registration", "aircraft_model", "airline_id"
-        rows = self.follow(rows, "aircraft_id", "aircrafts_dim", *aircraft)
+            rows = follow_key(rows, airports, self.scope, f"{role}_airport_id", *columns)
         rows = self.follow(rows, "airline_id", "airlines_dim", "airline_iata", "airline_name")
         return rows.selectExpr(*leading, *FACT_KEYS, *DESCRIPTIONS)
 
@@ -86,23 +95,28 @@ def build_star(
     `compat` reproduces two habits of the single-machine job that published the earlier history: one aircraft row per
     flight, and no airport for a destination that only flights without an origin have.
     """
-    observations = materialize(observations.selectExpr(*FLIGHTS))
+    observations = materialize(observations.selectExpr(*FLIGHTS).drop("aircraft_type"), DENSE)
     dimensions = {
         "airports_dim": airport_rows(observations, lookups.airports, scope, compat),
         "datetimes_dim": datetime_rows(observations, scope),
         "airlines_dim": airline_rows(observations, lookups.airlines, scope),
-        "aircrafts_dim": aircraft_rows(observations, scope, compat),
     }
-    tables = store_with_ids(dimensions, scope)
-    tables["flights_fact"] = with_fact_keys(observations, tables, scope, compat)
-    tables["aircrafts_dim"] = with_airline_key(tables["aircrafts_dim"], tables["airlines_dim"], scope)
-    return Star({name: tables[name].selectExpr(*_staged_columns(name, scope)) for name in STAR}, scope)
+    tables, ids = run_together(
+        observations.sparkSession,
+        lambda: store_with_ids(dimensions, scope),
+        lambda: AircraftIds.of(observations, scope, compat),
+    )
+    operated = with_airline_key(observations, tables["airlines_dim"], scope)
+    aircraft = ids.store_aircraft(operated, "aircraft_model", "aircraft_code", "aircraft_country_id", "airline_id")
+    facts = ids.with_key(with_airport_and_time_keys(observations, tables, scope), aircraft)
+    tables |= {"flights_fact": facts, "aircrafts_dim": aircraft}
+    return Star({name: tables[name].selectExpr(*_staged_columns(name, scope)) for name in STAR}, scope, LONG_TABLES)
 
 
 def read_staged_star(spark: SparkSession, folder: str, scope: Sequence[str] = PER_SNAPSHOT) -> Star:
     """Read a star from `build_star` that was written to a folder."""
     tables = {name: spark.read.schema(ddl(_staged_columns(name, scope))).parquet(f"{folder}/{name}") for name in STAR}
-    return Star(tables, scope)
+    return Star(tables, scope, LONG_TABLES)
 
 
 def _staged_columns(name: str, scope: Sequence[str]) -> Columns:

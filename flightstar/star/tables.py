@@ -8,6 +8,7 @@ run: `PER_SNAPSHOT` gives every snapshot a star of its own, and `()` gives one s
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from flightstar.functions.times import calendar_parts
 from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach, resolve_key
-from flightstar.operators.ordered import dense_ids
+from flightstar.operators.ordered import Parts, dense_ids
 from flightstar.operators.sets import union_all
 from flightstar.schemas import MEASURES, STAR
 from flightstar.sources.lookups import read_airline_names, read_known_airports
 from flightstar.star.flights import PER_SNAPSHOT, read_detailed_observations, read_observations
-from flightstar.storage import materialize, read_or_empty, scratch_folder
+from flightstar.storage import DENSE, materialize, read_or_empty, scratch_folder
 
 AIRPORT_ROLES = ("origin", "destination")
 
@@ -38,10 +39,10 @@ def airline_rows(observations: DataFrame, names: DataFrame, scope: Sequence[str]
     return attach(first_seen(observations, "airline_iata", scope), names, ["airline_iata"])
 
 
-def aircraft_rows(observations: DataFrame, scope: Sequence[str] = PER_SNAPSHOT, compat: bool = False) -> DataFrame:
-    """One row per registration, with the values of its first observation. `compat` gives one per observation."""
+def aircraft_rows(observations: DataFrame, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
+    """One row per registration, with the values of its first observation."""
     aircraft = observations.select(*scope, "ingest_seq", *AIRCRAFT_FIELDS)
-    return aircraft if compat else keep_first(aircraft, ["aircraft_registration", *scope], "ingest_seq")
+    return keep_first(aircraft, ["aircraft_registration", *scope], "ingest_seq")
 
 
 def airport_rows(
@@ -95,39 +96,52 @@ def with_airline_key(aircraft: DataFrame, airlines: DataFrame, scope: Sequence[s
     return resolve_key(aircraft, airlines, scope, value="airline_iata", natural_key="airline_iata", key="airline_id")
 
 
-def with_fact_keys(
-    observations: DataFrame,
-    dimensions: Mapping[str, DataFrame],
-    scope: Sequence[str] = PER_SNAPSHOT,
-    compat: bool = False,
+def with_airport_and_time_keys(
+    observations: DataFrame, dimensions: Mapping[str, DataFrame], scope: Sequence[str] = PER_SNAPSHOT
 ) -> DataFrame:
-    """Give every observation its four keys, null where a value has no dimension row.
+    """Give every observation those three keys, null where a value has no dimension row.
 
-    All four are looked up in one join of narrow rows, so the measures are shuffled once however large the dimensions
-    grow. With `compat`, each fact points at the aircraft row made from its own observation.
+    These dimensions don't grow with the fleet, so Spark can as a rule broadcast them and leave the observations be.
     """
-    identity = "ingest_seq" if compat else "aircraft_registration"
-    natural_keys = {"airports_dim": "airport_iata", "aircrafts_dim": identity, "datetimes_dim": "utc"}
-    kinds = list(natural_keys)
-    sources = {
-        **{f"{role}_airport_id": ("airports_dim", f"{role}_airport") for role in AIRPORT_ROLES},
-        "aircraft_id": ("aircrafts_dim", identity),
-        "datetimes_id": ("datetimes_dim", "time"),
-    }
-    ids = union_all(
-        dimensions[name].selectExpr(*scope, f"{kinds.index(name)} AS kind", f"string({column}) AS value", "id")
-        for name, column in natural_keys.items()
-    )
-    mentions = ", ".join(
-        f"{place}, {kinds.index(name)}, string({column})" for place, (name, column) in enumerate(sources.values())
-    )
-    narrow = observations.selectExpr(*scope, "ingest_seq", f"stack({len(sources)}, {mentions}) AS (place, kind, value)")
-    keys = (
-        attach(narrow, ids, [*scope, "kind", "value"], "inner")
-        .groupBy("ingest_seq")
-        .agg(*(F.expr(f"max(if(place = {place}, id, NULL)) AS {key}") for place, key in enumerate(sources)))
-    )
-    return observations.join(keys, "ingest_seq", "left")
+    airports, times = dimensions["airports_dim"], dimensions["datetimes_dim"]
+    rows = resolve_key(observations, times, scope, value="time", natural_key="utc", key="datetimes_id")
+    for value in (f"{role}_airport" for role in AIRPORT_ROLES):
+        rows = resolve_key(rows, airports, scope, value=value, natural_key="airport_iata", key=f"{value}_id")
+    return rows
+
+
+@dataclass(frozen=True)
+class AircraftIds:
+    """Numbers the aircraft of some stored observations, and keys facts without joining them to all aircraft.
+
+    An observation that is the first of its aircraft finds the id by counting such observations before it. Only the
+    others look theirs up, among the aircraft that are `repeated`.
+    """
+
+    repeated: DataFrame
+    parts: Parts
+
+    @classmethod
+    def of(cls, observations: DataFrame, scope: Sequence[str] = PER_SNAPSHOT, compat: bool = False) -> AircraftIds:
+        """One aircraft per registration. `compat` gives one per observation."""
+        seen = observations.groupBy("aircraft_registration", *scope).agg(
+            F.expr("min(ingest_seq) AS first_seq"), F.expr("count(*) AS sightings")
+        )
+        repeated = materialize(seen.where("false" if compat else "sightings > 1").drop("sightings"))
+        return cls(repeated, Parts.of(_mark_firsts(observations, repeated, scope), "ingest_seq", scope, "is_first"))
+
+    def store_aircraft(self, observations: DataFrame, *columns: str) -> DataFrame:
+        """Store each aircraft's registration and `id`, with some columns of its first observation."""
+        firsts = _mark_firsts(observations, self.repeated, self.parts.scope).where("is_first")
+        kept = (*self.parts.scope, "ingest_seq", "aircraft_registration", *columns, "first_seq", "id")
+        return materialize(self.parts.number(firsts, "id").select(*kept), DENSE)
+
+    def with_key(self, observations: DataFrame, aircraft: DataFrame) -> DataFrame:
+        """Give every observation its `aircraft_id` among the stored aircraft."""
+        repeated = aircraft.where("first_seq IS NOT NULL").selectExpr(*self.repeated.columns, "id AS aircraft_id")
+        numbered = self.parts.number(_mark_firsts(observations, repeated, self.parts.scope), "own_id")
+        keyed = numbered.withColumn("aircraft_id", F.coalesce("own_id", "aircraft_id"))
+        return keyed.select(*observations.columns, "aircraft_id")
 
 
 def airlines_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +175,13 @@ def flights_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = materialize(read_observations(spark, data_dir).selectExpr(*PER_SNAPSHOT, *needed))
     dimensions = {
         "airports_dim": airport_rows(observations, read_known_airports(spark, data_dir).select("airport_iata")),
-        "aircrafts_dim": first_seen(observations, "aircraft_registration"),
         "datetimes_dim": first_seen(observations, "time").withColumnRenamed("time", "utc"),
     }
-    facts = with_fact_keys(observations, store_with_ids(dimensions))
+    keyed, ids = with_airport_and_time_keys(observations, store_with_ids(dimensions)), AircraftIds.of(observations)
+    facts = ids.with_key(keyed, ids.store_aircraft(observations))
     return facts.selectExpr(*PER_SNAPSHOT, "ingest_seq", *STAR["flights_fact"])
+
+
+def _mark_firsts(observations: DataFrame, repeated: DataFrame, scope: Sequence[str]) -> DataFrame:
+    rows = attach(observations, repeated, ["aircraft_registration", *scope])
+    return rows.withColumn("is_first", F.expr("coalesce(ingest_seq = first_seq, true)"))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pytest
 
+from flightstar.operators import ordered
 from flightstar.schemas import FACT_KEYS, FLIGHT_FEED, INPUT_TABLES
 from flightstar.sources.lookups import Lookups, airline_names, known_airports
 from flightstar.sources.tables import read_table
 from flightstar.star.flights import as_flights, clean, detailed_observations, extract, read_detailed_observations
 from flightstar.star.model import build_star
 from flightstar.star.requests import cap_requests
+from flightstar.star.tables import AircraftIds
+from flightstar.storage import materialize
 from tests.builders import airport, frame, record
 from tests.compare import assert_same_table, rows_of
 
@@ -95,6 +98,22 @@ def test_compat_has_an_aircraft_per_flight_and_omits_the_lone_destination(spark)
     ]
 
 
+def test_facts_get_their_keys_in_one_shuffle(star):
+    assert star["flights_fact"]._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+
+
+def test_aircraft_keys_run_on_across_parts_and_a_hot_registration_is_split(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "PART_ROWS", 50)
+    rows = [(n % 2, (n - 300) * 9000, "hot" if n % 3 == 1 else f"R{n * n % 401}") for n in range(900)]
+    columns = {"run": "int", "ingest_seq": "bigint", "aircraft_registration": "string"}
+    observations, seen = materialize(frame(spark, rows[::-1], columns)), ({}, {})
+    ids = AircraftIds.of(observations, ["run"])
+    keyed = ids.with_key(observations, ids.store_aircraft(observations))
+    wanted = [(seq, seen[run].setdefault(name, len(seen[run]))) for run, seq, name in rows]
+    assert rows_of(keyed, "ingest_seq", "aircraft_id") == wanted
+    assert ids.parts.blocks.select("run", "_part").distinct().count() == 18
+
+
 def test_cleaning_gives_the_same_rows_before_or_after_the_details_and_when_repeated(spark, awkward_dir):
     feed, details = (read_table(spark, awkward_dir, name) for name in ("flight_feed", "flight_details"))
     observations = read_detailed_observations(spark, awkward_dir)
