@@ -15,7 +15,7 @@ from flightstar.functions.times import utc_literal
 from flightstar.plans.late_feed import with_late_records
 from flightstar.plans.tasks import Staging, csv_target
 from flightstar.schemas import MEASURES
-from flightstar.sinks.star_files import label_owners
+from flightstar.sinks.star_files import label_owners, under_labels
 from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table
@@ -54,11 +54,10 @@ def publish_snapshots(
     labels = materialize(label_owners(snapshots))
     if not labels.isEmpty():
         wanted = around_snapshots(labels)
-        feed = with_late_records(feed, output_dir, wanted)
-        details = read_table(spark, data_dir, "flight_details").where(wanted)
-        owners = label_owners(snapshots_of(feed)).join(labels, "snapshot", "left_semi")
+        feed = under_labels(with_late_records(feed, output_dir, wanted), labels)
+        details = under_labels(read_table(spark, data_dir, "flight_details").where(wanted), labels)
         lookups = Lookups.read(spark, data_dir, output_dir)
-        publish_feed(feed, details, lookups, csv_target(spark, output_dir), compat=compat, snapshots=owners)
+        publish_feed(feed, details, lookups, csv_target(spark, output_dir), compat=compat)
 
 
 def publish_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> str:

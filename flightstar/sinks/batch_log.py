@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from flightstar.operators.dedup import keep_first
 from flightstar.schemas import Columns
 from flightstar.sinks.partitioned import into_partitions
-from flightstar.storage import folder_numbers, mark, partition_values, read_folders
+from flightstar.storage import DENSE, folder_numbers, mark, partition_values, read_folders
 
 SNAPSHOT_DATE = "CAST(snapshot_ts AS DATE)"
 
 ALL_BATCHES = range(sys.maxsize)
 
+# A batch that falls in no more partitions than this makes few enough files without being shuffled.
+FEW_PARTITIONS = 4
+
 # Every so many batches, a keyed table writes the partitions that the batch touches whole, and readers start from there.
 COMPACT_EVERY = 32
 
@@ -39,14 +42,18 @@ class BatchLog:
     columns: Columns
     partition_sql: str = SNAPSHOT_DATE
 
-    def append(self, batch_id: int, rows: DataFrame, whole: bool = False) -> None:
-        """Add a micro-batch, unless it is there already. `whole` rows supersede all earlier ones of their partition."""
+    def append(self, batch_id: int, rows: DataFrame, partitions: Sequence[str] = (), whole: bool = False) -> None:
+        """Add a micro-batch, unless it is there already. `whole` rows supersede all earlier ones of their partition.
+
+        Naming the `partitions` that the rows fall in spares a shuffle if they are few.
+        """
         if self.has_batch(batch_id):
             return
         token = uuid.uuid4().hex
         write = f"'{batch_id}-{'whole' if whole else 'more'}-{token}' AS write"
         placed = rows.selectExpr(*self.columns, f"{batch_id}L AS batch", self._part(), write)
-        into_partitions(placed, "part", "write").parquet(self.path)
+        writer = into_partitions(placed, "part", "write", gathered=0 < len(partitions) <= FEW_PARTITIONS)
+        writer.parquet(self.path, compression=DENSE)
         mark(self.spark, f"{self._commit(batch_id)}/token={token}")
 
     def has_batch(self, batch_id: int) -> bool:

@@ -32,6 +32,12 @@ def label_owners(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(snapshot_label().alias("snapshot")).agg(F.expr("max(snapshot_ts) AS snapshot_ts"))
 
 
+def under_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of all snapshots that have one of the given labels."""
+    labelled = rows.withColumn("snapshot", snapshot_label())
+    return attach(labelled, labels.select("snapshot"), ["snapshot"], "left_semi").drop("snapshot")
+
+
 def labelled_rows(star: Star, labels: DataFrame, name: str) -> DataFrame:
     """One table's rows under the given `label_owners`, with their `place` in a file: by id, or facts by arrival."""
     order = "id" if "id" in STAR[name] else "ingest_seq"

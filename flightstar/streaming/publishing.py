@@ -27,9 +27,10 @@ def start_publishing(
     feed = BatchLog(spark, f"{output_dir}/feed", FLIGHT_FEED)
 
     def publish_touched(batch: DataFrame, batch_id: int) -> None:
-        feed.append(batch_id, batch)
         touched = hold_batch(spark, snapshots_of(batch))
-        publish_snapshots(touched, feed.read(feed.partitions_of(touched)), data_dir, output_dir, compat)
+        dates = feed.partitions_of(touched)
+        feed.append(batch_id, batch, dates)
+        publish_snapshots(touched, feed.read(dates), data_dir, output_dir, compat)
 
     return landing.start(landing.read(spark, "flight_feed"), publish_touched, output_dir, "publishing")
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from flightstar import plans
+from flightstar.plans import runs
 from flightstar.plans.runs import try_twice
 from flightstar.plans.tasks import ExtractionReport, Staging, csv_target
 from flightstar.schemas import STAR
@@ -60,6 +61,15 @@ def test_the_three_tasks_run_alone_and_write_plain_csv(spark, data, output, tmp_
     assert lines_of(output, FIRST, "airlines_dim") == [["airline_name", "airline_iata", "id"], ["", "AA", "0"]]
 
 
+def test_snapshots_between_the_wanted_ones_are_not_built(spark, output, tmp_path, monkeypatch):
+    data = data_folder(tmp_path / "three", flight_feed=[record(n, "a", snapshot_ts=run(n)) for n in range(3)])
+    feed, built = read_table(spark, data, "flight_feed"), []
+    monkeypatch.setattr("flightstar.star.flights.TIME_RANGES", 1)
+    monkeypatch.setattr(runs, "publish_feed", lambda rows, *_, **__: built.extend(rows_of(rows, "ingest_seq")))
+    runs.publish_snapshots(feed.where("ingest_seq <> 1"), feed, data, output)
+    assert built == [(0,), (2,)]
+
+
 def test_extraction_counts_the_flights_without_readable_details(spark, tmp_path):
     # The second payload is cut off on purpose.
     answers = [(1, "a", "{}"), (2, "b", '{"aircraft_model":'), (3, "b", "{}")]

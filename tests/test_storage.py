@@ -62,3 +62,12 @@ def test_a_keyed_table_ignores_an_uncommitted_batch_and_compacts_only_what_is_to
     table.replace(2, frame(spark, [(11, "c")], columns), frame(spark, [(3, "e")], columns))
     assert rows_of(table.read()) == [(1, "new"), (2, "b"), (3, "e"), (21, "d")]
     assert [len(table.read([partition]).inputFiles()) for partition in "012"] == [1, 1, 1]
+
+
+@pytest.mark.parametrize(("partitions", "files"), [(2, 2 * 3), (10, 10)])
+def test_a_batch_is_shuffled_only_if_it_falls_in_many_partitions(spark, tmp_path, partitions, files):
+    log = batch_log.BatchLog(spark, str(tmp_path), {"id": "bigint"}, f"id % {partitions}")
+    rows = spark.range(0, 90, 1, 3)
+    log.append(0, rows, log.partitions_of(rows))
+    assert rows_of(log.read()) == rows_of(rows)
+    assert len(list(tmp_path.glob("*/*/part-*"))) == files
