@@ -15,7 +15,7 @@ from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table
 from flightstar.star.flights import clean, extract, snapshots_of
 from flightstar.star.model import build_star
-from flightstar.storage import materialize, new_folder, read_or_empty
+from flightstar.storage import DENSE, materialize, new_folder, read_or_empty
 
 RAW_FOLDER, JSON_FOLDER = "raw-data", "transformed-data"
 
@@ -26,7 +26,7 @@ def archive_flights(flights: DataFrame, path: str) -> DataFrame:
     The archive is Parquet, which keeps null and empty text apart and changes no number.
     """
     labelled = flights.selectExpr(*RAW_ARCHIVE).withColumn("snapshot", snapshot_label())
-    replacing_partitions(labelled, "snapshot").parquet(path)
+    replacing_partitions(labelled, "snapshot").parquet(path, compression=DENSE)
     return read_or_empty(flights.sparkSession, path, {**RAW_ARCHIVE, "snapshot": "string"})
 
 

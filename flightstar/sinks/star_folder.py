@@ -1,6 +1,6 @@
 """Published stars, at paths that any tool can predict:
 
-    <root>/table=<name>/snapshot=<label>/          CSV or JSON lines
+    <root>/table=<name>/snapshot=<label>/          CSV or JSON lines; the JSON of facts and aircraft is gzipped
     <root>/loads/load=<n>/                         the snapshots that each load took up
     <root>/compacted/<name>/run=<n>/date=<date>/   Parquet that stands in for the small files of finished days
     <root>/compacted/labels/run=<n>/               the snapshots, and their loads, that each compaction copied
@@ -33,7 +33,7 @@ from flightstar.sinks.star_files import (
     labelled_rows,
     read_files,
 )
-from flightstar.star.model import Star
+from flightstar.star.model import LONG_TABLES, Star
 from flightstar.storage import (
     commit,
     committed_numbers,
@@ -87,6 +87,9 @@ class StarFolder:
         """Write one table of a load."""
         rows = labelled_rows(star, load.labels, name)
         writer = replacing_partitions(rows, "snapshot", order="place", gathered=name in star.gathered)
+        if self.file_format == "json" and name in LONG_TABLES:
+            # Every line repeats the column names, which makes these files several times as large as their values.
+            writer = writer.option("compression", "gzip")
         writer.format(self.file_format).options(**WRITE_OPTIONS[self.file_format]).save(self._table(name))
 
     def labels(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 from pathlib import Path
 
@@ -187,3 +188,5 @@ def test_archiving_twice_adds_nothing_and_publishes_json(spark, data, output):
     assert_same_table(plans.archive_raw_and_json(spark, data, output), first)
     [path] = files_of(output, SECOND, "airlines_dim")
     assert json.loads(path.read_text()) == {"airline_name": None, "airline_iata": "AA", "id": 0}
+    [path] = files_of(output, SECOND, "flights_fact")
+    assert list(json.loads(gzip.decompress(path.read_bytes()))) == list(STAR["flights_fact"])
