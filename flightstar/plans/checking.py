@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ CONFORMED_LENGTHS = {"aircrafts_dim": {"aircraft_country_id": 2}, "airlines_dim"
 
 CHECKED = ["snapshot", "table_name", "column_name"]
 
+# The checked columns that have about as many different values as there are facts, and how many one task counts.
+MANY_VALUED = {
+    ("flights_fact", "id"),
+    ("flights_fact", "aircraft_id"),
+    ("aircrafts_dim", "id"),
+    ("aircrafts_dim", "aircraft_registration"),
+}
+VALUES_PER_TASK = 1 << 20
+
 
 def declared_checks() -> Iterator[tuple[str, str, str, str]]:
     """Each check's table, column and rule, and SQL that tells a bad `value`, given its `copies` and `parents`."""
@@ -46,25 +56,33 @@ def declared_checks() -> Iterator[tuple[str, str, str, str]]:
 def check_star(files: Mapping[str, DataFrame], conformed: Mapping[str, DataFrame], labels: DataFrame) -> DataFrame:
     """One row per label and check, passed or not. A column that the files lack is taken from the conformed table.
 
-    The values of all checked columns, and those that keys may point at, are counted in one aggregation.
+    The values of all checked columns, and those that keys may point at, are counted. Those of the `MANY_VALUED`
+    are dealt out first, over as many tasks as their number calls for, so that no task's counts grow with the tables.
     """
     checks = list(declared_checks())
     # (table and column that are read, table and column that they are evidence for, whether as the target of a key)
     cells = {(table, column, table, column, False) for table, column, _, _ in checks}
     cells |= {(PUBLISHED[parent], key, PUBLISHED[name], column, True) for name, column, parent, key in LINKS}
-
-    def values_of(rows: DataFrame, table: str, in_files: bool) -> Iterator[DataFrame]:
-        own = [cell for cell in sorted(cells) if cell[0] == table and (cell[1] in STAR[table]) == in_files]
-        listed = ", ".join(f"'{name}', '{column}', string({read}), {parent}" for _, read, name, column, parent in own)
-        if own:
-            yield rows.selectExpr("snapshot", f"stack({len(own)}, {listed})").toDF(*CHECKED, "value", "parent")
-
-    sources = [(rows[table], table, rows is files) for rows in (files, conformed) for table in STAR]
-    counted = (
-        union_all(values for source in sources for values in values_of(*source))
-        .groupBy(*CHECKED, "value")
+    columns = sorted({check[:2] for check in checks})
+
+    def values_of(wanted: set[tuple[str, str, str, str, bool]]) -> Iterator[DataFrame]:
+        for (tables, in_files), table in product(((files, True), (conformed, False)), STAR):
+            if own := [cell for cell in sorted(wanted) if cell[0] == table and (cell[1] in STAR[table]) == in_files]:
+                listed = ", ".join(f"{columns.index(cell[2:4])}, string({cell[1]}), {cell[4]}" for cell in own)
+                yield tables[table].selectExpr("snapshot", f"stack({len(own)}, {listed}) AS (checked, value, parent)")
+
+    key, many = ["snapshot", "checked", "value"], {cell for cell in cells if cell[2:4] in MANY_VALUED}
+    sizes = {table: conformed[table].count() for table in {cell[0] for cell in many}}
+    tasks = sum(sizes[cell[0]] for cell in many) // VALUES_PER_TASK + 1
+    tasks = max(tasks, labels.sparkSession.sparkContext.defaultParallelism)
+    names = ", ".join(f"named_struct('table_name', '{table}', 'column_name', '{column}')" for table, column in columns)
+    counted = union_all(
+        values.groupBy(*key)
         .agg(F.expr("count_if(NOT parent) AS copies"), F.expr("count_if(parent) AS parents"))
         .where("copies > 0")
+        .withColumn("checked", F.expr(f"array({names})[checked]"))
+        .select("snapshot", "checked.*", "value", "copies", "parents")
+        for values in (union_all(values_of(many)).repartition(tasks, *key), union_all(values_of(cells - many)))
     )
     verdicts = ", ".join(
         f"if(table_name = '{table}' AND column_name = '{column}', named_struct('rule', '{rule}', 'bad', {bad}), NULL)"

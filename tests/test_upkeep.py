@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 
 from flightstar import plans
+from flightstar.plans import checking
+from flightstar.plans.variants import WAREHOUSE
 from flightstar.sinks import star_folder
 from flightstar.sinks.star_versions import StarVersions
-from tests.builders import airport, data_folder, record, run
+from tests.builders import airport, data_folder, frame, record, run
 from tests.compare import rows_of
 
 NOON, HALF_PAST, NEXT_DAY = "2024-06-01 12:00", "2024-06-01 12:30", "2024-06-02 12:00"
@@ -110,3 +113,12 @@ def test_the_audit_finds_violations_that_are_planted_in_the_stored_files(spark,
         (HALF_PAST, "airlines_dim", "id", "primary_key", 3, 2, "0"),
     ]
     assert files(output) == before
+
+
+def test_the_audit_takes_more_tasks_for_more_values(spark, monkeypatch):
+    monkeypatch.setattr(checking, "VALUES_PER_TASK", 1)
+    rows = [{"snapshot": NOON, "id": number} for number in range(200)]
+    tables = {name: frame(spark, rows, {"snapshot": "string", **columns}) for name, columns in WAREHOUSE.items()}
+    report = checking.check_star(tables, tables, frame(spark, [(NOON,)], {"snapshot": "string"}))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [str(6 * 200 + 1)]
