@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightstar.concurrency import run_together
+from flightstar.operators.sets import union_all
 from flightstar.schemas import FLIGHTS
 from flightstar.sinks.batch_log import BatchLog, KeyedTable
 from flightstar.sources.details import AIRCRAFT_MEMBERS
-from flightstar.star.flights import around_snapshots, first_records, fleet_flights, snapshots_of
+from flightstar.star.flights import FLIGHT_KEY, around_snapshots, first_records, fleet_flights, snapshots_of
 from flightstar.storage import new_folder, short_lived_scratch
 from flightstar.streaming.runtime import DELIVERIES, BatchHandler, Landing, hold_batch, replay
 
@@ -46,9 +47,10 @@ def start_cleaning(
     def append_new(batch: DataFrame, batch_id: int) -> None:
         touched = hold_batch(spark, snapshots_of(batch))
         dates = log.partitions_of(touched)
-        decided = log.read(dates).where(around_snapshots(touched)).selectExpr("snapshot_ts AS ts", "flight_id AS id")
-        same_flight = F.expr("flight_id <=> id AND snapshot_ts = ts")
-        log.append(batch_id, first_records(batch).join(decided, same_flight, "left_anti"))
+        # Stored flights take part without an `ingest_seq`, which puts them first, so one shuffle settles everything.
+        decided = log.read(dates).where(around_snapshots(touched)).select(*FLIGHT_KEY)
+        firsts = first_records(union_all([batch, decided.withColumn("stored", F.lit(True))]))
+        log.append(batch_id, firsts.where("stored IS NULL"), dates)
         new = log.read(dates, range(batch_id, batch_id + 1)).where(REGISTERED)
         due = (monitor for monitor in monitors if not monitor.table.log.has_batch(batch_id))
         run_together(spark, *(partial(monitor.merge, new, batch_id) for monitor in due))

@@ -168,3 +168,19 @@ def test_files_beyond_a_batch_wait_for_the_next_and_a_new_monitor_catches_up(sit
 def test_unknown_streams_are_refused(site):
     with pytest.raises(ValueError, match="publishing"):
         site.catch_up("nonsense")
+
+
+def test_a_batch_is_held_against_the_stored_flights_without_a_join(site, monkeypatch):
+    appended, append = [], BatchLog.append
+
+    def note_plan(log, batch_id, rows, *others):
+        if log.path.endswith("observations"):
+            appended.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        append(log, batch_id, rows, *others)
+
+    monkeypatch.setattr(BatchLog, "append", note_plan)
+    for seq in (2, 1):
+        site.land(record(seq, "f"))
+        start_cleaning(site.spark, Landing(str(site.landing), None), str(site.output)).awaitTermination()
+    assert rows_of(stored_observations(site.spark, str(site.output)), "ingest_seq") == [(2,)]
+    assert ["Join" in plan for plan in appended] == [False, False]
