@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -43,7 +44,8 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     # Loaded through Arrow: over Parquet, DuckDB trusts file statistics, which leave NaN out, and misses it.
     database = duckdb.connect()
-    for name in INPUT_TABLES:
+    corpus = (name for name in ("documents", "embeddings") if Path(data_dir, f"{name}.parquet").exists())
+    for name in (*INPUT_TABLES, *corpus):
         database.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
     return database
 
