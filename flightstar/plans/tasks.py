@@ -26,7 +26,7 @@ from flightstar.sources.tables import read_table
 from flightstar.star.flights import FLEET, clean, extract, snapshots_of
 from flightstar.star.model import Star, build_star, read_staged_star
 from flightstar.star.tables import with_ids
-from flightstar.storage import new_folder, write_table
+from flightstar.storage import DENSE, new_folder, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ class Staging:
         )
         run_together(
             self.spark,
-            lambda: write_table(flights.selectExpr(*FLIGHTS), f"{self.folder}/flights"),
+            lambda: write_table(flights.selectExpr(*FLIGHTS), f"{self.folder}/flights", DENSE),
             lambda: write_table(snapshots_of(feed), f"{self.folder}/snapshots"),
         )
         report = ExtractionReport(**counts.get)

@@ -60,6 +60,7 @@ def test_the_three_tasks_run_alone_and_write_plain_csv(spark, data, output, tmp_
     ]
     assert lines_of(output, FIRST, "airports_dim")[1][:2] == [' Field "A", North\n', "AAA"]
     assert lines_of(output, FIRST, "airlines_dim") == [["airline_name", "airline_iata", "id"], ["", "AA", "0"]]
+    assert {path.suffixes[-2] for path in Path(staging).glob("flights/part-*")} == {".zstd"}
 
 
 def test_snapshots_between_the_wanted_ones_are_not_built(spark, output, tmp_path, monkeypatch):
