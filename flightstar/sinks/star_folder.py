@@ -35,6 +35,7 @@ from flightstar.sinks.star_files import (
 )
 from flightstar.star.model import LONG_TABLES, Star
 from flightstar.storage import (
+    DENSE,
     commit,
     committed_numbers,
     exists,
@@ -146,7 +147,7 @@ class StarFolder:
         def copy(name: str) -> DataFrame:
             rows = current[name].selectExpr("snapshot", *STAR[name], f"{DAY} AS date", "snapshot AS place")
             writer = into_partitions(rows, "date", order="place")
-            writer.parquet(f"{self._compacted(name)}/run={run}")
+            writer.parquet(f"{self._compacted(name)}/run={run}", compression=DENSE)
             return self._read_compacted(name, [run])
 
         copied = for_each_table(self.spark, STAR, copy)

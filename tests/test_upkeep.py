@@ -122,3 +122,8 @@ def test_the_audit_takes_more_tasks_for_more_values(spark, monkeypatch):
     report = checking.check_star(tables, tables, frame(spark, [(NOON,)], {"snapshot": "string"}))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [str(6 * 200 + 1)]
+
+
+def test_compacted_days_are_stored_densely(spark, data, output):
+    plans.compact_star_history(spark, data, output)
+    assert {path.suffixes[-2] for path in files(output, "**/compacted/flights_fact/**/part-*")} == {".zstd"}
