@@ -11,7 +11,7 @@ from flightstar.sources.lookups import Lookups
 from flightstar.star.flights import read_detailed_observations
 from flightstar.star.model import Star, build_star
 from flightstar.star.tables import with_ids
-from flightstar.storage import materialize, new_folder
+from flightstar.storage import DENSE, materialize, new_folder
 
 # The warehouse's declared columns, in order. Ids and epoch seconds stay 64-bit, since they outgrow 32.
 WAREHOUSE = {
@@ -41,7 +41,7 @@ def conform(star: Star) -> Star:
     """Give a star the warehouse's columns and types. No source has an airline's country, so it is null."""
     tables = {
         **star.tables,
-        "flights_fact": with_ids(materialize(star["flights_fact"]), star.scope),
+        "flights_fact": with_ids(materialize(star["flights_fact"], DENSE), star.scope),
         "airlines_dim": star["airlines_dim"].withColumn("airline_country", F.lit(None)),
     }
     conformed = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flightstar.operators import ordered
+from flightstar.plans.variants import conform
 from flightstar.schemas import FACT_KEYS, FLIGHT_FEED, INPUT_TABLES
 from flightstar.sources.lookups import Lookups, airline_names, known_airports
 from flightstar.sources.tables import read_table
@@ -102,6 +103,10 @@ def test_facts_get_their_keys_in_one_shuffle(star):
     assert star["flights_fact"]._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
 
 
+def test_facts_that_wait_to_be_conformed_are_stored_densely(star):
+    assert {path.split(".")[-2] for path in conform(star)["flights_fact"].inputFiles()} == {"zstd"}
+
+
 def test_aircraft_keys_run_on_across_parts_and_a_hot_registration_is_split(spark, monkeypatch):
     monkeypatch.setattr(ordered, "PART_ROWS", 50)
     rows = [(n % 2, (n - 300) * 9000, "hot" if n % 3 == 1 else f"R{n * n % 401}") for n in range(900)]
