@@ -24,6 +24,9 @@ BLOCK_BITS = (16, 24)
 # A part takes consecutive blocks until it has this many rows.
 PART_ROWS = 1 << 18
 
+# A page of a bitmap has 2**6 words, of 64 rows each.
+PAGE_BITS = 6
+
 _COMBINE = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
@@ -85,6 +88,42 @@ class Parts:
         return numbered.drop("_block", "_part", "_first_id")
 
 
+@dataclass(frozen=True)
+class Ranks:
+    """A stored bitmap of the rows that a boolean column marks, for numbering them where they lie.
+
+    It takes little more than a bit per row, so as a rule it is broadcast and the rows are not shuffled at all.
+    """
+
+    pages: DataFrame
+    position: str
+    scope: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, position: str, scope: Sequence[str], marked: str) -> Ranks:
+        """Map all the rows that `with_position` has stored in an order that begins with the scope."""
+        words = rows.groupBy(F.expr(f"shiftright({position}, 6) AS _word"), *scope).agg(
+            F.expr(f"bit_or(shiftleft(bigint({marked}), int({position} & 63))) AS _bits")
+        )
+        placed = with_running(words, "_word", scope, _before=Running("sum", "bit_count(_bits)"))
+        grouped = placed.groupBy(F.expr(f"shiftright(_word, {PAGE_BITS}) AS _page"), *scope).agg(
+            F.expr("min(_word) AS _first_word"),
+            F.expr("min(_before) AS _first_id"),
+            F.expr("sort_array(collect_list(struct(_word, _bits, _before))) AS _words"),
+        )
+        counts = "transform(_words._before, marks -> smallint(marks - _first_id)) AS _before"
+        pages = grouped.selectExpr("*", "_words._bits AS _bits", counts).drop("_words")
+        return cls(materialize(pages), position, scope)
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give each marked row its number within the scope, from 0. Unmarked rows get null. Any may be left out."""
+        paged = rows.selectExpr("*", f"shiftright({self.position}, {6 + PAGE_BITS}) AS _page")
+        slot, bit = f"int(shiftright({self.position}, 6) - _first_word)", f"int({self.position} & 63)"
+        number = f"_first_id + get(_before, {slot}) + bit_count(get(_bits, {slot}) & ~shiftleft(-1L, {bit}))"
+        numbered = F.expr(f"CASE WHEN bit_get(get(_bits, {slot}), {bit}) = 1 THEN {number} END AS {name}")
+        return attach(paged, self.pages, ["_page", *self.scope], "inner").select(*rows.columns, numbered)
+
+
 def with_running(
     rows: DataFrame, position: str, scope: Sequence[str] = (), tiers: Sequence[str] = (), **aggregates: Running
 ) -> DataFrame:
@@ -103,13 +142,15 @@ def dense_ids(
     return with_running(rows, position, scope, tiers, **{name: Running("sum", "1")})
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Turn an order over any columns into a unique, rising bigint, with gaps.
+def with_position(
+    rows: DataFrame, order: Sequence[str], name: str = "position", compression: str | None = None
+) -> DataFrame:
+    """Turn an order over any columns into a unique, rising bigint, with gaps only before multiples of 2**33.
 
     The sort is range-partitioned on all the columns, so a hot leading value spreads over many tasks. The result is
     stored, because another run of the sort would choose other ranges and so other positions.
     """
-    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), compression)
 
 
 def _block_of(position: str) -> Column:

@@ -17,8 +17,8 @@ from flightstar.schemas import MEASURES, STAR
 from flightstar.sinks.star_versions import StarVersions
 from flightstar.sources.lookups import Lookups, known_airports
 from flightstar.sources.tables import read_table
-from flightstar.star.flights import around_snapshots, clean, detailed_observations, fleet_flights, snapshots_of
-from flightstar.star.model import Star, build_star
+from flightstar.star.flights import around_snapshots, clean, fleet_flights, snapshots_of
+from flightstar.star.model import Star, star_to_publish
 from flightstar.star.tables import AIRPORT_ROLES, airport_rows, with_airport_ids
 from flightstar.storage import materialize, new_folder, short_lived_scratch
 
@@ -36,7 +36,7 @@ def publish_version(feed: DataFrame, details: DataFrame, lookups: Lookups, targe
         due = materialize(target.outdated(snapshots_of(feed), version))
         if not due.isEmpty():
             wanted = around_snapshots(due)
-            star = build_star(detailed_observations(feed.where(wanted), details.where(wanted)), lookups)
+            star = star_to_publish(feed.where(wanted), details.where(wanted), lookups)
             target.publish(star, due, version)
 
 

@@ -6,21 +6,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightstar.concurrency import for_each_table, run_together
 from flightstar.operators.joins import follow_key
+from flightstar.operators.ordered import with_position
 from flightstar.schemas import FACT_KEYS, FLIGHTS, STAR, Columns, ddl
 from flightstar.sources.lookups import Lookups
-from flightstar.star.flights import PER_SNAPSHOT
+from flightstar.star.flights import FLEET, PER_SNAPSHOT, sorted_observations
 from flightstar.star.tables import (
     AIRPORT_ROLES,
-    AircraftIds,
+    AircraftRanks,
     airline_rows,
     airport_rows,
     datetime_rows,
     store_with_ids,
-    with_airline_key,
-    with_airport_and_time_keys,
 )
 from flightstar.storage import DENSE, materialize, write_table
 
@@ -90,12 +90,13 @@ class Star:
 def build_star(
     observations: DataFrame, lookups: Lookups, scope: Sequence[str] = PER_SNAPSHOT, compat: bool = False
 ) -> Star:
-    """Build all five tables from the same observations. The dimensions are computed now, the fact when it is read.
+    """Build all five tables from the same observations. Ids are found now, facts and aircraft when they are read.
 
     `compat` reproduces two habits of the single-machine job that published the earlier history: one aircraft row per
     flight, and no airport for a destination that only flights without an origin have.
     """
-    observations = materialize(observations.selectExpr(*FLIGHTS).drop("aircraft_type"), DENSE)
+    needed = observations.selectExpr(*FLIGHTS).drop("aircraft_type")
+    observations = with_position(needed, [*scope, "ingest_seq"], compression=DENSE)
     dimensions = {
         "airports_dim": airport_rows(observations, lookups.airports, scope, compat),
         "datetimes_dim": datetime_rows(observations, scope),
@@ -104,15 +105,20 @@ def build_star(
     tables, ids = run_together(
         observations.sparkSession,
         lambda: store_with_ids(dimensions, scope),
-        lambda: AircraftIds.of(observations, scope, compat),
+        lambda: AircraftRanks.of(observations, scope, compat),
     )
-    operated = with_airline_key(observations, tables["airlines_dim"], scope)
-    aircraft = ids.store_aircraft(operated, "aircraft_model", "aircraft_code", "aircraft_country_id", "airline_id")
-    facts = ids.with_key(with_airport_and_time_keys(observations, tables, scope), aircraft)
-    tables |= {"flights_fact": facts, "aircrafts_dim": aircraft}
+    tables |= ids.long_tables(observations, tables)
     return Star({name: tables[name].selectExpr(*_staged_columns(name, scope)) for name in STAR}, scope, LONG_TABLES)
 
 
+def star_to_publish(
+    feed: DataFrame, details: DataFrame, lookups: Lookups, fleet: Sequence[str] = FLEET, compat: bool = False
+) -> Star:
+    """Each snapshot's star, straight from a feed. Text that is only staged, and never published, is null in it."""
+    unpublished = dict.fromkeys(("flight_id", "aircraft_country_id"), F.lit(None).cast("string"))
+    return build_star(sorted_observations(feed, details, fleet).withColumns(unpublished), lookups, compat=compat)
+
+
 def read_staged_star(spark: SparkSession, folder: str, scope: Sequence[str] = PER_SNAPSHOT) -> Star:
     """Read a star from `build_star` that was written to a folder."""
     tables = {name: spark.read.schema(ddl(_staged_columns(name, scope))).parquet(f"{folder}/{name}") for name in STAR}

@@ -8,7 +8,7 @@ run: `PER_SNAPSHOT` gives every snapshot a star of its own, and `()` gives one s
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightstar.functions.times import calendar_parts
 from flightstar.operators.dedup import keep_first
 from flightstar.operators.joins import attach, resolve_key
-from flightstar.operators.ordered import Parts, dense_ids
+from flightstar.operators.ordered import Parts, Ranks, dense_ids
 from flightstar.operators.sets import union_all
 from flightstar.schemas import MEASURES, STAR
 from flightstar.sources.lookups import read_airline_names, read_known_airports
@@ -27,6 +27,11 @@ AIRPORT_ROLES = ("origin", "destination")
 
 AIRCRAFT_FIELDS = ("aircraft_registration", "aircraft_model", "aircraft_code", "aircraft_country_id", "airline_iata")
 
+# The tables that lead to ids are broadcast while together they have no more rows than this.
+BROADCAST_KEYS = 1 << 21
+# A page of `Ranks` is about as large as so many of those rows.
+KEYS_PER_PAGE = 8
+
 
 def first_seen(observations: DataFrame, column: str, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
     """One row per non-null value of a column, with its lowest `ingest_seq`."""
@@ -124,10 +129,7 @@ class AircraftIds:
     @classmethod
     def of(cls, observations: DataFrame, scope: Sequence[str] = PER_SNAPSHOT, compat: bool = False) -> AircraftIds:
         """One aircraft per registration. `compat` gives one per observation."""
-        seen = observations.groupBy("aircraft_registration", *scope).agg(
-            F.expr("min(ingest_seq) AS first_seq"), F.expr("count(*) AS sightings")
-        )
-        repeated = materialize(seen.where("false" if compat else "sightings > 1").drop("sightings"))
+        repeated = _store_repeated(observations, scope, compat)
         return cls(repeated, Parts.of(_mark_firsts(observations, repeated, scope), "ingest_seq", scope, "is_first"))
 
     def store_aircraft(self, observations: DataFrame, *columns: str) -> DataFrame:
@@ -139,11 +141,55 @@ class AircraftIds:
     def with_key(self, observations: DataFrame, aircraft: DataFrame) -> DataFrame:
         """Give every observation its `aircraft_id` among the stored aircraft."""
         repeated = aircraft.where("first_seq IS NOT NULL").selectExpr(*self.repeated.columns, "id AS aircraft_id")
-        numbered = self.parts.number(_mark_firsts(observations, repeated, self.parts.scope), "own_id")
+        # Spark takes a filtered table to be as large as the whole, and would shuffle every observation to meet it.
+        numbered = self.parts.number(_mark_firsts(observations, materialize(repeated), self.parts.scope), "own_id")
         keyed = numbered.withColumn("aircraft_id", F.coalesce("own_id", "aircraft_id"))
         return keyed.select(*observations.columns, "aircraft_id")
 
 
+@dataclass(frozen=True)
+class AircraftRanks:
+    """The ids of `AircraftIds`, for observations that `with_position` has stored in order of scope and arrival.
+
+    Facts and aircraft are then both read straight from those observations, with no further shuffle or copy.
+    """
+
+    repeated: DataFrame
+    firsts: Ranks
+
+    @classmethod
+    def of(cls, observations: DataFrame, scope: Sequence[str] = PER_SNAPSHOT, compat: bool = False) -> AircraftRanks:
+        """One aircraft per registration. `compat` gives one per observation."""
+        repeated = _store_repeated(observations, scope, compat, "position")
+        firsts = Ranks.of(_mark_firsts(observations, repeated, scope, "position"), "position", scope, "is_first")
+        numbered = firsts.number(repeated.withColumnRenamed("first_seq", "position"), "aircraft_id")
+        return cls(materialize(numbered.drop("position")), firsts)
+
+    def long_tables(self, observations: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The facts and the aircraft with all their keys, given the other three dimensions. Each scope stays together.
+
+        If there are too many keys to broadcast, Spark chooses the joins, and the rows are gathered again after them.
+        """
+        repeated, firsts, scope = self.repeated, self.firsts, self.firsts.scope
+        weights = [rows.selectExpr("1 AS keys") for rows in (repeated, *dimensions.values())]
+        weights.append(firsts.pages.selectExpr(f"{KEYS_PER_PAGE} AS keys"))
+        in_place = (union_all(weights).agg(F.sum("keys")).first()[0] or 0) <= BROADCAST_KEYS
+        if in_place:
+            dimensions = {name: F.broadcast(rows) for name, rows in dimensions.items()}
+            repeated, firsts = F.broadcast(repeated), replace(firsts, pages=F.broadcast(firsts.pages))
+
+        numbered = firsts.number(observations, "id")
+        facts = attach(numbered, repeated, ["aircraft_registration", *scope])
+        facts = facts.withColumn("aircraft_id", F.coalesce("id", "aircraft_id")).drop("id")
+        tables = {
+            "flights_fact": with_airport_and_time_keys(facts, dimensions, scope),
+            "aircrafts_dim": with_airline_key(numbered.where("id IS NOT NULL"), dimensions["airlines_dim"], scope),
+        }
+        if in_place or not scope:
+            return tables
+        return {name: rows.hint("rebalance", *scope) for name, rows in tables.items()}
+
+
 def airlines_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each snapshot's airline dimension: who is flying the fleet."""
     airlines = airline_rows(read_observations(spark, data_dir), read_airline_names(spark, data_dir))
@@ -182,6 +228,17 @@ def flights_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.selectExpr(*PER_SNAPSHOT, "ingest_seq", *STAR["flights_fact"])
 
 
-def _mark_firsts(observations: DataFrame, repeated: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _store_repeated(
+    observations: DataFrame, scope: Sequence[str], compat: bool, order: str = "ingest_seq"
+) -> DataFrame:
+    seen = observations.groupBy("aircraft_registration", *scope).agg(
+        F.expr(f"min({order}) AS first_seq"), F.expr("count(*) AS sightings")
+    )
+    return materialize(seen.where("false" if compat else "sightings > 1").drop("sightings"), DENSE)
+
+
+def _mark_firsts(
+    observations: DataFrame, repeated: DataFrame, scope: Sequence[str], order: str = "ingest_seq"
+) -> DataFrame:
     rows = attach(observations, repeated, ["aircraft_registration", *scope])
-    return rows.withColumn("is_first", F.expr("coalesce(ingest_seq = first_seq, true)"))
+    return rows.withColumn("is_first", F.expr(f"coalesce({order} = first_seq, true)"))
