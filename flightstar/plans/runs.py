@@ -19,8 +19,8 @@ from flightstar.sinks.star_files import label_owners, under_labels
 from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table
-from flightstar.star.flights import FLEET, around_snapshots, detailed_observations, snapshots_of
-from flightstar.star.model import build_star
+from flightstar.star.flights import FLEET, around_snapshots, snapshots_of
+from flightstar.star.model import star_to_publish
 from flightstar.storage import materialize, new_folder, scratch_folder, short_lived_scratch
 
 logger = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def publish_feed(
 ) -> None:
     """Build and publish some or all snapshots of a feed, which must hold all their rows. Intermediates are released."""
     with short_lived_scratch(target.spark):
-        star = build_star(detailed_observations(feed, details, fleet), lookups, compat=compat)
+        star = star_to_publish(feed, details, lookups, fleet, compat)
         target.publish(star, snapshots_of(feed) if snapshots is None else snapshots)
 
 

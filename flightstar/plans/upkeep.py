@@ -17,7 +17,7 @@ from flightstar.schemas import MEASURES, STAR
 from flightstar.sinks.star_versions import StarVersions
 from flightstar.sources.lookups import Lookups, known_airports
 from flightstar.sources.tables import read_table
-from flightstar.star.flights import around_snapshots, clean, fleet_flights, snapshots_of
+from flightstar.star.flights import around_snapshots, clean_stored, fleet_flights, snapshots_of
 from flightstar.star.model import Star, star_to_publish
 from flightstar.star.tables import AIRPORT_ROLES, airport_rows, with_airport_ids
 from flightstar.storage import materialize, new_folder, short_lived_scratch
@@ -85,7 +85,7 @@ def restate(airports: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
     airports = Lookups.correct_airports(airports, output_dir)
     labels, before = materialize(target.labels()), materialize(target.read()["airports_dim"].select(*AIRPORT))
 
-    observations = clean(fleet_flights(with_late_records(feed, output_dir)))
+    observations = clean_stored(fleet_flights(with_late_records(feed, output_dir)))
     wanted = attach(with_airport_ids(airport_rows(observations, airports)), labels, ["snapshot_ts"], "inner")
     differing = wanted.select(*AIRPORT).replace("", None).union(before).groupBy(*AIRPORT).count().where("count = 1")
     affected = labels.join(differing.select("snapshot").distinct(), "snapshot", "left_semi")

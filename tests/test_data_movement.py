@@ -69,3 +69,9 @@ def test_a_star_with_too_many_keys_to_broadcast_is_the_same(spark, awkward_dir,
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tables, "BROADCAST_KEYS", 0)
     assert_same_table(plans.feed_to_star(spark, awkward_dir), expected_result(awkward_dir, "feed_to_star"))
+
+
+def test_restating_shuffles_the_measures_once_for_each_publication(spark, data, shuffles_of):
+    changes = plans.restate_airports(spark, data).where("change = 'added'")
+    assert rows_of(changes, "airport_iata", "new_id", "origin_facts") == [("NEW", 0, 1)]
+    assert shuffles_of("heading") == 2

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightstar.operators.backoff import with_peer_statistics
-from flightstar.operators.dedup import keep_first, top_per_key
+from flightstar.operators.dedup import keep_first, keep_first_of_stored, top_per_key
 from flightstar.operators.joins import attach
 from flightstar.operators.ordered import Running, dense_ids, with_position, with_running
 from tests.builders import frame
@@ -103,3 +103,14 @@ def test_peer_statistics_come_from_the_closest_group_that_is_large_enough(spark)
     rows = frame(spark, [("a", 1), ("a", 2), ("b", 1), (None, 1)], {"kind": "string", "size": "int"})
     result = with_peer_statistics(rows, peers, [("kind", "size"), ("kind",), ()], {"top": "max(value)"}, min_peers=2)
     assert rows_of(result) == [(None, 1, 2, 99), ("a", 1, 0, 20), ("a", 2, 1, 30), ("b", 1, 2, 99)]
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 1 << 19])
+def test_first_rows_of_a_stored_table_are_exact_with_null_keys_and_a_full_bitmap(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr("flightstar.operators.dedup.BITMAP_WORDS", bitmap_words)
+    chance, firsts = random.Random(11), {}
+    rows = [(chance.choice([None, n % 400]), chance.choice([None, n % 400]), n) for n in range(1500)]
+    for row in rows:
+        firsts.setdefault(row[:2], row)
+    kept = keep_first_of_stored(frame(spark, rows[::-1], dict.fromkeys("abn", "int")), ["a", "b"], "n")
+    assert sorted(rows_of(kept), key=lambda row: row[2]) == list(firsts.values())
