@@ -23,7 +23,7 @@ from flightstar.sinks.star_files import label_owners
 from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table
-from flightstar.star.flights import FLEET, clean, extract, snapshots_of
+from flightstar.star.flights import FLEET, clean_stored, extract, snapshots_of
 from flightstar.star.model import Star, build_star, read_staged_star
 from flightstar.star.tables import with_ids
 from flightstar.storage import DENSE, new_folder, write_table
@@ -67,7 +67,7 @@ class Staging:
 
     def transform(self, lookups: Lookups, compat: bool = False) -> Star:
         """Clean the staged flights and stage their star."""
-        return build_star(clean(self.flights()), lookups, compat=compat).write(f"{self.folder}/star")
+        return build_star(clean_stored(self.flights()), lookups, compat=compat).write(f"{self.folder}/star")
 
     def load(self, target: StarFolder) -> DataFrame:
         """Publish the staged star, and return the labels written."""

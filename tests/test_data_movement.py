@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from flightstar import plans
+from flightstar.operators import dedup
 from flightstar.operators.ordered import Ranks, with_position
+from flightstar.plans.tasks import restart_load, stage_star
 from flightstar.sources.tables import read_table
 from flightstar.star import tables
 from flightstar.star.flights import detailed_observations, sorted_observations
@@ -75,3 +77,11 @@ def test_restating_shuffles_the_measures_once_for_each_publication(spark, data,
     changes = plans.restate_airports(spark, data).where("change = 'added'")
     assert rows_of(changes, "airport_iata", "new_id", "origin_facts") == [("NEW", 0, 1)]
     assert shuffles_of("heading") == 2
+
+
+def test_staging_for_a_load_shuffles_only_repeated_flights_to_clean_them(spark, data, tmp_path, monkeypatch):
+    compared, keep_first = [], dedup.keep_first
+    monkeypatch.setattr(dedup, "keep_first", lambda rows, *by: compared.append(rows) or keep_first(rows, *by))
+    counts = restart_load(spark, stage_star(spark, data).folder, str(tmp_path / "output"))
+    assert rows_of(counts.where("table_name = 'flights_fact'"), "row_count", "replayed") == [(2, True)]
+    assert [rows_of(rows, "ingest_seq") for rows in compared] == [[(1,), (2,)]]
