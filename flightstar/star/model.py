@@ -34,6 +34,9 @@ STAGED = {
 # The tables that grow with the fleet.
 LONG_TABLES = ("flights_fact", "aircrafts_dim")
 
+# Up to this many named airports are broadcast, since each of their two joins would otherwise shuffle all facts.
+BROADCAST_AIRPORTS = 1 << 19
+
 # What the four keys of a fact lead to.
 DESCRIPTIONS = (
     "origin_iata",
@@ -80,6 +83,8 @@ class Star:
         rows = self.follow(self["flights_fact"], "aircraft_id", "aircrafts_dim", *aircraft)
         rows = self.follow(rows, "datetimes_id", "datetimes_dim", "utc")
         airports = materialize(self["airports_dim"].select(*self.scope, "id", "airport_iata", "airport_name"))
+        if airports.count() <= BROADCAST_AIRPORTS:
+            airports = F.broadcast(airports)
         for role in AIRPORT_ROLES:
             columns = f"airport_iata AS {role}_iata", f"airport_name AS {role}_name"
             rows = follow_key(rows, airports, self.scope, f"{role}_airport_id", *columns)

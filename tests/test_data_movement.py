@@ -14,6 +14,7 @@ from flightstar.plans.tasks import restart_load, stage_star
 from flightstar.sources.tables import read_table
 from flightstar.star import tables
 from flightstar.star.flights import detailed_observations, sorted_observations
+from flightstar.storage import materialize
 from tests.builders import airport, data_folder, record
 from tests.compare import assert_same_table, expected_result, rows_of
 
@@ -85,3 +86,12 @@ def test_staging_for_a_load_shuffles_only_repeated_flights_to_clean_them(spark,
     counts = restart_load(spark, stage_star(spark, data).folder, str(tmp_path / "output"))
     assert rows_of(counts.where("table_name = 'flights_fact'"), "row_count", "replayed") == [(2, True)]
     assert [rows_of(rows, "ingest_seq") for rows in compared] == [[(1,), (2,)]]
+
+
+def test_a_backfill_names_the_airports_without_shuffling_the_facts(spark, data, shuffles_of, configure):
+    facts = plans.backfill_late_files(spark, data)
+    assert shuffles_of("onground") == 2
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert rows_of(materialize(facts), "aircraft_id", "rebuilt") == [(0, True), (1, True), (1, True)]
+    # Only to meet the airlines, which Spark would otherwise broadcast by itself.
+    assert shuffles_of("origin_name") == 1
