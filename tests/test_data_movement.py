@@ -95,3 +95,10 @@ def test_a_backfill_names_the_airports_without_shuffling_the_facts(spark, data,
     assert rows_of(materialize(facts), "aircraft_id", "rebuilt") == [(0, True), (1, True), (1, True)]
     # Only to meet the airlines, which Spark would otherwise broadcast by itself.
     assert shuffles_of("origin_name") == 1
+
+
+def test_the_transformation_keys_the_facts_without_shuffling_them_again(spark, data, shuffles_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_table(plans.transform_star(spark, data), expected_result(data, "transform_star"))
+    # To meet the details, to compare the repeats alone, and to sort.
+    assert shuffles_of("heading") == 3
