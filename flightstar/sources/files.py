@@ -25,7 +25,7 @@ from flightstar.operators.sets import union_all
 from flightstar.schemas import PUBLISHED
 from flightstar.sources.feed_files import DETAIL_FILE, FEED_FILE
 from flightstar.sources.tables import read_table
-from flightstar.storage import depth_of
+from flightstar.storage import depth_of, materialize
 
 ZONE_FILE = "zones.json"
 
@@ -123,4 +123,8 @@ def table_of_file() -> Column:
 
 
 def _files_of(lines: DataFrame, *tables: str) -> DataFrame:
-    return lines.withColumn("table_name", table_of_file()).where(F.col("table_name").isin(*tables))
+    """The lines of the files that belong in some tables. Each path is matched once, however many lines it has."""
+    # Stored before the filter, which Spark would otherwise move back onto every line.
+    files = materialize(lines.select("file_path").distinct().withColumn("table_name", table_of_file()))
+    wanted = files.where(F.col("table_name").isin(*tables))
+    return attach(lines, wanted, ["file_path"], "inner").select(*lines.columns, "table_name")

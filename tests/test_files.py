@@ -15,7 +15,7 @@ from flightstar.plans.runs import published_facts
 from flightstar.plans.tasks import csv_target
 from flightstar.schemas import STAR
 from flightstar.sinks.star_folder import StarFolder
-from flightstar.sources.files import FolderInbox
+from flightstar.sources.files import FolderInbox, LineInbox
 from flightstar.sources.tables import read_table
 from tests.builders import data_folder, run
 from tests.compare import assert_same_table, rows_of
@@ -165,3 +165,11 @@ def test_the_command_line_saves_a_result(spark, small_dir, tmp_path, monkeypatch
     monkeypatch.setattr("flightstar.cli.build_session", lambda master: spark)
     main(["flatten_zones", small_dir, "--save", str(tmp_path / "zones")])
     assert_same_table(spark.read.parquet(str(tmp_path / "zones")), sources.flatten_zones(spark, small_dir))
+
+
+def test_an_inbox_matches_each_path_once_and_not_for_every_line_that_is_read(spark, tmp_path):
+    paths = ["feed/2024-06-01 12:00/E190.jsonl", "details/2024-06-01 12:00/answers.jsonl", "feed/never/E190.jsonl"]
+    landed = [{"line_seq": n, "file_path": paths[n % 3], "line_text": "{}"} for n in range(4)]
+    lines = LineInbox.collected(spark, data_folder(tmp_path / "data", inbox_lines=landed)).lines
+    assert rows_of(lines, "line_seq", "table_name") == [(0, "flight_feed"), (1, "flight_details"), (3, "flight_feed")]
+    assert "regexp_extract" not in lines._jdf.queryExecution().optimizedPlan().toString()
