@@ -3,7 +3,8 @@
 1. `seeding` finds exact matches between each document and earlier text, whose document is their *source*.
 2. A document fetches an excerpt of each source, around their matches.
 3. Its matches with each source are chained, and every chain is aligned word by word. A match that this leaves
-   outside any passage is searched around, for one whose edits are crowded or lie near its ends.
+   outside any passage is searched around, for one whose edits are crowded or lie near its ends. `screening` first
+   tells where neither can lead to a passage.
 4. Where an alignment reaches the edge of the excerpt, the document is aligned again with the whole of that source.
 
 Words are split at ASCII white space, and A to Z are lower-cased.
@@ -12,8 +13,8 @@ Words are split at ASCII white space, and A to Z are lower-cased.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import islice, pairwise
+from functools import lru_cache, partial
+from itertools import accumulate, groupby
 from math import inf
 from typing import NamedTuple
 
@@ -22,20 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstar.llm.arrays import Texts
+from flightstar.llm.arrays import Texts, owners
 from flightstar.llm.chaining import (
     Alignment,
     Edges,
     ExcerptTooShortError,
     Hashes,
-    Match,
     align,
     alignments_around,
     find_chains,
-    maximal_matches,
 )
 from flightstar.llm.frames import add_columns, distinct_documents, spare_name, store, store_alone, text_bytes, valid_text
 from flightstar.llm.hashing import split_words
+from flightstar.llm.screening import UNBOUNDED, Pairs, Screened, screen
 from flightstar.llm.seeding import certain_seed_words, find_matches
 from flightstar.llm.spans import CUT_COLUMNS, cut_columns
 from flightstar.operators.joins import attach
@@ -70,7 +70,12 @@ class _Rule(NamedTuple):
     min_identity: float
     seed_words: int
 
-    def admits(self, words: Hashes, itself: float, found: Alignment) -> bool:
+    @property
+    def max_edits(self) -> int:
+        """The most edits that a shortest passage can have: all of them words that only its source has."""
+        return int(self.min_words / self.min_identity + 1e-9) - self.min_words
+
+    def admits(self, staying_words: _StayingWords, itself: float, found: Alignment) -> bool:
         """Whether an alignment is a passage. If the source is the same text, it begins at word `itself`."""
         start, end, source_start, source_end, edits = found
         longer = max(end - start, source_end - source_start)
@@ -79,19 +84,56 @@ class _Rule(NamedTuple):
         if itself == inf or itself + source_end <= start or not edits:
             return True
         # Edits add up where a passage overlaps its source, so it must still be like the part of the source that stays.
-        staying = set(words[itself + source_start : start])
-        return sum(map(staying.__contains__, words[start:end])) / (end - start) >= self.min_identity
+        return staying_words(itself + source_start, start, end) / (end - start) >= self.min_identity
+
+
+class _StayingWords:
+    """Counts a text's words from `start` to `end` that also occur from `first` to `start`.
+
+    The alignments around a match share a few beginnings, so the running counts from the latest ones are remembered.
+    """
+
+    def __init__(self, words: Hashes) -> None:
+        self.words, self.begun = words, lru_cache(64)(lambda first, start: (set(words[first:start]), [0]))
+
+    def __call__(self, first: int, start: int, end: int) -> int:
+        staying, counts = self.begun(first, start)
+        if len(counts) <= end - start:
+            uncounted = self.words[start + len(counts) - 1 : end]
+            counts += accumulate(map(staying.__contains__, uncounted), initial=counts.pop())
+        return counts[end - start]
 
 
 class _WordList(NamedTuple):
     hashes: memoryview
     starts: memoryview
     ends: memoryview
+    offset: int
+
+    def span(self, first: int, end: int) -> tuple[int, int]:
+        """The bytes of the text that some of its words take up."""
+        return self.starts[first] - self.offset, self.ends[end - 1] - self.offset
+
+
+class _WordLists:
+    """The words of a column's texts."""
+
+    def __init__(self, column: pa.Array) -> None:
+        texts = Texts.of(column)
+        self.offsets = texts.bounds
+        self.starts, self.ends, self.hashes, self.bounds = split_words(texts)
+
+    def __getitem__(self, text: int) -> _WordList:
+        own, offset = slice(self.bounds[text], self.bounds[text + 1]), self.offsets[text]
+        return _WordList(*map(memoryview, (self.hashes[own], self.starts[own], self.ends[own])), int(offset))
+
+    def ranges(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All the words, and where some texts begin and end among them."""
+        return self.hashes, self.bounds[texts], self.bounds[texts + 1]
 
 
 class _Excerpt(NamedTuple):
     source_id: int
-    matches: list[int]
     excerpt_word: int
     excerpt_start: int
     goes_on: bool
@@ -185,27 +227,34 @@ def _finish_and_cut(rule: _Rule, work: pa.StructArray) -> list[pa.Array]:
 
 def _aligned(rule: _Rule, work: pa.StructArray) -> Iterator[tuple[list[Passage], list[tuple[int, list[int]]]]]:
     """Each document's passages, and the sources, with their matches, of which it needs more than the excerpt."""
-    excerpts, matched = work.field("excerpts").flatten(), work.field("excerpts").is_valid()
-    fields = (excerpts.field(name).to_pylist() for name in _Excerpt._fields[:-1])
-    texts = excerpts.field("text").dictionary_encode()
-    excerpt_words = list(_word_lists(texts.dictionary))
-    fetched = map(_Excerpt, *fields, (excerpt_words[index] for index in texts.indices.to_numpy().tolist()))
-    own_words = _word_lists(work.field("text").filter(matched))
-
-    counts = work.field("excerpts").value_lengths().fill_null(0).to_pylist()
-    for doc_id, count in zip(work.field("doc_id").to_pylist(), counts):
-        words, found, unfinished = next(own_words) if count else None, [], []
-        for excerpt in sorted(islice(fetched, count)):
+    excerpts, counts = work.field("excerpts").flatten(), work.field("excerpts").value_lengths().fill_null(0).to_numpy()
+    fields = [excerpts.field(name).to_numpy(zero_copy_only=False) for name in _Excerpt._fields[:-1]]
+    source_ids, first_words, _, goes_on = fields
+    texts, matches = excerpts.field("text").dictionary_encode(), excerpts.field("matches")
+    sources, source_of = _WordLists(texts.dictionary), texts.indices.to_numpy()
+    own, own_of = _WordLists(work.field("text").filter(counts > 0)), owners(counts[counts > 0])
+    row_of = owners(counts)
+    itself = np.where(source_ids == work.field("doc_id").to_numpy(zero_copy_only=False)[row_of], first_words, UNBOUNDED)
+    pairs = Pairs(*own.ranges(own_of), *sources.ranges(source_of), first_words > 0, goes_on, itself)
+    pair_of = owners(matches.value_lengths().to_numpy() // 3)
+    in_excerpt = matches.flatten().to_numpy().reshape(-1, 3) - np.outer(first_words[pair_of], [0, 1, 0])
+    promising = screen(pairs, pair_of, in_excerpt, rule.min_words, rule.min_identity, rule.max_edits)
+
+    found, unfinished = [[] for _ in counts], [[] for _ in counts]
+    for row, own_pairs in groupby(promising, key=lambda each: row_of[each[0]]):
+        for pair, screened in sorted(own_pairs, key=lambda each: source_ids[each[0]]):
+            words = own[own_of[pair]]
+            excerpt = _Excerpt(*(field.item(pair) for field in fields), sources[source_of[pair]])
             try:
-                passages = _passages(rule, doc_id, words, excerpt)
+                passages = _passages(rule, screened, words, excerpt, same_text=itself[pair] < UNBOUNDED)
             except ExcerptTooShortError:
-                unfinished.append(excerpt[:2])
+                unfinished[row].append((excerpt.source_id, matches[pair].as_py()))
                 continue
-            found += passages
+            found[row] += passages
             # Whatever later sources have would lie in a passage that is the whole text.
             if any(passage.n_words == len(words.hashes) for passage in passages):
                 break
-        yield _outermost(found), unfinished
+    return zip(map(_outermost, found), unfinished)
 
 
 def _outermost(passages: list[Passage]) -> list[Passage]:
@@ -217,44 +266,35 @@ def _outermost(passages: list[Passage]) -> list[Passage]:
     return kept
 
 
-def _word_lists(column: pa.Array) -> Iterator[_WordList]:
-    texts = Texts.of(column)
-    words = split_words(texts)
-    offsets = np.repeat(texts.bounds[:-1], np.diff(words.bounds))
-    hashes, starts, ends = map(memoryview, (words.hashes, words.starts - offsets, words.ends - offsets))
-    for first, end in pairwise(words.bounds.tolist()):
-        yield _WordList(hashes[first:end], starts[first:end], ends[first:end])
-
-
-def _passages(rule: _Rule, doc_id: int, words: _WordList, excerpt: _Excerpt) -> list[Passage]:
+def _passages(rule: _Rule, screened: Screened, words: _WordList, excerpt: _Excerpt, same_text: bool) -> list[Passage]:
     """The passages that repeat one source."""
-    source_id, flat, first_word, offset, goes_on, source = excerpt
-    given = (Match(word, other - first_word, length) for word, other, length in zip(flat[::3], flat[1::3], flat[2::3]))
-    matches = maximal_matches(given, words.hashes, source.hashes)
-    itself, edges = first_word if source_id == doc_id else inf, Edges(first_word > 0, goes_on)
+    source_id, first_word, offset, goes_on, source = excerpt
+    itself, edges = first_word if same_text else inf, Edges(first_word > 0, goes_on)
     passages = []
-    for start, end, first, source_end, edits in _alignments(rule, matches, words.hashes, source.hashes, itself, edges):
-        in_source = (offset + source.starts[first], offset + source.ends[source_end - 1])
-        passages.append(Passage(words.starts[start], words.ends[end - 1], source_id, *in_source, end - start, edits))
+    for start, end, first, source_end, edits in _alignments(rule, screened, words.hashes, source.hashes, itself, edges):
+        in_source = (offset + place for place in source.span(first, source_end))
+        passages.append(Passage(*words.span(start, end), source_id, *in_source, end - start, edits))
     return passages
 
 
 def _alignments(
-    rule: _Rule, matches: list[Match], words: Hashes, source: Hashes, itself: float, edges: Edges
+    rule: _Rule, screened: Screened, words: Hashes, source: Hashes, itself: float, edges: Edges
 ) -> list[Alignment]:
     """The chains that are passages, and a passage around each other match that has one."""
-    found, admits = [], partial(rule.admits, words, itself)
-    for chain in find_chains(matches, overlap=rule.seed_words - 1):
-        found += filter(admits, align(chain, words, source, rule.min_words // 4, itself, edges))
+    found, admits = [], partial(rule.admits, _StayingWords(words), itself)
+    for chain in find_chains(screened.matches, overlap=rule.seed_words - 1):
+        word, source_word, length = chain[0]
+        if len(chain) > 1 or chain[0] in screened.extensible:
+            found += filter(admits, align(chain, words, source, rule.min_words // 4, itself, edges))
+        elif length >= rule.min_words:
+            found.append(Alignment(word, word + length, source_word, source_word + length, 0))
 
-    # The most edits that a shortest passage can have: all of them words that only its source has.
-    max_edits = int(rule.min_words / rule.min_identity + 1e-9) - rule.min_words
     waiting, reached = sorted(found, reverse=True), 0
-    for match in sorted(matches, key=lambda each: (each.word, -each.length, each.source_word)):
+    for match in sorted(screened.searchable, key=lambda each: (each.word, -each.length, each.source_word)):
         while waiting and waiting[-1].start <= match.word:
             reached = max(reached, waiting.pop().end)
         if match.word + match.length > reached:
-            around = alignments_around(match, words, source, rule.min_words, max_edits, itself, edges)
+            around = alignments_around(match, words, source, rule.min_words, rule.max_edits, itself, edges)
             if best := next(filter(admits, around), None):
                 found.append(best)
                 reached = best.end

@@ -6,11 +6,13 @@ import random
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flightstar.llm import jobs, passages, seeding
+from flightstar.llm import jobs, passages, screening, seeding
 from flightstar.llm.chaining import GAP_COST, Match, align, edit_distance, find_chains
 from flightstar.llm.passages import remove_passages
 from tests.compare import rows_of
@@ -202,3 +204,61 @@ def test_buckets_and_waves_change_no_passage_and_leave_no_intermediates(spark, m
     monkeypatch.setattr(seeding, "PIECES_PER_RANGE", 50)
     monkeypatch.setattr(passages, "_align_in_waves", lambda *of: in_waves(*of[:3], passages._text_size(of[2]) // 3))
     assert rows_of(remove_passages(docs), "doc_id", "kept_text", "passages") == wanted
+
+
+def aligned_with(cases, margin):
+    """Each text's passages and unfinished sources, given every four words that it shares with a source or itself."""
+    work = []
+    for text, other in cases:
+        source, firsts = other or text, {}
+        for place in range(len(source) - 3):
+            firsts.setdefault(tuple(source[place : place + 4]), place)
+        places = ((word, firsts.get(tuple(text[word : word + 4]))) for word in range(len(text) - 3))
+        shared = [(word, first, 4) for word, first in places if first is not None and (other or first < word)]
+        start, end = max(min(each[1] for each in shared) - margin, 0), max(each[1] for each in shared) + 4 + margin
+        excerpt = {
+            "source_id": 0 if other else 1,
+            "matches": np.array(shared, np.int32).ravel(),
+            "excerpt_word": np.int32(start),
+            "excerpt_start": sum(len(word) + 1 for word in source[:start]),
+            "goes_on": end < len(source),
+            "text": " ".join(source[start:end]),
+        }
+        work.append({"text": " ".join(text), "doc_id": 1, "excerpts": [excerpt]})
+    return list(passages._aligned(passages._Rule(50, 0.8, 4), pa.array(work)))
+
+
+def test_phrases_that_lie_in_no_passage_are_not_aligned_one_by_one(monkeypatch):
+    chance, chained = random.Random(9), []
+    monkeypatch.setattr(passages, "find_chains", lambda of, **how: chained.append(of) or find_chains(of, **how))
+    phrases = [words(chance, length) for length in (4, 20, 35, 49, 50)]
+    cases = [[[*words(chance, 30), *phrase, *words(chance, 30)] for _ in range(2)] for phrase in phrases]
+    assert [len(found) for found, _ in aligned_with(cases, 64)] == [0, 0, 0, 0, 1]
+    assert chained == [[Match(30, 30, 50)]]
+
+
+@pytest.mark.parametrize("vocabulary", [4, 12, 1000])
+def test_screening_changes_no_passage(monkeypatch, vocabulary):
+    chance = random.Random(vocabulary)
+
+    def some(most):
+        return [f"w{chance.randrange(vocabulary)}" for _ in range(chance.randrange(most))]
+
+    def noisy(original):
+        rate = chance.random() / 2
+        return [new for old in original for new in (some(3) if chance.random() < rate else [old])]
+
+    def unbounded(pairs, pair, *_):
+        return *np.full((2, len(pair)), screening.UNBOUNDED), np.ones(len(pair), bool)
+
+    cases = []
+    for number in range(240):
+        left, right = some(60), some(60)
+        source = [*some(40), *left, *"abcd", *right, *some(3)]
+        text = [*some(3), *noisy(left), *"abcd", *noisy(right), *some(40)]
+        cases.append((text, source) if number % 4 else (source + text, None))
+    whole, excerpted = aligned_with(cases, 1000), aligned_with(cases, 20)
+    monkeypatch.setattr(screening, "_prospects", unbounded)
+    assert whole == aligned_with(cases, 1000)
+    assert all(unfinished or found == wanted for (found, unfinished), (wanted, _) in zip(excerpted, whole))
+    assert 40 < sum(bool(found) for found, _ in whole) < 200
