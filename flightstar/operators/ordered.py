@@ -24,7 +24,7 @@ BLOCK_BITS = (16, 24)
 # A part takes consecutive blocks until it has this many rows.
 PART_ROWS = 1 << 18
 
-# A page of a bitmap has 2**6 words, of 64 rows each.
+# A page of a bitmap has up to 2**6 words, of 64 rows each, so that one more word tells which of them are present.
 PAGE_BITS = 6
 
 _COMBINE = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
@@ -101,13 +101,13 @@ class Ranks:
 
     @classmethod
     def of(cls, rows: DataFrame, position: str, scope: Sequence[str], marked: str) -> Ranks:
-        """Map all the rows that `with_position` has stored in an order that begins with the scope."""
+        """Map some or all of the rows that `with_position` has stored in an order that begins with the scope."""
         words = rows.groupBy(F.expr(f"shiftright({position}, 6) AS _word"), *scope).agg(
             F.expr(f"bit_or(shiftleft(bigint({marked}), int({position} & 63))) AS _bits")
         )
         placed = with_running(words, "_word", scope, _before=Running("sum", "bit_count(_bits)"))
         grouped = placed.groupBy(F.expr(f"shiftright(_word, {PAGE_BITS}) AS _page"), *scope).agg(
-            F.expr("min(_word) AS _first_word"),
+            F.expr("bit_or(shiftleft(1L, int(_word & 63))) AS _present"),
             F.expr("min(_before) AS _first_id"),
             F.expr("sort_array(collect_list(struct(_word, _bits, _before))) AS _words"),
         )
@@ -118,9 +118,11 @@ class Ranks:
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Give each marked row its number within the scope, from 0. Unmarked rows get null. Any may be left out."""
         paged = rows.selectExpr("*", f"shiftright({self.position}, {6 + PAGE_BITS}) AS _page")
-        slot, bit = f"int(shiftright({self.position}, 6) - _first_word)", f"int({self.position} & 63)"
+        word, bit = f"int(shiftright({self.position}, 6) & 63)", f"int({self.position} & 63)"
+        slot = f"bit_count(_present & ~shiftleft(-1L, {word}))"
         number = f"_first_id + get(_before, {slot}) + bit_count(get(_bits, {slot}) & ~shiftleft(-1L, {bit}))"
-        numbered = F.expr(f"CASE WHEN bit_get(get(_bits, {slot}), {bit}) = 1 THEN {number} END AS {name}")
+        is_marked = f"bit_get(_present, {word}) = 1 AND bit_get(get(_bits, {slot}), {bit}) = 1"
+        numbered = F.expr(f"CASE WHEN {is_marked} THEN {number} END AS {name}")
         return attach(paged, self.pages, ["_page", *self.scope], "inner").select(*rows.columns, numbered)
 
 

@@ -1,6 +1,6 @@
 """Extraction, transformation and load as three tasks. Each runs alone from what the one before has staged.
 
-    <staging_dir>/flights      the extracted flights
+    <staging_dir>/flights      the extracted flights, each with its `position` in order of snapshot and arrival
     <staging_dir>/snapshots    the runs that were extracted, those without flights included
     <staging_dir>/report       how many flights got no readable details
     <staging_dir>/star/<name>  the five tables
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightstar.concurrency import run_together
+from flightstar.operators.ordered import with_position
 from flightstar.operators.sets import union_all
 from flightstar.plans.late_feed import with_late_records
 from flightstar.schemas import FACT_KEYS, FLIGHTS, ddl
@@ -23,8 +24,8 @@ from flightstar.sinks.star_files import label_owners
 from flightstar.sinks.star_folder import StarFolder
 from flightstar.sources.lookups import Lookups
 from flightstar.sources.tables import read_table
-from flightstar.star.flights import FLEET, clean_stored, extract, snapshots_of
-from flightstar.star.model import Star, build_star, read_staged_star
+from flightstar.star.flights import FLEET, PER_SNAPSHOT, snapshots_of, sorted_flights
+from flightstar.star.model import Star, read_staged_star, star_of_sorted
 from flightstar.star.tables import with_ids
 from flightstar.storage import DENSE, new_folder, write_table
 
@@ -51,12 +52,13 @@ class Staging:
     def extract(self, feed: DataFrame, details: DataFrame, fleet: Sequence[str] = FLEET) -> ExtractionReport:
         """Stage the fleet's flights with their details. Failed requests lose no flight, but they are counted."""
         counts = Observation()
-        flights = extract(feed, details, fleet).observe(
+        flights = sorted_flights(feed, details, fleet).observe(
             counts, F.expr("count(*) AS flights"), F.expr("count_if(status IS DISTINCT FROM 'ok') AS without_details")
         )
+        placed = flights.selectExpr(*FLIGHTS, "monotonically_increasing_id() AS position")
         run_together(
             self.spark,
-            lambda: write_table(flights.selectExpr(*FLIGHTS), f"{self.folder}/flights", DENSE),
+            lambda: write_table(placed, f"{self.folder}/flights", DENSE),
             lambda: write_table(snapshots_of(feed), f"{self.folder}/snapshots"),
         )
         report = ExtractionReport(**counts.get)
@@ -66,8 +68,11 @@ class Staging:
         return report
 
     def transform(self, lookups: Lookups, compat: bool = False) -> Star:
-        """Clean the staged flights and stage their star."""
-        return build_star(clean_stored(self.flights()), lookups, compat=compat).write(f"{self.folder}/star")
+        """Clean the staged flights and stage their star. Flights that were staged without positions are sorted."""
+        flights = self.spark.read.schema(ddl(FLIGHTS | {"position": "bigint"})).parquet(f"{self.folder}/flights")
+        if not flights.where("position IS NULL").isEmpty():
+            flights = with_position(self.flights(), [*PER_SNAPSHOT, "ingest_seq"], compression=DENSE)
+        return star_of_sorted(flights, lookups, compat).write(f"{self.folder}/star")
 
     def load(self, target: StarFolder) -> DataFrame:
         """Publish the staged star, and return the labels written."""
@@ -125,7 +130,7 @@ def list_rows(star: Star) -> DataFrame:
         "airlines_dim": ("airline_iata", "airline_name", []),
         "datetimes_dim": ("utc", "NULL", []),
     }
-    tables = {**star.tables, "flights_fact": with_ids(star["flights_fact"], star.scope)}
+    tables = {name: rows if "id" in rows.columns else with_ids(rows, star.scope) for name, rows in star.tables.items()}
     parts = []
     for name, (natural_key, description, keys) in listed.items():
         joined_keys = f"array_join(CAST(array({', '.join(keys)}) AS ARRAY<STRING>), ',', '')" if keys else "NULL"

@@ -20,6 +20,7 @@ from flightstar.star.tables import (
     airline_rows,
     airport_rows,
     datetime_rows,
+    numbered_observations,
     store_with_ids,
 )
 from flightstar.storage import DENSE, materialize, write_table
@@ -101,21 +102,21 @@ def build_star(
     flight, and no airport for a destination that only flights without an origin have.
     """
     needed = observations.selectExpr(*FLIGHTS).drop("aircraft_type")
-    observations = with_position(needed, [*scope, "ingest_seq"], compression=DENSE)
-    dimensions = {
-        "airports_dim": airport_rows(observations, lookups.airports, scope, compat),
-        "datetimes_dim": datetime_rows(observations, scope),
-        "airlines_dim": airline_rows(observations, lookups.airlines, scope),
-    }
-    tables, ids = run_together(
-        observations.sparkSession,
-        lambda: store_with_ids(dimensions, scope),
-        lambda: AircraftRanks.of(observations, scope, compat),
-    )
-    tables |= ids.long_tables(observations, tables)
+    tables = _tables(with_position(needed, [*scope, "ingest_seq"], compression=DENSE), lookups, scope, compat)
     return Star({name: tables[name].selectExpr(*_staged_columns(name, scope)) for name in STAR}, scope, LONG_TABLES)
 
 
+def star_of_sorted(flights: DataFrame, lookups: Lookups, compat: bool = False) -> Star:
+    """Each snapshot's star, from uncleaned flights that are stored with a `position` in order of snapshot and arrival.
+
+    The tables are those of `build_star`, and the facts also have an `id`: their place within the snapshot.
+    """
+    tables = _tables(numbered_observations(flights), lookups, PER_SNAPSHOT, compat)
+    columns = {name: list(_staged_columns(name, PER_SNAPSHOT)) for name in STAR}
+    columns["flights_fact"].append("row_no AS id")
+    return Star({name: tables[name].selectExpr(*columns[name]) for name in STAR}, PER_SNAPSHOT, LONG_TABLES)
+
+
 def star_to_publish(
     feed: DataFrame, details: DataFrame, lookups: Lookups, fleet: Sequence[str] = FLEET, compat: bool = False
 ) -> Star:
@@ -130,5 +131,19 @@ def read_staged_star(spark: SparkSession, folder: str, scope: Sequence[str] = PE
     return Star(tables, scope, LONG_TABLES)
 
 
+def _tables(observations: DataFrame, lookups: Lookups, scope: Sequence[str], compat: bool) -> dict[str, DataFrame]:
+    dimensions = {
+        "airports_dim": airport_rows(observations, lookups.airports, scope, compat),
+        "datetimes_dim": datetime_rows(observations, scope),
+        "airlines_dim": airline_rows(observations, lookups.airlines, scope),
+    }
+    tables, ids = run_together(
+        observations.sparkSession,
+        lambda: store_with_ids(dimensions, scope),
+        lambda: AircraftRanks.of(observations, scope, compat),
+    )
+    return tables | ids.long_tables(observations, tables)
+
+
 def _staged_columns(name: str, scope: Sequence[str]) -> Columns:
     return {column: FLIGHTS[column] for column in scope} | STAGED[name]

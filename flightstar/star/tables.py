@@ -20,7 +20,7 @@ from flightstar.operators.ordered import Parts, Ranks, dense_ids
 from flightstar.operators.sets import union_all
 from flightstar.schemas import MEASURES, STAR
 from flightstar.sources.lookups import read_airline_names, read_known_airports
-from flightstar.star.flights import PER_SNAPSHOT, read_detailed_observations, read_observations
+from flightstar.star.flights import PER_SNAPSHOT, clean_stored, read_detailed_observations, read_observations
 from flightstar.storage import DENSE, materialize, read_or_empty, scratch_folder
 
 AIRPORT_ROLES = ("origin", "destination")
@@ -78,6 +78,19 @@ def with_ids(rows: DataFrame, scope: Sequence[str] = PER_SNAPSHOT) -> DataFrame:
     return dense_ids(rows, "ingest_seq", scope, tiers=["tier"] if "tier" in rows.columns else [])
 
 
+def numbered_observations(flights: DataFrame) -> DataFrame:
+    """Clean flights that are stored with a `position` in order of snapshot and arrival, and give each its `row_no`.
+
+    A bitmap of the survivors does both where the rows lie, so the wide rows are neither shuffled nor copied.
+    """
+    survivors = Ranks.of(clean_stored(flights).withColumn("stays", F.lit(True)), "position", PER_SNAPSHOT, "stays")
+    if in_place := survivors.pages.count() * KEYS_PER_PAGE <= BROADCAST_KEYS:
+        survivors = replace(survivors, pages=F.broadcast(survivors.pages))
+    observations = survivors.number(flights, "row_no").where("row_no IS NOT NULL")
+    # A bitmap that is too large to broadcast is joined once, and not again by every reader.
+    return observations if in_place else materialize(observations, DENSE)
+
+
 def with_airport_ids(airports: DataFrame) -> DataFrame:
     """Number each snapshot's `airport_rows`. The lookup bounds their number, so one window does."""
     place = F.expr("row_number() OVER (PARTITION BY snapshot_ts ORDER BY tier, ingest_seq)")

@@ -11,9 +11,10 @@ from flightstar import plans
 from flightstar.operators import dedup
 from flightstar.operators.ordered import Ranks, with_position
 from flightstar.plans.tasks import restart_load, stage_star
+from flightstar.schemas import FLIGHTS
 from flightstar.sources.tables import read_table
 from flightstar.star import tables
-from flightstar.star.flights import detailed_observations, sorted_observations
+from flightstar.star.flights import detailed_observations, extract, sorted_flights, sorted_observations
 from flightstar.storage import materialize
 from tests.builders import airport, data_folder, record
 from tests.compare import assert_same_table, expected_result, rows_of
@@ -100,5 +101,28 @@ def test_a_backfill_names_the_airports_without_shuffling_the_facts(spark, data,
 def test_the_transformation_keys_the_facts_without_shuffling_them_again(spark, data, shuffles_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_same_table(plans.transform_star(spark, data), expected_result(data, "transform_star"))
-    # To meet the details, to compare the repeats alone, and to sort.
-    assert shuffles_of("heading") == 3
+    # Only to sort the extracted flights.
+    assert shuffles_of("heading") == 1
+
+
+def test_flights_staged_in_any_order_give_a_star_that_is_listed_without_a_shuffle(
+    spark, awkward_dir, tmp_path, shuffles_of
+):
+    feed, details = (read_table(spark, awkward_dir, name) for name in ("flight_feed", "flight_details"))
+    extract(feed, details).select(*FLIGHTS).orderBy("flight_id").write.parquet(f"{tmp_path}/flights")
+    listed = materialize(plans.transform_star(spark, awkward_dir, str(tmp_path)))
+    assert_same_table(listed, expected_result(awkward_dir, "transform_star"))
+    assert shuffles_of("datetimes_id") == 0
+
+
+def test_sorted_flights_are_the_extracted_ones_even_if_records_come_twice(spark, awkward_dir):
+    feed, details = (read_table(spark, awkward_dir, name) for name in ("flight_feed", "flight_details"))
+    wanted = extract(feed.union(feed), details).drop("detail_seq")
+    assert_same_table(sorted_flights(feed.union(feed), details).select(wanted.columns), wanted)
+
+
+def test_ranks_skip_long_stretches_of_rows_that_are_left_out(spark):
+    stored = with_position(spark.range(10_000), ["id"])
+    ranks = Ranks.of(stored.where("id % 700 < 150").selectExpr("*", "true AS marked"), "position", [], "marked")
+    wanted = list(enumerate(number for number in range(10_000) if number % 700 < 150))
+    assert rows_of(ranks.number(stored, "rank").where("rank IS NOT NULL"), "rank", "id") == wanted
