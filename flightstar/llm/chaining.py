@@ -66,17 +66,18 @@ class FenwickMaximum:
 
     def raise_to(self, slot: int, entry: tuple[float, int]) -> None:
         """Put an entry in a slot, unless a greater one is there."""
-        slot += 1
-        while slot < len(self.tree) and self.tree[slot] < entry:
-            self.tree[slot] = entry
+        tree, slot, size = self.tree, slot + 1, len(self.tree)
+        while slot < size and tree[slot] < entry:
+            tree[slot] = entry
             slot += slot & -slot
 
     def before(self, slot: int) -> tuple[float, int]:
         """The greatest entry in the slots before this one."""
-        best = _NOTHING
+        tree, best = self.tree, _NOTHING
         while slot:
-            best = max(best, self.tree[slot])
-            slot -= slot & -slot
+            if tree[slot] > best:
+                best = tree[slot]
+            slot &= slot - 1
         return best
 
 
@@ -87,7 +88,10 @@ def find_chains(matches: Sequence[Match], overlap: int = 0, gap_cost: float = GA
     enters each match that has ended into a Fenwick tree over the source. Matches must be longer than `overlap`.
     """
     ends = [(word + length - overlap, source + length - overlap) for word, source, length in matches]
-    slots = sorted(source_end for _, source_end in ends)
+    slots = sorted({source_end for _, source_end in ends})
+    # Matches that all lead to one stretch of the source cannot follow each other.
+    if matches and slots[0] > max(map(itemgetter(1), matches)):
+        return [[match] for match in sorted(matches, key=itemgetter(2), reverse=True)]
     waiting = sorted(range(len(matches)), key=ends.__getitem__, reverse=True)
     tree, scores, previous = FenwickMaximum(len(slots)), [0.0] * len(matches), [-1] * len(matches)
     for index in sorted(range(len(matches)), key=matches.__getitem__):
@@ -263,7 +267,7 @@ def _slide(front: Front, words: Hashes, source: Hashes, goes_on: bool = False) -
     """Follow each diagonal that is still inside both texts for as long as their words are equal."""
     room, source_room, slid = len(words), len(source), {}
     for diagonal, taken in front.items():
-        limit = min(room, source_room - diagonal)
+        limit = room if room + diagonal < source_room else source_room - diagonal
         while taken < limit and words[taken] == source[taken + diagonal]:
             taken += 1
         if goes_on and limit <= taken < room:

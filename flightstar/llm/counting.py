@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstar.llm.arrays import Texts, binary_array, run_bounds
+from flightstar.llm.arrays import Texts, binary_array, bounds_of, run_bounds
 from flightstar.llm.frames import store, text_bytes
 
 SHARD_BYTES = 2 << 20
@@ -84,8 +84,10 @@ def _documents(shard: pa.Table) -> tuple[np.ndarray, Texts]:
 
 def _answer(questions: pa.Table) -> pa.Table:
     keys, counts = Texts.of(questions["keys"]), Texts.of(questions["counts"])
-    slots = pa.array(keys.data.view(np.uint32)).dictionary_encode().indices.to_numpy()
-    totals = _capped(np.bincount(slots, counts.data.view(np.uint16)))[slots]
+    # With its place in the low bits, a key needs only a plain sort, which is much faster than a hash table.
+    placed = np.sort(keys.data.view(np.int32).astype(np.int64) << 32 | np.arange(len(keys.data) // 4))
+    order, runs, totals = placed & 0xFFFFFFFF, run_bounds(placed >> 32), np.empty(len(placed), np.uint16)
+    totals[order] = np.repeat(_capped(np.diff(bounds_of(counts.data.view(np.uint16)[order])[runs])), np.diff(runs))
     answers = binary_array(totals, counts.bounds // totals.itemsize)
     return pa.table({"asker": questions["shard"], "counter": questions["counter"], "counts": answers})
 

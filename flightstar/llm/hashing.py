@@ -12,7 +12,10 @@ from flightstar.llm.arrays import Texts, bounds_of, ranges
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _POSITION_BITS = 20
+# The intermediate arrays of so many spans stay in the processor's cache.
+_SPANS_AT_ONCE = 1 << 14
 
 
 class Words(NamedTuple):
@@ -39,8 +42,14 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of the bytes of each span, none of which may be empty."""
-    loads = eight_bytes(data)
+    loads, hashes = eight_bytes(data), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        part = slice(first, first + _SPANS_AT_ONCE)
+        hashes[part] = _hash_loads(loads, starts[part], lengths[part])
+    return hashes
+
 
+def _hash_loads(loads: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     def load(positions: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return loads[positions] << (64 - 8 * np.minimum(wanted, 8)).astype(np.uint64)
 
@@ -57,12 +66,16 @@ def split_words(texts: Texts, fold_case: bool = True) -> Words:
     """Split at ASCII white space. With `fold_case`, A to Z hash like a to z."""
     data = texts.data
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    # Bytes wrap around below zero, so one comparison tests a range.
+    shifted = data - np.uint8(0x09)
+    np.greater(shifted, 0x0D - 0x09, out=inside[1:-1])
+    inside[1:-1] &= data != 0x20
     edges = inside[1:] != inside[:-1]
     edges[texts.bounds] = True
     starts, ends = np.flatnonzero(edges & inside[1:]), np.flatnonzero(edges & inside[:-1])
     if fold_case:
-        data = data + ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(32)
+        capitals = np.subtract(data, ord("A"), out=shifted) < 26
+        data = np.add(data, np.multiply(capitals.view(np.uint8), 32, out=shifted), out=shifted)
     return Words(starts, ends, hash_spans(data, starts, ends - starts), np.searchsorted(starts, texts.bounds))
 
 
@@ -75,6 +88,23 @@ def hash_ngrams(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | in
     return mix(combined)
 
 
+def hash_windows(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """The `hash_ngrams` of many windows that overlap, none of which may be empty.
+
+    Windows of different lengths come from running sums, so that a long one costs no more than a short one.
+    """
+    if np.isscalar(lengths):
+        combined = hashes[: max(len(hashes) - lengths + 1, 0)].copy()
+        for step in range(1, lengths):
+            combined *= GOLDEN
+            combined += hashes[step : step + len(combined)]
+        return mix(combined[firsts])
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * np.full(len(hashes), _GOLDEN_INVERSE).cumprod(), out=sums[1:])
+    ends = firsts + lengths
+    return mix((sums[ends] - sums[firsts]) * np.full(len(hashes), GOLDEN).cumprod()[ends - 1])
+
+
 def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every window of `width` hashes, the offset in it of the first one whose high bits are least.
 

@@ -1,7 +1,7 @@
 """Passages that repeat earlier text exactly or with small edits, found by seeding, chaining and aligning.
 
 1. `seeding` finds exact matches between each document and earlier text, whose document is their *source*.
-2. A document fetches an excerpt of each source, around their matches.
+2. A document fetches an excerpt of each other source, around their matches. As its own source it is whole already.
 3. Its matches with each source are chained, and every chain is aligned word by word. A match that this leaves
    outside any passage is searched around, for one whose edits are crowded or lie near its ends. `screening` first
    tells where neither can lead to a passage.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, islice
 from math import inf
 from typing import NamedTuple
 
@@ -35,7 +35,7 @@ from flightstar.llm.chaining import (
 )
 from flightstar.llm.frames import add_columns, distinct_documents, spare_name, store, store_alone, text_bytes, valid_text
 from flightstar.llm.hashing import split_words
-from flightstar.llm.screening import UNBOUNDED, Pairs, Screened, screen
+from flightstar.llm.screening import Pairs, Screened, screen
 from flightstar.llm.seeding import certain_seed_words, find_matches
 from flightstar.llm.spans import CUT_COLUMNS, cut_columns
 from flightstar.operators.joins import attach
@@ -127,9 +127,9 @@ class _WordLists:
         own, offset = slice(self.bounds[text], self.bounds[text + 1]), self.offsets[text]
         return _WordList(*map(memoryview, (self.hashes[own], self.starts[own], self.ends[own])), int(offset))
 
-    def ranges(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All the words, and where some texts begin and end among them."""
-        return self.hashes, self.bounds[texts], self.bounds[texts + 1]
+    def ranges(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where some texts begin and end among all the words."""
+        return self.bounds[texts], self.bounds[texts + 1]
 
 
 class _Excerpt(NamedTuple):
@@ -161,16 +161,14 @@ def remove_passages(
     elif min_words < 4 * seed_words:
         raise ValueError("min_words must be at least four times seed_words")
     rule = _Rule(min_words, min_identity, seed_words)
-    texts = distinct_documents(docs.select("doc_id", text_bytes().alias("text")))
-    spark, size = docs.sparkSession, _text_size(docs)
+    spark, texts, size = docs.sparkSession, _distinct_texts(docs), _text_size(docs)
 
     def fetch_excerpts() -> DataFrame:
         match = partial(find_matches, docs, seed_words, min_words, min_identity, MARGIN_WORDS)
         return _excerpts(texts, store_alone(spark, match))
 
     aligned = store_alone(spark, lambda: _align_in_waves(rule, texts, store_alone(spark, fetch_excerpts), size))
-    whole = ("0 AS excerpt_word", "0 AS excerpt_start", "int(NULL) AS excerpt_end")
-    sources = _by_document(store(_excerpts(texts, aligned.selectExpr("doc_id", "inline(unfinished)", *whole))))
+    sources = _by_document(store_alone(spark, lambda: _whole_sources(docs, aligned)))
     work = spare_name(docs, "work")
     known = aligned.join(sources, "doc_id", "left").select("doc_id", F.struct("excerpts", "passages").alias(work))
     joined = distinct_documents(docs).join(known, "doc_id", "left")
@@ -178,17 +176,32 @@ def remove_passages(
     return add_columns(packed, work, f"{_PASSAGES}, {CUT_COLUMNS}", lambda: partial(_finish_and_cut, rule)).drop(work)
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    return distinct_documents(docs.select("doc_id", text_bytes().alias("text")))
+
+
 def _excerpts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each pair's excerpt of its source, with their matches. A null `excerpt_end` is the source's end."""
+    """Each pair's excerpt of its source, with their matches. A null `excerpt_end` is the source's end.
+
+    A document needs no excerpt of itself, so that one is empty.
+    """
     sources = texts.withColumnRenamed("doc_id", "source_id")
     end = "coalesce(excerpt_end, length(text))"
     return attach(pairs, sources, ["source_id"], "inner").selectExpr(
         *("doc_id", "source_id", "matches", "excerpt_word", "excerpt_start"),
         f"{end} < length(text) AS goes_on",
-        f"substring(text, excerpt_start + 1, {end} - excerpt_start) AS text",
+        f"substring(text, excerpt_start + 1, if(source_id = doc_id, 0, {end} - excerpt_start)) AS text",
     )
 
 
+def _whole_sources(docs: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The `unfinished` sources as excerpts. They are picked out first, since as a rule they are few."""
+    whole = ("0 AS excerpt_word", "0 AS excerpt_start", "int(NULL) AS excerpt_end")
+    pairs = aligned.selectExpr("doc_id", "inline(unfinished)", *whole)
+    wanted = store(pairs.selectExpr("source_id AS doc_id").distinct())
+    return _excerpts(_distinct_texts(docs.join(wanted, "doc_id", "left_semi")), pairs)
+
+
 def _by_document(excerpts: DataFrame) -> DataFrame:
     return excerpts.groupBy("doc_id").agg(F.collect_list(F.struct(*excerpts.columns[1:])).alias("excerpts"))
 
@@ -219,7 +232,9 @@ def _align_excerpts(rule: _Rule, work: pa.StructArray) -> list[pa.Array]:
 
 
 def _finish_and_cut(rule: _Rule, work: pa.StructArray) -> list[pa.Array]:
-    earlier = ([Passage(**each) for each in own or ()] for own in work.field("passages").to_pylist())
+    lists = work.field("passages")
+    known = map(Passage, *(field.to_numpy().tolist() for field in lists.flatten().flatten()))
+    earlier = (list(islice(known, count)) for count in lists.value_lengths().fill_null(0).to_numpy().tolist())
     found = [_outermost(own + more) for own, (more, _) in zip(earlier, _aligned(rule, work))]
     spans = ([passage[:2] for passage in own] for own in found)
     return [pa.array(found, _PASSAGE_LISTS), *cut_columns(work.field("text").cast(pa.binary()).to_pylist(), spans)]
@@ -228,14 +243,15 @@ def _finish_and_cut(rule: _Rule, work: pa.StructArray) -> list[pa.Array]:
 def _aligned(rule: _Rule, work: pa.StructArray) -> Iterator[tuple[list[Passage], list[tuple[int, list[int]]]]]:
     """Each document's passages, and the sources, with their matches, of which it needs more than the excerpt."""
     excerpts, counts = work.field("excerpts").flatten(), work.field("excerpts").value_lengths().fill_null(0).to_numpy()
-    fields = [excerpts.field(name).to_numpy(zero_copy_only=False) for name in _Excerpt._fields[:-1]]
-    source_ids, first_words, _, goes_on = fields
-    texts, matches = excerpts.field("text").dictionary_encode(), excerpts.field("matches")
-    sources, source_of = _WordLists(texts.dictionary), texts.indices.to_numpy()
-    own, own_of = _WordLists(work.field("text").filter(counts > 0)), owners(counts[counts > 0])
-    row_of = owners(counts)
-    itself = np.where(source_ids == work.field("doc_id").to_numpy(zero_copy_only=False)[row_of], first_words, UNBOUNDED)
-    pairs = Pairs(*own.ranges(own_of), *sources.ranges(source_of), first_words > 0, goes_on, itself)
+    source_ids, *places = (excerpts.field(name).to_numpy(zero_copy_only=False) for name in _Excerpt._fields[:-1])
+    row_of, own_of = owners(counts), owners(counts[counts > 0])
+    itself = source_ids == work.field("doc_id").to_numpy(zero_copy_only=False)[row_of]
+    _, first_words, _, goes_on = fields = [source_ids, *(place * ~itself for place in places)]
+    own, matches = work.field("text").filter(counts > 0).cast(pa.large_binary()), excerpts.field("matches")
+    others = excerpts.field("text").cast(pa.large_binary()).dictionary_encode()
+    texts = _WordLists(pa.concat_arrays([own, others.dictionary]))
+    source_of = np.where(itself, own_of, len(own) + others.indices.to_numpy())
+    pairs = Pairs(texts.hashes, *texts.ranges(own_of), *texts.ranges(source_of), first_words > 0, goes_on, itself)
     pair_of = owners(matches.value_lengths().to_numpy() // 3)
     in_excerpt = matches.flatten().to_numpy().reshape(-1, 3) - np.outer(first_words[pair_of], [0, 1, 0])
     promising = screen(pairs, pair_of, in_excerpt, rule.min_words, rule.min_identity, rule.max_edits)
@@ -243,10 +259,10 @@ def _aligned(rule: _Rule, work: pa.StructArray) -> Iterator[tuple[list[Passage],
     found, unfinished = [[] for _ in counts], [[] for _ in counts]
     for row, own_pairs in groupby(promising, key=lambda each: row_of[each[0]]):
         for pair, screened in sorted(own_pairs, key=lambda each: source_ids[each[0]]):
-            words = own[own_of[pair]]
-            excerpt = _Excerpt(*(field.item(pair) for field in fields), sources[source_of[pair]])
+            words = texts[own_of[pair]]
+            excerpt = _Excerpt(*(field.item(pair) for field in fields), texts[source_of[pair]])
             try:
-                passages = _passages(rule, screened, words, excerpt, same_text=itself[pair] < UNBOUNDED)
+                passages = _passages(rule, screened, words, excerpt, same_text=itself[pair])
             except ExcerptTooShortError:
                 unfinished[row].append((excerpt.source_id, matches[pair].as_py()))
                 continue
@@ -270,10 +286,10 @@ def _passages(rule: _Rule, screened: Screened, words: _WordList, excerpt: _Excer
     """The passages that repeat one source."""
     source_id, first_word, offset, goes_on, source = excerpt
     itself, edges = first_word if same_text else inf, Edges(first_word > 0, goes_on)
-    passages = []
-    for start, end, first, source_end, edits in _alignments(rule, screened, words.hashes, source.hashes, itself, edges):
-        in_source = (offset + place for place in source.span(first, source_end))
-        passages.append(Passage(*words.span(start, end), source_id, *in_source, end - start, edits))
+    passages, found = [], _alignments(rule, screened, words.hashes, source.hashes, itself, edges)
+    for start, end, first, source_end, edits in _outermost(found):
+        begins, ends = source.span(first, source_end)
+        passages.append(Passage(*words.span(start, end), source_id, offset + begins, offset + ends, end - start, edits))
     return passages
 
 

@@ -11,27 +11,30 @@ from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from flightstar.llm.arrays import owners, run_bounds
 from flightstar.llm.chaining import DROP_OFF, EDIT_COST, Match
 
 MATCHES_AT_ONCE = 1 << 11
 WORDS_AT_ONCE = 1 << 18
+# Words are compared in blocks of up to this many, and padded by as many so that any block can be read.
+BLOCK_WORDS = 1 << 11
+# An extension that meets no equal words is given up after so many edits.
+FEW_EDITS = DROP_OFF // EDIT_COST
 
 UNBOUNDED = np.int64(1 << 40)
 
 
 class Pairs(NamedTuple):
-    """Texts and excerpts of their sources, as ranges of two arrays of words.
+    """Texts and excerpts of their sources, as ranges of one array of words.
 
-    `before` and `after` tell whether the source goes on. If it is the same text, the excerpt begins at word `itself`
-    of it; otherwise that is `UNBOUNDED`.
+    `before` and `after` tell whether the source goes on, and `itself` whether it is the whole of the same text.
     """
 
     words: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    source: np.ndarray
     source_start: np.ndarray
     source_end: np.ndarray
     before: np.ndarray
@@ -47,6 +50,21 @@ class Screened(NamedTuple):
     searchable: list[Match]
 
 
+class _Side(NamedTuple):
+    """One side of some matches: the next word of either text, how many there are, and whether the source has more."""
+
+    step: int
+    at: np.ndarray
+    source_at: np.ndarray
+    room: np.ndarray
+    source_room: np.ndarray
+    goes_on: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> _Side:
+        """The same side of fewer matches."""
+        return _Side(self.step, *(column[chosen] for column in self[1:]))
+
+
 class _Reach(NamedTuple):
     """The most words that an extension can add; and by number of edits, the furthest equal words of either text."""
 
@@ -61,7 +79,8 @@ def screen(
     """In order, the pairs that may have a passage. `given` has a row like a `Match` for each element of `pair`."""
     if not len(pair):
         return
-    pair, matches = maximal_matches(pairs, pair, given)
+    pairs = _padded(pairs)
+    pair, matches = _maximal_matches(pairs, pair, given)
     if not len(pair):
         return
     parts = (slice(first, first + MATCHES_AT_ONCE) for first in range(0, len(pair), MATCHES_AT_ONCE))
@@ -76,12 +95,24 @@ def screen(
     long_enough = (extent(word) >= min_words) & (extent(source_word) >= int(min_words * min_identity))
     for run in np.flatnonzero(long_enough | np.logical_or.reduceat(searchable, bounds[:-1])).tolist():
         own = slice(*bounds[run : run + 2].tolist())
+        if pairs.itself[pair[own.start]]:
+            text = pairs.words[pairs.start[pair[own.start]] : pairs.end[pair[own.start]]]
+            inside = _own_repeat_ends(text, min_words, min_identity)[word[own]] >= word[own] + length[own]
+            if not inside.any():
+                continue
+            extensible[own] &= inside
+            searchable[own] &= inside
         kept = list(map(Match._make, matches[own].tolist()))
         chosen = set(compress(kept, extensible[own].tolist())), list(compress(kept, searchable[own].tolist()))
         yield int(pair[own.start]), Screened(kept, *chosen)
 
 
-def maximal_matches(pairs: Pairs, pair: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _padded(pairs: Pairs) -> Pairs:
+    places = {name: getattr(pairs, name) + BLOCK_WORDS for name in ("start", "end", "source_start", "source_end")}
+    return pairs._replace(words=np.pad(pairs.words, BLOCK_WORDS), **places)
+
+
+def _maximal_matches(pairs: Pairs, pair: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each true match, with its pair, grown both ways while the words are equal. Those that grow together are one."""
     order = np.lexsort((given[:, 0], given[:, 0] - given[:, 1], pair))
     pair, (word, other, length) = pair[order], given[order].T.astype(np.int64)
@@ -108,53 +139,109 @@ def _prospects(
     """How far each match can be extended to the left and to the right, and whether a passage may lie around it."""
     word, other, length = matches.T
     at, source_at = pairs.start[pair] + word, pairs.source_start[pair] + other
-    left = _reach(pairs, at - 1, source_at - 1, -1, word, other, pairs.before[pair], max_edits)
     rooms = pairs.end[pair] - at - length, pairs.source_end[pair] - source_at - length
-    right = _reach(pairs, at + length, source_at + length, 1, *rooms, pairs.after[pair], max_edits)
-
+    sides = (
+        _Side(-1, at - 1, source_at - 1, word, other, pairs.before[pair]),
+        _Side(1, at + length, source_at + length, *rooms, pairs.after[pair]),
+    )
     # Near the diagonal on which a text meets itself, the search takes detours that the bounds don't cover.
-    searchable = (length >= min_words) | (abs(word - other - pairs.itself[pair]) <= max_edits)
-    long = np.flatnonzero(~searchable & (left.words.max(axis=0) + length + right.words.max(axis=0) >= min_words))
+    searchable = (length >= min_words) | pairs.itself[pair] & (abs(word - other) <= max_edits)
+
+    # Two cheap bounds settle most matches. Only the others are followed for all the edits that a passage may have.
+    short, unedited = np.flatnonzero(~searchable), np.full((2, len(pair)), UNBOUNDED)
+    unedited[:, short] = [_most_unedited(pairs, side.only(short), max_edits) for side in sides]
+    enough = length + unedited.sum(axis=0) >= int(min_words * min_identity)
+    # Equal words must repay an extension's edits, and with too few of them it is given up within `max_edits`.
+    extensions = unedited + unedited // EDIT_COST
+    tried = np.flatnonzero(enough | (unedited.max(axis=0) >= EDIT_COST * (max_edits + 1) - DROP_OFF))
+    extensions[:, tried] = [_reach(pairs, side.only(tried), min(FEW_EDITS, max_edits)).extension for side in sides]
+    unsettled = enough & ~searchable | (extensions >= UNBOUNDED).any(axis=0)
+    followed = np.flatnonzero(unsettled)
+    left, right = (_reach(pairs, side.only(followed), max_edits) for side in sides)
+    extensions[:, followed], length = (left.extension, right.extension), length[followed]
+
+    longest = left.words.max(axis=0) + length + right.words.max(axis=0)
+    long = np.flatnonzero(~searchable[followed] & (longest >= min_words))
     words = left.words[:, None, long] + length[long] + right.words[:, long]
     longer = np.maximum(words, left.source_words[:, None, long] + length[long] + right.source_words[:, long])
     edits = np.add.outer(np.arange(max_edits + 1), np.arange(max_edits + 1))[:, :, None]
     alike = ((longer - edits) / longer >= min_identity) | (longer >= UNBOUNDED)
-    searchable[long] = (alike & (words >= min_words)).any(axis=(0, 1))
-    return left.extension, right.extension, searchable
-
-
-def _reach(
-    pairs: Pairs,
-    at: np.ndarray,
-    source_at: np.ndarray,
-    step: int,
-    room: np.ndarray,
-    source_room: np.ndarray,
-    goes_on: np.ndarray,
-    max_edits: int,
-) -> _Reach:
+    searchable[followed[long]] = (alike & (words >= min_words)).any(axis=(0, 1))
+    return *extensions, searchable
+
+
+def _own_repeat_ends(text: np.ndarray, min_words: int, min_identity: float) -> np.ndarray:
+    """For each word of a text, the latest end of a passage that has begun by then and repeats the same text.
+
+    A share `min_identity` of such a passage's words occur before it. That rules out most shifts of a text that says
+    word after word many times. A text with many different words has few matches with itself, and gets no bound.
+    """
+    _, firsts, kinds = np.unique(text, return_index=True, return_inverse=True)
+    if len(firsts) * len(text) > 4 * WORDS_AT_ONCE:
+        return np.full(len(text), UNBOUNDED)
+    news, starts = np.sort(firsts), np.arange(1, len(text) - min_words + 1)
+    # A row for each new word: how far the words that are known by then run ahead of the share that is needed.
+    surplus = np.zeros((len(news), len(text) + 1))
+    surplus[:, 1:] = np.cumsum(firsts[kinds] <= news[:, None], axis=1, dtype=np.int32)
+    surplus -= min_identity * np.arange(len(text) + 1)
+    highest = np.maximum.accumulate(surplus[:, ::-1], axis=1)[:, ::-1]
+    row = np.searchsorted(news, starts) - 1
+    # 0.001 allows for rounding.
+    needed = surplus[row, starts] - 0.001
+    fits = highest[row, starts + min_words] >= needed
+    least, ends = np.full(len(news), np.inf), np.zeros(len(text), np.int64)
+    np.minimum.at(least, row[fits], needed[fits])
+    ends[starts[fits]] = np.count_nonzero(highest >= least[:, None], axis=1)[row[fits]] - 1
+    return np.maximum.accumulate(ends)
+
+
+def _most_unedited(pairs: Pairs, side: _Side, max_edits: int) -> np.ndarray:
+    """The most equal words that an alignment gains on one side. A word that the source lacks nearby takes an edit."""
+    span, band = 3 * (max_edits + 1), 2 * max_edits + 1
+    offsets = side.step * np.arange(-max_edits, span + max_edits)[:, None]
+    # Comparing only the low bits is faster, and can only raise the bound.
+    own = pairs.words.take(side.at + offsets[max_edits : max_edits + span], mode="clip").astype(np.uint16)
+    source = pairs.words.take(side.source_at + offsets, mode="clip").astype(np.uint16)
+    lacking = np.ones(own.shape, bool)
+    for shift in range(band):
+        lacking &= own != source[shift : shift + span]
+    edits, reached = np.zeros((2, len(side.at)), np.int32)
+    for word_lacks in lacking:
+        edits += word_lacks
+        reached += edits <= max_edits
+    unknown = (reached == span) | side.goes_on & (side.source_room <= reached + max_edits)
+    return np.where(unknown, UNBOUNDED, reached - max_edits)
+
+
+def _reach(pairs: Pairs, side: _Side, max_edits: int) -> _Reach:
     """Follow all diagonals from some places in one direction. Whatever gets to an excerpt's open edge is unbounded."""
+    step, at, source_at, *rooms, goes_on = side
+    room, source_room = np.array(rooms, np.int32)
     count, middle = len(at), max_edits + 1
+    # No word is aligned with itself.
+    barred = np.clip(step * (at - source_at), -middle, middle).astype(np.int32)
     # As in `chaining`, diagonals that aren't reached, or have left the texts, hold -2.
-    front = np.full((2 * max_edits + 3, count), -2)
+    front = np.full((2 * max_edits + 3, count), -2, np.int32)
     front[middle] = -1
     words, source_words = np.zeros((2, max_edits + 1, count), np.int64)
     extension, longest, deepest = np.zeros(count, np.int64), np.full(count, -1), np.zeros(count, np.int64)
     extending = np.ones(count, bool)
-    for edits in range(max_edits + 1):
+    for edits in range(max_edits + 1 if count else 0):
         low, high = middle - edits, middle + edits + 1
         taken = np.maximum(np.maximum(front[low:high], front[low + 1 : high + 1]) + 1, front[low - 1 : high - 1])
-        other = taken + np.arange(-edits, edits + 1)[:, None]
+        diagonals = np.arange(-edits, edits + 1, dtype=np.int32)[:, None]
+        taken[diagonals == barred] = -2
+        other = taken + diagonals
         own = pairs.words.take(at + step * taken, mode="clip")
-        cells = np.flatnonzero(own == pairs.source.take(source_at + step * other, mode="clip"))
-        cells = cells[taken.flat[cells] >= 0]
-        place, here, there = cells % count, taken.flat[cells], other.flat[cells]
+        cells = np.flatnonzero(own == pairs.words.take(source_at + step * other, mode="clip"))
+        cells = cells[taken.take(cells) >= 0]
+        place, here, there = cells % count, taken.take(cells), other.take(cells)
         rest = np.minimum(room[place] - here, source_room[place] - there)
         equal = _equal_words(pairs, at[place] + step * here, source_at[place] + step * there, step, rest)
-        taken.flat[cells], other.flat[cells] = here + equal, there + equal
+        taken.ravel()[cells], other.ravel()[cells] = here + equal, there + equal
         np.maximum.at(words[edits], place, (here + equal) * (equal > 0))
         np.maximum.at(source_words[edits], place, (there + equal) * (equal > 0))
-        front[low:high] = np.where((taken >= 0) & (taken <= room) & (other <= source_room), taken, -2)
+        front[low:high] = (taken + 2) * ((taken >= 0) & (taken <= room) & (other <= source_room)) - 2
 
         deepest = np.maximum(deepest, other.max(axis=0))
         longest = np.maximum(np.maximum(longest + 1, deepest), taken.max(axis=0))
@@ -168,14 +255,19 @@ def _reach(
 
 def _equal_words(pairs: Pairs, at: np.ndarray, source_at: np.ndarray, step: int, room: np.ndarray) -> np.ndarray:
     """How many words, up to `room`, are alike from each two places on."""
-    equal, live, block = np.zeros(len(at), np.int64), np.flatnonzero(room > 0), 2
+    equal, live, block = np.zeros(len(at), np.int64), np.flatnonzero(room > 0), 8
+    # Most runs end at once, and single words are cheaper to compare than short blocks.
+    for done in range(2):
+        own = pairs.words.take(at[live] + step * done, mode="clip")
+        live = live[own == pairs.words.take(source_at[live] + step * done, mode="clip")]
+        equal[live] = done + 1
+    words = pairs.words[::step]
     while len(live):
-        offsets = equal[live, None] + np.arange(block)
-        own = pairs.words.take(at[live, None] + step * offsets, mode="clip")
-        alike = own == pairs.source.take(source_at[live, None] + step * offsets, mode="clip")
+        blocks, first = sliding_window_view(words, block), equal[live] + (0 if step > 0 else len(words) - 1)
+        alike = blocks[first + step * at[live]] == blocks[first + step * source_at[live]]
         run = alike.argmin(axis=1)
         run[(run == 0) & alike[:, 0]] = block
         equal[live] += run
         live = live[(run == block) & (equal[live] < room[live])]
-        block = min(2 * block, WORDS_AT_ONCE // (len(live) + 1) + 2)
+        block = min(2 * block, BLOCK_WORDS, WORDS_AT_ONCE // (len(live) + 1) + 2)
     return np.minimum(equal, np.maximum(room, 0))

@@ -10,6 +10,7 @@ in these two places only, or they are a key themselves.
 
 A row per key would be several times the size of the corpus, so keys are never stored. A bucket of documents sends each
 range of the key space one packed row with its distinct keys and their first places, and gets the earliest places back.
+The *pieces* that the keys are made of, runs of seeds that are equally frequent, travel as one row per document.
 """
 
 from __future__ import annotations
@@ -26,9 +27,8 @@ from pyspark.sql import functions as F
 
 from flightstar.llm.arrays import Texts, binary_array, bounds_of, list_array, owners, ranges, run_bounds
 from flightstar.llm.counting import MAX_COUNT, with_key_counts
-from flightstar.llm.frames import store_alone
-from flightstar.llm.hashing import Words, hash_ngrams, hash_spans, split_words
-from flightstar.operators.joins import attach
+from flightstar.llm.hashing import Words, hash_spans, hash_windows, split_words
+from flightstar.operators.sets import union_all
 
 PIECES_PER_BUCKET = 1 << 15
 PIECES_PER_RANGE = 1 << 17
@@ -36,10 +36,12 @@ PIECES_PER_RANGE = 1 << 17
 PIECE_BYTES = 64
 
 # A place comes with the first word and the bytes of an excerpt that holds it and a margin.
-_PLACE = "doc_id long, word int, excerpt_word int, excerpt_start int, excerpt_end int"
 _EXCERPT = ("excerpt_word", "excerpt_start", "excerpt_end")
 _PAIRS = "doc_id long, source_id long, excerpt_word int, excerpt_start int, excerpt_end int, matches array<int>"
 _PACKED_PLACE = np.dtype([("doc_id", "<i8"), *((name, "<i4") for name in ("word", *_EXCERPT))])
+_PACKED_PIECE = np.dtype([(name, "<i4") for name in ("count", "size", "word", *_EXCERPT)])
+# `text` is that of all the pieces, end to end. `phrases` lists, by `number`, the pieces whose seeds may be one unit.
+_PIECES = "doc_id long, pieces binary, text binary, weight long, phrases array<struct<hash:long,count:int,number:int>>"
 
 
 class _Seeds(NamedTuple):
@@ -62,19 +64,22 @@ def find_matches(docs: DataFrame, seed_words: int, min_words: int, min_identity:
     """
     pick = partial(_all_seeds, seed_words=seed_words)
     emit = partial(_pieces, seed_words, min_words, min_identity, margin)
-    columns = f"piece long, count int, text binary, {_PLACE}"
+    return _match_with_firsts(with_key_counts(docs, pick, emit, _PIECES, keys_per_byte=1 / 5), seed_words, min_words)
 
-    def counted_pieces() -> DataFrame:
-        pieces = with_key_counts(docs, pick, emit, columns, keys_per_byte=1 / 5)
-        copies = pieces.groupBy("piece").agg(F.expr("count(*) AS copies"))
-        return attach(pieces, copies, ["piece"], "inner").drop("piece")
 
-    return _match_with_firsts(store_alone(docs.sparkSession, counted_pieces), seed_words, min_words)
+def _with_units(pieces: DataFrame) -> DataFrame:
+    """The documents' pieces, and a row with the `doc_id` and `number` of each piece whose several seeds are one unit.
+
+    Such a piece occurs as often as its seeds do. That is under `MAX_COUNT` times, which bounds the window.
+    """
+    phrases = pieces.selectExpr("doc_id", "inline(phrases)")
+    units = phrases.withColumn("copies", F.expr("count(*) OVER (PARTITION BY hash)")).where("copies = count")
+    return union_all([pieces.select("doc_id", "pieces", "text"), units.select("doc_id", "number")])
 
 
 def _match_with_firsts(pieces: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     """The `_pairs` that come of matching each occurrence of a key with the key's first."""
-    size = pieces.agg(F.expr(f"sum(1 + length(text) DIV {PIECE_BYTES})")).first()[0] or 0
+    size = pieces.agg(F.sum("weight")).first()[0] or 0
     bucket_count, range_count = size // PIECES_PER_BUCKET + 1, size // PIECES_PER_RANGE + 1
 
     def ask(bucket: pa.Table) -> pa.Table:
@@ -101,7 +106,8 @@ def _match_with_firsts(pieces: DataFrame, seed_words: int, min_words: int) -> Da
         matches = own | {name: sources[field] for name, field in theirs.items()}
         return _pairs(pa.table({name: column[later] for name, column in matches.items()}))
 
-    buckets = pieces.withColumn("bucket", F.expr(f"pmod(xxhash64(doc_id), {bucket_count})")).repartition("bucket")
+    dealt = _with_units(pieces).withColumn("bucket", F.expr(f"pmod(xxhash64(doc_id), {bucket_count})"))
+    buckets = dealt.repartition("bucket")
     questions = buckets.groupBy("bucket").applyInArrow(ask, "bucket long, key_range long, keys binary, places binary")
     answers = questions.groupBy("key_range").applyInArrow(_earliest, "asker long, key_range long, places binary")
     return buckets.groupBy("bucket").cogroup(answers.groupBy("asker")).applyInArrow(finish, _PAIRS)
@@ -147,7 +153,7 @@ def _all_seeds(texts: Texts, seed_words: int) -> _Seeds:
     words = split_words(texts)
     counts = np.maximum(np.diff(words.bounds) - seed_words + 1, 0)
     firsts = ranges(words.bounds[:-1], counts)
-    return _Seeds(hash_ngrams(words.hashes, firsts, seed_words), firsts, owners(counts), words)
+    return _Seeds(hash_windows(words.hashes, firsts, seed_words), firsts, owners(counts), words)
 
 
 def _dense_enough(text: np.ndarray, word: np.ndarray, seed_words: int, min_words: int, identity: float) -> np.ndarray:
@@ -176,7 +182,7 @@ def _pieces(
     seeds: _Seeds,
     counts: np.ndarray,
 ) -> pa.Table:
-    """The runs of repeated seeds that have equal counts."""
+    """For each document that has any, the runs of repeated seeds that have equal counts."""
     kept, words = np.flatnonzero(counts > 1), seeds.words
     kept = kept[_dense_enough(seeds.texts[kept], seeds.firsts[kept], seed_words, min_words, min_identity)]
     runs = run_bounds(seeds.texts[kept], seeds.firsts[kept] - np.arange(len(kept)), counts[kept])
@@ -185,37 +191,51 @@ def _pieces(
     sizes = words.ends[last] - words.starts[first]
     before, after = np.maximum(first - margin, words.bounds[doc]), last + margin
     ends = np.where(after < words.bounds[doc + 1] - 1, words.ends.take(after, mode="clip"), texts.bounds[doc + 1])
+    packed = np.empty(len(head), _PACKED_PIECE)
+    packed["count"], packed["size"], packed["word"] = counts[head], sizes, first - words.bounds[doc]
+    packed["excerpt_word"] = before - words.bounds[doc]
+    packed["excerpt_start"], packed["excerpt_end"] = words.starts[before] - texts.bounds[doc], ends - texts.bounds[doc]
+
+    rows, long = run_bounds(doc), np.flatnonzero((tail > head) & (counts[head] < MAX_COUNT))
+    phrases = {
+        "hash": hash_spans(seeds.keys.view(np.uint8), 8 * head[long], 8 * np.diff(runs)[long]).view(np.int64),
+        "count": packed["count"][long],
+        "number": ranges(0, np.diff(rows))[long].astype(np.int32),
+    }
     return pa.table(
         {
-            "piece": _hash_runs(seeds.keys, head, np.diff(runs)),
-            "count": counts[head].astype(np.int32),
-            "text": binary_array(texts.data[ranges(words.starts[first], sizes)], bounds_of(sizes)),
-            "doc_id": doc_ids[doc],
-            "word": (first - words.bounds[doc]).astype(np.int32),
-            "excerpt_word": (before - words.bounds[doc]).astype(np.int32),
-            "excerpt_start": (words.starts[before] - texts.bounds[doc]).astype(np.int32),
-            "excerpt_end": (ends - texts.bounds[doc]).astype(np.int32),
+            "doc_id": doc_ids[doc[rows[:-1]]],
+            "pieces": binary_array(packed, rows),
+            "text": binary_array(texts.data[ranges(words.starts[first], sizes)], bounds_of(sizes)[rows]),
+            "weight": np.diff(bounds_of(1 + sizes // PIECE_BYTES)[rows]),
+            "phrases": list_array(pa.record_batch(phrases).to_struct_array(), np.searchsorted(long, rows)),
         }
     )
 
 
-def _hash_runs(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return hash_spans(hashes.view(np.uint8), 8 * firsts, 8 * lengths).view(np.int64)
+def _unpack_pieces(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, Texts, np.ndarray]:
+    """In order of document and word: the pieces, their documents, their texts, and which of them are one unit."""
+    rows = bucket.filter(bucket["number"].is_null()).sort_by("doc_id")
+    doc_ids, packed = rows["doc_id"].to_numpy(), Texts.of(rows["pieces"])
+    pieces, bounds = packed.data.view(_PACKED_PIECE), packed.bounds // _PACKED_PIECE.itemsize
+    units, is_unit = bucket.select(["doc_id", "number"]).drop_null(), np.zeros(len(pieces), bool)
+    is_unit[bounds[np.searchsorted(doc_ids, units["doc_id"].to_numpy())] + units["number"].to_numpy()] = True
+    texts = Texts(Texts.of(rows["text"]).data, bounds_of(pieces["size"]))
+    return pieces, np.repeat(doc_ids, np.diff(bounds)), texts, is_unit
 
 
-def _keys(pieces: pa.Table, seed_words: int, min_words: int) -> pa.Table:
+def _keys(bucket: pa.Table, seed_words: int, min_words: int) -> pa.Table:
     """A key for every unit, and for every run of units that a window of frequent seeds touches.
 
     A piece that occurs as often as its seeds do holds all their occurrences, and is one unit. In any other piece each
     seed is its own. Windows that touch the same units occur in the same places, so one key stands for them all.
     The keys come in order of document and word.
     """
-    pieces = pieces.sort_by([("doc_id", "ascending"), ("word", "ascending")])
-    doc, start, count, copies = (pieces[name].to_numpy() for name in ("doc_id", "word", "count", "copies"))
-    seeds = _all_seeds(Texts.of(pieces["text"]), seed_words)
+    pieces, doc, texts, is_unit = _unpack_pieces(bucket)
+    seeds = _all_seeds(texts, seed_words)
     piece, step = seeds.texts, seeds.firsts - seeds.words.bounds[seeds.texts]
-    word, crowded = start[piece] + step, (count > 2)[piece]
-    units = run_bounds(piece, step * ((count != copies) | (count == MAX_COUNT))[piece])
+    word, crowded = pieces["word"][piece] + step, (pieces["count"] > 2)[piece]
+    units = run_bounds(piece, step * ~is_unit[piece])
     unit, unit_count = owners(np.diff(units)), len(units) - 1
     stretches = run_bounds(doc[piece], word - np.arange(len(word)), crowded)
     room = np.diff(stretches) * crowded[stretches[:-1]]
@@ -229,15 +249,16 @@ def _keys(pieces: pa.Table, seed_words: int, min_words: int) -> pa.Table:
     spans = np.sort(np.concatenate(touched))
     first, last = np.divmod(spans[run_bounds(spans)[:-1]], unit_count)
     head, tail = units[first], units[last + 1] - 1
+    opening = piece[head]
     return pa.table(
         {
-            "key": _hash_runs(seeds.keys[units[:-1]], first, last - first + 1),
+            "key": hash_windows(seeds.keys[units[:-1]], first, last - first + 1).view(np.int64),
             "length": (tail - head + seed_words).astype(np.int32),
-            "doc_id": doc[piece[head]],
+            "doc_id": doc[opening],
             "word": word[head].astype(np.int32),
-            "excerpt_word": pieces["excerpt_word"].take(piece[head]),
-            "excerpt_start": pieces["excerpt_start"].take(piece[head]),
-            "excerpt_end": pieces["excerpt_end"].take(piece[tail]),
+            "excerpt_word": pieces["excerpt_word"][opening],
+            "excerpt_start": pieces["excerpt_start"][opening],
+            "excerpt_end": pieces["excerpt_end"][piece[tail]],
         }
     )
 

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flightstar.llm import jobs, passages, screening, seeding
+from flightstar.llm import hashing, jobs, passages, screening, seeding
 from flightstar.llm.chaining import GAP_COST, Match, align, edit_distance, find_chains
 from flightstar.llm.passages import remove_passages
 from tests.compare import rows_of
@@ -262,3 +262,48 @@ def test_screening_changes_no_passage(monkeypatch, vocabulary):
     assert whole == aligned_with(cases, 1000)
     assert all(unfinished or found == wanted for (found, unfinished), (wanted, _) in zip(excerpted, whole))
     assert 40 < sum(bool(found) for found, _ in whole) < 200
+
+
+def test_common_phrases_are_settled_without_following_their_diagonals(monkeypatch):
+    chance, followed, reach = random.Random(10), [], screening._reach
+
+    def note_reach(*given):
+        followed.extend((found := reach(*given)).extension)
+        return found
+
+    monkeypatch.setattr(screening, "_reach", note_reach)
+    phrases = [words(chance, length) for length in range(4, 30)]
+    cases = [[[*words(chance, 70), *phrase, *words(chance, 70)] for _ in range(2)] for phrase in phrases]
+    assert aligned_with(cases, 64) == [([], [])] * len(cases)
+    assert followed == []
+
+
+def test_a_text_that_repeats_itself_is_aligned_once():
+    chance = random.Random(11)
+    [(found, unfinished)] = aligned_with([([*words(chance, 9), *words(chance, 10) * 40], None)], 64)
+    assert ([passage.n_words for passage in found], unfinished) == ([390], [])
+
+
+def test_the_bound_on_repeats_within_a_text_changes_no_passage(monkeypatch):
+    chance = random.Random(12)
+    # Made-up junk that says word after word many times.
+    runs = ([[f"w{chance.randrange(9)}"] * chance.randrange(5, 56) for _ in range(5)] for _ in range(60))
+    cases = [(sum(own, []), None) for own in runs]
+    bounded = aligned_with(cases, 1000)
+    monkeypatch.setattr(screening, "_own_repeat_ends", lambda text, *_: np.full(len(text), screening.UNBOUNDED))
+    assert bounded == aligned_with(cases, 1000)
+    assert 0 < sum(bool(found) for found, _ in bounded) < len(cases)
+
+
+def test_the_pieces_of_a_document_travel_as_one_row(spark, monkeypatch):
+    chance = random.Random(13)
+    original = words(chance, 200)
+    docs = documents(spark, enumerate(" ".join(edited(chance, original, 8)) for _ in range(3)))
+    monkeypatch.setattr(seeding, "_match_with_firsts", lambda pieces, *_: pieces)
+    assert rows_of(seeding.find_matches(docs, 4, 50, 0.8, 64), "doc_id") == [(0,), (1,), (2,)]
+
+
+def test_windows_hash_like_ngrams():
+    hashes, firsts = hashing.mix(np.arange(300, dtype=np.uint64) % 7), np.arange(251)
+    for lengths in (1, 4, 50, firsts % 50 + 1):
+        assert (hashing.hash_windows(hashes, firsts, lengths) == hashing.hash_ngrams(hashes, firsts, lengths)).all()
