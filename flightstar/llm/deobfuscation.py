@@ -82,15 +82,17 @@ def train_character_model(docs: DataFrame) -> np.ndarray:
     """
     partial_counts = docs.select(valid_text().alias("text")).mapInArrow(_count_ngrams, "ngram long, count long")
     totals = partial_counts.groupBy("ngram").agg(F.expr("sum(count) AS count")).toArrow()
-    counts = np.zeros(SYMBOLS**ORDER)
-    counts[totals["ngram"].to_numpy()] = totals["count"].to_numpy()
+    ngrams, counts = totals["ngram"].to_numpy(), totals["count"].to_numpy()
 
-    probabilities = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        own = counts.reshape(-1, *[SYMBOLS] * order).sum(axis=0)
-        kinds = np.maximum(np.count_nonzero(own, axis=-1, keepdims=True), 1)
-        probabilities = (own + kinds * probabilities) / (own.sum(axis=-1, keepdims=True) + kinds)
-    return -np.log(probabilities).astype(np.float32).ravel()
+    shorter = np.full(SYMBOLS, 1 / SYMBOLS)
+    for order in range(1, ORDER):
+        shorter = _smoothed(ngrams, counts, order, shorter)
+    # The longest n-grams go by their first symbol, so that no intermediate is as large as the table.
+    surprise = np.empty((SYMBOLS, *shorter.shape), np.float32)
+    for first in range(SYMBOLS):
+        own = ngrams // shorter.size == first
+        surprise[first] = -np.log(_smoothed(ngrams[own], counts[own], ORDER - 1, shorter))
+    return surprise.ravel()
 
 
 class Restorer:
@@ -203,6 +205,13 @@ def _readings(character: str, length: int, separator_cost: float) -> list[tuple[
     ]
 
 
+def _smoothed(ngrams: np.ndarray, counts: np.ndarray, symbols: int, fallback: np.ndarray) -> np.ndarray:
+    """The probability of the last of so many symbols after the others, from the ends of the n-grams and a fallback."""
+    own = np.bincount(ngrams % SYMBOLS**symbols, counts, SYMBOLS**symbols).reshape([SYMBOLS] * symbols)
+    kinds = np.maximum(np.count_nonzero(own, axis=-1, keepdims=True), 1)
+    return (own + kinds * fallback) / (own.sum(axis=-1, keepdims=True) + kinds)
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count n-grams within words: a boundary hides what came before it, just as it resets the decoder's state."""
     table, counts = symbol_table(), np.zeros(SYMBOLS**ORDER, np.int64)

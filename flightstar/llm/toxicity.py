@@ -8,11 +8,12 @@ therefore counts as much in a long text as in a short one.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightstar.llm.arrays import bounds_of, list_array, owners, run_bounds
@@ -29,6 +30,10 @@ SPARE_CUE_STRENGTH = 0.99
 SPARE_CUE_SHARE = 0.05
 
 _STRENGTHS = np.array([0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.95, 0.99])
+# Candidates are fetched in pages of at most so many features and ids of their texts, until no possible cue is left.
+_PAGE_FEATURES = 1 << 13
+_PAGE_HOLDERS = 1 << 18
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 12_
 
     sample = labelled_sample(docs, labels, max_rows, seed)
     examples = store(add_columns(sample, "text", "features array<long>", start_task).drop("text"))
+    shipped.destroy()
     return ToxicityModel(surprise, *_learn_cues(examples))
 
 
@@ -124,55 +130,97 @@ def _features(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     known = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
     doc_ids, toxic = known["doc_id"].to_numpy(), known["label"].to_numpy() == 1
-    base_rate = float((toxic.sum() + 1) / (len(toxic) + 2))
-
+    candidates, min_gain = _candidates(examples, toxic)
+
+    first, *spares = (_Cover(toxic, min_gain, spare=cover > 0) for cover in range(COVERS))
+    chosen, cued = {}, np.zeros(len(toxic), bool)
+    for feature, may_be_spare, holders in _by_evidence(candidates, lambda rest: first.screen(rest, doc_ids)):
+        texts = np.searchsorted(doc_ids, np.sort(holders))
+        for cover in (first, *spares) if may_be_spare else (first,):
+            if strength := cover.offer(texts):
+                chosen[feature], cued[texts] = strength, True
+                break
+    cues, leak = sorted(chosen), float(toxic[~cued].sum() / (np.count_nonzero(~cued) + 1))
+    return np.array(cues, np.int64), np.array([chosen[cue] for cue in cues]), leak
+
+
+def _candidates(examples: DataFrame, toxic: np.ndarray) -> tuple[DataFrame, float]:
+    """The features that lean to toxic texts, each with the ids of its `holders`, and what a cue must gain."""
     present = examples.selectExpr("doc_id", "label", "explode(features) AS feature")
-    counts = present.groupBy("feature").agg(F.expr("sum(label) AS toxic"), F.expr("count(*) AS texts"))
-    counts = store(counts.where("toxic > 1"))
+    totals = ("sum(label) AS toxic", "count(*) AS texts", "collect_list(doc_id) AS holders")
+    counts = store(present.groupBy("feature").agg(*map(F.expr, totals)).where("toxic > 1"))
+
+    base_rate = float((toxic.sum() + 1) / (len(toxic) + 2))
+    hits, misses, rate = F.col("toxic"), F.expr("texts - toxic"), F.expr("toxic / (texts + 1)")
     # The log-likelihood ratio of a feature's own rate of toxic texts against the base rate.
-    rate = F.expr("toxic / (texts + 1)")
-    evidence = F.col("toxic") * F.log(rate / base_rate) + F.expr("texts - toxic") * F.log((1 - rate) / (1 - base_rate))
+    evidence = hits * F.log(rate / base_rate) + misses * F.log((1 - rate) / (1 - base_rate))
+    # With more clean texts than this, a lesser strength always fits better than that of a spare cue.
+    strong, lesser = SPARE_CUE_STRENGTH, _STRENGTHS[_STRENGTHS < SPARE_CUE_STRENGTH].max()
+    pure = misses * math.log((1 - lesser) / (1 - strong)) <= hits * math.log(strong / lesser)
+    added = {"evidence": evidence, "may_be_spare": pure & (hits >= float(SPARE_CUE_SHARE * toxic.sum()))}
     # Among so many features, the best one gains about this much by chance.
-    min_gain = math.log(counts.count() + 2)
-    promising = counts.where((rate > base_rate) & (_greatest_gain(len(toxic)) >= min_gain))
-    candidates = F.broadcast(promising.select("feature", evidence.alias("evidence")))
-    holders = present.join(candidates, "feature").groupBy("feature", "evidence").agg(F.collect_list("doc_id"))
-    holders = holders.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])
-    texts_of = [np.searchsorted(doc_ids, np.sort(ids.values.to_numpy())) for ids in holders[2]]
-
-    strengths = _choose_cues(texts_of, toxic, min_gain)
-    cued = np.zeros(len(toxic), bool)
-    for candidate in np.flatnonzero(strengths):
-        cued[texts_of[candidate]] = True
-    cues, strengths = holders["feature"].to_numpy()[strengths > 0], strengths[strengths > 0]
-    return np.sort(cues), strengths[np.argsort(cues)], float(toxic[~cued].sum() / (np.count_nonzero(~cued) + 1))
-
-
-def _greatest_gain(examples: int) -> Column:
-    """The most that a feature can gain as a cue: when no other explains its texts, and the leak is at its least."""
-    leak, toxic, clean = 1 / (examples + 2), F.col("toxic"), F.expr("texts - toxic")
-    gains = (toxic * math.log1p(each * (1 - leak) / leak) + clean * math.log1p(-each) for each in _STRENGTHS)
-    return F.greatest(*gains)
-
-
-def _choose_cues(texts_of: list[np.ndarray], toxic: np.ndarray, min_gain: float) -> np.ndarray:
-    """Each candidate's strength; 0 unless it adds `min_gain` to the labels' log-likelihood, given the earlier cues."""
-    strengths = np.zeros(len(texts_of))
-    toxic_texts = np.array([np.count_nonzero(toxic[texts]) for texts in texts_of])
-    may_be_spare = toxic_texts >= SPARE_CUE_SHARE * np.count_nonzero(toxic)
-    for cover in range(COVERS):
-        unexplained = np.ones(len(toxic))
-        leak = (toxic.sum() + 1) / (len(toxic) + 2)
-        for candidate in np.flatnonzero((strengths == 0) & (may_be_spare | (cover == 0))):
-            texts = texts_of[candidate]
-            open_cases = unexplained[texts[toxic[texts]]]
-            if cover and open_cases.sum() < SPARE_CUE_SHARE * np.count_nonzero(toxic):
-                continue
-            harmless = (1 - leak) * open_cases
-            gains = (np.log1p(-np.outer(1 - _STRENGTHS, harmless)) - np.log1p(-harmless)).sum(axis=1)
-            gains += (len(texts) - len(open_cases)) * np.log1p(-_STRENGTHS)
-            if gains.max() >= min_gain and (not cover or _STRENGTHS[gains.argmax()] >= SPARE_CUE_STRENGTH):
-                strengths[candidate] = _STRENGTHS[gains.argmax()]
-                unexplained[texts] *= 1 - strengths[candidate]
-                leak = (unexplained[toxic].sum() + 1) / (unexplained.sum() + 2)
-    return strengths
+    return counts.where(rate > base_rate).withColumns(added), math.log(counts.count() + 2)
+
+
+def _by_evidence(
+    candidates: DataFrame, screen: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[int, bool, np.ndarray]]:
+    """Each `feature`, `may_be_spare` and `holders`, most evidence first. The rest is screened anew for every page."""
+    order, rest = [("evidence", "descending"), ("feature", "ascending")], candidates
+    while True:
+        sizes = screen(rest).select("evidence", "feature", "texts")
+        sizes = sizes.orderBy(F.desc("evidence"), "feature").limit(_PAGE_FEATURES).toArrow()
+        if not len(sizes):
+            return
+        fitting = max(np.count_nonzero(np.cumsum(sizes["texts"].to_numpy()) <= _PAGE_HOLDERS), 1)
+        evidence, feature = (sizes[name][fitting - 1].as_py() for name, _ in order)
+        later = (F.col("evidence") < evidence) | (F.col("evidence") == evidence) & (F.col("feature") > feature)
+        page = screen(rest.where(~later)).toArrow().sort_by(order)
+        holders = (ids.values.to_numpy() for ids in page["holders"])
+        yield from zip(page["feature"].to_pylist(), page["may_be_spare"].to_pylist(), holders)
+        if fitting == len(sizes) < _PAGE_FEATURES:
+            return
+        rest = candidates.where(later)
+
+
+class _Cover:
+    """One choice of cues, and the probability that they leave each text `unexplained`."""
+
+    def __init__(self, toxic: np.ndarray, min_gain: float, spare: bool) -> None:
+        self.toxic, self.min_gain, self.spare = toxic, min_gain, spare
+        self.unexplained, self.leak = np.ones(len(toxic)), (toxic.sum() + 1) / (len(toxic) + 2)
+
+    def offer(self, texts: np.ndarray) -> float:
+        """Take the feature of these texts if it adds `min_gain` to the labels' log-likelihood: its strength, or 0."""
+        open_cases = self.unexplained[texts[self.toxic[texts]]]
+        if self.spare and open_cases.sum() < SPARE_CUE_SHARE * np.count_nonzero(self.toxic):
+            return 0.0
+        gains = _gains((1 - self.leak) * open_cases).sum(axis=1)
+        gains += (len(texts) - len(open_cases)) * np.log1p(-_STRENGTHS)
+        strength = _STRENGTHS[gains.argmax()]
+        if gains.max() < self.min_gain or self.spare and strength < SPARE_CUE_STRENGTH:
+            return 0.0
+        self.unexplained[texts] *= 1 - strength
+        self.leak = (self.unexplained[self.toxic].sum() + 1) / (self.unexplained.sum() + 2)
+        return strength
+
+    def screen(self, candidates: DataFrame, doc_ids: np.ndarray) -> DataFrame:
+        """The candidates that may be spare cues, or that this cover could still take.
+
+        Texts only become better explained, so a feature never gains more than it would now with the leak at its least.
+        """
+        toxic, harmless = self.toxic, (1 - 1 / (len(doc_ids) + 2)) * self.unexplained
+
+        def greatest_gain(holders: pa.ListArray) -> list[pa.Array]:
+            by_strength = np.where(toxic, _gains(harmless), np.log1p(-_STRENGTHS)[:, None])
+            texts = np.searchsorted(doc_ids, holders.flatten().to_numpy())
+            starts = bounds_of(holders.value_lengths().to_numpy())[:-1]
+            return [pa.array(np.max([np.add.reduceat(gains[texts], starts) for gains in by_strength], axis=0))]
+
+        rated = add_columns(candidates, "holders", "gain double", lambda: greatest_gain)
+        return rated.where(F.col("may_be_spare") | (F.col("gain") >= self.min_gain - _ROUNDING))
+
+
+def _gains(harmless: np.ndarray) -> np.ndarray:
+    """What a cue of each strength adds to the log-likelihood of toxic texts that so far seem so likely harmless."""
+    return np.log1p(-np.outer(1 - _STRENGTHS, harmless)) - np.log1p(-harmless)

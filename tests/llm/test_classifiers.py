@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from itertools import product
 
 import pytest
 
-from flightstar.llm import jobs
-from flightstar.llm.deobfuscation import ORDER, SYMBOLS, Restorer, build_lattice
+from flightstar.llm import jobs, toxicity
+from flightstar.llm.deobfuscation import ORDER, SYMBOLS, Restorer, build_lattice, train_character_model
 from flightstar.llm.quality import score_quality, train_quality_model
 from flightstar.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.builders import frame
@@ -99,6 +100,49 @@ def test_every_insult_of_a_large_vocabulary_is_learned(spark):
     assert score_toxicity(documents(spark, enumerate(PLAIN)), model).where("score > 0.3").count() == 0
 
 
+def test_training_does_not_fetch_the_texts_of_every_common_word(spark, monkeypatch):
+    chance = random.Random(13)
+    common = words(chance, 1000)
+    rows = [(n, " ".join([*chance.sample(common, 500), "" if n % 3 else "idiot"])) for n in range(1500)]
+    docs, labels = documents(spark, rows), frame(spark, [(n, int(n % 3 == 0)) for n, _ in rows], LABELS)
+    fetch, fetched = type(docs).toArrow, []
+
+    def measured(rows):
+        table = fetch(rows)
+        fetched.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", measured)
+    model = train_toxicity_model(docs, labels)
+    assert sum(fetched) < 4 << 20
+    scored = score_toxicity(documents(spark, enumerate([" ".join(common), "idiot"])), model)
+    assert rows_of(scored.selectExpr("doc_id", "score > 0.3")) == [(0, False), (1, True)]
+
+
+@pytest.mark.parametrize(("limit", "size"), [("_PAGE_FEATURES", 4), ("_PAGE_HOLDERS", 60)])
+def test_the_size_of_a_page_changes_no_cue(spark, monkeypatch, limit, size):
+    chance = random.Random(14)
+    insults = chance.choices(["", *INSULTS], [200, 70, 20, 10, 4], k=300)
+    docs = documents(spark, [(n, f"{plain_text(chance, 5)} {insult}") for n, insult in enumerate(insults)])
+    labels = frame(spark, [(n, int(bool(insult) or n % 30 == 0)) for n, insult in enumerate(insults)], LABELS)
+    whole = train_toxicity_model(docs, labels)
+    monkeypatch.setattr(toxicity, limit, size)
+    paged = train_toxicity_model(docs, labels)
+    assert len(whole.cues) > len(INSULTS) and paged.leak == whole.leak
+    assert list(zip(paged.cues, paged.strengths)) == list(zip(whole.cues, whole.strengths))
+
+
+def test_the_character_model_takes_little_more_memory_than_its_table(spark):
+    docs = documents(spark, enumerate(PLAIN))
+    tracemalloc.start()
+    try:
+        surprise = train_character_model(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * surprise.nbytes
+
+
 def test_a_stem_that_is_harmless_once_counts_when_two_words_have_it(spark):
     chance = random.Random(11)
     texts = [" ".join(f"grumble{ending}" for ending in words(chance, 1 if n % 4 else 2)) for n in range(120)]
